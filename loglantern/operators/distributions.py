@@ -1,0 +1,79 @@
+"""Exact percentiles and cumulative counts for groups of any size.
+
+Spark's ``percentile`` keeps all distinct values of a group in one task's memory. Here a group is cut
+into narrow value buckets instead. A histogram of the buckets tells how many values lie below each,
+and after that every bucket is ranked on its own. For percentiles, only the few buckets that hold a
+wanted position are sorted at all.
+
+The functions work on value counts: rows of the group's keys, a finite ``value`` and its ``weight``.
+"""
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# Buckets grow by under 1% each. Even the whole range of doubles makes fewer than 200,000 of them.
+BUCKETS_PER_LOG_UNIT = 128
+
+
+def weight_of(rows: DataFrame) -> Column:
+    """How many events a row stands for: its ``weight`` if the rows are pre-aggregated, else one."""
+    return F.col("weight") if "weight" in rows.columns else F.lit(1)
+
+
+def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """How often each non-null value of ``column`` occurs in each group."""
+    present = rows.where(F.col(column).isNotNull())
+    value = F.col(column).cast("double").alias("value")
+    return present.groupBy(*keys, value).agg(F.sum(weight_of(rows)).alias("weight"))
+
+
+def exact_percentiles(counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+    """Per group: its ``value_count`` and one linearly interpolated percentile per named fraction."""
+    positions = {name: (F.col("value_count") - 1) * fraction for name, fraction in fractions.items()}
+    holds_position = reduce(
+        or_, ((F.col("below") <= F.ceil(at)) & (F.col("through") > F.floor(at)) for at in positions.values())
+    )
+    ranked = _rank_buckets(counts, keys, holds_position)
+    percentiles = [_interpolate(at).alias(name) for name, at in positions.items()]
+    return ranked.groupBy(*keys, "value_count").agg(*percentiles)
+
+
+def cumulative_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to value counts the weight ``at_or_below`` each value, and the group's ``value_count``."""
+    return _rank_buckets(counts, keys, F.lit(True))
+
+
+def _rank_buckets(counts: DataFrame, keys: Sequence[str], wanted: Column) -> DataFrame:
+    """Cumulative counts in the buckets that are ``wanted``, judged by the weight below and through them."""
+    bucket = F.floor(F.signum("value") * F.log1p(F.abs("value")) * BUCKETS_PER_LOG_UNIT)
+    bucketed = counts.select(*keys, "value", "weight", bucket.alias("bucket"))
+    # As fields of one struct, null keys equal each other in the join.
+    group = F.struct(*keys).alias("group")
+
+    in_order = Window.partitionBy(*keys).orderBy("bucket")
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    histogram = bucketed.groupBy(*keys, "bucket").agg(F.sum("weight").alias("size"))
+    through = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    offsets = (
+        histogram.withColumns({"through": through, "value_count": F.sum("size").over(whole_group)})
+        .withColumn("below", F.col("through") - F.col("size"))
+        .where(wanted)
+        .select(group, "bucket", "below", "value_count")
+    )
+
+    in_bucket = F.sum("weight").over(Window.partitionBy("group", "bucket").orderBy("value"))
+    placed = bucketed.select(group, "bucket", "value", "weight").join(offsets, ["group", "bucket"])
+    ranked = placed.withColumn("at_or_below", F.col("below") + in_bucket)
+    return ranked.select("group.*", "value", "weight", "at_or_below", "value_count")
+
+
+def _interpolate(position: Column) -> Column:
+    """Aggregate to the value at a fractional position, counted from zero."""
+    lower = F.min(F.when(F.col("at_or_below") > F.floor(position), F.col("value")))
+    upper = F.min(F.when(F.col("at_or_below") > F.ceil(position), F.col("value")))
+    share = position - F.floor(position)
+    return F.when(lower == upper, lower).otherwise(lower * (1 - share) + upper * share)
