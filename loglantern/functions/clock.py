@@ -49,9 +49,14 @@ def stamp(moment: datetime) -> str:
     return in_utc(moment).strftime("%Y%m%dT%H%M%S%f")
 
 
+def instant_sql(moment: datetime) -> str:
+    """A timestamp literal in SQL."""
+    return f"TIMESTAMP '{in_utc(moment).isoformat()}'"
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal."""
-    return F.timestamp_micros(F.lit(micros(in_utc(moment) - EPOCH)))
+    return F.expr(instant_sql(moment))
 
 
 def shift(time: Column | str, by: timedelta) -> Column:
@@ -59,15 +64,14 @@ def shift(time: Column | str, by: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + micros(by))
 
 
-def bin_start(time: Column | str = EVENT_TIME, width: timedelta = BIN) -> Column:
+def bin_start(time: str = EVENT_TIME, width: timedelta = BIN) -> Column:
     """The start of the epoch-aligned bin that holds ``time``."""
-    elapsed = F.unix_micros(time)
-    return F.timestamp_micros(elapsed - F.pmod(elapsed, F.lit(micros(width))))
+    return F.expr(f"timestamp_micros(unix_micros({time}) - pmod(unix_micros({time}), {micros(width)}))")
 
 
-def utc_date(time: Column | str) -> Column:
+def utc_date(time: str) -> Column:
     """The calendar date of ``time`` in UTC."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY.total_seconds()).cast("int"))
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({time}) / {int(DAY.total_seconds())})))")
 
 
 def whole_minutes(start: Column | str, end: Column | str) -> Column:
@@ -77,12 +81,11 @@ def whole_minutes(start: Column | str, end: Column | str) -> Column:
 
 def utc_text(time: Column | str) -> Column:
     """A time such as ``2025-01-02 03:04:05.6``, without trailing zeros in the fraction."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch).cast("string")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(time), F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("string")
 
 
 def iso_text(time: Column | str, zone: str = "Z") -> Column:
     """ISO 8601 text in UTC, with six fraction digits unless they are all zero."""
-    text = F.replace(utc_text(time), F.lit(" "), F.lit("T"))
+    text = F.translate(utc_text(time), " ", "T")
     padded = F.rpad(text, len("2025-01-02T03:04:05.600000"), "0")
     return F.concat(F.when(text.contains("."), padded).otherwise(text), F.lit(zone))

@@ -14,6 +14,11 @@ EULER_CONSTANT = 0.5772157
 Tree = dict[str, np.ndarray]
 
 
+def as_trees(records: list[dict[str, list]]) -> list[Tree]:
+    """Trees from their stored form, in which the arrays are lists."""
+    return [{name: np.array(values) for name, values in record.items()} for record in records]
+
+
 def average_path(size: int) -> float:
     """The expected further depth at which a point among ``size`` points would be isolated."""
     if size <= 2:
@@ -53,11 +58,12 @@ def grow_tree(sample: np.ndarray, random: np.random.Generator) -> Tree:
 
 def score_points(points: np.ndarray, trees: list[Tree], sample_size: int) -> np.ndarray:
     """Scores between -1 and 0. Points that few splits isolate score lowest."""
-    rows = np.arange(len(points))
+    values, row_start = points.ravel(), np.arange(len(points)) * points.shape[1]
     total = np.zeros(len(points))
     for tree in trees:
         node = np.zeros(len(points), dtype=np.intp)
         for _ in range(depth_limit(sample_size)):
-            node = 2 * node + 1 + (points[rows, tree["split_feature"][node]] > tree["split_value"][node])
+            tested = values.take(row_start + tree["split_feature"].take(node))
+            node = 2 * node + 1 + (tested > tree["split_value"].take(node))
         total += tree["path_length"][node - len(tree["split_value"])]
     return -(2 ** (-total / len(trees) / average_path(sample_size)))

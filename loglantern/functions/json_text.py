@@ -11,7 +11,7 @@ STRICT_PARSING = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 
-ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
+ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
 INTEGER = r"^[+-]?\d+\z"
 DECIMAL = r"^[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d+)?\z"
 
@@ -35,24 +35,26 @@ def object_fields(text: Column) -> Column:
     return let(F.from_json(sealed, "items array<map<string, string>>, unreadable string", STRICT_PARSING), middle_item)
 
 
-def field_kinds(text: Column) -> Column:
-    """For a JSON object, the kind of each value in the order of ``object_fields``; null for JSON null.
+def marked_values(json_object: Column) -> Column:
+    """The values of a valid JSON object in the order of ``object_fields``, in the form that ``kind_of`` takes.
 
     Parsing loses the difference between ``1`` and ``"1"``. A space after every quote keeps it: strings
     then start with that space, and elsewhere it is harmless.
     """
-
-    def kind(value: Column) -> Column:
-        return (
-            F.when(value.startswith(" "), "string")
-            .when(value.startswith("{"), "struct")
-            .when(value.startswith("["), "array")
-            .when(value.isin("true", "false"), "boolean")
-            .when(read_integer(value, "long").isNotNull(), "long")
-            .when(value.isNotNull(), "double")
-        )
-
-    return F.transform(F.map_values(object_fields(F.replace(text, F.lit('"'), F.lit('" ')))), kind)
+    marked = F.from_json(F.replace(json_object, F.lit('"'), F.lit('" ')), "map<string, string>")
+    return F.map_values(let(marked, _last_of_each_name))
+
+
+def kind_of(marked_value: Column) -> Column:
+    """What kind of JSON value this is; null for JSON null."""
+    return (
+        F.when(marked_value.startswith(" "), "string")
+        .when(marked_value.startswith("{"), "struct")
+        .when(marked_value.startswith("["), "array")
+        .when(marked_value.isin("true", "false"), "boolean")
+        .when(read_integer(marked_value, "long").isNotNull(), "long")
+        .when(marked_value.isNotNull(), "double")
+    )
 
 
 def with_raw_field(json_object: Column, name: str, json_value: Column) -> Column:

@@ -4,10 +4,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, TimestampType
+
+from loglantern.functions.clock import iso_text
+from loglantern.functions.values import plain_decimal
 
 MISSING = "N/A"
 
 
+def as_text(field: StructField) -> Column:
+    """A column as people read it: times in UTC and numbers without exponents."""
+    if field.dataType == TimestampType():
+        return iso_text(field.name)
+    return plain_decimal(field.name) if field.dataType == DoubleType() else F.col(field.name)
+
+
 def escape(value: Column) -> Column:
     """A value as text that cannot end a table cell."""
     return F.replace(value.cast("string"), F.lit("|"), F.lit("\\|"))

@@ -1,56 +1,70 @@
 """Named tests on log rows. "Error" means different things to different reports; each has a name here."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loglantern.settings import ERROR_SEVERITIES, FORWARDER_FAILURE_EVENTS, HEARTBEAT_EVENTS
 
+_LOGGED_AS_ERROR = f"severity IN {ERROR_SEVERITIES}"
+
+
+def has_all(columns: Sequence[str]) -> Column:
+    """None of the columns is null, in a form that reaches the Parquet scan."""
+    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+
 
 def is_request() -> Column:
     """The row records one HTTP request."""
-    return F.col("event_type") == "http_request"
+    return F.expr("event_type = 'http_request'")
 
 
 def is_deployment() -> Column:
     """The row records the start of a container."""
-    return F.col("event_type") == "deployment"
+    return F.expr("event_type = 'deployment'")
 
 
 def is_error() -> Column:
     """The producer logged the row as an error."""
-    return F.col("severity").isin(*ERROR_SEVERITIES)
+    return F.expr(_LOGGED_AS_ERROR)
 
 
 def is_5xx() -> Column:
     """The response blames the server."""
-    return F.col("status_code") >= 500
+    return F.expr("status_code >= 500")
 
 
 def is_4xx() -> Column:
     """The response blames the client."""
-    return F.col("status_code").between(400, 499)
+    return F.expr("status_code >= 400 AND status_code < 500")
 
 
 def is_failure() -> Column:
     """The request failed, by its status or by its log level."""
-    return is_5xx() | is_error()
+    return F.expr(f"status_code >= 500 OR {_LOGGED_AS_ERROR}")
 
 
 def is_bad_request() -> Column:
     """The request failed or was refused."""
-    return (F.col("status_code") >= 400) | is_error()
+    return F.expr(f"status_code >= 400 OR {_LOGGED_AS_ERROR}")
+
+
+def is_timed() -> Column:
+    """The row has a plausible duration. Clock errors make negative ones."""
+    return F.expr("duration_ms >= 0")
 
 
 def is_browser_error() -> Column:
     """A browser reported a failed API call, or logged an error."""
-    return (F.col("event_type") == "api_error") | is_error()
+    return F.expr(f"event_type = 'api_error' OR {_LOGGED_AS_ERROR}")
 
 
 def is_heartbeat() -> Column:
     """A forwarder event that shows it is alive."""
-    return F.col("event_type").isin(*HEARTBEAT_EVENTS)
+    return F.expr(f"event_type IN {HEARTBEAT_EVENTS}")
 
 
 def is_forwarding_failure() -> Column:
     """A forwarder event about a skipped, retried or lost message, or any error it logged."""
-    return F.col("event_type").isin(*FORWARDER_FAILURE_EVENTS) | is_error()
+    return F.expr(f"event_type IN {FORWARDER_FAILURE_EVENTS} OR {_LOGGED_AS_ERROR}")

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NOISE_DIGITS = 7
@@ -15,7 +15,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def non_empty(text: str) -> Column:
     """A text column with empty values turned into null."""
-    return F.when(F.col(text) != "", F.col(text))
+    return F.expr(f"CASE WHEN {text} != '' THEN {text} END")
 
 
 def round_half_up(value: Column | str, digits: int) -> Column:
@@ -37,17 +37,23 @@ def list_by_rank(rank: str, value: Column) -> Column:
     return F.sort_array(F.collect_list(F.struct(rank, value.alias("item"))))["item"]
 
 
-def plain_decimal(value: Column) -> Column:
+def plain_decimal(column: str) -> Column:
     """A double as decimal text with at least one fraction digit, never in scientific notation."""
+    text = f"string({column})"
+    digits = f"regexp_replace({text}, '^-|[.]|0*E.*', '')"
+    whole = f"(int(substring_index({text}, 'E', -1)) + 1)"
+    padded = f"rpad({digits}, greatest(length({digits}), {whole} + 1), '0')"
+    large = f"left({padded}, {whole}) || '.' || substr({padded}, {whole} + 1)"
+    small = f"'0.' || repeat('0', -{whole}) || {digits}"
+    expanded = f"if({column} < 0, '-', '') || if({whole} > 0, {large}, {small})"
+    return F.expr(f"if(contains({text}, 'E'), {expanded}, {text})")
 
-    def expand(text: Column) -> Column:
-        digits = F.regexp_replace(text, r"^-|\.|0*E.*", "")
-        whole = F.substring_index(text, "E", -1).cast("int") + 1
-        padded = F.rpad(digits, F.greatest(F.length(digits), whole + 1), "0")
-        large = F.concat(F.left(padded, whole), F.lit("."), F.substr(padded, whole + 1))
-        small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits)
-        sign = F.when(text.startswith("-"), "-").otherwise("")
-        return F.concat(sign, F.when(whole > 0, large).otherwise(small))
-
-    default = value.cast("string")
-    return F.when(default.contains("E"), expand(default)).otherwise(default)
+
+def weight_of(rows: DataFrame) -> Column:
+    """How many events a row stands for: its ``weight`` if the rows are pre-aggregated, else one."""
+    return F.expr("weight" if "weight" in rows.columns else "1")
+
+
+def value_bucket(column: str, resolution: int) -> Column:
+    """A number that rises with a finite value. A bucket is about ``1 / resolution`` of its values wide."""
+    return F.expr(f"floor(signum({column}) * log1p(abs({column})) * {resolution})")

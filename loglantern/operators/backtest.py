@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglantern.functions.clock import BIN, bin_start, micros
-from loglantern.functions.predicates import is_request
+from loglantern.functions.predicates import has_all, is_request
 from loglantern.operators.baselines import exceeds, z_score
-from loglantern.operators.detectors import failure_rate, failure_severity, has_all
+from loglantern.operators.detectors import failure_rate, failure_severity
 from loglantern.settings import DEFAULTS, Settings
 
 ROUTE = ("service", "route")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglantern.functions.clock import BIN, bin_start, floor_time, in_utc, instant, micros, shift
-from loglantern.operators.periods import between, trailing
+from loglantern.operators.periods import between
 from loglantern.schema import EVENT_TIME
 
 # Floating-point noise must neither lift a score over the threshold nor make a flat baseline look alive.
@@ -34,17 +34,21 @@ AsOf = datetime | Schedule
 Measure = Callable[[DataFrame, list[str]], DataFrame]
 
 
-def binned(
-    events: DataFrame, as_of: AsOf, lookback: timedelta, keys: Sequence[str], measure: Measure
-) -> DataFrame:
+def within(events: DataFrame, as_of: AsOf, lookback: timedelta) -> DataFrame:
+    """The events that lie in the lookback of any instant of ``as_of``."""
+    first, last = (as_of.start, as_of.end) if isinstance(as_of, Schedule) else (as_of, as_of)
+    return between(events, in_utc(first) - lookback, last)
+
+
+def binned(events: DataFrame, as_of: AsOf, lookback: timedelta, keys: Sequence[str], measure: Measure) -> DataFrame:
     """The five-minute series of each key over the lookback, as it looks at each instant of ``as_of``.
 
     ``measure`` aggregates events by the given columns. The result has its figures, ``keys``,
     ``time_bin`` and the instant ``as_of``. Empty bins have no row.
     """
+    visible = within(events, as_of, lookback).withColumn("time_bin", bin_start())
     if isinstance(as_of, Schedule):
-        return _binned_per_tick(events, as_of, lookback, keys, measure)
-    visible = trailing(events, as_of, lookback).withColumn("time_bin", bin_start())
+        return _binned_per_tick(visible, as_of, lookback, keys, measure)
     return measure(visible, ["time_bin", *keys]).withColumn("as_of", instant(as_of))
 
 
@@ -60,11 +64,9 @@ def _binned_per_tick(
     start, end = instant(schedule.start), instant(schedule.end)
     time_bin, opening = F.col("time_bin"), F.col("opening")
 
-    visible = between(events, in_utc(schedule.start) - lookback, schedule.end)
     on_tick = (F.col(EVENT_TIME) == time_bin) & (time_bin >= start)
     versions = F.explode(F.when(on_tick, F.lit([False, True])).otherwise(F.lit([False])))
-    labelled = visible.withColumn("time_bin", bin_start()).withColumn("opening", versions)
-    series = measure(labelled, ["time_bin", "opening", *keys])
+    series = measure(events.withColumn("opening", versions), ["time_bin", "opening", *keys])
 
     first_tick = F.when(opening, time_bin).otherwise(F.greatest(shift(time_bin, BIN), start))
     last_tick = F.when(opening, time_bin).otherwise(F.least(shift(time_bin, lookback), end))
@@ -90,7 +92,7 @@ def fill_gaps(series: DataFrame, keys: Sequence[str], count: str, as_of: datetim
 
 def is_recent(detection: timedelta) -> Column:
     """The bin is to be judged; earlier bins are the baseline."""
-    return F.col("time_bin") >= shift("as_of", -detection)
+    return F.expr(f"unix_micros(time_bin) >= unix_micros(as_of) - {micros(detection)}")
 
 
 def baseline_moments(detection: timedelta) -> dict[str, Column]:
@@ -108,8 +110,7 @@ def with_baseline(series: DataFrame, keys: Sequence[str], detection: timedelta)
 
 def z_score() -> Column:
     """Deviations by which ``actual`` exceeds the mean; null for a missing, single-bin or flat baseline."""
-    varies = F.col("deviation") > F.abs("mean") * RELATIVE_DEVIATION_NOISE
-    return (F.col("actual") - F.col("mean")) / F.when(varies, F.col("deviation"))
+    return F.expr(f"CASE WHEN deviation > abs(mean) * {RELATIVE_DEVIATION_NOISE} THEN (actual - mean) / deviation END")
 
 
 def exceeds(score: Column, threshold: float) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.functions.values import stack_rows
-from loglantern.operators.distributions import exact_percentiles, value_counts
 from loglantern.operators.matching import join_groups
+from loglantern.operators.percentiles import exact_percentiles
 from loglantern.operators.profiles import DURATION_PERCENTILES
 from loglantern.operators.ranking import first_per_group, latest_windows
 from loglantern.operators.slicing import DAILY, MONITORED, SLICE_KEYS, Slicing
@@ -39,36 +39,32 @@ def profile_snapshot(completeness: DataFrame, limit: int = 50) -> DataFrame:
     return latest_windows(figures, [*SLICE_KEYS, "column_name"], limit)
 
 
-def numeric_value_counts(logs: DataFrame, slicing: Slicing, columns: Sequence[str]) -> DataFrame:
-    """Value counts per group and ``column_name``. A value has a row for each cell it occurs in."""
-    values = stack_rows([(F.lit(column), F.col(column).cast("double")) for column in columns])
-    cells = slicing.with_cells(logs).select(*slicing.cell_keys, values.alias("column_name", "value"))
-    return slicing.spread(value_counts(cells, [*slicing.cell_keys, "column_name"], "value"))
+def column_values(logs: DataFrame, slicing: Slicing, columns: Sequence[str], data_type: str) -> DataFrame:
+    """One row per log row and column: its cell, the ``column_name`` and the ``column_value``."""
+    values = stack_rows([(F.lit(column), F.col(column).cast(data_type)) for column in columns])
+    return slicing.with_cells(logs).select(*slicing.cell_keys, values.alias("column_name", "column_value"))
 
 
-def category_counts(logs: DataFrame, slicing: Slicing, columns: Sequence[str]) -> DataFrame:
+def value_counts(logs: DataFrame, slicing: Slicing, columns: Sequence[str], data_type: str = "string") -> DataFrame:
     """Per group and ``column_name``, the ``value_count`` of each ``column_value``, null included."""
-    category = ["column_name", "column_value"]
-    values = stack_rows([(F.lit(column), F.col(column).cast("string")) for column in columns])
-    cells = slicing.with_cells(logs).select(*slicing.cell_keys, values.alias(*category))
-    counted = slicing.spread(cells.groupBy(*slicing.cell_keys, *category).count())
-    return counted.groupBy(*slicing.keys, *category).agg(F.sum("count").alias("value_count"))
+    value = ["column_name", "column_value"]
+    cells = column_values(logs, slicing, columns, data_type).groupBy(*slicing.cell_keys, *value).count()
+    return slicing.spread(cells).groupBy(*slicing.keys, *value).agg(F.sum("count").alias("value_count"))
 
 
 def profile_numeric_columns(
     logs: DataFrame, slicing: Slicing = MONITORED, columns: Sequence[str] = NUMERIC_COLUMNS
 ) -> DataFrame:
     """Count, range, mean and exact quartiles of each numeric column."""
-    keys = [*slicing.keys, "column_name"]
-    counts = numeric_value_counts(logs, slicing, columns)
-    moments = counts.groupBy(*keys).agg(
-        F.sum("weight").alias("value_count"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        (F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("mean_value"),
-    )
-    quartiles = exact_percentiles(counts, keys, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
-    return join_groups(moments, quartiles.drop("value_count"), keys)
+    groups = slicing.grouping("column_name")
+    fractions = {"min_value": 0.0, "max_value": 1.0, "p25": 0.25, "p50": 0.5, "p75": 0.75}
+    ranks = exact_percentiles(column_values(logs, slicing, columns, "double"), groups, "column_value", fractions)
+
+    sums = slicing.add_up(logs, {column: F.sum(F.col(column).cast("double")) for column in columns})
+    totals = sums.unpivot(list(slicing.keys), list(columns), "column_name", "total")
+    mean = (F.col("total") / F.col("value_count")).alias("mean_value")
+    figures = ["value_count", "min_value", "max_value", mean, "p25", "p50", "p75"]
+    return join_groups(ranks, totals, groups.keys).select(*groups.keys, *figures)
 
 
 def profile_frequent_values(
@@ -76,7 +72,7 @@ def profile_frequent_values(
 ) -> DataFrame:
     """The most frequent non-null values of each categorical column, with exact counts."""
     keys = [*slicing.keys, "column_name"]
-    counts = category_counts(logs, slicing, columns).where(F.col("column_value").isNotNull())
+    counts = value_counts(logs, slicing, columns).where(F.col("column_value").isNotNull())
     frequent = first_per_group(counts, keys, [F.desc("value_count"), "column_value"], limit, "value_rank")
     return frequent.select(*keys, "value_rank", "column_value", "value_count")
 
@@ -85,7 +81,7 @@ def exact_column_cardinality(
     logs: DataFrame, slicing: Slicing = DAILY, columns: Sequence[str] = CATEGORICAL_COLUMNS
 ) -> DataFrame:
     """The exact number of distinct non-null values of each categorical column."""
-    groups = category_counts(logs, slicing, columns).groupBy(*slicing.keys, "column_name")
+    groups = value_counts(logs, slicing, columns).groupBy(*slicing.keys, "column_name")
     return groups.agg(F.count("column_value").alias("distinct_count"))
 
 
@@ -108,9 +104,18 @@ def approx_column_cardinality(
     return groups.select(*slicing.keys, stack_rows(figures).alias("column_name", "value_count", "approx_distinct"))
 
 
-def approx_profile_percentiles(logs: DataFrame, slicing: Slicing = HOURLY_AND_DAILY, accuracy: int = 1000) -> DataFrame:
-    """Tail latency in one pass and bounded memory. An estimate's rank is off by ``1 / accuracy`` at most."""
-    timed = slicing.with_cells(logs.where(F.col("duration_ms").isNotNull()))
-    estimates = F.percentile_approx("duration_ms", list(DURATION_PERCENTILES.values()), accuracy)
-    named = [estimates[place].alias(name) for place, name in enumerate(DURATION_PERCENTILES)]
-    return slicing.spread(timed).groupBy(*slicing.keys).agg(F.count("*").alias("value_count"), *named)
+def approx_profile_percentiles(
+    logs: DataFrame, slicing: Slicing = HOURLY_AND_DAILY, sketch_size: int = 2048
+) -> DataFrame:
+    """Tail latency in one pass and bounded memory, from KLL sketches merged across cells.
+
+    At the default size an estimate's rank is off by about 0.15% of the group at worst.
+    """
+    cells = slicing.with_cells(logs.where(F.col("duration_ms").isNotNull())).groupBy(*slicing.cell_keys)
+    sketches = slicing.spread(cells.agg(F.kll_sketch_agg_double("duration_ms", sketch_size).alias("sketch")))
+    groups = sketches.groupBy(*slicing.keys).agg(F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"))
+    estimates = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(fraction)).alias(name)
+        for name, fraction in DURATION_PERCENTILES.items()
+    ]
+    return groups.select(*slicing.keys, F.kll_sketch_get_n_double("sketch").alias("value_count"), *estimates)

@@ -19,12 +19,19 @@ def correlated_signal_groups(
     """Give each signal its group: all signals that a chain of links connects it to.
 
     Two signals are linked if their windows start at most ``gap`` apart and they agree in a linking
-    column. Links are never listed in pairs. A signal is tied only to the first signal of each burst
-    that it is part of, so there are no more edges than signals times linking columns.
+    column. Links are never listed in pairs. Signals that agree in one column form bursts, a signal
+    ties together the few bursts that it is part of, and only that small graph of bursts is traversed.
     """
-    roots = lowest_connected(_burst_edges(signals, gap, linking_columns))
-    members = signals.join(roots, F.col("signal_id") == F.col("high"), "left").select(
-        "signal_id", F.coalesce("low", "signal_id").alias("group_id"), non_empty("service").alias("service")
+    bursts = _burst_leaders(signals, gap, linking_columns)
+    own_bursts = bursts.groupBy("signal_id").agg(F.collect_set("leader").alias("leaders"))
+    tied = materialize(signals.select("signal_id", "service").join(own_bursts, "signal_id", "left"))
+
+    first_leader = F.array_min("leaders")
+    edges = tied.select(F.explode("leaders").alias("high"), first_leader.alias("low")).where("high != low").distinct()
+    members = tied.join(lowest_connected(edges), first_leader == F.col("high"), "left").select(
+        "signal_id",
+        F.coalesce("low", first_leader, "signal_id").alias("group_id"),
+        non_empty("service").alias("service"),
     )
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.count_distinct("service").alias("service_count")
@@ -61,15 +68,15 @@ def _are_stars(edges: DataFrame) -> bool:
     return edges.select(ends).groupBy("node").agg(unsettled).where("unsettled").isEmpty()
 
 
-def _burst_edges(signals: DataFrame, gap: timedelta, linking_columns: Sequence[str]) -> DataFrame:
-    """Edges from each signal to the lowest id of each of its bursts.
+def _burst_leaders(signals: DataFrame, gap: timedelta, linking_columns: Sequence[str]) -> DataFrame:
+    """For each signal and each of its bursts, the burst's lowest signal id as ``leader``.
 
     A burst is a run of signals with one value and no pause longer than ``gap``. Signals in a bin of that
     width are in one burst for sure, so bursts are found among bins, not among signals.
     """
     trait, cell = ["trait", "trait_value"], ["trait", "trait_value", "bin"]
     traits = stack_rows([(F.lit(column), non_empty(column)) for column in linking_columns])
-    time = F.col("time_window_start")
+    time = "time_window_start"
     members = signals.select("signal_id", time, bin_start(time, gap).alias("bin"), traits.alias(*trait)).dropna()
 
     cells = members.groupBy(*cell).agg(
@@ -78,7 +85,5 @@ def _burst_edges(signals: DataFrame, gap: timedelta, linking_columns: Sequence[s
     in_time = Window.partitionBy(*trait).orderBy("bin")
     after_pause = F.col("first") > shift(F.lag("last").over(in_time), gap)
     bursts = cells.withColumn("after_pause", after_pause).withColumn("burst", F.count_if("after_pause").over(in_time))
-    leaders = bursts.select(*cell, F.min("lowest_id").over(Window.partitionBy(*trait, "burst")).alias("low"))
-
-    edges = members.join(leaders, cell).select(F.col("signal_id").alias("high"), "low")
-    return edges.where(F.col("high") != F.col("low")).distinct()
+    leaders = bursts.select(*cell, F.min("lowest_id").over(Window.partitionBy(*trait, "burst")).alias("leader"))
+    return members.join(leaders, cell).select("signal_id", "leader")

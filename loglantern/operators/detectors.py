@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from loglantern.functions.clock import bin_start, instant, shift, whole_minutes
 from loglantern.functions.predicates import (
+    has_all,
     is_deployment,
     is_error,
     is_failure,
     is_forwarding_failure,
     is_heartbeat,
     is_request,
+    is_timed,
 )
-from loglantern.functions.values import round_half_up
+from loglantern.functions.values import round_half_up, weight_of
 from loglantern.operators.baselines import (
     AsOf,
     baseline_moments,
@@ -30,9 +32,10 @@ from loglantern.operators.baselines import (
     with_baseline,
     z_score,
 )
-from loglantern.operators.distributions import exact_percentiles, value_counts, weight_of
+from loglantern.operators.percentiles import exact_percentiles
 from loglantern.schema import EVENT_TIME
 from loglantern.settings import DEFAULTS, Settings
+from loglantern.sources.scratch import materialize
 
 
 def http_error_rate_anomalies(logs: DataFrame, as_of: AsOf, settings: Settings = DEFAULTS) -> DataFrame:
@@ -43,10 +46,14 @@ def http_error_rate_anomalies(logs: DataFrame, as_of: AsOf, settings: Settings =
 
 
 def route_latency_anomalies(logs: DataFrame, as_of: AsOf, settings: Settings = DEFAULTS) -> DataFrame:
-    """Routes whose 95th-percentile latency is high, and far above their baseline."""
+    """Routes whose 95th-percentile latency is high, and far above their baseline.
+
+    Percentiles are the costly part of detection, so only routes that are slow right now get a baseline.
+    """
     keys = ["service", "route"]
-    timed = logs.where(is_request() & (F.col("duration_ms") >= 0) & has_all(keys))
-    series = binned(timed, as_of, settings.lookback, keys, _tail_latency)
+    timed = logs.where(is_request() & is_timed() & has_all(keys))
+    suspects = timed.join(materialize(_maybe_slow(timed, as_of, keys, settings)), keys, "left_semi")
+    series = binned(suspects, as_of, settings.lookback, keys, _tail_latency)
     spikes = _firing(with_baseline(series, keys, settings.detection), z_score(), settings.detection, settings)
     slow = spikes.where((F.col("total") >= settings.min_requests) & (F.col("actual") >= settings.min_latency_ms))
     severity = F.when(F.col("actual") >= settings.critical_latency_ms, "critical").otherwise("warning")
@@ -123,28 +130,6 @@ def forwarder_gap_filled_series(logs: DataFrame, as_of: datetime, settings: Sett
     )
 
 
-def condense(logs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Merge log rows that no detector on a ``Schedule`` can tell apart into one row with a ``weight``."""
-    relevant = is_request() | is_error() | is_deployment() | (F.col("service") == settings.forwarder)
-    traits = ["service", "event_type", "severity", "route", "status_code", "error_type", "error_signature"]
-    groups = logs.where(relevant).groupBy(
-        "log_date",
-        *traits,
-        "duration_ms",
-        F.when(is_deployment(), F.col("deployment_sha")).alias("deployment_sha"),
-        bin_start().alias("time_bin"),
-        (F.col(EVENT_TIME) == bin_start()).alias("on_edge"),
-    )
-    # Of a revision the first start matters, and of heartbeats the last.
-    time = F.when(is_deployment(), F.min(EVENT_TIME)).otherwise(F.max(EVENT_TIME))
-    return groups.agg(time.alias(EVENT_TIME), F.count("*").alias("weight")).drop("time_bin", "on_edge")
-
-
-def has_all(columns: Sequence[str]) -> Column:
-    """None of the columns is null, in a form that reaches the Parquet scan."""
-    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
-
-
 def failure_rate(requests: DataFrame, keys: list[str]) -> DataFrame:
     """Per group: ``total`` requests, ``errors`` among them, and their ratio as ``actual``."""
     weight = weight_of(requests)
@@ -168,8 +153,18 @@ def _event_count(events: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _tail_latency(requests: DataFrame, keys: list[str]) -> DataFrame:
-    latency = exact_percentiles(value_counts(requests, keys, "duration_ms"), keys, {"actual": 0.95})
-    return latency.withColumnRenamed("value_count", "total")
+    return exact_percentiles(requests, keys, "duration_ms", {"actual": 0.95}).withColumnRenamed("value_count", "total")
+
+
+def _maybe_slow(requests: DataFrame, as_of: AsOf, keys: list[str], settings: Settings) -> DataFrame:
+    """The keys with a busy recent bin whose p95 can reach the limit. That takes one slow request in twenty."""
+
+    def count_slow(rows: DataFrame, bin_keys: list[str]) -> DataFrame:
+        slow = F.when(F.col("duration_ms") >= settings.min_latency_ms, weight_of(rows))
+        return rows.groupBy(*bin_keys).agg(F.sum(weight_of(rows)).alias("total"), F.sum(slow).alias("slow"))
+
+    recent = binned(requests, as_of, min(settings.detection, settings.lookback), keys, count_slow)
+    return recent.where(f"total >= {settings.min_requests} AND 20 * slow >= total - 1").select(*keys).distinct()
 
 
 def _heartbeat_series(logs: DataFrame, as_of: AsOf, settings: Settings) -> DataFrame:

@@ -5,11 +5,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglantern.functions import markdown
 from loglantern.functions.clock import HOUR, MINUTE, bin_start, in_utc, instant, shift
-from loglantern.functions.predicates import is_error, is_failure, is_request
+from loglantern.functions.predicates import is_error, is_failure, is_request, is_timed
 from loglantern.functions.values import list_by_rank, stack_rows
 from loglantern.operators.baselines import exceeds, is_recent, with_baseline, z_score
-from loglantern.operators.distributions import exact_percentiles, value_counts
+from loglantern.operators.matching import union_all
+from loglantern.operators.percentiles import Grouping, exact_percentiles
 from loglantern.operators.periods import between, time_range, trailing, until
 from loglantern.operators.ranking import first_per_group
 from loglantern.operators.releases import revision_starts
@@ -32,15 +34,16 @@ def latency_evidence(
     filters = ["route", "error_signature", "deployment_sha"]
     asked = signals.where(F.col("anomaly_type") == LATENCY_TYPE)
     context = trailing(logs, as_of, CONTEXT).withColumns({"time_bin": bin_start(), "fresh": _is_fresh(as_of)})
-    timed = context.where(is_request() & (F.col("duration_ms") >= 0))
-    durations = value_counts(timed, ["service", *filters, "time_bin", "fresh"], "duration_ms")
-
-    # Each duration counts in its own bin, in the two hours and, if fresh, in the last 30 minutes.
     period = F.col("period")
-    periods = F.when(F.col("fresh"), F.lit(["bin", "2h", "30m"])).otherwise(F.lit(["bin", "2h"]))
-    counts = in_scope(durations, asked, filters).withColumn("period", F.explode(periods))
-    counts = counts.withColumn("time_bin", F.when(period == "bin", F.col("time_bin")))
-    latency = exact_percentiles(counts, ["scope", "period", "time_bin"], {"actual": 0.95})
+
+    def spread(cells: DataFrame) -> DataFrame:
+        """Each duration counts in its own bin, in the two hours and, if fresh, in the last 30 minutes."""
+        periods = F.expr("explode(if(fresh, array('bin', '2h', '30m'), array('bin', '2h')))")
+        repeated = in_scope(cells, asked, filters).withColumn("period", periods)
+        return repeated.withColumn("time_bin", F.when(period == "bin", F.col("time_bin")))
+
+    groups = Grouping(["scope", "period", "time_bin"], ["service", *filters, "time_bin", "fresh"], ["service"], spread)
+    latency = exact_percentiles(context.where(is_request() & is_timed()), groups, "duration_ms", {"actual": 0.95})
 
     spiking = is_recent(RECENT) & exceeds(z_score(), z_threshold)
     figures = [
@@ -125,6 +128,17 @@ def error_evidence(signals: DataFrame, logs: DataFrame, as_of: datetime, limit:
     )
 
 
+def diagnosis_text(signals: DataFrame, logs: DataFrame, as_of: datetime) -> DataFrame:
+    """For every signal, the answers to the questions of its type as a Markdown list, named ``diagnosis``."""
+
+    def as_list(answers: DataFrame) -> DataFrame:
+        items = (markdown.bullet(field.name, markdown.as_text(field)) for field in answers.drop("signal_id").schema)
+        return answers.select("signal_id", F.concat_ws("\n", *items).alias("diagnosis"))
+
+    questions = (latency_evidence, deployment_evidence, error_evidence)
+    return union_all(as_list(answer(signals, logs, as_of)) for answer in questions)
+
+
 def _is_fresh(as_of: datetime) -> Column:
     return F.col(EVENT_TIME) >= instant(in_utc(as_of) - RECENT)
 

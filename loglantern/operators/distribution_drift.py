@@ -5,14 +5,15 @@ The baseline is never repeated per window: a window looks up only the values tha
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglantern.functions.statistics import chi_square_tail
-from loglantern.operators.column_profiles import NUMERIC_COLUMNS, category_counts, numeric_value_counts
-from loglantern.operators.distributions import cumulative_counts, value_counts
-from loglantern.operators.matching import join_groups
+from loglantern.functions.values import value_bucket
+from loglantern.operators.column_profiles import NUMERIC_COLUMNS, value_counts
+from loglantern.operators.matching import join_groups, union_all
 from loglantern.operators.slicing import DAILY, SLICE_KEYS, Slicing
+from loglantern.sources.scratch import materialize
 
 TESTED_CATEGORIES = ("event_type", "severity", "method", "error_type")
 BASELINE_KEYS = (*SLICE_KEYS, "column_name")
@@ -20,6 +21,8 @@ BASELINE_KEYS = (*SLICE_KEYS, "column_name")
 # The Kolmogorov-Smirnov coefficient for a significance level of 5%.
 KS_COEFFICIENT = 1.358
 
+ROWS_PER_BUCKET = 1_000_000
+
 
 def numeric_distribution_drift(
     logs: DataFrame,
@@ -34,18 +37,16 @@ def numeric_distribution_drift(
     The greatest distance therefore lies at one of the window's values, or just below one.
     """
     keys = [*slicing.keys, "column_name"]
-    current = value_counts(numeric_value_counts(logs, slicing, columns), keys, "value")
-    lookups = current.select(*BASELINE_KEYS, "value", F.lit(0).alias("weight"))
-    usual = numeric_value_counts(baseline_logs, slicing.over_all_time(), columns)
-    baseline = value_counts(usual.unionByName(lookups), BASELINE_KEYS, "value")
-
-    steps = join_groups(
-        _distribution(current, keys, "current"),
-        _distribution(baseline, BASELINE_KEYS, "baseline"),
-        [*BASELINE_KEYS, "value"],
-    )
-    distance = F.greatest(*(F.abs(F.col(f"current_{at}") - F.col(f"baseline_{at}")) for at in ("at", "below")))
-    tested = steps.groupBy(*keys, "n_current", "n_baseline").agg(F.max(distance).alias("ks_statistic"))
+    current = value_counts(logs, slicing, columns, "double").withColumnRenamed("value_count", "seen")
+    baseline = value_counts(baseline_logs, slicing.over_all_time(), columns, "double")
+    both = union_all([current, baseline.withColumnRenamed("value_count", "usual")]).fillna(0, ["seen", "usual"])
+    steps = _with_running_totals(materialize(both.dropna(subset="column_value")), keys)
+
+    at_value = "seen_through / seen_total - usual_through / usual_total"
+    just_below = "(seen_through - seen) / seen_total - (usual_through - usual_here) / usual_total"
+    distance = F.expr(f"max(greatest(abs({at_value}), abs({just_below})))").alias("ks_statistic")
+    sizes = [F.col("seen_total").alias("n_current"), F.col("usual_total").alias("n_baseline")]
+    tested = steps.groupBy(*keys, *sizes).agg(distance)
     critical = coefficient * F.sqrt(1 / F.col("n_current") + 1 / F.col("n_baseline"))
     return tested.withColumn("drifted", F.col("ks_statistic") > critical)
 
@@ -55,8 +56,8 @@ def category_distribution_drift(
 ) -> DataFrame:
     """Pearson's chi-square test for each window, slice and categorical column. Null is a category."""
     keys = [*slicing.keys, "column_name"]
-    current = category_counts(logs, slicing, columns).withColumnRenamed("value_count", "seen")
-    baseline = category_counts(baseline_logs, slicing.over_all_time(), columns)
+    current = value_counts(logs, slicing, columns).withColumnRenamed("value_count", "seen")
+    baseline = value_counts(baseline_logs, slicing.over_all_time(), columns)
     sizes = join_groups(
         current.groupBy(*keys).agg(F.sum("seen").alias("n_current")),
         baseline.groupBy(*BASELINE_KEYS).agg(
@@ -80,17 +81,30 @@ def category_distribution_drift(
     return tested.withColumn("p_value", F.round(p_value, 4))
 
 
-def _distribution(counts: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
-    """The share of each group at or below each value, and strictly below it."""
-    through, size = F.col("at_or_below"), F.col("value_count")
-    return (
-        cumulative_counts(counts, keys)
-        .where(size > 0)
-        .select(
-            *keys,
-            "value",
-            size.alias(f"n_{side}"),
-            (through / size).alias(f"{side}_at"),
-            ((through - F.col("weight")) / size).alias(f"{side}_below"),
-        )
+def _with_running_totals(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each value of a window: how many values of that window, and of the baseline, are not above it.
+
+    A running total over a whole slice would be one task's work. So it runs within value buckets, which
+    get narrower as the data grows, and starts from what a histogram says lies below each bucket.
+    """
+    placed = bucketed = counts.withColumn("bucket", value_bucket("column_value", 4 + counts.count() // ROWS_PER_BUCKET))
+    for group, count in ((BASELINE_KEYS, "usual"), (keys, "seen")):
+        placed = join_groups(placed, _bucket_offsets(bucketed, group, count), [*group, "bucket"], "left")
+
+    in_slice, in_window = (Window.partitionBy(*by, "bucket").orderBy("column_value") for by in (BASELINE_KEYS, keys))
+    baseline = {
+        "usual_here": F.sum("usual").over(in_slice.rangeBetween(Window.currentRow, Window.currentRow)),
+        "usual_through": F.col("usual_below") + F.sum("usual").over(in_slice),
+    }
+    steps = placed.withColumns(baseline).where("seen > 0 AND usual_total > 0")
+    return steps.withColumn("seen_through", F.col("seen_below") + F.sum("seen").over(in_window))
+
+
+def _bucket_offsets(counts: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """Per group and bucket, the sum of ``count`` over the lower buckets and over all of them."""
+    per_group = Window.partitionBy(*keys)
+    below = F.sum(count).over(per_group.orderBy("bucket")) - F.col(count)
+    histogram = counts.groupBy(*keys, "bucket").agg(F.sum(count).alias(count))
+    return histogram.select(
+        *keys, "bucket", below.alias(f"{count}_below"), F.sum(count).over(per_group).alias(f"{count}_total")
     )

@@ -108,7 +108,7 @@ def evidence_text(
 
     service = F.coalesce("service", F.lit(markdown.MISSING))
     figures = {name: F.col(name) for name in SUMMARY_FIGURES}
-    figures |= {name: plain_decimal(figures[name]) for name in ("error_rate", "avg_ms")}
+    figures |= {name: plain_decimal(name) for name in ("error_rate", "avg_ms")}
     text = markdown.paragraphs(
         F.format_string("### Newest matching log rows of `%s`", service),
         F.coalesce("evidence_table", F.lit("No matching log rows were found.")),
@@ -130,5 +130,5 @@ def _evidence_cell(column: str) -> Column:
     if column == EVENT_TIME:
         value = iso_text(value, zone="")
     elif column == "duration_ms":
-        value = plain_decimal(value)
+        value = plain_decimal(column)
     return F.coalesce(F.left(markdown.escape(value), F.lit(CELL_WIDTH)), F.lit(markdown.MISSING))

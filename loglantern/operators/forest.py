@@ -8,15 +8,16 @@ from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglantern.functions import isolation_trees
-from loglantern.functions.isolation_trees import Tree, grow_tree, score_points
-from loglantern.operators.distributions import exact_percentiles, value_counts
+from loglantern.functions.isolation_trees import Tree, as_trees, grow_tree, score_points
 from loglantern.operators.features import FEATURE_KEYS, Scaling, fit_scaling
+from loglantern.operators.percentiles import overall_percentile
+from loglantern.sources.scratch import materialize
 
 # Ships the tree arithmetic with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(isolation_trees)
@@ -32,9 +33,9 @@ class ForestParameters:
     """How a forest is trained. ``contamination`` is the share of training rows to flag."""
 
     tree_count: int = 200
-    max_sample_size: int = 256
     contamination: float = 0.05
     seed: int = 42
+    max_sample_size: int = 256
 
     def __post_init__(self) -> None:
         if self.tree_count < 1 or self.max_sample_size < 2 or not 0 <= self.contamination <= 1:
@@ -53,32 +54,36 @@ class Model:
     threshold: float
 
 
+@dataclass(frozen=True)
+class Training:
+    """A trained model and its training rows with their scores. Fewer than two rows give neither."""
+
+    model: Model | None
+    scores: DataFrame
+
+
 STANDARD_FOREST = ForestParameters()
 
 
-def fit_isolation_forest(features: DataFrame, parameters: ForestParameters = STANDARD_FOREST) -> Model | None:
-    """Train scaling, forest and threshold; None for fewer than two rows.
+def fit_isolation_forest(features: DataFrame, parameters: ForestParameters = STANDARD_FOREST) -> Training:
+    """Train scaling, forest and threshold.
 
     ``features`` is read three times, so pass stored rows. Their order and partitioning do not matter.
     """
     scaling = fit_scaling(features)
     if scaling.row_count < 2:
-        return None
-    trees = _grow_trees(_draw_samples(features, scaling, parameters), scaling, parameters.seed)
-    scores = _with_score(features, scaling, trees, parameters).withColumn("seed", F.lit(parameters.seed))
-    counts = value_counts(scores, ["seed"], "anomaly_score")
-    threshold = exact_percentiles(counts, ["seed"], {"threshold": parameters.contamination}).first().threshold
-    return Model(parameters, scaling, trees, threshold)
+        return Training(None, score_windows(features, None))
+    trees = _grow_trees(_draw_samples(features, scaling, parameters), scaling, parameters)
+    scores = materialize(_with_score(features, scaling, trees, parameters))
+    threshold = overall_percentile(scores, "anomaly_score", parameters.contamination)
+    return Training(Model(parameters, scaling, trees, threshold), _with_flags(scores, threshold))
 
 
 def score_windows(features: DataFrame, model: Model | None) -> DataFrame:
     """Add ``anomaly_score`` (lower is worse), ``is_anomaly`` and ``anomaly_flag``. No model gives no rows."""
     if model is None:
-        scored, threshold = features.limit(0).withColumn("anomaly_score", F.lit(0.0)), 0.0
-    else:
-        scored, threshold = _with_score(features, model.scaling, model.trees, model.parameters), model.threshold
-    flagged = F.col("anomaly_score") < threshold
-    return scored.withColumns({"is_anomaly": flagged, "anomaly_flag": F.when(flagged, -1).otherwise(1).cast("long")})
+        return _with_flags(features.limit(0).withColumn("anomaly_score", F.lit(0.0)), 0.0)
+    return _with_flags(_with_score(features, model.scaling, model.trees, model.parameters), model.threshold)
 
 
 def model_training_summary(scores: DataFrame) -> DataFrame:
@@ -136,24 +141,31 @@ def _draw_samples(features: DataFrame, scaling: Scaling, parameters: ForestParam
     )
 
 
-def _grow_trees(samples: DataFrame, scaling: Scaling, seed: int) -> list[Tree]:
-    names = list(scaling.names)
+def _grow_trees(samples: DataFrame, scaling: Scaling, parameters: ForestParameters) -> list[Tree]:
+    names, seed = list(scaling.names), parameters.seed
 
-    def grow(sample: pd.DataFrame) -> pd.DataFrame:
-        number = int(sample["tree"].iloc[0])
-        tree = grow_tree(sample[names].to_numpy(), np.random.default_rng([seed, number]))
-        return pd.DataFrame([{"tree": number, **tree}])
+    def grow(sample: pa.Table) -> pa.Table:
+        number = sample["tree"][0].as_py()
+        tree = grow_tree(np.column_stack([sample[name] for name in names]), np.random.default_rng([seed, number]))
+        return pa.Table.from_pylist([{"tree": number, **tree}])
 
-    grown = samples.groupBy("tree").applyInPandas(grow, f"tree long, {TREE_COLUMNS}").toArrow()
-    return grown.sort_by("tree").drop_columns("tree").to_pandas().to_dict("records")
+    # The samples are small but slow to process. Left alone, Spark would give them all to one task.
+    tasks = min(parameters.tree_count, samples.sparkSession.sparkContext.defaultParallelism)
+    grown = samples.repartition(tasks, "tree").groupBy("tree").applyInArrow(grow, f"tree long, {TREE_COLUMNS}")
+    return as_trees(grown.toArrow().sort_by("tree").drop_columns("tree").to_pylist())
 
 
 def _with_score(features: DataFrame, scaling: Scaling, trees: list[Tree], parameters: ForestParameters) -> DataFrame:
     size = _sample_size(scaling, parameters)
 
-    @F.pandas_udf("double")
-    def score(points: pd.DataFrame) -> pd.Series:
-        return pd.Series(score_points(points.to_numpy(), trees, size))
+    @F.arrow_udf("double")
+    def score(points: pa.Array) -> pa.Array:
+        return pa.array(score_points(np.column_stack(points.flatten()), trees, size))
 
     point = F.struct(*(scaled.alias(name) for name, scaled in scaling.columns().items()))
     return features.withColumn("anomaly_score", score(point))
+
+
+def _with_flags(scores: DataFrame, threshold: float) -> DataFrame:
+    flagged = F.col("anomaly_score") < threshold
+    return scores.withColumns({"is_anomaly": flagged, "anomaly_flag": F.when(flagged, -1).otherwise(1).cast("long")})

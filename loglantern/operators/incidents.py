@@ -22,12 +22,16 @@ INCIDENT_KEYS = ("signal_name", "service", "time_window_start", "dimensions")
 
 @dataclass(frozen=True)
 class IncidentPolicy:
-    """Which signals a run takes up, and what may happen to their incidents."""
+    """Which signals a run takes up, and what may happen to their incidents.
+
+    ``handoff`` allows automatic remediation. ``diagnose`` adds ``diagnosis_text`` to the reports.
+    """
 
     score_threshold: float = 1.5
     signals_per_run: int = 50
     fallback_repo: str | None = None
     handoff: bool = True
+    diagnose: bool = False
 
 
 STANDARD_POLICY = IncidentPolicy()

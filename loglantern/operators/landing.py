@@ -7,7 +7,7 @@ migration, and a field that changes its type loses none of its earlier values.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglantern.functions.json_text import field_kinds
+from loglantern.functions.json_text import kind_of, marked_values
 
 ORIGIN = ("file_name", "line_no", "file_time")
 SCALAR_TYPES = ("long", "double", "boolean")
@@ -21,12 +21,12 @@ def landing_rows(parsed: DataFrame) -> DataFrame:
 
 def observe_fields(parsed: DataFrame) -> DataFrame:
     """How often and since when each field holds each ``kind`` of value. Observations of batches add up."""
-    fields = F.arrays_zip(F.map_keys("fields").alias("field_name"), field_kinds(F.col("line_text")).alias("kind"))
+    fields = F.arrays_zip(F.map_keys("fields").alias("field_name"), marked_values(F.col("line_text")).alias("value"))
     return (
         parsed.where(F.col("fields").isNotNull())
         .select("file_time", F.inline(fields))
-        .groupBy("field_name", "kind")
-        .agg(F.count("kind").alias("value_count"), F.min("file_time").alias("first_seen"))
+        .groupBy("field_name", kind_of(F.col("value")).alias("kind"))
+        .agg(F.count("value").alias("value_count"), F.min("file_time").alias("first_seen"))
     )
 
 

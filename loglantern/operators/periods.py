@@ -5,19 +5,18 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglantern.functions.clock import EPOCH, MICROSECOND, in_utc, instant
+from loglantern.functions.clock import EPOCH, MICROSECOND, in_utc, instant, instant_sql
 from loglantern.schema import EVENT_TIME
 
 
 def until(logs: DataFrame, end: datetime) -> DataFrame:
     """Log rows at or before ``end``."""
-    return logs.where((F.col(EVENT_TIME) <= instant(end)) & (F.col("log_date") <= in_utc(end).date()))
+    return logs.where(f"{EVENT_TIME} <= {instant_sql(end)} AND log_date <= DATE '{in_utc(end).date()}'")
 
 
 def between(logs: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Log rows from ``start`` to ``end``, both included."""
-    from_start = (F.col(EVENT_TIME) >= instant(start)) & (F.col("log_date") >= in_utc(start).date())
-    return until(logs, end).where(from_start)
+    return until(logs, end).where(f"{EVENT_TIME} >= {instant_sql(start)} AND log_date >= DATE '{in_utc(start).date()}'")
 
 
 def trailing(logs: DataFrame, as_of: datetime, span: timedelta) -> DataFrame:
@@ -36,9 +35,9 @@ def time_range(rows: DataFrame, column: str = EVENT_TIME) -> tuple[datetime | No
     return tuple(None if bound is None else EPOCH + bound * MICROSECOND for bound in bounds)
 
 
-def log_dates(logs: DataFrame) -> list[date]:
+def log_dates(logs: DataFrame, column: str = "log_date") -> list[date]:
     """The dates that have rows. This runs a Spark job, whose result has one entry per day."""
-    return sorted(row.log_date for row in logs.select("log_date").distinct().collect())
+    return sorted(day for (day,) in logs.select(column).dropna().distinct().collect())
 
 
 def on_dates(logs: DataFrame, dates: list[date]) -> DataFrame:

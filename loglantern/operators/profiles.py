@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.functions.predicates import is_5xx, is_error
-from loglantern.operators.distributions import exact_percentiles, value_counts
 from loglantern.operators.matching import union_all
+from loglantern.operators.percentiles import exact_percentiles
 from loglantern.operators.ranking import latest_windows
 from loglantern.operators.slicing import MONITORED, PROFILE_KEYS, Slicing
 
@@ -31,11 +31,9 @@ def profile_windows(
     if unknown := set(metrics) - set(METRICS):
         raise ValueError(f"not built-in metrics: {sorted(unknown)}")
     custom_metrics = custom_metrics or {}
-    parts = [_shares(rows, slicing, [name for name in SHARES if name in metrics])]
+    parts = [_counted_metrics(rows, slicing, metrics)]
     if fractions := {name: fraction for name, fraction in DURATION_PERCENTILES.items() if name in metrics}:
         parts.append(_duration_percentiles(rows, slicing, fractions))
-    if REVISION_COUNT in metrics:
-        parts.append(_revision_counts(rows, slicing))
     if custom_metrics:
         parts.append(_custom_aggregates(rows, slicing, custom_metrics))
 
@@ -52,20 +50,15 @@ def service_error_profile(profile: DataFrame, limit: int = 50) -> DataFrame:
     return latest_windows(services, ["granularity", "slice_value"], limit)
 
 
-def _shares(rows: DataFrame, slicing: Slicing, names: Sequence[str]) -> DataFrame:
-    counters = {"num_rows": F.count("*")} | {name: F.count_if(SHARES[name]()) for name in names}
-    return slicing.add_up(rows, counters).withColumns({name: F.col(name) / F.col("num_rows") for name in names})
+def _counted_metrics(rows: DataFrame, slicing: Slicing, metrics: Sequence[str]) -> DataFrame:
+    shares = {name: F.count_if(test()) for name, test in SHARES.items() if name in metrics}
+    distinct = {REVISION_COUNT: "deployment_sha"} if REVISION_COUNT in metrics else {}
+    counts = slicing.add_up(rows, {"num_rows": F.count("*")} | shares, distinct)
+    return counts.withColumns({name: F.col(name) / F.col("num_rows") for name in shares})
 
 
 def _duration_percentiles(rows: DataFrame, slicing: Slicing, fractions: Mapping[str, float]) -> DataFrame:
-    durations = value_counts(slicing.with_cells(rows), slicing.cell_keys, "duration_ms")
-    return exact_percentiles(slicing.spread(durations), slicing.keys, fractions).drop("value_count")
-
-
-def _revision_counts(rows: DataFrame, slicing: Slicing) -> DataFrame:
-    revisions = slicing.with_cells(rows).select(*slicing.cell_keys, "deployment_sha").distinct()
-    groups = slicing.spread(revisions).groupBy(*slicing.keys)
-    return groups.agg(F.count_distinct("deployment_sha").alias(REVISION_COUNT))
+    return exact_percentiles(slicing.with_cells(rows), slicing.grouping(), "duration_ms", fractions).drop("value_count")
 
 
 def _custom_aggregates(rows: DataFrame, slicing: Slicing, definitions: Mapping[str, str]) -> DataFrame:

@@ -4,12 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, TimestampType
+from pyspark.sql.types import TimestampType
 
 from loglantern.functions import markdown
 from loglantern.functions.clock import iso_text
 from loglantern.functions.json_text import object_fields, with_raw_field
-from loglantern.functions.values import list_by_rank, plain_decimal
+from loglantern.functions.values import list_by_rank
+from loglantern.operators.diagnosis import diagnosis_text
 from loglantern.operators.evidence import evidence_text
 from loglantern.operators.incidents import (
     STANDARD_POLICY,
@@ -67,10 +68,14 @@ def incident_reports(
     runs = selected.groupBy("run_time").agg(
         F.count("*").alias("signal_count"), markdown.table(OVERVIEW_COLUMNS, leading_lines).alias("overview")
     )
-    evidenced = evidence_text(selected.where(F.col("signal_rank") == 1), logs, as_of)
+    strongest = selected.where(F.col("signal_rank") == 1)
+    evidenced = evidence_text(strongest, logs, as_of)
     incidents = incident_titles(classify_incidents(route_incidents(evidenced, repos, policy.fallback_repo)))
     handoff = F.when(F.col("safe_to_automate"), "pending" if policy.handoff else "disabled").otherwise("skipped")
-    return incidents.join(runs, "run_time").withColumn("handoff_status", handoff).withColumn("body", _body())
+    reports = incidents.join(runs, "run_time").withColumn("handoff_status", handoff)
+    if policy.diagnose:
+        reports = reports.join(diagnosis_text(strongest, logs, as_of), "signal_id", "left")
+    return reports.withColumn("body", _body(policy))
 
 
 def incident_payloads(selected: DataFrame) -> DataFrame:
@@ -99,13 +104,10 @@ def _signal_json() -> Column:
 def _as_text(column: str) -> Column:
     if column == "time_window":
         return F.concat_ws(" to ", *(markdown.cell(iso_text(f"time_window_{edge}")) for edge in ("start", "end")))
-    data_type = INBOX_SCHEMA[column].dataType
-    if data_type == TimestampType():
-        return iso_text(column)
-    return plain_decimal(F.col(column)) if data_type == DoubleType() else F.col(column)
+    return markdown.as_text(INBOX_SCHEMA[column])
 
 
-def _body() -> Column:
+def _body(policy: IncidentPolicy) -> Column:
     facts = [markdown.table_row([F.lit(fact), markdown.cell(_as_text(fact))]) for fact in SIGNAL_FACTS]
     decision = [markdown.bullet(column, F.col(column)) for column in ("action", "target_repo")]
     reasons = [
@@ -120,6 +122,7 @@ def _body() -> Column:
         F.col("overview"),
         "## Evidence",
         F.left("evidence_text", F.lit(EVIDENCE_CHARACTERS)),
+        *(["## Diagnosis", F.col("diagnosis")] if policy.diagnose else []),
         "## Decision",
         F.concat_ws("\n", *decision, *reasons, markdown.bullet("handoff_status", F.col("handoff_status"))),
         "## Checklist",

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from loglantern.functions.clock import BIN, shift, utc_text
 from loglantern.operators import detectors
-from loglantern.operators.baselines import AsOf, Schedule
+from loglantern.operators.baselines import AsOf, Schedule, within
+from loglantern.operators.condensing import condense
 from loglantern.operators.matching import union_all
 from loglantern.settings import DEFAULTS, Settings
+from loglantern.sources.scratch import materialize
 
 SCOPE_COLUMNS = ("service", "route", "error_type", "error_signature", "deployment_sha")
 LABEL_COLUMNS = ("alert_name", "severity", "anomaly_type", "signal_name")
@@ -37,6 +39,7 @@ class Detector:
     anomaly_type: str
     alert_name: str
     dimensions: tuple[str, ...]
+    needs_durations: bool = False
 
     @property
     def view_name(self) -> str:
@@ -59,6 +62,7 @@ DETECTORS = (
         anomaly_type="HIGH_LATENCY",
         alert_name="Route answers unusually slowly",
         dimensions=("route", "metric"),
+        needs_durations=True,
     ),
     Detector(
         detectors.signature_spike_anomalies,
@@ -97,8 +101,12 @@ def signal_order() -> list[Column | str]:
 
 
 def detector_findings(logs: DataFrame, as_of: AsOf, settings: Settings = DEFAULTS) -> dict[Detector, DataFrame]:
-    """What each detector finds, in its own columns."""
-    return {detector: detector.find(logs, as_of, settings) for detector in DETECTORS}
+    """What each detector finds, in its own columns. The five that only count events share one scan."""
+    instant = None if isinstance(as_of, Schedule) else as_of
+    counts = materialize(condense(within(logs, as_of, settings.history), settings, instant))
+    return {
+        detector: detector.find(logs if detector.needs_durations else counts, as_of, settings) for detector in DETECTORS
+    }
 
 
 def combine_findings(findings: dict[Detector, DataFrame], keep_route: bool = False) -> DataFrame:

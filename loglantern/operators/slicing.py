@@ -5,15 +5,17 @@ logs, operators first aggregate them into cells (the finest window and all slice
 then spread the cells over the groups.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import timedelta
-from math import gcd
+from math import gcd, lcm
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.functions.clock import MICROSECOND, bin_start, micros, parse_duration
 from loglantern.functions.values import stack_rows
+from loglantern.operators.percentiles import Grouping
 from loglantern.schema import EVENT_TIME
 
 SLICE_KEYS = ("slice_key", "slice_value")
@@ -74,11 +76,22 @@ class Slicing:
             slices.append((F.lit("all"), F.lit(None).cast("string")))
         return cells.select("*", stack_rows(slices).alias(*SLICE_KEYS)).drop(*self.cell_keys)
 
-    def add_up(self, rows: DataFrame, counters: dict[str, Column]) -> DataFrame:
-        """Per group, the named aggregates. They must be additive, like counts and sums."""
-        cells = self.with_cells(rows).groupBy(*self.cell_keys)
+    def grouping(self, *subkeys: str) -> Grouping:
+        """The groups, divided further by ``subkeys``, for percentiles of rows that have their ``cell_keys``."""
+        common_period = lcm(*map(micros, self.widths.values())) * MICROSECOND
+        period = [bin_start("cell_start", common_period)] if self.granularities else []
+        return Grouping([*self.keys, *subkeys], [*self.cell_keys, *subkeys], [*period, *subkeys], self.spread)
+
+    def add_up(
+        self, rows: DataFrame, counters: Mapping[str, Column], distinct: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Per group: additive ``counters`` such as counts and sums, and ``distinct`` counts of columns."""
+        distinct = distinct or {}
+        cells = self.with_cells(rows).groupBy(*self.cell_keys, *distinct.values())
         counted = cells.agg(*(counter.alias(name) for name, counter in counters.items()))
-        return self.spread(counted).groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in counters))
+        totals = [F.sum(name).alias(name) for name in counters]
+        varieties = [F.count_distinct(column).alias(name) for name, column in distinct.items()]
+        return self.spread(counted).groupBy(*self.keys).agg(*totals, *varieties)
 
 
 MONITORED = Slicing()

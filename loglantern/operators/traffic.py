@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loglantern.functions.clock import DAY, HOUR, bin_start
 from loglantern.functions.predicates import is_4xx, is_5xx, is_bad_request
-from loglantern.operators.distributions import exact_percentiles, value_counts
+from loglantern.operators.percentiles import exact_percentiles
 from loglantern.operators.periods import trailing
 from loglantern.operators.ranking import count_by, newest
 from loglantern.operators.views import http_requests
@@ -62,8 +62,7 @@ def request_volume_series(logs: DataFrame, as_of: datetime, span: timedelta = 6
 def slowest_routes(logs: DataFrame, as_of: datetime, span: timedelta = DAY, limit: int = 25) -> DataFrame:
     """The routes with the highest exact 95th-percentile latency."""
     keys = ["route", "service"]
-    durations = value_counts(trailing(http_requests(logs), as_of, span), keys, "duration_ms")
-    latency = exact_percentiles(durations, keys, {"p95_ms": 0.95})
+    latency = exact_percentiles(trailing(http_requests(logs), as_of, span), keys, "duration_ms", {"p95_ms": 0.95})
     routes = latency.select(*keys, "p95_ms", F.col("value_count").alias("request_count"))
     return routes.orderBy(F.desc("p95_ms"), *keys).limit(limit)
 

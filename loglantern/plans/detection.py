@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 from loglantern.functions.clock import instant, stamp
 from loglantern.operators import alerts
 from loglantern.operators.drift import alert_error_rate_drift
-from loglantern.operators.signals import combine_findings, detector_findings, recent_anomaly_signals, signal_order
+from loglantern.operators.signals import (
+    DETECTORS,
+    combine_findings,
+    detector_findings,
+    recent_anomaly_signals,
+    signal_order,
+)
 from loglantern.settings import DEFAULTS, Settings
 from loglantern.sources.warehouse import Warehouse
 
+COMBINED_VIEW = "recent_anomaly_signals"
+SIGNAL_VIEWS = (*(detector.view_name for detector in DETECTORS), COMBINED_VIEW)
+
 
 def define_signal_views(logs: DataFrame, as_of: datetime, settings: Settings = DEFAULTS) -> DataFrame:
     """Make each detector, and ``recent_anomaly_signals``, readable from SQL. Returns the latter."""
@@ -19,7 +28,7 @@ def define_signal_views(logs: DataFrame, as_of: datetime, settings: Settings = D
     for detector, found in findings.items():
         found.drop("as_of").createOrReplaceTempView(detector.view_name)
     signals = combine_findings(findings)
-    signals.createOrReplaceTempView("recent_anomaly_signals")
+    signals.createOrReplaceTempView(COMBINED_VIEW)
     return signals
 
 
@@ -27,7 +36,7 @@ def publish_signals(logs: DataFrame, warehouse: Warehouse, as_of: datetime, sett
     """Run all detectors at one instant and make their findings the signal table. Returns it, strongest first."""
     warehouse.signals.replace(define_signal_views(logs, as_of, settings))
     published = warehouse.signals.read()
-    published.createOrReplaceTempView("recent_anomaly_signals")
+    published.createOrReplaceTempView(COMBINED_VIEW)
     return published.orderBy(*signal_order())
 
 

@@ -34,6 +34,17 @@ OUTBOX_COLUMNS = (
     "handoff_status",
     "body",
 )
+RUN_FIGURES = (
+    "anomaly_count",
+    "critical_count",
+    "max_anomaly_score",
+    "top_signal",
+    "top_service",
+    "top_anomaly_type",
+    "target_repo",
+    "action",
+    "handoff_status",
+)
 
 
 @dataclass(frozen=True)
@@ -69,7 +80,7 @@ def run_incident_workflow(
     to_file = incident.where(is_usable_repo("target_repo")).select(*OUTBOX_COLUMNS)
     if not dry_run and not to_file.isEmpty():
         warehouse.incident_outbox.append_new(to_file, ["signal_id"], stamp(as_of))
-    _record_run(metrics, warehouse, as_of, policy, dry_run)
+    _record_run(incident, warehouse, as_of, policy, dry_run)
     return IncidentRun(selected, incident)
 
 
@@ -109,7 +120,7 @@ def file_inbox_payloads(inbox: DataFrame, warehouse: Warehouse, policy: Incident
 
 
 def _record_run(
-    metrics: DataFrame, warehouse: Warehouse, as_of: datetime, policy: IncidentPolicy, dry_run: bool
+    incident: DataFrame, warehouse: Warehouse, as_of: datetime, policy: IncidentPolicy, dry_run: bool
 ) -> None:
     parameters = {
         "run_time": instant(as_of),
@@ -118,7 +129,7 @@ def _record_run(
         "handoff": F.lit(policy.handoff),
         "dry_run": F.lit(dry_run),
     }
-    # An aggregate over the one row of metrics gives a row even when the run found no signal.
-    figures = metrics.agg(*(F.first(name).alias(name) for name in metrics.columns))
+    # An aggregate over the one incident gives a row even when the run found no signal.
+    figures = incident.agg(*(F.first(name).alias(name) for name in RUN_FIGURES))
     record = figures.withColumns(parameters).fillna(0, ["anomaly_count", "critical_count"])
     warehouse.incident_runs.append_new(record, list(parameters))

@@ -1,6 +1,6 @@
 """Setting up and maintaining the log table."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from math import ceil
 
@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.operators.matching import union_all
-from loglantern.operators.periods import log_dates, on_dates
+from loglantern.operators.periods import log_dates
 from loglantern.operators.views import log_relations
 from loglantern.schema import EVENT_TIME, LOG_SCHEMA
 from loglantern.settings import DEFAULTS, Settings
-from loglantern.sources.tables import Table, check_fit
+from loglantern.sources.tables import COMPACT, Table, check_fit
 
 CLUSTER_BY = ("service", "event_type", "severity")
-ROWS_PER_FILE = 4_000_000
+
+# Compaction aims at the larger size, and goes down to the smaller if that keeps more cores busy.
+MAX_ROWS_PER_FILE = 2_000_000
+MIN_ROWS_PER_FILE = 50_000
 
 
 def set_up_log_table(
@@ -50,17 +53,14 @@ def define_log_views(logs: DataFrame, settings: Settings = DEFAULTS) -> list[str
     return list(relations)
 
 
-def compact_logs(logs: DataFrame, target: Table, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Store whole days of logs in few files, clustered so that filters on the clustering columns skip data.
+def compact_logs(logs: DataFrame, target: Table, rows_per_file: int | None = None) -> None:
+    """Make ``target`` a copy of the logs in few files, clustered so that the detectors' filters skip data."""
+    target.replace(_clustered(logs, rows_per_file), keep_layout=True)
 
-    ``logs`` may be some days of ``target`` itself; its other days stay as they are. Files are equal
-    ranges of the sort order. The order ends in the input partition, so even a mass of identical rows
-    is spread over many files.
-    """
-    order = ["log_date", *CLUSTER_BY, EVENT_TIME]
-    files = max(ceil(logs.count() / rows_per_file), 1)
-    ranges = logs.withColumn("origin", F.spark_partition_id()).repartitionByRange(files, *order, "origin")
-    target.replace_days(ranges.drop("origin").sortWithinPartitions(*order))
+
+def compact_days(table: Table, days: Sequence[date], rows_per_file: int | None = None) -> None:
+    """Like ``compact_logs``, for some days of a table in place. Loads into its other days may go on."""
+    table.rewrite_days(days, lambda logs: _clustered(logs, rows_per_file), COMPACT)
 
 
 def purge_logs(table: Table, condition: Column | str) -> list[date]:
@@ -69,13 +69,22 @@ def purge_logs(table: Table, condition: Column | str) -> list[date]:
     Only those days are rewritten, and they all change at once or not at all.
     """
     doomed = F.coalesce(F.expr(condition) if isinstance(condition, str) else condition, F.lit(False))
-    logs = table.read()
-    days = log_dates(logs.where(doomed))
+    days = log_dates(table.read().where(doomed))
     if days:
-        table.replace_days(on_dates(logs, days).where(~doomed), days)
+        table.rewrite_days(days, lambda logs: logs.where(~doomed))
     return days
 
 
+def _clustered(logs: DataFrame, rows_per_file: int | None) -> DataFrame:
+    """Equal ranges of the sort order. It ends in the input partition, which spreads even identical rows."""
+    order, rows = ["log_date", *CLUSTER_BY, EVENT_TIME], logs.count()
+    per_core = rows // logs.sparkSession.sparkContext.defaultParallelism
+    rows_per_file = rows_per_file or min(max(per_core, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
+    files = max(ceil(rows / rows_per_file), 1)
+    ranges = logs.withColumn("origin", F.spark_partition_id()).repartitionByRange(files, *order, "origin")
+    return ranges.drop("origin").sortWithinPartitions(*order)
+
+
 def _daily_flow(relations: Mapping[str, DataFrame]) -> DataFrame:
     named = union_all(
         rows.select(F.lit(name).alias("relation_name"), "log_date", EVENT_TIME) for name, rows in relations.items()

@@ -5,34 +5,31 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglantern.functions.clock import HOUR
+from loglantern.functions.clock import BIN, HOUR, MICROSECOND, ceil_time, floor_time
 from loglantern.operators.features import FEATURE_KEYS, model_features
 from loglantern.operators.feedback import mark_incident_windows
 from loglantern.operators.forest import (
     REPORTED_FEATURES,
     STANDARD_FOREST,
     ForestParameters,
-    Model,
+    Training,
     fit_isolation_forest,
     model_training_summary,
     score_windows,
 )
-from loglantern.operators.periods import recent_windows
+from loglantern.operators.periods import between, recent_windows
 from loglantern.sources.scratch import materialize
 from loglantern.sources.warehouse import Warehouse
 
 SCORE_COLUMNS = (*FEATURE_KEYS, "anomaly_flag", "anomaly_score", "is_anomaly", *REPORTED_FEATURES)
 
 
-def train_model(
-    features: DataFrame, warehouse: Warehouse, parameters: ForestParameters = STANDARD_FOREST
-) -> Model | None:
+def train_model(features: DataFrame, warehouse: Warehouse, parameters: ForestParameters = STANDARD_FOREST) -> Training:
     """Train on stored features and save the model as a new version, unless there are too few rows."""
-    model = fit_isolation_forest(features, parameters)
-    if model is not None:
-        summary = model_training_summary(score_windows(features, model)).first()
-        warehouse.models.save(model, summary.asDict())
-    return model
+    training = fit_isolation_forest(features, parameters)
+    if training.model is not None:
+        warehouse.models.save(training.model, model_training_summary(training.scores).first().asDict())
+    return training
 
 
 def score_recent_windows(
@@ -46,6 +43,12 @@ def score_recent_windows(
     return warehouse.model_scores.read()
 
 
+def score_recent_logs(logs: DataFrame, warehouse: Warehouse, as_of: datetime, span: timedelta = HOUR) -> DataFrame:
+    """``score_recent_windows`` between trainings, reading only the logs of those windows."""
+    recent = between(logs, ceil_time(as_of - span), floor_time(as_of) + BIN - MICROSECOND)
+    return score_recent_windows(materialize(model_features(recent)), warehouse, as_of, span)
+
+
 def run_model_job(
     logs: DataFrame, warehouse: Warehouse, as_of: datetime, parameters: ForestParameters = STANDARD_FOREST
 ) -> DataFrame:
@@ -63,5 +66,5 @@ def retrain_with_feedback(
     Returns all windows with ``in_incident`` and the new model's scores.
     """
     features = materialize(mark_incident_windows(model_features(logs), reviews))
-    model = train_model(features.where(~F.col("in_incident")), warehouse, parameters)
-    return score_windows(features, model)
+    training = train_model(features.where(~F.col("in_incident")), warehouse, parameters)
+    return score_windows(features, training.model)

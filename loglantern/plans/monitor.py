@@ -13,7 +13,7 @@ from loglantern.operators.matching import join_groups
 from loglantern.operators.periods import log_dates, on_dates
 from loglantern.operators.profiles import profile_windows
 from loglantern.operators.slicing import MONITORED, Slicing
-from loglantern.sources.tables import APPEND
+from loglantern.sources.tables import APPEND, COMPACT
 from loglantern.sources.warehouse import Warehouse
 
 BOOKMARK = "logs-version-"
@@ -56,18 +56,19 @@ def refresh_drift(
 def update_profile(warehouse: Warehouse, monitor: Monitor = STANDARD_MONITOR) -> DataFrame:
     """Bring the profile up to the current version of the log table, and return it.
 
-    Each write of the profile is labelled with the version of the logs that it covers. If only appends
-    came since, just the groups they touch are recomputed; otherwise the profile is built anew.
+    Each write of the profile is labelled with the version of the logs that it covers. If rows were only
+    added since, just the groups they touch are recomputed; otherwise the profile is built anew.
     ``change_kind`` tells whether a row is as it was first built, or how an update last wrote it.
     """
     covered = _covered_version(warehouse)
     news = [commit for commit in warehouse.logs.commits() if commit.version > covered]
     if news:
         logs, load_id = warehouse.logs.read(news[-1].version), f"{BOOKMARK}{news[-1].version}"
-        if covered and all(commit.kind == APPEND for commit in news):
-            warehouse.profile.upsert(profile_changes(logs, warehouse.logs.read_commits(news), monitor), load_id)
-        else:
+        harmless = [commit for commit in news if commit.kind in (APPEND, COMPACT)]
+        if not covered or len(harmless) != news[-1].version - covered:
             warehouse.profile.replace(monitor.profile(logs).withColumn("change_kind", F.lit("unchanged")), load_id)
+        elif loads := [commit for commit in news if commit.kind == APPEND]:
+            warehouse.profile.upsert(profile_changes(logs, warehouse.logs.read_commits(loads), monitor), load_id)
     return warehouse.profile.read()
 
 
@@ -85,7 +86,7 @@ def profile_changes(logs: DataFrame, arrivals: DataFrame, monitor: Monitor = STA
 
 def _covered_version(warehouse: Warehouse) -> int:
     """The version of the log table that the stored profile covers; 0 if that is unknown."""
-    commits = warehouse.profile.changes.commits()
+    commits = [commit for commit in warehouse.profile.changes.commits() if commit.kind != COMPACT]
     if commits and commits[-1].load_id.startswith(BOOKMARK):
         return int(commits[-1].load_id.removeprefix(BOOKMARK))
     return 0

@@ -61,6 +61,11 @@ def error_evidence(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHO
     return diagnosis.error_evidence(_inbox(spark, data_dir), read_logs(spark, data_dir), as_of)
 
 
+def diagnosis_text(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Each signal's latency, deployment or error evidence, whichever fits its type, as Markdown."""
+    return diagnosis.diagnosis_text(_inbox(spark, data_dir), read_logs(spark, data_dir), as_of)
+
+
 def correlated_signal_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of signals that are close in time and share a service, error type or revision."""
     return correlation.correlated_signal_groups(_inbox(spark, data_dir))

@@ -29,22 +29,20 @@ def fit_isolation_forest(
     spark: SparkSession, data_dir: str, parameters: ForestParameters = STANDARD_FOREST
 ) -> DataFrame:
     """Train and store a forest, and score the windows it was trained on."""
-    windows = materialize(model_features(spark, data_dir))
-    trained = model.train_model(windows, Warehouse.scratch(spark), parameters)
-    return forest.score_windows(windows, trained).select(*FEATURE_KEYS, "anomaly_score", "is_anomaly")
+    training = model.train_model(materialize(model_features(spark, data_dir)), Warehouse.scratch(spark), parameters)
+    return training.scores.select(*FEATURE_KEYS, "anomaly_score", "is_anomaly")
 
 
 def model_training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many training windows the forest flags, and how their scores are spread."""
-    windows = materialize(model_features(spark, data_dir))
-    return forest.model_training_summary(forest.score_windows(windows, forest.fit_isolation_forest(windows)))
+    training = forest.fit_isolation_forest(materialize(model_features(spark, data_dir)))
+    return forest.model_training_summary(training.scores)
 
 
 def ranked_model_anomalies(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The windows of the last hour that the forest flags, worst first."""
-    windows = materialize(model_features(spark, data_dir))
-    scores = forest.score_windows(recent_windows(windows, as_of, HOUR), forest.fit_isolation_forest(windows))
-    return forest.ranked_model_anomalies(scores)
+    training = forest.fit_isolation_forest(materialize(model_features(spark, data_dir)))
+    return forest.ranked_model_anomalies(recent_windows(training.scores, as_of, HOUR))
 
 
 def anomaly_model_job(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:

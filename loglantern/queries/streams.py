@@ -31,7 +31,7 @@ def stream_metric_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_signals(spark: SparkSession, data_dir: str, schedule: Schedule = LAST_HALF_HOUR) -> DataFrame:
     """Every signal that fires at a tick of the schedule, as it was when it first fired."""
     warehouse = Warehouse.scratch(spark)
-    SignalTracker(warehouse, schedule).run(stream_table(spark, data_dir, "raw_logs"))
+    SignalTracker(warehouse, schedule, clock=lambda: schedule.end).run(stream_table(spark, data_dir, "raw_logs"))
     return warehouse.signal_history.read()
 
 

@@ -44,5 +44,10 @@ class Settings:
     critical_latency_ms: float = 5000.0
     grave_forwarder_failures: int = 5
 
+    @property
+    def history(self) -> timedelta:
+        """How far back any detector looks."""
+        return max(self.lookback, self.deployment_lookback)
+
 
 DEFAULTS = Settings()

@@ -1,5 +1,6 @@
 """The few file operations that the library needs, on any file system that Spark can read."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -15,32 +16,33 @@ class Location:
 
     def is_file(self) -> bool:
         """Whether this is a single file, as opposed to a folder or nothing."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.isFile(path)
 
-    def children(self, prefix: str) -> list[str]:
-        """The sorted names in this folder that start with ``prefix``; none if the folder is absent."""
-        file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return []
-        names = (status.getPath().getName() for status in file_system.listStatus(path))
-        return sorted(name for name in names if name.startswith(prefix))
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted relative paths below this folder that match; none if the folder is absent."""
+        file_system, path = self.resolve()
+        apache = self.spark._jvm.org.apache
+        matches = apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(path.suffix(f"/{pattern}")))
+        # As one text of the form "{path,path}", thousands of names take a single call to fetch.
+        _, *names = apache.commons.lang3.ArrayUtils.toString(matches).split(f"{file_system.makeQualified(path)}/")
+        return sorted(name[:-1] for name in names)
 
     def make_folder(self) -> None:
         """Create this folder and its parents."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         file_system.mkdirs(path)
 
     def rename(self, target: "Location") -> None:
         """Give this folder a name that is not taken yet."""
-        file_system, path = self._resolve()
-        _, target_path = target._resolve()
+        file_system, path = self.resolve()
+        _, target_path = target.resolve()
         if file_system.exists(target_path) or not file_system.rename(path, target_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         stream = file_system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -49,13 +51,14 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file that does not exist yet."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         stream = file_system.create(path, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
 
-    def _resolve(self):
+    def resolve(self) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's ``FileSystem`` and ``Path`` for this location."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

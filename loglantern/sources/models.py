@@ -2,22 +2,14 @@
 
 from dataclasses import asdict
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from loglantern.functions.isolation_trees import as_trees
 from loglantern.operators.features import Scaling
-from loglantern.operators.forest import TREE_COLUMNS, ForestParameters, Model
+from loglantern.operators.forest import ForestParameters, Model
 from loglantern.sources.tables import Table
 
-MODEL_COLUMNS = f"""
-    version int,
-    parameters struct<tree_count int, max_sample_size int, contamination double, seed long>,
-    scaling struct<row_count long, names array<string>, means array<double>, deviations array<double>>,
-    trees array<struct<{TREE_COLUMNS}>>,
-    threshold double,
-    summary map<string, double>
-"""
-
 
 class ModelStore:
     """Each saved model is one Parquet row and one version of a table; earlier versions are kept."""
@@ -28,21 +20,18 @@ class ModelStore:
     def save(self, model: Model, summary: dict[str, float]) -> int:
         """Store a model with the figures of its training, and return its version."""
         version = len(self.table.commits()) + 1
-        trees = [{name: values.tolist() for name, values in tree.items()} for tree in model.trees]
-        figures = {name: float(value) for name, value in summary.items()}
-        row = (version, asdict(model.parameters), asdict(model.scaling), trees, model.threshold, figures)
-        self.table.replace(self.table.spark.createDataFrame([row], MODEL_COLUMNS, verifySchema=False))
+        record = {"version": version, **asdict(model), "summary": summary}
+        self.table.replace(self.table.spark.createDataFrame(pa.Table.from_pylist([record])))
         return version
 
     def load(self, version: int | None = None) -> Model | None:
         """The given version or else the latest; None if no model was ever saved."""
         if not self.table.exists():
             return None
-        row = self.table.read(version).first()
-        trees = [{name: np.array(values) for name, values in tree.asDict().items()} for tree in row.trees]
-        parameters, scaling = ForestParameters(**row.parameters.asDict()), Scaling(**row.scaling.asDict())
-        return Model(parameters, scaling, trees, row.threshold)
+        record = self.table.read(version).first().asDict(recursive=True)
+        parameters, scaling = ForestParameters(**record["parameters"]), Scaling(**record["scaling"])
+        return Model(parameters, scaling, as_trees(record["trees"]), record["threshold"])
 
     def history(self) -> DataFrame:
         """The parameters, threshold and training figures of every version."""
-        return self.table.read_commits(self.table.commits()).select("version", "parameters.*", "threshold", "summary")
+        return self.table.read_commits(self.table.commits()).select("version", "parameters.*", "threshold", "summary.*")

@@ -4,9 +4,17 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loglantern.sources.locations import Location
+
+_made_in_block: ContextVar[list[Location]] = ContextVar("made_in_block")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path that every executor can reach."""
@@ -20,9 +28,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     join broadcasts it if it is below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stage = Location(spark, scratch_folder(spark, "stage"))
+    rows.write.mode("errorifexists").parquet(stage.path)
+    _made_in_block.get([]).append(stage)
+    return spark.read.schema(rows.schema).parquet(stage.path)
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """At the end of the block, remove the folders that ``materialize`` made within it, and no others."""
+    made: list[Location] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for stage in made:
+            file_system, path = stage.resolve()
+            file_system.delete(path, True)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -32,7 +55,11 @@ def _shared_root(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return _folder_for_local_mode()
+
+
+@cache
+def _folder_for_local_mode() -> str:
     own_folder = tempfile.mkdtemp(prefix="loglantern-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    return own_folder

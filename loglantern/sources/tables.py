@@ -1,4 +1,4 @@
-"""Parquet tables whose writes are all-or-nothing and safe to repeat.
+"""Parquet folders whose writes are all-or-nothing and safe to repeat.
 
 Spark's own ``append`` doubles rows when a job is rerun, and its ``overwrite`` loses them when a job
 dies midway. So each write goes to a hidden folder, which is renamed into the table once complete::
@@ -6,14 +6,15 @@ dies midway. So each write goes to a hidden folder, which is renamed into the ta
     raw_logs/commit=00000001-replace-<id>/log_date=2025-03-30/part-....parquet
     raw_logs/commit=00000002-append-<id>/log_date=2025-03-31/part-....parquet
 
-Nothing is ever deleted, so running readers are not disturbed and earlier versions stay readable. A
-table takes one writer at a time, on a file system that renames folders atomically.
+Spark does all reading and writing; this module only chooses the folders. Nothing is ever deleted, so
+running readers are not disturbed. The file system must rename folders atomically.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -23,11 +24,13 @@ from pyspark.sql.types import StructType
 
 from loglantern.functions.clock import in_utc, instant, utc_date
 from loglantern.operators.matching import unmatched
+from loglantern.operators.periods import log_dates
 from loglantern.operators.ranking import first_per_group
 from loglantern.sources.files import file_stream
 from loglantern.sources.locations import Location
 
-APPEND, REPLACE, REPLACE_DAYS = "append", "replace", "days"
+# A write adds rows, replaces all rows, changes the rows of some days, or only rearranges those.
+APPEND, REPLACE, REWRITE, COMPACT = "append", "replace", "rewrite", "compact"
 SCHEMA_FILE = "_schema.json"
 
 
@@ -35,6 +38,10 @@ class SchemaMismatch(ValueError):
     """Rows do not have the columns of the table they are meant for."""
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another job wrote to a day while it was being rewritten. The rewrite had no effect and can be run again."""
+
+
 @dataclass(frozen=True)
 class Commit:
     """One completed write."""
@@ -78,7 +85,7 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """All completed writes, oldest first."""
-        parts = (name.removeprefix("commit=").split("-", 2) for name in self.root.children("commit="))
+        parts = (name.removeprefix("commit=").split("-", 2) for name in self.root.glob("commit=*"))
         return [Commit(int(version), kind, load_id) for version, kind, load_id in parts]
 
     def exists(self) -> bool:
@@ -103,60 +110,77 @@ class Table:
         return self._scan(commits, [commit.folder for commit in commits]).drop("commit")
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Appended rows as a stream. Rewrites such as compaction are not delivered again."""
-        schema = self._schema(self.commits()).add("commit", "string")
-        reader = file_stream(self.spark, files_per_batch).schema(schema).option("basePath", self.root.path)
-        return reader.parquet(f"{self.root.path}/commit=????????-{APPEND}-*").drop("commit")
+        """The rows as they arrived since the table was last replaced. Rewritten days are not delivered again."""
+        commits = self.commits()
+        reader = file_stream(self.spark, files_per_batch).schema(self._schema(commits).add("commit", "string"))
+        arrivals = f"{self.root.path}/commit=????????-{{{APPEND},{REPLACE}}}-*"
+        rows = reader.option("basePath", self.root.path).parquet(arrivals)
+        return rows.where(f"commit >= '{_since_replacement(commits)[0].version:08d}'").drop("commit")
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
             self.replace(self.spark.read.schema(schema).parquet())
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+    def append(self, rows: DataFrame, load_id: str | None = None) -> Commit:
         """Add rows."""
-        self._commit(APPEND, self._in_even_files(rows), load_id)
+        return self._commit(APPEND, self._in_even_files(rows), load_id)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str], load_id: str | None = None) -> None:
+    def append_new(self, rows: DataFrame, keys: Sequence[str], load_id: str | None = None) -> Commit:
         """Add the rows whose ``keys`` are not stored yet. Null keys equal each other."""
-        self.append(unmatched(rows, self.read(), keys) if self.exists() else rows, load_id)
+        return self.append(unmatched(rows, self.read(), keys) if self.exists() else rows, load_id)
 
-    def replace(self, rows: DataFrame, load_id: str | None = None) -> None:
+    def replace(self, rows: DataFrame, load_id: str | None = None, keep_layout: bool = False) -> Commit:
         """Make ``rows`` the whole table, with their schema."""
-        self._commit(REPLACE, self._in_even_files(rows), load_id)
-
-    def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
-        """Replace the partitions that ``rows`` fall in and the given ``days``, keeping the rows' layout."""
-        self._commit(REPLACE_DAYS, rows, None, days)
+        return self._commit(REPLACE, rows if keep_layout else self._in_even_files(rows), load_id)
+
+    def rewrite_days(self, days: Sequence[date], change: Callable[[DataFrame], DataFrame], kind: str = REWRITE) -> None:
+        """Pass the rows of these days, with their ``commit``, through ``change`` and store them in its layout."""
+        commits, names = self.commits(), {f"{self.partition_by}={day}" for day in days}
+        version = commits[-1].version
+        rows = change(self.read_with_commit(version).where(F.col(self.partition_by).isin(list(days)))).drop("commit")
+        pending = self._write_hidden(rows, self._widened(commits, rows.schema))
+        for name in names:
+            (pending / name).make_folder()
+        partitions = self._partitions()
+        if any(partitions[commit.folder] & names for commit in set(self.commits()).difference(commits)):
+            raise ConcurrentWrite(f"{self.root.path} changed while some of its days were being rewritten")
+        self._publish(pending, kind, uuid.uuid4().hex)
 
     def superseded_folders(self) -> list[str]:
         """Folders that only earlier versions read, for a retention policy to expire."""
-        commits = self.commits()
-        live = set(self._live_folders(commits))
-        stored = (folder for commit in commits for folder in self._data_folders(commit))
-        unused = (folder for folder in stored if folder not in live and folder.split("/")[0] not in live)
+        commits, partitions = self.commits(), self._partitions()
+        live, unused = set(self._live_folders(commits)), []
+        for commit in commits[:-1]:
+            if commit.folder not in live:
+                days = {f"{commit.folder}/{name}" for name in partitions[commit.folder]}
+                unused += sorted(days - live) if days & live else [commit.folder]
         return [(self.root / folder).path for folder in unused]
 
     def _in_even_files(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gathers a small day into one file and splits a large day over many tasks."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
-    def _commit(self, kind: str, rows: DataFrame, load_id: str | None, days: Iterable[date] = ()) -> None:
+    def _commit(self, kind: str, rows: DataFrame, load_id: str | None) -> Commit:
         load_id = load_id or uuid.uuid4().hex
         if not re.fullmatch(r"[\w-]+", load_id):
             raise ValueError(f"a load id holds only letters, digits, '_' and '-', got {load_id!r}")
         commits = self.commits()
-        if any(commit.load_id == load_id for commit in commits):
-            return
+        if done := [commit for commit in commits if commit.load_id == load_id]:
+            return done[0]
         schema = rows.schema if kind == REPLACE or not commits else self._widened(commits, rows.schema)
+        return self._publish(self._write_hidden(rows, schema), kind, load_id)
 
+    def _write_hidden(self, rows: DataFrame, schema: StructType) -> Location:
         pending = self.root / "_pending" / uuid.uuid4().hex
         rows.write.parquet(pending.path, partitionBy=self.partition_by)
-        for day in days:
-            (pending / f"{self.partition_by}={day}").make_folder()
         (pending / SCHEMA_FILE).write_text(schema.json())
-        version = commits[-1].version + 1 if commits else 1
-        pending.rename(self.root / Commit(version, kind, load_id).folder)
+        return pending
+
+    def _publish(self, pending: Location, kind: str, load_id: str) -> Commit:
+        commit = Commit(max((commit.version for commit in self.commits()), default=0) + 1, kind, load_id)
+        pending.rename(self.root / commit.folder)
+        return commit
 
     def _widened(self, commits: Sequence[Commit], given: StructType) -> StructType:
         stored = self._schema(commits)
@@ -168,24 +192,24 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.root.path}")
         return StructType.fromJson(json.loads((self.root / commits[-1].folder / SCHEMA_FILE).read_text()))
 
-    def _data_folders(self, commit: Commit) -> list[str]:
-        if not self.partition_by:
-            return [commit.folder]
-        return [f"{commit.folder}/{day}" for day in (self.root / commit.folder).children(self.partition_by)]
+    def _partitions(self) -> dict[str, set[str]]:
+        """The names of the day folders within each write's folder."""
+        partitions = defaultdict(set)
+        for path in self.root.glob("commit=*/*=*"):
+            folder, name = path.split("/")
+            partitions[folder].add(name)
+        return partitions
 
     def _live_folders(self, commits: Sequence[Commit]) -> list[str]:
-        """Walk back to the last full replacement, leaving out days that a later write replaced."""
-        live, replaced_days = [], set()
+        """Everything since the last replacement, except for days that a later write stored anew."""
+        commits = _since_replacement(commits)
+        if all(commit.kind in (APPEND, REPLACE) for commit in commits):
+            return [commit.folder for commit in commits]
+        live, partitions, rewritten = [], self._partitions(), set()
         for commit in reversed(commits):
-            if replaced_days or commit.kind == REPLACE_DAYS:
-                by_day = {folder.split("/")[1]: folder for folder in self._data_folders(commit)}
-                live += [folder for day, folder in by_day.items() if day not in replaced_days]
-                if commit.kind == REPLACE_DAYS:
-                    replaced_days.update(by_day)
-            else:
-                live.append(commit.folder)
-            if commit.kind == REPLACE:
-                break
+            live += [f"{commit.folder}/{name}" for name in sorted(partitions[commit.folder] - rewritten)]
+            if commit.kind in (REWRITE, COMPACT):
+                rewritten |= partitions[commit.folder]
         return live
 
     def _scan(self, commits: Sequence[Commit], folders: Sequence[str]) -> DataFrame:
@@ -194,6 +218,10 @@ class Table:
         return reader.option("basePath", self.root.path).parquet(*paths)
 
 
+def _since_replacement(commits: Sequence[Commit]) -> Sequence[Commit]:
+    return commits[max((place for place, commit in enumerate(commits) if commit.kind == REPLACE), default=0) :]
+
+
 class KeyedTable:
     """A table with one row per key, changed by upserts.
 
@@ -216,13 +244,13 @@ class KeyedTable:
 
     def read(self, since: datetime | None = None) -> DataFrame:
         """The current rows, optionally only those whose ``time_key`` is at or after ``since``."""
-        rows = self.changes.read_with_commit()
+        commits = self.changes.commits()
+        rows = self.changes.read_with_commit(commits[-1].version if commits else None)
         if since is not None:
             recent = F.col(self.time_key) >= instant(since)
             rows = rows.where(recent & (F.col("key_date") >= in_utc(since).date()))
-        *earlier, last = self.changes.commits()
-        if earlier and last.kind != REPLACE:
-            rows = first_per_group(rows, self.keys, [F.desc("commit")], 1, "recency").drop("recency")
+        if len(_since_replacement(commits)) > 1:
+            rows = self._latest(rows)
         return rows.where(~F.col("withdrawn")).drop("withdrawn", "key_date", "commit")
 
     def upsert(self, rows: DataFrame, load_id: str | None = None, withdraw_if: Column | bool = False) -> None:
@@ -243,9 +271,20 @@ class KeyedTable:
         gone = self._as_changes(unmatched(stored, rows, self.keys), True)
         self.changes.append(changed.unionByName(gone), load_id)
 
-    def compact(self) -> None:
-        """Fold all upserts into one version, so that reads need not resolve them."""
-        self.replace(self.read())
+    def superseded_folders(self) -> list[str]:
+        """Folders that only earlier versions read, for a retention policy to expire."""
+        return self.changes.superseded_folders()
+
+    def compact(self, days: Sequence[date] | None = None) -> None:
+        """Keep only the latest row of each key on these days, or on all, so that reads have less to resolve."""
+
+        def current(rows: DataFrame) -> DataFrame:
+            return self._latest(rows).where(~F.col("withdrawn")).hint("rebalance", "key_date")
+
+        self.changes.rewrite_days(days or log_dates(self.changes.read(), "key_date"), current, COMPACT)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, self.keys, [F.desc("commit")], 1, "recency").drop("recency")
 
     def _as_changes(self, rows: DataFrame, withdrawn: Column | bool) -> DataFrame:
         return rows.withColumns({"withdrawn": F.lit(withdrawn), "key_date": utc_date(self.time_key)})

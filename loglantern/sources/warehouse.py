@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 from loglantern.operators.incidents import INCIDENT_KEYS
 from loglantern.operators.signals import SIGNAL_IDENTITY
 from loglantern.operators.slicing import PROFILE_KEYS
+from loglantern.sources.locations import Location
 from loglantern.sources.models import ModelStore
 from loglantern.sources.scratch import scratch_folder
 from loglantern.sources.tables import KeyedTable, Table
@@ -55,6 +56,13 @@ class Warehouse:
         """A new, empty warehouse in the shared scratch folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    def tables(self) -> dict[str, Table | KeyedTable]:
+        """The tables that exist, by name. A dashboard tile is named ``dashboard_`` and its dataset."""
+        tiles = Location(self.spark, f"{self.root}/dashboard").glob("*")
+        named = vars(self) | {f"dashboard_{dataset}": self.tile(dataset) for dataset in tiles}
+        tables = {name: table for name, table in named.items() if isinstance(table, Table | KeyedTable)}
+        return {name: table for name, table in tables.items() if table.exists()}
+
     def tile(self, dataset: str) -> Table:
         """The stored dataset of a dashboard tile."""
         return Table(self.spark, f"{self.root}/dashboard/{dataset}")

@@ -1,5 +1,6 @@
 """Running the detectors on a schedule as logs arrive."""
 
+import uuid
 from collections.abc import Callable
 from datetime import UTC, datetime
 
@@ -7,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loglantern.functions.clock import BIN, floor_time, in_utc, instant
+from loglantern.functions.clock import BIN, floor_time, in_utc, instant, stamp
 from loglantern.operators.baselines import Schedule
-from loglantern.operators.detectors import condense
+from loglantern.operators.condensing import condense
 from loglantern.operators.periods import between, time_range
 from loglantern.operators.signals import first_detections
-from loglantern.session import cached
 from loglantern.settings import DEFAULTS, Settings
+from loglantern.sources.scratch import materialize, temporary_stages
 from loglantern.sources.warehouse import Warehouse
 from loglantern.streaming.runner import Batch, run_stream
 
@@ -36,22 +37,21 @@ class SignalTracker:
         self.start, self.end = in_utc(schedule.start), in_utc(schedule.end)
         self.settings = settings
         self.clock = clock
-        # A restart evaluates the schedule from its start again, which finds nothing new to write.
-        self.next_tick = self.start
 
     def run(self, logs: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the log stream. A single run also evaluates due ticks for which no rows arrived."""
         query = run_stream(logs, self.warehouse.checkpoint("signal_history"), self._store, every)
         if not every and self.warehouse.condensed_logs.exists():
-            self._evaluate(self.next_tick)
+            with temporary_stages():
+                self._evaluate(self._next_tick())
         return query
 
     def _store(self, batch: Batch) -> None:
-        lookback = max(self.settings.lookback, self.settings.deployment_lookback)
-        with cached(condense(batch.rows, self.settings)) as arrived:
-            self.warehouse.condensed_logs.append(arrived, batch.load_id)
-            earliest, _ = time_range(between(arrived, self.start - lookback, self.end))
-        self._evaluate(min(self.next_tick, earliest or self.next_tick))
+        table = self.warehouse.condensed_logs
+        load = table.append(condense(batch.rows, self.settings, keep_durations=True), batch.load_id)
+        earliest, _ = time_range(between(table.read_commits([load]), self.start - self.settings.history, self.end))
+        next_tick = self._next_tick()
+        self._evaluate(min(next_tick, earliest or next_tick))
 
     def _evaluate(self, changed_from: datetime) -> None:
         """Bring up to date all signals that can fire at a tick from ``changed_from`` on."""
@@ -63,6 +63,11 @@ class SignalTracker:
         first_bin = floor_time(changed_from - max(self.settings.detection, self.settings.deployment_detection))
         ticks = Schedule(max(self.start, first_bin), last_tick)
         found = first_detections(self.warehouse.condensed_logs.read(), ticks, self.settings)
-        with cached(found.where(F.col("time_bin") >= instant(first_bin))) as signals:
-            self.warehouse.signal_history.replace_since(signals, first_bin)
-        self.next_tick = last_tick + BIN
+        signals = materialize(found.where(F.col("time_bin") >= instant(first_bin)))
+        progress = f"{stamp(self.start)}-{(last_tick - self.start) // BIN + 1}-{uuid.uuid4().hex}"
+        self.warehouse.signal_history.replace_since(signals, first_bin, progress)
+
+    def _next_tick(self) -> datetime:
+        """Each write is labelled with the schedule's start and the ticks done, so a restart goes on from there."""
+        labels = (commit.load_id.split("-") for commit in self.warehouse.signal_history.changes.commits())
+        return self.start + BIN * max((int(label[1]) for label in labels if label[0] == stamp(self.start)), default=0)

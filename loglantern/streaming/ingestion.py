@@ -35,7 +35,7 @@ def ingest_logs(
     first batch from there replaces the tables.
     """
     checkpoints = Location(warehouse.spark, warehouse.checkpoint("ingestion"))
-    refreshes = len(checkpoints.children("refresh-")) + full_refresh
+    refreshes = len(checkpoints.glob("refresh-*")) + full_refresh
     checkpoint = checkpoints / (f"refresh-{refreshes}" if refreshes else "initial")
 
     def store(batch: Batch) -> None:

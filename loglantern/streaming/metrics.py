@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglantern.functions.clock import bin_start
-from loglantern.functions.predicates import is_failure, is_request
-from loglantern.operators.distributions import exact_percentiles, value_counts
+from loglantern.functions.predicates import is_failure, is_request, is_timed
 from loglantern.operators.matching import join_groups, matched
+from loglantern.operators.percentiles import exact_percentiles
 from loglantern.operators.periods import log_dates, on_dates
-from loglantern.session import cached
+from loglantern.sources.scratch import materialize
 from loglantern.sources.warehouse import Warehouse
 from loglantern.streaming.runner import Batch, run_stream
 
@@ -18,7 +18,7 @@ BIN_KEYS = ("time_bin", "service", "route")
 
 def request_counts(logs: DataFrame) -> DataFrame:
     """Requests (as ``weight``) and errors per bin, route and duration. Counts of batches add up."""
-    duration = F.when(F.col("duration_ms") >= 0, F.col("duration_ms")).alias("duration_ms")
+    duration = F.when(is_timed(), F.col("duration_ms")).alias("duration_ms")
     groups = logs.where(is_request()).withColumn("time_bin", bin_start()).groupBy("log_date", *BIN_KEYS, duration)
     return groups.agg(F.count("*").alias("weight"), F.count_if(is_failure()).alias("errors"))
 
@@ -27,7 +27,7 @@ def bin_metrics(counts: DataFrame) -> DataFrame:
     """Volume, error rate and exact p95 latency per bin and route, from ``request_counts``."""
     volume = counts.groupBy(*BIN_KEYS).agg(F.sum("weight").alias("requests"), F.sum("errors").alias("errors"))
     rates = volume.withColumn("error_rate", F.col("errors") / F.col("requests"))
-    latency = exact_percentiles(value_counts(counts, BIN_KEYS, "duration_ms"), BIN_KEYS, {"p95_ms": 0.95})
+    latency = exact_percentiles(counts, BIN_KEYS, "duration_ms", {"p95_ms": 0.95})
     timed = latency.withColumnRenamed("value_count", "timed_requests")
     return join_groups(rates, timed, BIN_KEYS, "left").fillna({"timed_requests": 0})
 
@@ -40,10 +40,12 @@ def store_metric_bins(logs: DataFrame, warehouse: Warehouse, every: str | None =
     """
 
     def store(batch: Batch) -> None:
-        with cached(request_counts(batch.rows)) as arrived:
-            warehouse.request_counts.append(arrived, batch.load_id)
-            stored = on_dates(warehouse.request_counts.read(), log_dates(arrived))
-            touched = matched(stored, arrived.select(*BIN_KEYS).distinct(), BIN_KEYS)
-            warehouse.metric_bins.upsert(bin_metrics(touched), batch.load_id)
+        table = warehouse.request_counts
+        load = table.append(request_counts(batch.rows), batch.load_id)
+        counts = table.read_commits([load])
+        if load.version > 1:
+            earlier = on_dates(table.read(load.version - 1), log_dates(counts))
+            counts = counts.unionByName(matched(earlier, materialize(counts.select(*BIN_KEYS).distinct()), BIN_KEYS))
+        warehouse.metric_bins.upsert(bin_metrics(counts), batch.load_id)
 
     return run_stream(logs, warehouse.checkpoint("metric_bins"), store, every)

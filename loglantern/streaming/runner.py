@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from loglantern.sources.scratch import temporary_stages
 from loglantern.sources.tables import KeyedTable, Table
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -42,7 +43,8 @@ def run_stream(
 
     def on_batch(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        store(Batch(batch, stream_id, number))
+        with temporary_stages():
+            store(Batch(batch, stream_id, number))
 
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     trigger = {"processingTime": every} if every else {"availableNow": True}
