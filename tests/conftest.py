@@ -6,8 +6,8 @@ from pyspark.sql import SparkSession
 
 from loglantern.session import start_session
 from loglantern.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_rows import odd_tables
+from tests.support import write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +33,16 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

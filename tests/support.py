@@ -1,19 +1,25 @@
 """Building small inputs and comparing results. All log rows built here are made up for the tests."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loglantern.schema import LOG_SCHEMA
+from loglantern.sources.locations import Location
 from loglantern.sources.snapshot import SCHEMAS, SNAPSHOT_TIME
+from loglantern.sources.tables import Table
 
 NOW = SNAPSHOT_TIME
 
@@ -37,6 +43,12 @@ def requests(time: datetime, total: int, failed: int = 0, **columns) -> Rows:
     return [request(time, status_code=500 if place < failed else 200, **columns) for place in range(total)]
 
 
+def outage(total: int = 25, failed: int = 15, **columns) -> Rows:
+    """Three bins with a failure rate of 0.04 and a deviation of 0.02, and then the last complete bin."""
+    bins = [(90, 50, 1), (75, 50, 2), (60, 50, 3), (5, total, failed)]
+    return [row for minutes, *counts in bins for row in requests(ago(minutes=minutes), *counts, **columns)]
+
+
 def heartbeat(time: datetime) -> dict:
     return log(time, service="forwarder", event_type="batch_sent")
 
@@ -70,6 +82,34 @@ def write_snapshot(folder: Path, **tables: Rows) -> str:
     return str(folder)
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings that are otherwise unset, for one block."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+@contextmanager
+def stopping(table: Table, writes: int = 0, too_late: bool = False) -> Iterator[None]:
+    """The job in the block dies after ``writes`` writes to the table: just before the next shows, or just after."""
+    rename, seen = Location.rename, count()
+
+    def failing_rename(pending: Location, target: Location) -> None:
+        doomed = target.path.startswith(f"{table.root.path}/") and next(seen) >= writes
+        if too_late or not doomed:
+            rename(pending, target)
+        if doomed:
+            raise OSError("stopped by the test")
+
+    with mock.patch.object(Location, "rename", failing_rename), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def rows_of(result: DataFrame | pa.Table) -> Rows:
     """Rows as dicts, with times in UTC whatever the zone of the session or the machine."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -85,6 +125,11 @@ def values(result: DataFrame, *columns: str) -> list:
     return [value for (value,) in picked] if len(columns) == 1 else picked
 
 
+def evaluate(spark: SparkSession, expression: Column, **columns: Sequence) -> list:
+    """The value of an expression for each row of the given columns."""
+    return values(spark.createDataFrame(pa.table(columns)).select(expression.alias("result")), "result")
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a snapshot."""
     with duckdb.connect() as connection:

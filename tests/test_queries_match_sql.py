@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,16 +12,35 @@ from tests.support import assert_matches_sql
 
 def stated_queries():
     for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        if module.name.endswith("_sql"):
-            continue
-        statements = vars(importlib.import_module(f"{module.name}_sql"))
-        for name, query in vars(importlib.import_module(module.name)).items():
-            if callable(query) and name.upper() in statements:
-                yield pytest.param(query, statements[name.upper()], id=name)
+        if not module.name.endswith("_sql"):
+            statements = vars(importlib.import_module(f"{module.name}_sql"))
+            for name, query in vars(importlib.import_module(module.name)).items():
+                if getattr(query, "__module__", None) == module.name and name.upper() in statements:
+                    yield name, (query, statements[name.upper()])
 
 
-pytestmark = pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
+STATED = dict(stated_queries())
 
 
-def test_on_sample_logs(spark, sample_dir, query, statement):
-    assert assert_matches_sql(query(spark, sample_dir), sample_dir, statement) > 0
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, a few running at a time: one small query leaves most cores idle."""
+
+    def compare(name, data_dir):
+        query, statement = STATED[name]
+        return assert_matches_sql(query(spark.newSession(), data_dir), data_dir, statement)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["snapshot"]): pool.submit(compare, case["name"], request.getfixturevalue(case["snapshot"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("snapshot", ["sample_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(comparisons, name, snapshot):
+    rows = comparisons[name, snapshot].result()
+    assert rows or snapshot != "sample_dir", "two empty results prove nothing"
