@@ -1,5 +1,7 @@
 """Strict JSON handling with built-in expressions, and the readers for its typed fields."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ INTEGER = r"^[+-]?\d+\z"
 DECIMAL = r"^[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d+)?\z"
 
 
-def object_fields(text: Column) -> Column:
-    """A map of the top-level fields if the text is exactly one strict JSON object, else null.
+def strict_object(text: Column, names: Sequence[str] = ()) -> Column:
+    """A struct with the named top-level fields if the text is exactly one strict JSON object, else null.
 
     Strings are decoded, other values stay JSON text, and of repeated names the last counts.
     """
@@ -25,24 +27,33 @@ def object_fields(text: Column) -> Column:
     # an array, between two seals made of its own hash, which stray brackets in the text cannot forge.
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit('{"items":[{"seal":'), seal, F.lit("},"), text, F.lit(',{"seal":'), seal, F.lit("}]}"))
+    item = ", ".join(f"{name} string" for name in ("seal", *names))
 
     def middle_item(parsed: Column) -> Column:
         items = parsed["items"]
         seals_hold = (F.get(items, 0)["seal"] == seal) & (F.get(items, 2)["seal"] == seal)
-        intact = parsed["unreadable"].isNull() & (F.size(items) == 3) & seals_hold
-        return F.when(intact, _last_of_each_name(F.get(items, 1)))
+        return F.when(parsed["unreadable"].isNull() & (F.size(items) == 3) & seals_hold, F.get(items, 1))
+
+    return let(F.from_json(sealed, f"items array<struct<{item}>>, unreadable string", STRICT_PARSING), middle_item)
+
 
-    return let(F.from_json(sealed, "items array<map<string, string>>, unreadable string", STRICT_PARSING), middle_item)
+def all_fields(json_object: Column) -> Column:
+    """A map of all top-level fields of a valid JSON object, with values as in ``strict_object``."""
+    return let(F.from_json(json_object, "map<string, string>"), _last_of_each_name)
 
 
-def marked_values(json_object: Column) -> Column:
-    """The values of a valid JSON object in the order of ``object_fields``, in the form that ``kind_of`` takes.
+def marked_fields(json_object: Column) -> Column:
+    """Like ``all_fields``, with names for ``unmarked`` and values for ``kind_of``.
 
     Parsing loses the difference between ``1`` and ``"1"``. A space after every quote keeps it: strings
-    then start with that space, and elsewhere it is harmless.
+    then start with that space, and between the tokens it is harmless.
     """
-    marked = F.from_json(F.replace(json_object, F.lit('"'), F.lit('" ')), "map<string, string>")
-    return F.map_values(let(marked, _last_of_each_name))
+    return all_fields(F.replace(json_object, F.lit('"'), F.lit('" ')))
+
+
+def unmarked(marked_name: Column) -> Column:
+    """A field's name as it was written."""
+    return F.replace(F.substr(marked_name, F.lit(2)), F.lit('" '), F.lit('"'))
 
 
 def kind_of(marked_value: Column) -> Column:

@@ -11,6 +11,27 @@ from loglantern.functions.values import weight_of
 from loglantern.schema import EVENT_TIME
 from loglantern.settings import DEFAULTS, Settings
 
+DETECTOR_COLUMNS = (
+    EVENT_TIME,
+    "log_date",
+    "service",
+    "deployment_sha",
+    "severity",
+    "event_type",
+    "route",
+    "status_code",
+    "duration_ms",
+    "error_type",
+    "error_signature",
+    "weight",
+)
+
+
+def detector_input(logs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The rows and columns of a batch or stream that any detector reads."""
+    relevant = logs.where(is_request() | is_error() | is_deployment() | (F.col("service") == settings.forwarder))
+    return relevant.select(*(column for column in logs.columns if column in DETECTOR_COLUMNS))
+
 
 def condense(
     logs: DataFrame, settings: Settings = DEFAULTS, as_of: datetime | None = None, keep_durations: bool = False
@@ -39,7 +60,7 @@ def condense(
         sides |= {f"in_span_{place}": time >= instant(in_utc(as_of) - span) for place, span in enumerate(spans)}
         sides["in_future"] = time > instant(as_of)
 
-    relevant = logs.where(is_request() | is_error() | is_deployment() | (F.col("service") == settings.forwarder))
+    relevant = detector_input(logs, settings)
     groups = relevant.withColumns(sides).groupBy("log_date", "service", "event_type", "route", *kept, *sides)
     # Of a revision the first start matters, and of heartbeats the last.
     representative = F.when(is_deployment(), F.min(time)).otherwise(F.max(time))

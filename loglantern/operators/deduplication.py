@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglantern.operators.matching import broadcast_if_small
 from loglantern.operators.ranking import first_per_group
 from loglantern.schema import EVENT_TIME, LOG_COLUMNS
 
@@ -18,14 +19,17 @@ def deduplicate_logs(logs: DataFrame, order: Sequence[str] = FIRST_DELIVERY) ->
     return first_copies.unionByName(logs.where(~has_id))
 
 
-def unseen_logs(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
-    """The arriving rows whose id is not stored yet.
+def stored_ids(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """Those ids of the arriving rows that are stored already.
 
-    The stored ids are narrowed to those that arrive. For a cached batch of ordinary size Spark broadcasts
-    its ids, so the large table is scanned for one column and never shuffled.
+    The ids of a batch of ordinary size are broadcast, so the large table is scanned for one column and
+    only its matches are shuffled. For a larger batch, copies on both sides merge before the join.
     """
+    arriving, known = (rows.select("insert_id").dropna().distinct() for rows in (arrivals, stored))
+    return known.join(broadcast_if_small(arriving), "insert_id", "left_semi")
+
+
+def without_ids(logs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows that have none of these ids. Rows without an id bypass the join."""
     has_id = F.col("insert_id").isNotNull()
-    identified = arrivals.where(has_id)
-    known = stored.select("insert_id").join(identified.select("insert_id"), "insert_id", "left_semi")
-    unseen = identified.join(known.distinct(), "insert_id", "left_anti")
-    return arrivals.where(~has_id).unionByName(unseen)
+    return logs.where(~has_id).unionByName(logs.where(has_id).join(ids, "insert_id", "left_anti"))

@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglantern.functions.clock import bin_start, instant, shift, whole_minutes
+from loglantern.functions.clock import instant, shift, whole_minutes
 from loglantern.functions.predicates import (
     has_all,
     is_deployment,
@@ -32,6 +32,7 @@ from loglantern.operators.baselines import (
     with_baseline,
     z_score,
 )
+from loglantern.operators.matching import broadcast_if_small
 from loglantern.operators.percentiles import exact_percentiles
 from loglantern.schema import EVENT_TIME
 from loglantern.settings import DEFAULTS, Settings
@@ -52,8 +53,8 @@ def route_latency_anomalies(logs: DataFrame, as_of: AsOf, settings: Settings = D
     """
     keys = ["service", "route"]
     timed = logs.where(is_request() & is_timed() & has_all(keys))
-    suspects = timed.join(materialize(_maybe_slow(timed, as_of, keys, settings)), keys, "left_semi")
-    series = binned(suspects, as_of, settings.lookback, keys, _tail_latency)
+    suspects = broadcast_if_small(materialize(_maybe_slow(timed, as_of, keys, settings)))
+    series = binned(timed.join(suspects, keys, "left_semi"), as_of, settings.lookback, keys, _tail_latency)
     spikes = _firing(with_baseline(series, keys, settings.detection), z_score(), settings.detection, settings)
     slow = spikes.where((F.col("total") >= settings.min_requests) & (F.col("actual") >= settings.min_latency_ms))
     severity = F.when(F.col("actual") >= settings.critical_latency_ms, "critical").otherwise("warning")

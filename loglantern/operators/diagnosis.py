@@ -10,13 +10,13 @@ from loglantern.functions.clock import HOUR, MINUTE, bin_start, in_utc, instant,
 from loglantern.functions.predicates import is_error, is_failure, is_request, is_timed
 from loglantern.functions.values import list_by_rank, stack_rows
 from loglantern.operators.baselines import exceeds, is_recent, with_baseline, z_score
-from loglantern.operators.matching import union_all
+from loglantern.operators.matching import broadcast_if_small, union_all
 from loglantern.operators.percentiles import Grouping, exact_percentiles
 from loglantern.operators.periods import between, time_range, trailing, until
 from loglantern.operators.ranking import first_per_group
 from loglantern.operators.releases import revision_starts
 from loglantern.operators.running_totals import totals_before
-from loglantern.operators.scopes import attach, in_scope, scope_of, with_scopes
+from loglantern.operators.scopes import attach, distinct_scopes, in_scope, scope_of, with_scopes
 from loglantern.schema import EVENT_TIME
 from loglantern.settings import DEFAULTS
 from loglantern.sources.scratch import materialize
@@ -34,12 +34,12 @@ def latency_evidence(
     filters = ["route", "error_signature", "deployment_sha"]
     asked = signals.where(F.col("anomaly_type") == LATENCY_TYPE)
     context = trailing(logs, as_of, CONTEXT).withColumns({"time_bin": bin_start(), "fresh": _is_fresh(as_of)})
-    period = F.col("period")
+    scopes, period = distinct_scopes(asked, filters), F.col("period")
 
     def spread(cells: DataFrame) -> DataFrame:
         """Each duration counts in its own bin, in the two hours and, if fresh, in the last 30 minutes."""
         periods = F.expr("explode(if(fresh, array('bin', '2h', '30m'), array('bin', '2h')))")
-        repeated = in_scope(cells, asked, filters).withColumn("period", periods)
+        repeated = in_scope(cells, scopes).withColumn("period", periods)
         return repeated.withColumn("time_bin", F.when(period == "bin", F.col("time_bin")))
 
     groups = Grouping(["scope", "period", "time_bin"], ["service", *filters, "time_bin", "fresh"], ["service"], spread)
@@ -72,11 +72,10 @@ def deployment_evidence(signals: DataFrame, logs: DataFrame, as_of: datetime, li
 
     earliest, _ = time_range(releases, "deployed_at")
     requests = between(logs, (earliest or in_utc(as_of)) - CONTEXT, as_of).where(is_request())
-    deployed = releases.select(scope_of(filters), "deployed_at")
+    deployed = broadcast_if_small(releases.select(scope_of(filters), "deployed_at"))
     since = with_scopes(requests, filters).join(deployed, "scope").where(F.col(EVENT_TIME) >= F.col("deployed_at"))
-    outcomes = since.groupBy("scope", F.when(is_failure(), F.col("error_signature")).alias("signature")).agg(
-        F.count("*").alias("requests"), F.count_if(is_failure()).alias("failures")
-    )
+    kinds = since.groupBy("scope", F.when(is_failure(), F.col("error_signature")).alias("signature"))
+    outcomes = materialize(kinds.agg(F.count("*").alias("requests"), F.count_if(is_failure()).alias("failures")))
     after = outcomes.groupBy("scope").agg(
         F.sum("requests").alias("requests_after"), (F.sum("failures") / F.sum("requests")).alias("rate_after")
     )
@@ -101,12 +100,12 @@ def error_evidence(signals: DataFrame, logs: DataFrame, as_of: datetime, limit:
     def counted(rows: DataFrame, filters: list[str]) -> DataFrame:
         groups = rows.groupBy("service", *filters)
         counts = groups.agg(F.count_if(_is_fresh(as_of)).alias("fresh"), F.count("*").alias("all"))
-        return in_scope(counts, asked, filters)
+        return in_scope(counts, distinct_scopes(asked, filters))
 
     def totals(counts: DataFrame, name: str) -> DataFrame:
         return counts.groupBy("scope").agg(F.sum("fresh").alias(f"{name}_30m"), F.sum("all").alias(f"{name}_2h"))
 
-    errors = counted(context.where(is_error()), error_filters)
+    errors = materialize(counted(context.where(is_error()), error_filters))
     fresh = errors.where(F.col("fresh") > 0)
     per_scope = (
         totals(errors, "errors")
@@ -152,7 +151,7 @@ def _running_revisions(logs: DataFrame) -> DataFrame:
 
 def _traffic_before(releases: DataFrame, requests: DataFrame, release_scope: Column) -> DataFrame:
     """Requests of any revision in the two hours before each release, as a difference of running totals."""
-    events = in_scope(requests, releases, ["route"]).select(
+    events = in_scope(requests, distinct_scopes(releases, ["route"])).select(
         F.col("scope").alias("route_scope"),
         F.col(EVENT_TIME).alias("time"),
         F.lit(1).alias("requests"),

@@ -11,7 +11,7 @@ from loglantern.functions.predicates import is_5xx
 from loglantern.functions.values import list_by_rank, plain_decimal, round_half_up
 from loglantern.operators.periods import trailing
 from loglantern.operators.ranking import first_per_group, newest_first
-from loglantern.operators.scopes import attach, in_scope
+from loglantern.operators.scopes import attach, distinct_scopes, in_scope
 from loglantern.operators.views import application_errors
 from loglantern.schema import EVENT_TIME
 
@@ -54,8 +54,8 @@ def with_evidence_flag(
 ) -> DataFrame:
     """Add ``has_evidence``: whether ``evidence_rows`` would find anything. This needs no sorting."""
     kinds = trailing(logs, as_of, span).select("service", *FILTERS).distinct()
-    found = in_scope(kinds, signals, FILTERS).select("scope").distinct().withColumn("has_evidence", F.lit(True))
-    return attach(signals, found, FILTERS).fillna({"has_evidence": False})
+    found = in_scope(kinds, distinct_scopes(signals, FILTERS)).select("scope").distinct()
+    return attach(signals, found.withColumn("has_evidence", F.lit(True)), FILTERS).fillna({"has_evidence": False})
 
 
 def evidence_summary(signals: DataFrame, logs: DataFrame, as_of: datetime, span: timedelta = HOUR) -> DataFrame:
@@ -122,7 +122,8 @@ def _newest_per_scope(signals: DataFrame, logs: DataFrame, limit: int) -> DataFr
     """A scope's newest rows are among the newest of each full combination of filters; only those go on."""
     order = newest_first(EVIDENCE_COLUMNS)
     candidates = first_per_group(logs.select(*EVIDENCE_COLUMNS), ["service", *FILTERS], order, limit)
-    return first_per_group(in_scope(candidates, signals, FILTERS), ["scope"], order, limit, "row_rank")
+    matches = in_scope(candidates, distinct_scopes(signals, FILTERS))
+    return first_per_group(matches, ["scope"], order, limit, "row_rank")
 
 
 def _evidence_cell(column: str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loglantern.functions.clock import bin_start, instant
 from loglantern.functions.values import non_empty
+from loglantern.operators.matching import broadcast_if_small
 from loglantern.operators.ranking import first_per_group
 from loglantern.operators.signals import signal_order, strongest
 
@@ -98,7 +99,7 @@ def route_incidents(signals: DataFrame, repos: DataFrame, fallback_repo: str | N
         "target_repo": F.coalesce(*choices.values()),
         "matched_by": F.coalesce(*(F.when(repo.isNotNull(), name) for name, repo in choices.items())),
     }
-    candidates = signals.join(own, "service", "left").withColumn("first_repo", first_repo)
+    candidates = signals.join(broadcast_if_small(own), "service", "left").withColumn("first_repo", first_repo)
     return candidates.withColumns(decision).drop("own_repo", "first_repo")
 
 

@@ -7,7 +7,7 @@ migration, and a field that changes its type loses none of its earlier values.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglantern.functions.json_text import kind_of, marked_values
+from loglantern.functions.json_text import all_fields, kind_of, marked_fields, unmarked
 
 ORIGIN = ("file_name", "line_no", "file_time")
 SCALAR_TYPES = ("long", "double", "boolean")
@@ -16,17 +16,17 @@ MAX_LANDING_COLUMNS = 5000
 
 def landing_rows(parsed: DataFrame) -> DataFrame:
     """The fields of each JSON object, and where it came from."""
-    return parsed.where(F.col("fields").isNotNull()).select(*ORIGIN, "fields")
+    return parsed.where(F.isnotnull("event")).select(*ORIGIN, all_fields(F.col("line_text")).alias("fields"))
 
 
 def observe_fields(parsed: DataFrame) -> DataFrame:
     """How often and since when each field holds each ``kind`` of value. Observations of batches add up."""
-    fields = F.arrays_zip(F.map_keys("fields").alias("field_name"), marked_values(F.col("line_text")).alias("value"))
     return (
-        parsed.where(F.col("fields").isNotNull())
-        .select("file_time", F.inline(fields))
+        parsed.where(F.isnotnull("event"))
+        .select("file_time", F.explode(marked_fields(F.col("line_text"))).alias("field_name", "value"))
         .groupBy("field_name", kind_of(F.col("value")).alias("kind"))
         .agg(F.count("value").alias("value_count"), F.min("file_time").alias("first_seen"))
+        .withColumn("field_name", unmarked(F.col("field_name")))
     )
 
 
@@ -47,15 +47,17 @@ def evolve_landing_schema(observations: DataFrame) -> DataFrame:
 def landing_columns(landed: DataFrame, schema: DataFrame) -> DataFrame:
     """Landed rows with one typed column per known field, after ``_file_name``, ``_line_no`` and ``_file_time``.
 
-    Rows from before a field appeared are null in it. Objects and arrays stay JSON text.
+    Rows from before a field appeared are null in it. Objects and arrays stay JSON text. Spark ignores
+    case in column names, so a later field that differs only in case gets a trailing underscore.
     """
     known = schema.orderBy("first_seen", "field_name").take(MAX_LANDING_COLUMNS + 1)
     if len(known) > MAX_LANDING_COLUMNS:
         raise ValueError(f"more than {MAX_LANDING_COLUMNS} fields have landed; query the map 'fields' instead")
-    columns = [
-        F.col("fields")[field.field_name]
-        .try_cast(field.inferred_type if field.inferred_type in SCALAR_TYPES else "string")
-        .alias(field.field_name)
-        for field in known
-    ]
-    return landed.select(*(F.col(name).alias(f"_{name}") for name in ORIGIN), *columns)
+    columns = {f"_{name}": F.col(name).alias(f"_{name}") for name in ORIGIN}
+    for field in known:
+        name = field.field_name
+        while name.lower() in columns:
+            name += "_"
+        data_type = field.inferred_type if field.inferred_type in SCALAR_TYPES else "string"
+        columns[name.lower()] = F.col("fields")[field.field_name].try_cast(data_type).alias(name)
+    return landed.select(*columns.values())

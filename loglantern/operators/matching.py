@@ -6,6 +6,22 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The session setting for the most uncompressed bytes that are broadcast, and its default.
+BROADCAST_LIMIT_SETTING = "spark.loglantern.maxBroadcastBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+ROW_OVERHEAD = 48
+
+
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """Measure one side of a join, and mark it for broadcast if it is within the limit.
+
+    The other side is then not shuffled, so its hot keys do no harm. A larger side is left to a shuffle
+    join, whose skewed partitions adaptive execution splits. The side is computed twice; store a costly one.
+    """
+    limit = int(side.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    (size,) = side.selectExpr(f"coalesce(sum(octet_length(to_json(struct(*))) + {ROW_OVERHEAD}), 0)").first()
+    return F.broadcast(side) if size <= limit else side
+
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on ``keys``, which appear once in the result."""

@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, TimestampType
 
 from loglantern.functions.clock import utc_date
-from loglantern.functions.json_text import object_fields, read_double, read_integer, read_timestamp
+from loglantern.functions.json_text import read_double, read_integer, read_timestamp, strict_object
 from loglantern.schema import EVENT_TIME, LOG_COLUMNS, LOG_SCHEMA, camel_case
 
+JSON_NAMES = {column: camel_case(column) for column in LOG_COLUMNS if column != "log_date"}
 READERS = {TimestampType(): read_timestamp, IntegerType(): read_integer, DoubleType(): read_double}
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, the map of a line's JSON fields; it is null unless the line is a JSON object."""
+    """Add ``event``, a line's known fields as text; it is null unless the line is a JSON object."""
     # Filters cannot be pushed below a generator, so no later filter makes Spark parse a line twice.
-    return lines.withColumn("fields", F.explode(F.array(object_fields(F.col("line_text")))))
+    return lines.withColumn("event", F.explode(F.array(strict_object(F.col("line_text"), [*JSON_NAMES.values()]))))
 
 
 def normalize_logs(parsed: DataFrame, *keep: str) -> DataFrame:
@@ -22,9 +23,9 @@ def normalize_logs(parsed: DataFrame, *keep: str) -> DataFrame:
 
     An unreadable value becomes null. A row without a readable time gets the time of its file.
     """
-    typed = {column: _typed(column) for column in LOG_COLUMNS if column != "log_date"}
+    typed = {column: _typed(column) for column in JSON_NAMES}
     typed[EVENT_TIME] = F.coalesce(typed[EVENT_TIME], "file_time")
-    rows = parsed.where(F.col("fields").isNotNull()).withColumns(typed)
+    rows = parsed.where(F.isnotnull("event")).withColumns(typed)
     return rows.withColumn("log_date", utc_date(EVENT_TIME)).select(*LOG_COLUMNS, *keep)
 
 
@@ -34,7 +35,7 @@ def split_lines(parsed: DataFrame, require_time: bool = False) -> tuple[DataFram
     With ``require_time``, a line without a readable time of its own is rejected too.
     """
     is_blank = F.col("line_text").rlike(r"^[ \t]*\z")
-    reason = F.when(F.col("fields").isNull(), F.when(is_blank, "blank").otherwise("malformed"))
+    reason = F.when(F.isnull("event"), F.when(is_blank, "blank").otherwise("malformed"))
     if require_time:
         reason = reason.when(_typed(EVENT_TIME).isNull(), "no_ingest_timestamp")
     judged = parsed.withColumn("reason", reason)
@@ -43,6 +44,6 @@ def split_lines(parsed: DataFrame, require_time: bool = False) -> tuple[DataFram
 
 
 def _typed(column: str) -> Column:
-    text = F.col("fields")[camel_case(column)]
+    text = F.col(f"event.{JSON_NAMES[column]}")
     reader = READERS.get(LOG_SCHEMA[column].dataType)
     return reader(text) if reader else text

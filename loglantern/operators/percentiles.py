@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglantern.functions.values import value_bucket, weight_of
-from loglantern.operators.matching import join_groups, matched, unmatched
+from loglantern.operators.matching import broadcast_if_small, join_groups, matched, unmatched
 from loglantern.sources.scratch import materialize
 
-# The session setting for the most values that one task may sort as an array, and its default (16 MB).
+# The session setting for the most values that are sorted as one array, and its default (8 MB).
 SORT_LIMIT_SETTING = "spark.loglantern.maxSortedValues"
-DEFAULT_SORT_LIMIT = 2_000_000
+DEFAULT_SORT_LIMIT = 1_000_000
 
 # Buckets are under 1% wide, yet even the whole range of doubles makes fewer than 200,000 of them.
 BUCKET_RESOLUTION = 128
@@ -54,8 +54,8 @@ def exact_percentiles(
 
     counts = materialize(_sizes(values, [*grouping.cell_keys, "value"]))
     cells = materialize(_sizes(counts, grouping.cell_keys))
-    large_cells = materialize(cells.where(f"weight > {limit}"))
-    large_groups = materialize(_oversized(grouping.spread(cells), grouping.keys, limit))
+    large_cells = broadcast_if_small(cells.where(f"weight > {limit}"))
+    large_groups = broadcast_if_small(materialize(_oversized(grouping.spread(cells), grouping.keys, limit)))
 
     arrays = grouping.spread(_as_arrays(unmatched(counts, large_cells, grouping.cell_keys), grouping.cell_keys))
     of_small_groups = _by_sorting(unmatched(arrays, large_groups, grouping.keys), grouping.keys, fractions)
@@ -98,7 +98,7 @@ def _by_buckets(counts: DataFrame, groups: DataFrame, grouping: Grouping, fracti
     cell_histograms = grouping.spread(_sizes(bucketed, [*grouping.cell_keys, "bucket"]))
     wanted = materialize(_wanted_buckets(_sizes(matched(cell_histograms, groups, keys), bucket), keys, fractions))
 
-    candidates = join_groups(grouping.spread(bucketed), wanted, bucket)
+    candidates = join_groups(grouping.spread(bucketed), broadcast_if_small(wanted), bucket)
     distinct = _sizes(candidates, [*bucket, "below", "value_count", "value"])
     through = F.col("below") + F.sum("weight").over(Window.partitionBy(*bucket).orderBy("value"))
     ranked = distinct.withColumn("through", through).groupBy(*keys, "value_count")

@@ -8,7 +8,7 @@ from pyspark.sql.types import TimestampType
 
 from loglantern.functions import markdown
 from loglantern.functions.clock import iso_text
-from loglantern.functions.json_text import object_fields, with_raw_field
+from loglantern.functions.json_text import strict_object, with_raw_field
 from loglantern.functions.values import list_by_rank
 from loglantern.operators.diagnosis import diagnosis_text
 from loglantern.operators.evidence import evidence_text
@@ -97,7 +97,7 @@ def _signal_json() -> Column:
         if field.name not in ("signal_id", "dimensions")
     ]
     dimensions = F.col("dimensions")
-    nested = F.when(object_fields(dimensions).isNotNull(), dimensions).otherwise("null")
+    nested = F.when(strict_object(dimensions).isNotNull(), dimensions).otherwise("null")
     return with_raw_field(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}), "dimensions", nested)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglantern.functions.clock import MINUTE, bin_start, shift
+from loglantern.operators.matching import broadcast_if_small
 from loglantern.sources.scratch import materialize
 
 STEP = MINUTE
@@ -37,6 +38,7 @@ def _sum_between_probes(events: DataFrame, probes: DataFrame, key: str, measures
 
     time, minute = F.col("time"), bin_start("time", STEP)
     same_minute = (F.col(key) == F.col("cut_key")) & (minute == F.col("minute"))
-    placed = events.join(segments, same_minute & (time >= F.col("cut")) & (time < F.col("next_cut")), "left")
+    in_segment = same_minute & (time >= F.col("cut")) & (time < F.col("next_cut"))
+    placed = events.join(broadcast_if_small(segments), in_segment, "left")
     sums = [F.sum(measure).alias(measure) for measure in measures]
     return placed.groupBy(key, F.coalesce("cut", minute).alias("time")).agg(*sums)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.functions.values import non_empty
+from loglantern.operators.matching import broadcast_if_small
 
 
 def scope_of(filters: Sequence[str]) -> Column:
@@ -29,9 +30,15 @@ def with_scopes(rows: DataFrame, filters: Sequence[str]) -> DataFrame:
     return rows.withColumn("scope", scope).drop(*(f"scope_{column}" for column in filters))
 
 
-def in_scope(rows: DataFrame, signals: DataFrame, filters: Sequence[str]) -> DataFrame:
-    """Repeat each row for every distinct ``scope`` of the signals that includes it."""
-    return with_scopes(rows, filters).join(signals.select(scope_of(filters)).distinct(), "scope", "left_semi")
+def distinct_scopes(signals: DataFrame, filters: Sequence[str]) -> DataFrame:
+    """The scopes that the signals ask about, ready for ``in_scope``."""
+    return broadcast_if_small(signals.select(scope_of(filters)).distinct())
+
+
+def in_scope(rows: DataFrame, scopes: DataFrame) -> DataFrame:
+    """Repeat each row for every one of these scopes that includes it, given in the column ``scope``."""
+    _, *filters = scopes.schema["scope"].dataType.names
+    return with_scopes(rows, filters).join(scopes, "scope", "left_semi")
 
 
 def attach(signals: DataFrame, per_scope: DataFrame, filters: Sequence[str], how: str = "left") -> DataFrame:

@@ -16,6 +16,10 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Split a hot key of a shuffle join even if the aggregate that follows must then shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One job generates more classes than the default of 100, so a stream would compile them in every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python line of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.

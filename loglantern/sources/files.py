@@ -1,16 +1,14 @@
 """File streams: folders of JSON-lines exports, and Parquet tables."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from loglantern.operators.matching import broadcast_if_small
 from loglantern.schema import EXPORT_LINE_SCHEMA
-from loglantern.session import cached
 from loglantern.sources.locations import Location
+from loglantern.sources.scratch import materialize
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -31,15 +29,16 @@ def stream_parquet(
 
 
 def stream_export_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the JSON-lines files that arrive in a folder.
+    """The lines of the JSON-lines files that arrive in a folder or below it.
 
     A file's modification time stands for its arrival. Large files are read in blocks by many tasks,
     so line numbers are only known per batch; ``numbered_lines`` adds them.
     """
     return (
         file_stream(spark, files_per_batch)
-        .text(folder)
+        .text(folder, recursiveFileLookup=True)
         .select(
+            F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.col("_metadata.file_modification_time").alias("file_time"),
@@ -48,16 +47,18 @@ def stream_export_files(spark: SparkSession, folder: str, files_per_batch: int |
     )
 
 
-@contextmanager
-def numbered_lines(batch: DataFrame) -> Iterator[DataFrame]:
-    """A batch of export lines with each line's place in its file, unless the source supplied it."""
+def numbered_lines(batch: DataFrame) -> DataFrame:
+    """A batch of export lines with each line's place in its file, unless the source supplied it.
+
+    One pass counts the lines of each block. A batch is a fixed list of blocks, so every later pass, and
+    every retried task, reads the same lines in the same places.
+    """
     if "line_no" in batch.columns:
-        yield batch
-        return
-    block = ["file_name", "block_start"]
+        return batch
+    block = ["file_path", "block_start"]
     placed = batch.withColumn("place", F.monotonically_increasing_id())
     blocks = placed.groupBy(*block).agg(F.max("place").alias("last_place"), F.count("*").alias("lines"))
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start"))
-    with cached(blocks.select(*block, (last_line_no - F.col("last_place")).alias("offset"))) as offsets:
-        numbered = placed.join(offsets, block).withColumn("line_no", F.col("place") + F.col("offset"))
-        yield numbered.select(*EXPORT_LINE_SCHEMA.names)
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block_start"))
+    offsets = materialize(blocks.select(*block, (last_line_no - F.col("last_place")).alias("offset")))
+    numbered = placed.join(broadcast_if_small(offsets), block).withColumn("line_no", F.col("place") + F.col("offset"))
+    return numbered.select(*EXPORT_LINE_SCHEMA.names)

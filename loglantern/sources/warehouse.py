@@ -35,7 +35,7 @@ class Warehouse:
         self.request_counts = Table(spark, f"{root}/request_counts", partition_by="log_date")
         self.metric_bins = KeyedTable(spark, f"{root}/metric_bins", ["time_bin", "service", "route"], "time_bin")
         self.http_alerts = KeyedTable(spark, f"{root}/http_alerts", ["window_start", "service"], "window_start")
-        self.outages = Table(spark, f"{root}/forwarder_outages")
+        self.outages = Table(spark, f"{root}/outages")
 
         # Incidents
         self.incidents = KeyedTable(spark, f"{root}/incidents", INCIDENT_KEYS, "time_window_start")

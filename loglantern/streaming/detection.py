@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglantern.functions.clock import BIN, floor_time, in_utc, instant, stamp
 from loglantern.operators.baselines import Schedule
-from loglantern.operators.condensing import condense
+from loglantern.operators.condensing import condense, detector_input
 from loglantern.operators.periods import between, time_range
 from loglantern.operators.signals import first_detections
 from loglantern.settings import DEFAULTS, Settings
@@ -40,7 +40,8 @@ class SignalTracker:
 
     def run(self, logs: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the log stream. A single run also evaluates due ticks for which no rows arrived."""
-        query = run_stream(logs, self.warehouse.checkpoint("signal_history"), self._store, every)
+        relevant = detector_input(logs, self.settings)
+        query = run_stream(relevant, self.warehouse.checkpoint("signal_history"), self._store, every)
         if not every and self.warehouse.condensed_logs.exists():
             with temporary_stages():
                 self._evaluate(self._next_tick())

@@ -6,13 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from loglantern.operators.deduplication import deduplicate_logs, unseen_logs
+from loglantern.operators.deduplication import deduplicate_logs, stored_ids, without_ids
 from loglantern.operators.landing import evolve_landing_schema, landing_columns, landing_rows, observe_fields
 from loglantern.operators.parsing import normalize_logs, parse_lines, split_lines
 from loglantern.operators.quality import STANDARD_RULES, Rule, drop_invalid, expectation_report
 from loglantern.session import cached, run_together
 from loglantern.sources.files import numbered_lines
 from loglantern.sources.locations import Location
+from loglantern.sources.scratch import materialize
 from loglantern.sources.tables import Table
 from loglantern.sources.warehouse import Warehouse
 from loglantern.streaming.runner import Batch, run_stream
@@ -39,7 +40,7 @@ def ingest_logs(
     checkpoint = checkpoints / (f"refresh-{refreshes}" if refreshes else "initial")
 
     def store(batch: Batch) -> None:
-        with numbered_lines(batch.rows) as numbered, cached(parse_lines(numbered)) as parsed:
+        with cached(parse_lines(numbered_lines(batch.rows))) as parsed:
             logs, rejected = split_lines(parsed, require_time)
             outputs = _landing_outputs(parsed, warehouse) | {
                 warehouse.logs: drop_invalid(logs, rules),
@@ -52,10 +53,10 @@ def ingest_logs(
 
 
 def land_lines(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Only the landing step of ``ingest_logs``, to study a new producer's fields before loading it."""
+    """Only the landing step of ``ingest_logs``, to study a new producer's fields in a warehouse of its own."""
 
     def store(batch: Batch) -> None:
-        with numbered_lines(batch.rows) as numbered, cached(parse_lines(numbered)) as parsed:
+        with cached(parse_lines(numbered_lines(batch.rows))) as parsed:
             _write_all(_landing_outputs(parsed, warehouse), batch)
 
     return run_stream(lines, warehouse.checkpoint("landing"), store, every)
@@ -65,11 +66,11 @@ def merge_new_logs(lines: DataFrame, warehouse: Warehouse, every: str | None = N
     """Add to the log table only the events it does not hold yet, each in the copy that arrived first."""
 
     def store(batch: Batch) -> None:
-        with numbered_lines(batch.rows) as numbered, cached(parse_lines(numbered)) as parsed:
-            first_copies = deduplicate_logs(normalize_logs(parsed, *ARRIVAL_ORDER), ARRIVAL_ORDER)
-            with cached(first_copies.drop(*ARRIVAL_ORDER)) as arrivals:
-                unseen = unseen_logs(arrivals, warehouse.logs.read()) if warehouse.logs.exists() else arrivals
-                warehouse.logs.append(unseen, batch.load_id)
+        arrivals = materialize(normalize_logs(parse_lines(numbered_lines(batch.rows)), *ARRIVAL_ORDER))
+        first_copies = deduplicate_logs(arrivals, ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
+        if warehouse.logs.exists():
+            first_copies = without_ids(first_copies, stored_ids(arrivals, warehouse.logs.read()))
+        warehouse.logs.append(first_copies, batch.load_id)
 
     return run_stream(lines, warehouse.checkpoint("merge"), store, every)
 

@@ -5,21 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglantern.functions.clock import bin_start
-from loglantern.functions.predicates import is_failure, is_request, is_timed
-from loglantern.operators.matching import join_groups, matched
+from loglantern.functions.predicates import is_failure, is_timed
+from loglantern.operators.matching import broadcast_if_small, join_groups, matched
 from loglantern.operators.percentiles import exact_percentiles
 from loglantern.operators.periods import log_dates, on_dates
-from loglantern.sources.scratch import materialize
+from loglantern.operators.views import http_requests
+from loglantern.schema import EVENT_TIME
 from loglantern.sources.warehouse import Warehouse
 from loglantern.streaming.runner import Batch, run_stream
 
 BIN_KEYS = ("time_bin", "service", "route")
 
 
-def request_counts(logs: DataFrame) -> DataFrame:
+def request_counts(requests: DataFrame) -> DataFrame:
     """Requests (as ``weight``) and errors per bin, route and duration. Counts of batches add up."""
     duration = F.when(is_timed(), F.col("duration_ms")).alias("duration_ms")
-    groups = logs.where(is_request()).withColumn("time_bin", bin_start()).groupBy("log_date", *BIN_KEYS, duration)
+    groups = requests.withColumn("time_bin", bin_start()).groupBy("log_date", *BIN_KEYS, duration)
     return groups.agg(F.count("*").alias("weight"), F.count_if(is_failure()).alias("errors"))
 
 
@@ -45,7 +46,9 @@ def store_metric_bins(logs: DataFrame, warehouse: Warehouse, every: str | None =
         counts = table.read_commits([load])
         if load.version > 1:
             earlier = on_dates(table.read(load.version - 1), log_dates(counts))
-            counts = counts.unionByName(matched(earlier, materialize(counts.select(*BIN_KEYS).distinct()), BIN_KEYS))
+            touched = broadcast_if_small(counts.select(*BIN_KEYS).distinct())
+            counts = counts.unionByName(matched(earlier, touched, BIN_KEYS))
         warehouse.metric_bins.upsert(bin_metrics(counts), batch.load_id)
 
-    return run_stream(logs, warehouse.checkpoint("metric_bins"), store, every)
+    columns = [EVENT_TIME, "log_date", "service", "route", "status_code", "severity", "duration_ms"]
+    return run_stream(http_requests(logs).select(*columns), warehouse.checkpoint("metric_bins"), store, every)

@@ -35,7 +35,7 @@ def run_stream(
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Pass each batch to ``store``.
+    """Pass each batch to ``store``. Filter and project ``rows`` first: Spark pushes nothing out of a batch.
 
     Without ``every``, process what has arrived and return when done. With an interval such as
     ``"1 minute"``, return at once and keep running.

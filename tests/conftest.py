@@ -16,6 +16,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     config = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # The jobs are too short to repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -43,6 +45,11 @@ def empty_dir(tmp_path_factory) -> str:
     return write_snapshot(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -73,7 +73,8 @@ def test_signatures_need_a_varying_baseline_and_a_score_above_the_threshold(spar
         *repeated(error("moved", route="/old"), (1, 2, 3), 0),
         *repeated(error("moved", route="/new"), (), 4),
     ]
-    assert sorted(values(detectors.signature_spike_anomalies(frame(spark, rows), NOW), "error_signature", *FIGURES)) == [
+    found = detectors.signature_spike_anomalies(frame(spark, rows), NOW)
+    assert sorted(values(found, "error_signature", *FIGURES)) == [
         ("moved", 2.0, 2.0, 4.0, "error"),
         ("spike", 13.0, 2.0, 15.0, "critical"),
     ]

@@ -13,7 +13,8 @@ from tests.support import NOW, evaluate
 
 def test_bins_and_dates_are_in_utc_also_before_the_epoch(spark):
     times = [datetime(2025, 3, 9, 23, 59, 59, 999999, UTC), datetime(1969, 12, 31, 23, 59, 59, 999999, UTC)]
-    assert evaluate(spark, clock.bin_start("x"), x=times) == [time.replace(minute=55, second=0, microsecond=0) for time in times]
+    bins = [time.replace(minute=55, second=0, microsecond=0) for time in times]
+    assert evaluate(spark, clock.bin_start("x"), x=times) == bins
     assert evaluate(spark, clock.utc_date("x"), x=times) == [date(2025, 3, 9), date(1969, 12, 31)]
 
 
@@ -30,7 +31,8 @@ def test_an_instant_may_have_any_offset_or_none(spark):
 def test_times_as_text(spark):
     times = [NOW, NOW + timedelta(milliseconds=600), None]
     assert evaluate(spark, clock.utc_text("x"), x=times) == ["2025-03-31 22:30:00", "2025-03-31 22:30:00.6", None]
-    assert evaluate(spark, clock.iso_text("x"), x=times) == ["2025-03-31T22:30:00Z", "2025-03-31T22:30:00.600000Z", None]
+    in_iso = ["2025-03-31T22:30:00Z", "2025-03-31T22:30:00.600000Z", None]
+    assert evaluate(spark, clock.iso_text("x"), x=times) == in_iso
 
 
 @pytest.mark.parametrize("text", ["", "0 days", "1 month", "five minutes"])

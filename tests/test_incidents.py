@@ -13,8 +13,22 @@ from loglantern.plans.incidents import file_inbox_payloads, file_inbox_reports,
 from loglantern.queries import incidents, incidents_sql
 from loglantern.schema import INBOX_SCHEMA, REPO_SCHEMA, camel_case
 from loglantern.sources.snapshot import read_table
-from tests.support import NOW, ago, deployment, frame, outage, request, rows_of, run_sql, signal, stopping, values
+from tests.support import (
+    NOW,
+    ago,
+    assert_matches_sql,
+    deployment,
+    frame,
+    outage,
+    request,
+    rows_of,
+    run_sql,
+    signal,
+    stopping,
+    values,
+)
 
+SHOWN = "ingest_timestamp service severity route status_code duration_ms deployment_sha error_type error_signature"
 FIXABLE = {"anomaly_type": "high_latency", "severity": "Critical", "route": "/cart"}
 
 
@@ -23,9 +37,9 @@ def repos(spark, **by_service):
     return frame(spark, entries, REPO_SCHEMA)
 
 
-def grouped(rows, key):
+def grouped(table, key):
     groups = defaultdict(list)
-    for row in rows:
+    for row in rows_of(table):
         groups[row[key]].append(row)
     return groups
 
@@ -55,24 +69,21 @@ def test_the_fallback_comes_before_the_first_entry(spark):
     assert values(route_incidents(inbox, repos(spark)), "target_repo", "matched_by") == [(None, None)]
 
 
-@pytest.mark.parametrize("snapshot", ["sample_dir", "odd_dir"])
-def test_evidence_text_matches_a_rendering_in_python(spark, request, snapshot):
-    data_dir = request.getfixturevalue(snapshot)
-    columns = "ingest_timestamp service severity route status_code duration_ms deployment_sha error_type error_signature"
-
+def test_evidence_text_matches_a_rendering_in_python(spark, data_dir):
     def cell(value):
         text = value.replace(tzinfo=None).isoformat() if isinstance(value, datetime) else str(value)
         return "N/A" if value is None else text.replace("|", "\\|")[:100]
 
-    matches = grouped(rows_of(run_sql(data_dir, f"FROM ({incidents_sql.EVIDENCE_ROWS}) ORDER BY row_rank")), "signal_id")
-    summaries = grouped(rows_of(run_sql(data_dir, incidents_sql.EVIDENCE_SUMMARY)), "signal_id")
+    matches = grouped(run_sql(data_dir, f"FROM ({incidents_sql.EVIDENCE_ROWS}) ORDER BY row_rank"), "signal_id")
+    summaries = grouped(run_sql(data_dir, incidents_sql.EVIDENCE_SUMMARY), "signal_id")
     for found in rows_of(incidents.evidence_text(spark, data_dir)):
-        body = [[cell(row[column]) for column in columns.split()] for row in matches[found["signal_id"]]]
-        table = "\n".join(f"| {' | '.join(line)} |" for line in [columns.split(), ["---"] * 9, *body])
+        body = [[cell(row[column]) for column in SHOWN.split()] for row in matches[found["signal_id"]]]
+        table = "\n".join(f"| {' | '.join(line)} |" for line in [SHOWN.split(), ["---"] * 9, *body])
         assert found["evidence_table"] == (table if body else None)
         assert (table if body else "No matching log rows") in found["evidence_text"]
         (summary,) = summaries.pop(found["signal_id"])
-        assert found["evidence_text"].endswith("\n".join(f"- {name}: {cell(summary[name])}" for name in SUMMARY_FIGURES))
+        figures = [f"- {name}: {cell(summary[name])}" for name in SUMMARY_FIGURES]
+        assert found["evidence_text"].splitlines()[-5:] == figures
     assert not summaries
 
 
@@ -85,7 +96,8 @@ def test_cells_are_escaped_and_then_cut_by_code_points(spark):
 def test_each_signal_gets_the_diagnosis_of_its_type(spark):
     kinds = ["HIGH_LATENCY", "POST_DEPLOYMENT_ERROR", None]
     inbox = frame(spark, [signal(no, anomaly_type=kind) for no, kind in enumerate(kinds)], INBOX_SCHEMA)
-    logs = frame(spark, [deployment(ago(hours=1), "r2"), request(duration_ms=2e7, severity="ERROR", error_signature="E")])
+    failure = request(duration_ms=2e7, severity="ERROR", error_signature="E")
+    logs = frame(spark, [deployment(ago(hours=1), "r2"), failure])
     latency, release, errors = values(diagnosis_text(inbox, logs, NOW).orderBy("signal_id"), "diagnosis")
     assert {"- p95_30m: 20000000.0", "- spike_start: N/A", "- running_sha: r2"} <= set(latency.splitlines())
     assert {"- deployed_at: 2025-03-31T21:30:00Z", "- rate_after: 1.0"} <= set(release.splitlines())
@@ -100,7 +112,7 @@ def test_payloads_give_back_the_selected_signals(spark, warehouse, odd_dir):
 
     ranked = f"SELECT signal_id, run_time, signal_rank FROM ({incidents_sql.SELECT_SIGNALS})"
     selected = run_sql(odd_dir, f"FROM ({ranked}) JOIN signal_inbox USING (signal_id) ORDER BY signal_rank")
-    runs = grouped(rows_of(selected), "run_time")
+    runs = grouped(selected, "run_time")
     file_inbox_payloads(read_table(spark, odd_dir, "signal_inbox"), warehouse)
     for found in rows_of(file_inbox_payloads(read_table(spark, odd_dir, "signal_inbox"), warehouse)):
         payload, signals = json.loads(found["payload"]), runs.pop(found["run_time"])
@@ -111,15 +123,14 @@ def test_payloads_give_back_the_selected_signals(spark, warehouse, odd_dir):
     assert not runs
 
 
-def test_reports_follow_the_selection_the_titles_and_the_policy(spark, odd_dir):
-    expected = f"""
-        WITH selected AS (
-            SELECT *, count(*) OVER (PARTITION BY run_time) AS signal_count FROM ({incidents_sql.SELECT_SIGNALS}))
-        SELECT run_time, signal_id, signal_count, title, target_repo, action
-        FROM selected JOIN ({incidents_sql.INCIDENT_TITLES}) USING (signal_id)
-        JOIN ({incidents_sql.CLASSIFY_INCIDENTS}) USING (signal_id) WHERE signal_rank = 1 ORDER BY run_time"""
-    reports = incidents.incident_reports(spark, odd_dir).orderBy("run_time")
-    assert rows_of(reports.drop("handoff_status", "body")) == rows_of(run_sql(odd_dir, expected))
+def test_reports_follow_the_selection_the_titles_and_the_policy(spark, data_dir):
+    reports = incidents.incident_reports(spark, data_dir).drop("body")
+    assert assert_matches_sql(reports, data_dir, incidents_sql.INCIDENT_REPORTS_WITHOUT_BODY)
+
+
+def test_the_workflow_reports_on_the_strongest_signal(spark, data_dir):
+    incident = incidents.incident_workflow_job(spark, data_dir).drop("body")
+    assert assert_matches_sql(incident, data_dir, incidents_sql.INCIDENT_WORKFLOW_WITHOUT_BODY) == 1
 
 
 def test_a_report_has_its_parts_in_order_and_is_filed_once(spark, warehouse):
@@ -127,8 +138,9 @@ def test_a_report_has_its_parts_in_order_and_is_filed_once(spark, warehouse):
     logs = frame(spark, [request(route="/" * 200, service="s" * 200, **long_text)] * 10)
     about = FIXABLE | {"alert_name": "Slow | page", "signal_name": "", "route": "/" * 200, "service": "s" * 200}
     inbox = frame(spark, [signal(no, anomaly_score=20.0 - no, **about) for no in range(12)], INBOX_SCHEMA)
+    known = repos(spark, backend="shop/api")
     for _ in range(2):
-        reports = file_inbox_reports(inbox, logs, repos(spark, a="shop/api"), warehouse, NOW, IncidentPolicy(handoff=False))
+        reports = file_inbox_reports(inbox, logs, known, warehouse, NOW, IncidentPolicy(handoff=False))
 
     (body,) = values(reports, "body")
     parts = ["| alert_name | Slow \\| page |", "| signal_name | N/A |", "- signal_count: 12", "| 11.0 |", "## Evidence"]

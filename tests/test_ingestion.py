@@ -36,7 +36,7 @@ def exports(spark, tmp_path):
 
 
 def event(insert_id, **fields):
-    return {"ingestTimestamp": NOW.isoformat(), "service": "backend", "severity": "INFO", "insertId": insert_id} | fields
+    return {"ingestTimestamp": NOW.isoformat(), "service": "api", "severity": "INFO", "insertId": insert_id} | fields
 
 
 def stored_ids(warehouse):
@@ -72,9 +72,9 @@ def test_the_landing_table_grows_and_widens_without_losing_values(exports, wareh
     exports.add("1.jsonl", {"retries": 1, "wait": 2})
     ingest_logs(exports.stream(), warehouse)
     assert dict(values(landing_schema(warehouse), "field_name", "inferred_type")) == {"retries": "long", "wait": "long"}
-    exports.add("2.jsonl", {"retries": "many", "wait": 2.5, "sampled": True})
+    exports.add("2.jsonl", {"retries": "many", "wait": 2.5, "Wait": True})
     ingest_logs(exports.stream(), warehouse)
-    landed = values(read_landing(warehouse).orderBy("_file_name"), "retries", "wait", "sampled")
+    landed = values(read_landing(warehouse).orderBy("_file_name"), "retries", "wait", "Wait_")
     assert landed == [("1", 2.0, None), ("many", 2.5, True)]
 
 

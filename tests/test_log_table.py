@@ -18,8 +18,8 @@ def files_of(table, day):
 
 def test_setting_up_again_keeps_the_rows_and_sql_reads_the_views(spark, warehouse):
     set_up_log_table(warehouse.logs, frame(spark, [request(severity="ERROR"), log()]))
-    flow = set_up_log_table(warehouse.logs)
-    assert dict(values(flow, "relation_name", "row_count")) == {"raw_logs": 2, "http_requests": 1, "application_errors": 1}
+    flow = dict(values(set_up_log_table(warehouse.logs), "relation_name", "row_count"))
+    assert flow == {"raw_logs": 2, "http_requests": 1, "application_errors": 1}
     assert values(spark.sql("SELECT route FROM http_requests"), "route") == ["/cart"]
 
 

@@ -18,10 +18,10 @@ from loglantern.operators.forest import (
     score_windows,
 )
 from loglantern.plans.model import retrain_with_feedback, run_model_job, score_recent_logs
-from loglantern.queries import modelling
+from loglantern.queries import modelling, modelling_sql
 from loglantern.schema import REVIEW_SCHEMA
 from loglantern.sources.snapshot import read_logs
-from tests.support import NOW, ago, assert_same_rows, frame, request, rows_of, values
+from tests.support import NOW, ago, assert_matches_sql, assert_same_rows, frame, request, rows_of, values
 
 SMALL_FOREST = ForestParameters(tree_count=30)
 
@@ -94,13 +94,15 @@ def test_the_summary_and_the_ranking_agree_with_the_scores(training):
     flagged = sorted(scores[scores < np.quantile(scores, 0.05)])
     figures = [740, len(flagged), len(flagged) / 740, scores.mean(), scores.std()]
     assert list(model_training_summary(training.scores).first()) == pytest.approx(figures)
-    assert values(ranked_model_anomalies(training.scores), "anomaly_rank", "anomaly_score") == list(enumerate(flagged, 1))
+    ranked = ranked_model_anomalies(training.scores)
+    assert values(ranked, "anomaly_rank", "anomaly_score") == list(enumerate(flagged, 1))
 
 
 def test_a_stored_model_scores_as_the_trained_one(spark, warehouse, training):
     assert warehouse.models.load() is None
     warehouse.models.save(training.model, {"training_rows": len(POINTS)})
-    assert_same_rows(rows_of(score_windows(as_features(spark, POINTS), warehouse.models.load())), rows_of(training.scores))
+    scored_again = score_windows(as_features(spark, POINTS), warehouse.models.load())
+    assert_same_rows(rows_of(scored_again), rows_of(training.scores))
 
 
 def test_later_rows_are_scaled_as_the_training_rows_were(spark):
@@ -143,6 +145,14 @@ def test_windows_are_in_an_incident_if_a_confirmed_and_resolved_one_overlaps_the
     assert any(expected)
 
 
+def test_retraining_scores_all_windows_by_the_threshold_of_the_calm_ones(spark, sample_dir):
+    scores = modelling.retrain_with_feedback(spark, sample_dir)
+    assert_matches_sql(scores.select(*FEATURE_KEYS, "in_incident"), sample_dir, modelling_sql.INCIDENT_WINDOWS)
+    rows = rows_of(scores)
+    threshold = np.quantile([row["anomaly_score"] for row in rows if not row["in_incident"]], 0.05)
+    assert all(row["is_anomaly"] == (row["anomaly_score"] < threshold) for row in rows)
+
+
 def test_retraining_without_a_long_outage_makes_it_stand_out(spark, warehouse):
     usual = [request(ago(minutes=5 * place), duration_ms=100.0 + place**2) for place in range(40, 100)]
     logs = frame(spark, usual + [request(ago(minutes=5 * place), duration_ms=90000.0) for place in range(40)])

@@ -19,11 +19,6 @@ DAILY_KEYS = ("window_start_time", "slice_key", "slice_value", "column_name")
 BY_SERVICE = Monitor(Slicing(("1 day",), ("service",), overall=False))
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def groups(spark, data_dir, width=DAY, table="raw_logs"):
     """The rows of a table by window, slice key and slice value."""
     grouped = defaultdict(list)

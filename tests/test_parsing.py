@@ -8,7 +8,7 @@ import pytest
 
 from loglantern.operators.landing import evolve_landing_schema, observe_fields
 from loglantern.operators.parsing import normalize_logs, parse_lines, split_lines
-from loglantern.schema import EXPORT_LINE_SCHEMA
+from loglantern.schema import EXPORT_LINE_SCHEMA, camel_case
 from tests.support import NOW, frame, values
 
 OBJECTS = [
@@ -49,7 +49,8 @@ def parsed(spark, texts):
     return parse_lines(frame(spark, lines, EXPORT_LINE_SCHEMA))
 
 
-def typed(spark, field, column, json_values):
+def typed(spark, column, json_values):
+    field = camel_case(column)
     logs = normalize_logs(parsed(spark, [f'{{"{field}": {value}}}' for value in json_values]), "line_no")
     return dict(zip(json_values, values(logs.orderBy("line_no"), column), strict=True))
 
@@ -67,24 +68,23 @@ def test_timestamps(spark):
     unreadable = ["2025-02-30T00:00:00Z", "2025-03-09T25:00:00Z", "0000-01-01T00:00:00Z", "2025-03-09", "now", ""]
     expected = {f'"{text}"': time for text in readable} | {f'"{text}"': None for text in unreadable}
     expected |= {'"2025-03-09T02:30:00.1234567Z"': time.replace(microsecond=123456), "1741487400": None}
-    assert typed(spark, "sourceTimestamp", "source_timestamp", list(expected)) == expected
+    assert typed(spark, "source_timestamp", list(expected)) == expected
 
 
 @pytest.mark.parametrize(
-    ("field", "column", "readable", "unreadable"),
+    ("column", "readable", "unreadable"),
     [
-        ("statusCode", "status_code", {"503": 503, '"503"': 503, "-1": -1}, ["500.0", "5e2", "2147483648", '" 5"', "true"]),
-        ("durationMs", "duration_ms", {"12": 12.0, '"-1.5"': -1.5, "1e3": 1000.0}, ['"NaN"', "1e999", '"12d"', '""', "[1]"]),
-        ("apiStatus", "api_status", {"503": "503", "true": "true", '{"a":[1]}': '{"a":[1]}', '" \\u00e4"': " ä"}, ["null"]),
-        ("StatusCode", "status_code", {}, ["200"]),
+        ("status_code", {"503": 503, '"503"': 503, "-1": -1}, ["500.0", "5e2", "2147483648", '" 5"', "true"]),
+        ("duration_ms", {"12": 12.0, '"-1.5"': -1.5, "1e3": 1000.0}, ['"NaN"', "1e999", '"12d"', '""', "[1]"]),
+        ("api_status", {"503": "503", "true": "true", '{"a":[1]}': '{"a":[1]}', '" \\u00e4"': " ä"}, ["null"]),
     ],
 )
-def test_values_are_read_by_the_type_of_their_column(spark, field, column, readable, unreadable):
-    assert typed(spark, field, column, [*readable, *unreadable]) == readable | dict.fromkeys(unreadable)
+def test_values_are_read_by_the_type_of_their_column(spark, column, readable, unreadable):
+    assert typed(spark, column, [*readable, *unreadable]) == readable | dict.fromkeys(unreadable)
 
 
-def test_the_last_of_repeated_names_counts(spark):
-    logs = normalize_logs(parsed(spark, ['{"route": "/a", "page": "/p", "route": "/b", "page": null}']))
+def test_case_matters_and_the_last_of_repeated_names_counts(spark):
+    logs = normalize_logs(parsed(spark, ['{"route": "/a", "page": "/p", "route": "/b", "page": null, "Route": "/c"}']))
     assert values(logs, "route", "page") == [("/b", None)]
 
 
