@@ -5,6 +5,7 @@ from collections.abc import Callable
 from datetime import UTC, date, datetime, timedelta
 
 from loglantern.cli import commands
+from loglantern.cli.reports import REPORTS
 from loglantern.functions.clock import floor_time, parse_duration
 from loglantern.operators.forest import STANDARD_FOREST
 from loglantern.operators.incidents import STANDARD_POLICY
@@ -76,6 +77,7 @@ def build_parser() -> ArgumentParser:
     _repeated(sub, "--metric", "NAME=SQL", "a custom metric, as a SQL aggregate")
     sub.add_argument("--baseline", metavar="PARQUET", help="logs of a calm period to compare with")
     sub.add_argument("--incremental", action="store_true", help="recompute only the windows that new rows touch")
+    sub.add_argument("--columns", action="store_true", help="also profile each column, and test it for drift")
 
     sub = command(commands.model, _instant)
     sub.add_argument("--trees", type=int, default=STANDARD_FOREST.tree_count)
@@ -91,6 +93,7 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("end", type=datetime.fromisoformat, help="the last tick")
     command(commands.watch_inbox, _inbox, _streaming)
 
+    command(commands.report, _instant).add_argument("name", choices=REPORTS, metavar="NAME", help="one of %(choices)s")
     command(commands.sql, _instant).add_argument("statement")
     return parser
 

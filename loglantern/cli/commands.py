@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from loglantern.cli.reports import run_report
 from loglantern.operators.baselines import Schedule
 from loglantern.operators.forest import ForestParameters
 from loglantern.operators.incidents import IncidentPolicy
@@ -16,7 +17,7 @@ from loglantern.operators.slicing import Slicing
 from loglantern.plans import detection, incidents, log_table
 from loglantern.plans.dashboard import refresh_dashboard
 from loglantern.plans.model import retrain_with_feedback, run_model_job, score_recent_logs
-from loglantern.plans.monitor import Monitor, refresh_drift, refresh_monitor, update_profile
+from loglantern.plans.monitor import Monitor, refresh_column_profiles, refresh_drift, refresh_monitor, update_profile
 from loglantern.schema import INBOX_SCHEMA, LOG_SCHEMA, REPO_SCHEMA, REVIEW_SCHEMA
 from loglantern.settings import Settings
 from loglantern.sources.files import stream_export_files, stream_parquet
@@ -118,6 +119,8 @@ def monitor(warehouse: Warehouse, args: Namespace) -> None:
         refresh_drift(warehouse, definition, baseline)
     else:
         refresh_monitor(warehouse.logs.read(), warehouse, definition, baseline)
+    if args.columns:
+        refresh_column_profiles(warehouse.logs.read(), warehouse, definition.slicing, baseline)
 
 
 def model(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -136,7 +139,7 @@ def score(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def watch(warehouse: Warehouse, args: Namespace) -> StreamingQuery:
     """Follow the log table as a stream and keep a derived table current."""
-    options = {"service": _settings(args).forwarder} if args.table == "outages" else {}
+    options = {"forwarder": _settings(args).forwarder} if args.table == "outages" else {}
     return WATCHES[args.table](warehouse.logs.read_stream(args.files_per_batch), warehouse, every=args.every, **options)
 
 
@@ -152,6 +155,11 @@ def watch_inbox(warehouse: Warehouse, args: Namespace) -> StreamingQuery:
     return watches.track_incidents(signals, warehouse, every=args.every)
 
 
+def report(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Print one triage report on the log table."""
+    return run_report(args.name, warehouse.logs.read(), args.as_of, _settings(args))
+
+
 def sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Run Spark SQL over the stored tables, the log views and the detector views."""
     # Opening a table lists its files, and the detector views run jobs, so only what is mentioned is defined.

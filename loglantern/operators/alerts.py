@@ -35,10 +35,10 @@ def alert_http_errors(
 
 
 def alert_frontend_errors(
-    logs: DataFrame, as_of: datetime, span: timedelta = 10 * MINUTE, min_errors: int = 5, service: str = FRONTEND
+    logs: DataFrame, as_of: datetime, span: timedelta = 10 * MINUTE, min_errors: int = 5, frontend: str = FRONTEND
 ) -> DataFrame:
     """Pages with many browser errors of one type."""
-    errors = trailing(frontend_telemetry(logs, service), as_of, span).where(is_browser_error())
+    errors = trailing(frontend_telemetry(logs, frontend), as_of, span).where(is_browser_error())
     return count_by(errors, ["page", "error_type"], "errors").where(F.col("errors") >= min_errors)
 
 
@@ -60,10 +60,10 @@ def alert_deployment_errors(
 
 
 def alert_forwarder_stale(
-    logs: DataFrame, as_of: datetime, stale_after_minutes: int = STALE_AFTER_MINUTES, service: str = FORWARDER
+    logs: DataFrame, as_of: datetime, stale_after_minutes: int = STALE_AFTER_MINUTES, forwarder: str = FORWARDER
 ) -> DataFrame:
     """The forwarder, if its last sign of life is too old. One that was never seen raises nothing."""
-    heartbeats = until(forwarder_health(logs, service), as_of).where(is_heartbeat())
+    heartbeats = until(forwarder_health(logs, forwarder), as_of).where(is_heartbeat())
     return (
         heartbeats.groupBy("service")
         .agg(F.max(EVENT_TIME).alias("last_seen"))
@@ -73,10 +73,10 @@ def alert_forwarder_stale(
 
 
 def alert_forwarder_failures(
-    logs: DataFrame, as_of: datetime, span: timedelta = 15 * MINUTE, service: str = FORWARDER
+    logs: DataFrame, as_of: datetime, span: timedelta = 15 * MINUTE, forwarder: str = FORWARDER
 ) -> DataFrame:
     """Any skip, retry or failure of the forwarder."""
-    failures = trailing(forwarder_health(logs, service), as_of, span).where(is_forwarding_failure())
+    failures = trailing(forwarder_health(logs, forwarder), as_of, span).where(is_forwarding_failure())
     return count_by(failures, ["event_type", "severity"], "cnt")
 
 

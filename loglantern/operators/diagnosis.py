@@ -1,6 +1,7 @@
 """The first questions to ask about a signal, answered from the logs. The questions depend on its type."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from loglantern.operators.releases import revision_starts
 from loglantern.operators.running_totals import totals_before
 from loglantern.operators.scopes import attach, distinct_scopes, in_scope, scope_of, with_scopes
 from loglantern.schema import EVENT_TIME
+from loglantern.session import run_together
 from loglantern.settings import DEFAULTS
 from loglantern.sources.scratch import materialize
 
@@ -134,8 +136,8 @@ def diagnosis_text(signals: DataFrame, logs: DataFrame, as_of: datetime) -> Data
         items = (markdown.bullet(field.name, markdown.as_text(field)) for field in answers.drop("signal_id").schema)
         return answers.select("signal_id", F.concat_ws("\n", *items).alias("diagnosis"))
 
-    questions = (latency_evidence, deployment_evidence, error_evidence)
-    return union_all(as_list(answer(signals, logs, as_of)) for answer in questions)
+    analyses = [partial(each, signals, logs, as_of) for each in (latency_evidence, deployment_evidence, error_evidence)]
+    return union_all(map(as_list, run_together(logs.sparkSession, analyses)))
 
 
 def _is_fresh(as_of: datetime) -> Column:

@@ -52,23 +52,23 @@ def errors_by_signature(
     return _signature_counts(trailing(logs, as_of, span), keys).limit(limit)
 
 
-def recent_frontend_events(logs: DataFrame, limit: int = 25, service: str = FRONTEND) -> DataFrame:
+def recent_frontend_events(logs: DataFrame, limit: int = 25, frontend: str = FRONTEND) -> DataFrame:
     """The newest browser events."""
     columns = ["severity", "event_type", "page", "api_status", "error_type", "error_message", "source"]
-    return newest(frontend_telemetry(logs, service), columns, limit)
+    return newest(frontend_telemetry(logs, frontend), columns, limit)
 
 
 def frontend_api_errors(
-    logs: DataFrame, as_of: datetime, span: timedelta = DAY, limit: int = 25, service: str = FRONTEND
+    logs: DataFrame, as_of: datetime, span: timedelta = DAY, limit: int = 25, frontend: str = FRONTEND
 ) -> DataFrame:
     """The most frequent browser errors by page, error type and API status."""
-    errors = trailing(frontend_telemetry(logs, service), as_of, span).where(is_error())
+    errors = trailing(frontend_telemetry(logs, frontend), as_of, span).where(is_error())
     return count_by(errors, ["page", "error_type", "api_status"], "errors").limit(limit)
 
 
 def frontend_errors_by_page(
-    logs: DataFrame, as_of: datetime, span: timedelta = DAY, limit: int = 25, service: str = FRONTEND
+    logs: DataFrame, as_of: datetime, span: timedelta = DAY, limit: int = 25, frontend: str = FRONTEND
 ) -> DataFrame:
     """The most frequent browser errors by page, error type and event type."""
-    errors = trailing(frontend_telemetry(logs, service), as_of, span).where(is_error())
+    errors = trailing(frontend_telemetry(logs, frontend), as_of, span).where(is_error())
     return count_by(errors, ["page", "error_type", "event_type"], "errors").limit(limit)

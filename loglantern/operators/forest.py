@@ -128,9 +128,12 @@ def _draw_samples(features: DataFrame, scaling: Scaling, parameters: ForestParam
     trees_per_deal = min(scaling.row_count // size, parameters.tree_count)
     deals = ceil(parameters.tree_count / trees_per_deal)
 
-    card = F.xxhash64(F.lit(parameters.seed), *FEATURE_KEYS)
-    cards = features.withColumn("card", card).withColumns(scaling.columns()).select("card", *scaling.names)
-    deck = cards.orderBy(*cards.columns).limit(parameters.tree_count * size)
+    # Cards are uniform between 0 and 1, so the lowest ones lie well below this bound and the rest need no sorting.
+    deck_size = parameters.tree_count * size
+    card = F.xxhash64(F.lit(parameters.seed), *FEATURE_KEYS) / 2.0**64 + 0.5
+    low_cards = features.withColumn("card", card).where(F.col("card") <= (2 * deck_size + 100) / scaling.row_count)
+    cards = low_cards.withColumns(scaling.columns()).select("card", *scaling.names)
+    deck = cards.orderBy(*cards.columns).limit(deck_size)
     shuffled = Window.partitionBy("deal").orderBy(F.xxhash64("deal", "card"), *scaling.names)
     return (
         deck.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(deals - 1))))

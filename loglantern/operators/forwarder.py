@@ -17,21 +17,21 @@ EVENT_COLUMNS = ("severity", "event_type", "error_message")
 STALE_AFTER_MINUTES = 10
 
 
-def recent_forwarder_events(logs: DataFrame, limit: int = 50, service: str = FORWARDER) -> DataFrame:
+def recent_forwarder_events(logs: DataFrame, limit: int = 50, forwarder: str = FORWARDER) -> DataFrame:
     """The forwarder's newest events, with the envelopes it skipped."""
-    return newest(forwarder_health(logs, service), [*EVENT_COLUMNS, "raw_envelope"], limit)
+    return newest(forwarder_health(logs, forwarder), [*EVENT_COLUMNS, "raw_envelope"], limit)
 
 
-def forwarder_heartbeats(logs: DataFrame, limit: int = 25, service: str = FORWARDER) -> DataFrame:
+def forwarder_heartbeats(logs: DataFrame, limit: int = 25, forwarder: str = FORWARDER) -> DataFrame:
     """The forwarder's newest signs of life."""
-    return newest(forwarder_health(logs, service).where(is_heartbeat()), EVENT_COLUMNS, limit)
+    return newest(forwarder_health(logs, forwarder).where(is_heartbeat()), EVENT_COLUMNS, limit)
 
 
 def forwarder_failures(
-    logs: DataFrame, as_of: datetime, span: timedelta = DAY, limit: int = 50, service: str = FORWARDER
+    logs: DataFrame, as_of: datetime, span: timedelta = DAY, limit: int = 50, forwarder: str = FORWARDER
 ) -> DataFrame:
     """The forwarder's newest skips, retries and failures."""
-    return recent_forwarder_events(trailing(logs, as_of, span).where(is_forwarding_failure()), limit, service)
+    return recent_forwarder_events(trailing(logs, as_of, span).where(is_forwarding_failure()), limit, forwarder)
 
 
 def forwarder_skip_series(
@@ -39,11 +39,11 @@ def forwarder_skip_series(
     as_of: datetime,
     span: timedelta = DAY,
     width: timedelta = 15 * MINUTE,
-    service: str = FORWARDER,
+    forwarder: str = FORWARDER,
 ) -> DataFrame:
     """Batches sent, messages skipped and errors per bin, newest first."""
     return (
-        trailing(forwarder_health(logs, service), as_of, span)
+        trailing(forwarder_health(logs, forwarder), as_of, span)
         .groupBy(bin_start(width=width).alias("time_bin"))
         .agg(
             F.count_if(F.col("event_type") == "batch_sent").alias("batches_sent"),
@@ -54,9 +54,9 @@ def forwarder_skip_series(
     )
 
 
-def heartbeat_bins(logs: DataFrame, service: str = FORWARDER) -> DataFrame:
+def heartbeat_bins(logs: DataFrame, forwarder: str = FORWARDER) -> DataFrame:
     """Per five-minute bin of a batch or stream: the first and last heartbeat, and the last row of any kind."""
-    heartbeat = F.when((F.col("service") == service) & is_heartbeat(), F.col(EVENT_TIME))
+    heartbeat = F.when((F.col("service") == forwarder) & is_heartbeat(), F.col(EVENT_TIME))
     return logs.groupBy(bin_start().alias("time_bin")).agg(
         F.min(heartbeat).alias("first_heartbeat"),
         F.max(heartbeat).alias("last_heartbeat"),

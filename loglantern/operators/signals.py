@@ -12,6 +12,7 @@ from loglantern.operators import detectors
 from loglantern.operators.baselines import AsOf, Schedule, within
 from loglantern.operators.condensing import condense
 from loglantern.operators.matching import union_all
+from loglantern.session import run_together
 from loglantern.settings import DEFAULTS, Settings
 from loglantern.sources.scratch import materialize
 
@@ -102,11 +103,17 @@ def signal_order() -> list[Column | str]:
 
 def detector_findings(logs: DataFrame, as_of: AsOf, settings: Settings = DEFAULTS) -> dict[Detector, DataFrame]:
     """What each detector finds, in its own columns. The five that only count events share one scan."""
-    instant = None if isinstance(as_of, Schedule) else as_of
-    counts = materialize(condense(within(logs, as_of, settings.history), settings, instant))
-    return {
-        detector: detector.find(logs if detector.needs_durations else counts, as_of, settings) for detector in DETECTORS
-    }
+
+    def from_counts() -> dict[Detector, DataFrame]:
+        instant = None if isinstance(as_of, Schedule) else as_of
+        counts = materialize(condense(within(logs, as_of, settings.history), settings, instant))
+        return {each: each.find(counts, as_of, settings) for each in DETECTORS if not each.needs_durations}
+
+    def from_durations() -> dict[Detector, DataFrame]:
+        return {each: each.find(logs, as_of, settings) for each in DETECTORS if each.needs_durations}
+
+    counted, timed = run_together(logs.sparkSession, [from_counts, from_durations])
+    return counted | timed
 
 
 def combine_findings(findings: dict[Detector, DataFrame], keep_route: bool = False) -> DataFrame:

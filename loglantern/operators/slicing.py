@@ -13,7 +13,7 @@ from math import gcd, lcm
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglantern.functions.clock import MICROSECOND, bin_start, micros, parse_duration
+from loglantern.functions.clock import EPOCH, MICROSECOND, bin_start, instant, micros, parse_duration
 from loglantern.functions.values import stack_rows
 from loglantern.operators.percentiles import Grouping
 from loglantern.schema import EVENT_TIME
@@ -51,8 +51,7 @@ class Slicing:
     @property
     def cell_keys(self) -> list[str]:
         """The columns that identify a cell."""
-        values = [f"cell_{place}" for place in range(len(self.slices))]
-        return ["cell_start", *values] if self.granularities else values
+        return ["cell_start", *(f"cell_{place}" for place in range(len(self.slices)))]
 
     def over_all_time(self) -> "Slicing":
         """The same slices without windows, as used for a baseline."""
@@ -61,10 +60,9 @@ class Slicing:
     def with_cells(self, rows: DataFrame) -> DataFrame:
         """Add the ``cell_keys`` to rows."""
         columns = {f"cell_{place}": F.expr(name).cast("string") for place, name in enumerate(self.slices)}
-        if self.granularities:
-            finest = gcd(*map(micros, self.widths.values())) * MICROSECOND
-            columns["cell_start"] = bin_start(self.time_column, finest)
-        return rows.withColumns(columns)
+        finest = gcd(*map(micros, self.widths.values())) * MICROSECOND
+        start = bin_start(self.time_column, finest) if self.granularities else instant(EPOCH)
+        return rows.withColumns(columns | {"cell_start": start})
 
     def spread(self, cells: DataFrame) -> DataFrame:
         """Repeat each row for every group of its cell, with ``keys`` in place of the ``cell_keys``."""
@@ -78,9 +76,8 @@ class Slicing:
 
     def grouping(self, *subkeys: str) -> Grouping:
         """The groups, divided further by ``subkeys``, for percentiles of rows that have their ``cell_keys``."""
-        common_period = lcm(*map(micros, self.widths.values())) * MICROSECOND
-        period = [bin_start("cell_start", common_period)] if self.granularities else []
-        return Grouping([*self.keys, *subkeys], [*self.cell_keys, *subkeys], [*period, *subkeys], self.spread)
+        period = bin_start("cell_start", lcm(*map(micros, self.widths.values())) * MICROSECOND)
+        return Grouping([*self.keys, *subkeys], [*self.cell_keys, *subkeys], [period, *subkeys], self.spread)
 
     def add_up(
         self, rows: DataFrame, counters: Mapping[str, Column], distinct: Mapping[str, str] | None = None

@@ -25,10 +25,10 @@ def application_errors(logs: DataFrame) -> DataFrame:
     return _view(logs.where(is_error()), "deployment_sha", "severity", "event_type", *error)
 
 
-def frontend_telemetry(logs: DataFrame, service: str = FRONTEND) -> DataFrame:
+def frontend_telemetry(logs: DataFrame, frontend: str = FRONTEND) -> DataFrame:
     """Everything that browsers report."""
     browser = ("page", "api_status", "error_type", "error_message", "source")
-    return _view(logs.where(F.col("service") == service), "severity", "event_type", *browser)
+    return _view(logs.where(F.col("service") == frontend), "severity", "event_type", *browser)
 
 
 def deployments(logs: DataFrame) -> DataFrame:
@@ -36,9 +36,9 @@ def deployments(logs: DataFrame) -> DataFrame:
     return _view(logs.where(is_deployment()), "deployment_sha", "severity")
 
 
-def forwarder_health(logs: DataFrame, service: str = FORWARDER) -> DataFrame:
+def forwarder_health(logs: DataFrame, forwarder: str = FORWARDER) -> DataFrame:
     """What the log forwarder reports about itself."""
-    own_rows = logs.where(F.col("service") == service)
+    own_rows = logs.where(F.col("service") == forwarder)
     return _view(own_rows, "severity", "event_type", "error_message", "raw_envelope")
 
 

@@ -1,5 +1,6 @@
 """The job that refreshes the datasets behind the dashboard."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -13,23 +14,24 @@ from loglantern.settings import DEFAULTS, Settings
 from loglantern.sources.warehouse import Warehouse
 
 
-def dashboard_tiles(logs: DataFrame, as_of: datetime, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
-    """The dataset of each tile, in the order of the dashboard."""
+def dashboard_tiles(as_of: datetime, settings: Settings = DEFAULTS) -> dict[str, Callable[[DataFrame], DataFrame]]:
+    """How each tile's dataset is made from the logs, in the order of the dashboard."""
+    browsers, relay = {"frontend": settings.frontend}, {"forwarder": settings.forwarder}
     return {
-        "event_summary": traffic.event_summary(logs),
-        "request_volume_series": traffic.request_volume_series(logs, as_of),
-        "http_status_series": traffic.http_status_series(logs, as_of),
-        "top_error_routes": traffic.top_error_routes(logs, as_of),
-        "recent_errors": errors.recent_errors(logs),
-        "errors_by_signature": errors.errors_by_signature(logs, as_of),
-        "frontend_errors_by_page": errors.frontend_errors_by_page(logs, as_of, service=settings.frontend),
-        "recent_frontend_events": errors.recent_frontend_events(logs, limit=50, service=settings.frontend),
-        "deployment_timeline": releases.deployment_timeline(logs, as_of),
-        "deployment_scorecard": releases.deployment_scorecard(logs, frontend=settings.frontend),
-        "forwarder_heartbeats": forwarder.forwarder_heartbeats(logs, service=settings.forwarder),
-        "forwarder_failures": forwarder.forwarder_failures(logs, as_of, service=settings.forwarder),
-        "active_signals": signals.active_signals(signals.recent_anomaly_signals(logs, as_of, settings)),
-        "error_rate_drift_series": drift.error_rate_drift_series(logs, as_of),
+        "event_summary": traffic.event_summary,
+        "request_volume_series": partial(traffic.request_volume_series, as_of=as_of),
+        "http_status_series": partial(traffic.http_status_series, as_of=as_of),
+        "top_error_routes": partial(traffic.top_error_routes, as_of=as_of),
+        "recent_errors": errors.recent_errors,
+        "errors_by_signature": partial(errors.errors_by_signature, as_of=as_of),
+        "frontend_errors_by_page": partial(errors.frontend_errors_by_page, as_of=as_of, **browsers),
+        "recent_frontend_events": partial(errors.recent_frontend_events, limit=50, **browsers),
+        "deployment_timeline": partial(releases.deployment_timeline, as_of=as_of),
+        "deployment_scorecard": partial(releases.deployment_scorecard, **browsers),
+        "forwarder_heartbeats": partial(forwarder.forwarder_heartbeats, **relay),
+        "forwarder_failures": partial(forwarder.forwarder_failures, as_of=as_of, **relay),
+        "active_signals": lambda logs: signals.active_signals(signals.recent_anomaly_signals(logs, as_of, settings)),
+        "error_rate_drift_series": partial(drift.error_rate_drift_series, as_of=as_of),
     }
 
 
@@ -40,8 +42,13 @@ def refresh_dashboard(
 
     ``logs`` stands for a fixed list of files, so all tiles show the same state of the log table.
     """
-    tiles = dashboard_tiles(logs, as_of, settings)
-    run_together(warehouse.spark, [partial(warehouse.tile(name).replace, rows) for name, rows in tiles.items()])
+    tiles = dashboard_tiles(as_of, settings)
+
+    def refresh(name: str) -> None:
+        warehouse.tile(name).replace(tiles[name](logs))
+
+    # The slowest tiles are the last ones, so they start first.
+    run_together(warehouse.spark, [partial(refresh, name) for name in reversed(tiles)])
     return union_all(
         warehouse.tile(name)
         .read()

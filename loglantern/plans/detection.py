@@ -44,11 +44,11 @@ def alert_rules(logs: DataFrame, as_of: datetime, settings: Settings = DEFAULTS)
     """The rows of each standard rule."""
     return {
         "alert_http_errors": alerts.alert_http_errors(logs, as_of),
-        "alert_frontend_errors": alerts.alert_frontend_errors(logs, as_of, service=settings.frontend),
+        "alert_frontend_errors": alerts.alert_frontend_errors(logs, as_of, frontend=settings.frontend),
         "alert_repeated_signature": alerts.alert_repeated_signature(logs, as_of),
         "alert_deployment_errors": alerts.alert_deployment_errors(logs, as_of),
-        "alert_forwarder_stale": alerts.alert_forwarder_stale(logs, as_of, service=settings.forwarder),
-        "alert_forwarder_failures": alerts.alert_forwarder_failures(logs, as_of, service=settings.forwarder),
+        "alert_forwarder_stale": alerts.alert_forwarder_stale(logs, as_of, forwarder=settings.forwarder),
+        "alert_forwarder_failures": alerts.alert_forwarder_failures(logs, as_of, forwarder=settings.forwarder),
         "alert_any_signal": alerts.alert_any_signal(recent_anomaly_signals(logs, as_of, settings)),
         "alert_error_rate_drift": alert_error_rate_drift(logs, as_of),
     }
@@ -60,7 +60,8 @@ def evaluate_alerts(logs: DataFrame, warehouse: Warehouse, as_of: datetime, sett
     An instant is evaluated once; a repeated run only completes what an earlier one left undone.
     """
     run_id = stamp(as_of)
-    warehouse.alert_states.append(alerts.alert_states(alert_rules(logs, as_of, settings), as_of), run_id)
+    if not warehouse.alert_states.has_load(run_id):
+        warehouse.alert_states.append(alerts.alert_states(alert_rules(logs, as_of, settings), as_of), run_id)
     states = warehouse.alert_states.read().where(F.col("evaluated_at") == instant(as_of))
     warehouse.alert_outbox.append(states.where("fired").select("alert_name", "evaluated_at", "payload"), run_id)
     return states

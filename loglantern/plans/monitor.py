@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.functions.clock import DAY, MICROSECOND, ceil_time, floor_time
+from loglantern.operators import column_profiles
+from loglantern.operators.distribution_drift import category_distribution_drift, numeric_distribution_drift
 from loglantern.operators.drift import baseline_metric_drift, metric_drift
 from loglantern.operators.matching import join_groups
 from loglantern.operators.periods import log_dates, on_dates
 from loglantern.operators.profiles import profile_windows
-from loglantern.operators.slicing import MONITORED, Slicing
+from loglantern.operators.slicing import DAILY, MONITORED, Slicing
 from loglantern.sources.tables import APPEND, COMPACT
 from loglantern.sources.warehouse import Warehouse
 
@@ -53,6 +55,19 @@ def refresh_drift(
         warehouse.baseline_drift.replace(baseline_metric_drift(profile, baseline_logs, monitor.slicing))
 
 
+def refresh_column_profiles(
+    logs: DataFrame, warehouse: Warehouse, slicing: Slicing = DAILY, baseline_logs: DataFrame | None = None
+) -> None:
+    """Replace the profiles of single columns and, given a baseline, the tests of their distributions."""
+    warehouse.completeness.replace(column_profiles.profile_column_completeness(logs, slicing))
+    warehouse.numeric_profile.replace(column_profiles.profile_numeric_columns(logs, slicing))
+    warehouse.frequent_values.replace(column_profiles.profile_frequent_values(logs, slicing))
+    warehouse.cardinality.replace(column_profiles.approx_column_cardinality(logs, slicing))
+    if baseline_logs is not None:
+        warehouse.numeric_drift.replace(numeric_distribution_drift(logs, baseline_logs, slicing))
+        warehouse.category_drift.replace(category_distribution_drift(logs, baseline_logs, slicing))
+
+
 def update_profile(warehouse: Warehouse, monitor: Monitor = STANDARD_MONITOR) -> DataFrame:
     """Bring the profile up to the current version of the log table, and return it.
 

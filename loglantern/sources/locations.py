@@ -1,5 +1,7 @@
 """The few file operations that the library needs, on any file system that Spark can read."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -21,12 +23,13 @@ class Location:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative paths below this folder that match; none if the folder is absent."""
-        file_system, path = self.resolve()
+        file_system, path = (self / pattern).resolve()
         apache = self.spark._jvm.org.apache
-        matches = apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(path.suffix(f"/{pattern}")))
-        # As one text of the form "{path,path}", thousands of names take a single call to fetch.
-        _, *names = apache.commons.lang3.ArrayUtils.toString(matches).split(f"{file_system.makeQualified(path)}/")
-        return sorted(name[:-1] for name in names)
+        matches = apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(path))
+        # As one text of the form "{uri,uri}", thousands of names take a single call to fetch.
+        listing = apache.commons.lang3.ArrayUtils.toString(matches)
+        depth = len(pattern.split("/"))
+        return sorted("/".join(match.split("/")[-depth:]) for match in re.split(r",(?=\w+:/)", listing[1:-1]) if match)
 
     def make_folder(self) -> None:
         """Create this folder and its parents."""

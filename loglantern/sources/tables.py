@@ -72,7 +72,8 @@ def check_fit(rows: StructType, table: StructType, accept_new_columns: bool = Fa
 class Table:
     """A folder of Parquet files, optionally partitioned by a date column.
 
-    A write with a ``load_id`` happens once: repeating it changes nothing.
+    A write with a ``load_id`` happens once: repeating it changes nothing. Rows are regrouped by date
+    into files of a good size, unless ``keep_layout`` says that the caller has arranged them.
     """
 
     def __init__(
@@ -122,9 +123,9 @@ class Table:
         if not self.exists():
             self.replace(self.spark.read.schema(schema).parquet())
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> Commit:
+    def append(self, rows: DataFrame, load_id: str | None = None, keep_layout: bool = False) -> Commit:
         """Add rows."""
-        return self._commit(APPEND, self._in_even_files(rows), load_id)
+        return self._commit(APPEND, rows if keep_layout else self._in_even_files(rows), load_id)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], load_id: str | None = None) -> Commit:
         """Add the rows whose ``keys`` are not stored yet. Null keys equal each other."""
@@ -142,8 +143,8 @@ class Table:
         pending = self._write_hidden(rows, self._widened(commits, rows.schema))
         for name in names:
             (pending / name).make_folder()
-        partitions = self._partitions()
-        if any(partitions[commit.folder] & names for commit in set(self.commits()).difference(commits)):
+        already_read = {commit.folder for commit in commits}
+        if any(written & names for folder, written in self._partitions().items() if folder not in already_read):
             raise ConcurrentWrite(f"{self.root.path} changed while some of its days were being rewritten")
         self._publish(pending, kind, uuid.uuid4().hex)
 

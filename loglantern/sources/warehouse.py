@@ -48,6 +48,12 @@ class Warehouse:
         self.profile = KeyedTable(spark, f"{root}/profile", PROFILE_KEYS, "window_start_time")
         self.drift = Table(spark, f"{root}/drift")
         self.baseline_drift = Table(spark, f"{root}/baseline_drift")
+        self.completeness = Table(spark, f"{root}/completeness")
+        self.numeric_profile = Table(spark, f"{root}/numeric_profile")
+        self.frequent_values = Table(spark, f"{root}/frequent_values")
+        self.cardinality = Table(spark, f"{root}/cardinality")
+        self.numeric_drift = Table(spark, f"{root}/numeric_drift")
+        self.category_drift = Table(spark, f"{root}/category_drift")
         self.models = ModelStore(spark, f"{root}/models")
         self.model_scores = Table(spark, f"{root}/model_scores", accept_new_columns=True)
 

@@ -1,6 +1,7 @@
 """Dropping redelivered events from the log stream."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,7 +34,9 @@ def store_unique_logs(
 ) -> StreamingQuery:
     """Append the stream's ``unique_events`` to the table of unique logs."""
     unique, table = unique_events(logs, max_delay), warehouse.unique_logs
-    return run_stateful_stream(unique, warehouse.checkpoint("unique_logs"), table, table.append, every)
+    # A retried task may keep another copy, of another date. Regrouped by date, an id could be lost or doubled.
+    write = partial(table.append, keep_layout=True)
+    return run_stateful_stream(unique, warehouse.checkpoint("unique_logs"), table, write, every)
 
 
 def _thin_out_copies(logs: DataFrame) -> DataFrame:

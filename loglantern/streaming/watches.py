@@ -39,11 +39,11 @@ def watch_forwarder(
     logs: DataFrame,
     warehouse: Warehouse,
     stale_after_minutes: int = STALE_AFTER_MINUTES,
-    service: str = FORWARDER,
+    forwarder: str = FORWARDER,
     every: str | None = None,
 ) -> StreamingQuery:
     """Store the forwarder's outages, closing, splitting or withdrawing them as heartbeats arrive."""
-    bins, table = heartbeat_bins(logs, service), warehouse.outages
+    bins, table = heartbeat_bins(logs, forwarder), warehouse.outages
 
     def write(all_bins: DataFrame, load_id: str) -> None:
         table.replace(forwarder_outages(all_bins, stale_after_minutes), load_id)

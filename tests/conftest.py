@@ -16,7 +16,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     config = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        # The jobs are too short to repay the JVM's optimizing compiler.
+        # Jobs on a few rows do not repay compiling. The comparisons on the sample logs turn code generation on.
+        "spark.sql.codegen.wholeStage": "false",
+        "spark.sql.codegen.factoryMode": "NO_CODEGEN",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -5,9 +5,11 @@ import shlex
 import pytest
 
 from loglantern.cli import main
+from loglantern.cli.reports import REPORTS, run_report
 from loglantern.schema import INBOX_SCHEMA
+from loglantern.settings import DEFAULTS
 from tests.odd_rows import as_json
-from tests.support import NOW, ago, deployment, outage, request, signal, values, write_parquet
+from tests.support import NOW, ago, deployment, frame, log, outage, request, requests, signal, values, write_parquet
 
 AS_OF = f"--as-of {NOW.isoformat()}"
 
@@ -68,6 +70,22 @@ def test_the_other_jobs_fill_their_tables(run, warehouse, tmp_path):
     }
 
 
+def test_column_profiles_are_stored_on_request(run, warehouse, tmp_path):
+    write_parquet(tmp_path / "logs.parquet", requests(NOW, 30, 30))
+    write_parquet(tmp_path / "calm.parquet", requests(ago(days=40), 30))
+    run(f"setup --load {tmp_path}/logs.parquet")
+    run(f"monitor --columns --baseline {tmp_path}/calm.parquet --granularities '1 hour' --slices")
+    assert values(warehouse.numeric_drift.read(), "column_name", "ks_statistic") == [("status_code", 1.0)]
+    assert {"completeness", "numeric_profile", "frequent_values", "cardinality"} < warehouse.tables().keys()
+
+
+def test_reports_follow_the_configured_service_names(spark, run, warehouse):
+    warehouse.logs.append(frame(spark, [log(service="web", severity="ERROR", page="/broken")]))
+    assert "/broken" in run(f"--set frontend=web report frontend_api_errors {AS_OF}")
+    assert "/broken" not in run(f"report frontend_api_errors {AS_OF}")
+    assert all(run_report(name, warehouse.logs.read(), NOW, DEFAULTS).columns for name in REPORTS)
+
+
 def test_an_unknown_setting_is_refused(run):
     with pytest.raises(SystemExit):
         run("--set treshold=2 detect")

@@ -81,6 +81,12 @@ def test_held_out_outliers_are_flagged_and_usual_points_are_not(spark, training)
     assert set(values(score_windows(as_features(spark, outliers), training.model), "anomaly_flag")) == {-1}
 
 
+def test_each_tree_gets_a_full_sample_from_far_more_rows_than_are_needed(spark):
+    stumps = ForestParameters(tree_count=40, max_sample_size=2)
+    model = fit_isolation_forest(as_features(spark, usual_points(5000, seed=4)), stumps).model
+    assert [list(tree["path_length"]) for tree in model.trees] == [[1, 1]] * 40
+
+
 def test_only_the_seed_and_the_rows_decide_the_scores(spark, training):
     shuffled = as_features(spark, POINTS).repartition(5, "error_rate")
     scores = scores_of(training.scores)

@@ -7,14 +7,17 @@ import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
 from loglantern.operators import alerts, deduplication, errors, evidence, profiles, releases, signals, traffic
+from loglantern.operators.matching import BROADCAST_LIMIT_SETTING, broadcast_if_small
 from loglantern.operators.parsing import normalize_logs, parse_lines
+from loglantern.queries.incidents import deployment_evidence
+from loglantern.queries.incidents_sql import DEPLOYMENT_EVIDENCE
 from loglantern.sources.snapshot import read_logs, read_table
-from tests.support import NOW, configured, frame, outage
+from tests.support import NOW, assert_matches_sql, configured, frame, outage
 
 
 @pytest.fixture
 def plan_of(spark, capsys):
-    """The plans of a result and of the stages that are stored on the way to it, with nothing deemed small."""
+    """The plans of a result and of the stages that are stored on the way to it, without automatic broadcasts."""
 
     def explain(build):
         write = DataFrameWriter.parquet
@@ -68,6 +71,21 @@ def test_a_line_is_parsed_once_and_without_python(spark, odd_dir, plan_of):
     assert "Python" not in plan and "Exchange" not in plan
 
 
+def test_a_side_is_broadcast_by_its_measured_size(spark, logs, plan_of):
+    def joined_with_text_of(length):
+        side = spark.range(10).selectExpr(f"repeat(string(id), {length}) AS route")
+        return plan_of(lambda: logs.join(broadcast_if_small(side), "route"))
+
+    with configured(spark, {BROADCAST_LIMIT_SETTING: "2000"}):
+        assert "hashpartitioning" not in joined_with_text_of(10)
+        assert "Broadcast" not in joined_with_text_of(1000)
+
+
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, odd_dir):
+    with configured(spark, {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert assert_matches_sql(deployment_evidence(spark, odd_dir), odd_dir, DEPLOYMENT_EVIDENCE)
+
+
 @pytest.mark.parametrize(
     "build",
     [
@@ -80,5 +98,6 @@ def test_a_line_is_parsed_once_and_without_python(spark, odd_dir, plan_of):
     ids=["signals", "slowest routes", "deployment impact", "profile", "evidence"],
 )
 def test_nothing_is_paired_forced_into_a_broadcast_or_sent_to_one_task(spark, odd_dir, logs, plan_of, build):
-    plan = plan_of(lambda: build(logs, read_table(spark, odd_dir, "signal_inbox")))
+    with configured(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+        plan = plan_of(lambda: build(logs, read_table(spark, odd_dir, "signal_inbox")))
     assert not re.findall("Cartesian|NestedLoop|Broadcast|SinglePartition|Python", plan)

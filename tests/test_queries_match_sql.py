@@ -23,15 +23,19 @@ STATED = dict(stated_queries())
 
 
 @pytest.fixture(scope="module")
-def comparisons(spark, request):
+def comparisons(spark, sample_dir, request):
     """The selected comparisons, a few running at a time: one small query leaves most cores idle."""
 
     def compare(name, data_dir):
         query, statement = STATED[name]
-        return assert_matches_sql(query(spark.newSession(), data_dir), data_dir, statement)
+        session = spark.newSession()
+        if data_dir == sample_dir:
+            session.conf.set("spark.sql.codegen.wholeStage", "true")
+            session.conf.set("spark.sql.codegen.factoryMode", "FALLBACK")
+        return assert_matches_sql(query(session, data_dir), data_dir, statement)
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["snapshot"]): pool.submit(compare, case["name"], request.getfixturevalue(case["snapshot"]))
         for case in cases
