@@ -56,10 +56,11 @@ def merge(warehouse: Warehouse, args: Namespace) -> StreamingQuery:
 
 
 def compact(warehouse: Warehouse, args: Namespace) -> None:
-    """Merge and cluster the files of the log table, and fold the upserts of other tables."""
-    log_table.compact_days(warehouse.logs, args.days or log_dates(warehouse.logs.read()))
+    """Merge and cluster the files of the log tables, and fold the upserts of other tables."""
     for table in warehouse.tables().values():
-        if isinstance(table, KeyedTable):
+        if table in (warehouse.logs, warehouse.unique_logs):
+            log_table.compact_days(table, args.days or log_dates(table.read()))
+        elif isinstance(table, KeyedTable):
             table.compact(args.days)
 
 
@@ -167,6 +168,8 @@ def sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
     for name, table in warehouse.tables().items():
         if name in mentioned:
             table.read().createOrReplaceTempView(name)
+    if "landing_columns" in mentioned:
+        ingestion.read_landing(warehouse).createOrReplaceTempView("landing_columns")
     if warehouse.logs.exists():
         logs = warehouse.logs.read()
         log_table.define_log_views(logs, _settings(args))

@@ -30,9 +30,10 @@ def strict_object(text: Column, names: Sequence[str] = ()) -> Column:
     item = ", ".join(f"{name} string" for name in ("seal", *names))
 
     def middle_item(parsed: Column) -> Column:
-        items = parsed["items"]
-        seals_hold = (F.get(items, 0)["seal"] == seal) & (F.get(items, 2)["seal"] == seal)
-        return F.when(parsed["unreadable"].isNull() & (F.size(items) == 3) & seals_hold, F.get(items, 1))
+        first, middle, last = (F.get(parsed["items"], place) for place in range(3))
+        intact = parsed["unreadable"].isNull() & (F.size(parsed["items"]) == 3) & middle.isNotNull()
+        seals_hold = (first["seal"] == seal) & (last["seal"] == seal)
+        return F.when(intact & seals_hold, middle.dropFields("seal") if names else F.struct())
 
     return let(F.from_json(sealed, f"items array<struct<{item}>>, unreadable string", STRICT_PARSING), middle_item)
 

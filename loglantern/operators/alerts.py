@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglantern.functions.clock import MINUTE, instant, iso_text, whole_minutes
+from loglantern.functions.clock import DAY, MINUTE, instant, iso_text, whole_minutes
 from loglantern.functions.predicates import is_browser_error, is_failure, is_forwarding_failure, is_heartbeat
 from loglantern.operators.forwarder import STALE_AFTER_MINUTES
 from loglantern.operators.matching import union_all
@@ -62,8 +62,13 @@ def alert_deployment_errors(
 def alert_forwarder_stale(
     logs: DataFrame, as_of: datetime, stale_after_minutes: int = STALE_AFTER_MINUTES, forwarder: str = FORWARDER
 ) -> DataFrame:
-    """The forwarder, if its last sign of life is too old. One that was never seen raises nothing."""
-    heartbeats = until(forwarder_health(logs, forwarder), as_of).where(is_heartbeat())
+    """The forwarder, if its last sign of life is too old. One that was never seen raises nothing.
+
+    The whole history is searched only if the last day has no heartbeat.
+    """
+    ever = until(forwarder_health(logs, forwarder), as_of).where(is_heartbeat())
+    lately = trailing(ever, as_of, DAY)
+    heartbeats = ever if lately.isEmpty() else lately
     return (
         heartbeats.groupBy("service")
         .agg(F.max(EVENT_TIME).alias("last_seen"))

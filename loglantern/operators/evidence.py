@@ -2,14 +2,14 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from loglantern.functions import markdown
-from loglantern.functions.clock import DAY, HOUR, iso_text
+from loglantern.functions.clock import DAY, HOUR, MICROSECOND, in_utc, iso_text
 from loglantern.functions.predicates import is_5xx
 from loglantern.functions.values import list_by_rank, plain_decimal, round_half_up
-from loglantern.operators.periods import trailing
+from loglantern.operators.periods import trailing, until
 from loglantern.operators.ranking import first_per_group, newest_first
 from loglantern.operators.scopes import attach, distinct_scopes, in_scope
 from loglantern.operators.views import application_errors
@@ -17,6 +17,7 @@ from loglantern.schema import EVENT_TIME
 
 EVIDENCE_SPAN = 14 * DAY
 EVIDENCE_ROWS = 10
+SUMMARY_SPAN = HOUR
 FILTERS = ("route", "error_signature", "deployment_sha", "error_type")
 SUMMARY_FIGURES = ("total", "error_5xx", "error_rate", "avg_ms", "latest_sha")
 
@@ -58,7 +59,7 @@ def with_evidence_flag(
     return attach(signals, found.withColumn("has_evidence", F.lit(True)), FILTERS).fillna({"has_evidence": False})
 
 
-def evidence_summary(signals: DataFrame, logs: DataFrame, as_of: datetime, span: timedelta = HOUR) -> DataFrame:
+def evidence_summary(signals: DataFrame, logs: DataFrame, as_of: datetime, span: timedelta = SUMMARY_SPAN) -> DataFrame:
     """Add the recent volume, server errors, mean latency and revision of each signal's service.
 
     ``latest_sha`` is the greatest revision name; ``latency_evidence`` finds the newest by time.
@@ -118,6 +119,22 @@ def evidence_text(
     return gathered.withColumns({"has_evidence": F.col("evidence_count") > 0, "evidence_text": text})
 
 
+def logs_with_evidence(signal: Row, logs: DataFrame, as_of: datetime) -> DataFrame:
+    """A part of the logs in which ``evidence_text`` finds the same for this one signal as in all of them.
+
+    A signal that is active now usually has enough matching rows in the last hour, and then the two weeks
+    before need not be read. Otherwise its scope reaches the scan as literal filters.
+    """
+    own_rows = logs.where(F.col("service") == signal.service)
+    last_hour, matching = trailing(own_rows, as_of, SUMMARY_SPAN), own_rows
+    for column in FILTERS:
+        if signal[column]:
+            matching = matching.where(F.col(column) == signal[column])
+    if trailing(matching, as_of, SUMMARY_SPAN).count() >= EVIDENCE_ROWS:
+        return last_hour
+    return last_hour.unionByName(until(matching, in_utc(as_of) - SUMMARY_SPAN - MICROSECOND))
+
+
 def _newest_per_scope(signals: DataFrame, logs: DataFrame, limit: int) -> DataFrame:
     """A scope's newest rows are among the newest of each full combination of filters; only those go on."""
     order = newest_first(EVIDENCE_COLUMNS)

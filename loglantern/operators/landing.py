@@ -1,7 +1,7 @@
 """The landing table, whose schema follows the producers.
 
-Landed rows keep every field as text, and types are applied on reading. So a new field needs no
-migration, and a field that changes its type loses none of its earlier values.
+Landed rows keep their whole line, and the schema learned so far is applied on reading. So a new field
+needs no migration, and a field that changes its type loses none of its earlier values.
 """
 
 from pyspark.sql import DataFrame
@@ -14,11 +14,6 @@ SCALAR_TYPES = ("long", "double", "boolean")
 MAX_LANDING_COLUMNS = 5000
 
 
-def landing_rows(parsed: DataFrame) -> DataFrame:
-    """The fields of each JSON object, and where it came from."""
-    return parsed.where(F.isnotnull("event")).select(*ORIGIN, all_fields(F.col("line_text")).alias("fields"))
-
-
 def observe_fields(parsed: DataFrame) -> DataFrame:
     """How often and since when each field holds each ``kind`` of value. Observations of batches add up."""
     return (
@@ -45,14 +40,14 @@ def evolve_landing_schema(observations: DataFrame) -> DataFrame:
 
 
 def landing_columns(landed: DataFrame, schema: DataFrame) -> DataFrame:
-    """Landed rows with one typed column per known field, after ``_file_name``, ``_line_no`` and ``_file_time``.
+    """Landed objects with one typed column per known field, after ``_file_name``, ``_line_no`` and ``_file_time``.
 
     Rows from before a field appeared are null in it. Objects and arrays stay JSON text. Spark ignores
     case in column names, so a later field that differs only in case gets a trailing underscore.
     """
     known = schema.orderBy("first_seen", "field_name").take(MAX_LANDING_COLUMNS + 1)
     if len(known) > MAX_LANDING_COLUMNS:
-        raise ValueError(f"more than {MAX_LANDING_COLUMNS} fields have landed; query the map 'fields' instead")
+        raise ValueError(f"more than {MAX_LANDING_COLUMNS} fields have landed; query 'line_text' instead")
     columns = {f"_{name}": F.col(name).alias(f"_{name}") for name in ORIGIN}
     for field in known:
         name = field.field_name
@@ -60,4 +55,5 @@ def landing_columns(landed: DataFrame, schema: DataFrame) -> DataFrame:
             name += "_"
         data_type = field.inferred_type if field.inferred_type in SCALAR_TYPES else "string"
         columns[name.lower()] = F.col("fields")[field.field_name].try_cast(data_type).alias(name)
-    return landed.select(*columns.values())
+    objects = landed.where(F.isnotnull("event")).withColumn("fields", all_fields(F.col("line_text")))
+    return objects.select(*columns.values())

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglantern.functions.clock import bin_start
 from loglantern.schema import EVENT_TIME
 
 
@@ -14,8 +15,18 @@ def newest_first(columns: Sequence[str]) -> list[Column | str]:
 
 
 def newest(rows: DataFrame, columns: Sequence[str], limit: int) -> DataFrame:
-    """The event time and ``columns`` of the ``limit`` latest rows."""
-    return rows.select(EVENT_TIME, *columns).orderBy(*newest_first(columns)).limit(limit)
+    """The event time and ``columns`` of the ``limit`` latest rows.
+
+    A first pass reads only the times. Its cutoff reaches the second scan, which then skips the wide
+    columns of all older row groups.
+    """
+    candidates = _since_nth_latest(rows, rows.select(EVENT_TIME), limit)
+    return candidates.select(EVENT_TIME, *columns).orderBy(*newest_first(columns)).limit(limit)
+
+
+def in_latest_bins(logs: DataFrame, bins: int) -> DataFrame:
+    """The rows of the latest non-empty five-minute bins: all that as many ``latest_windows`` of a profile need."""
+    return _since_nth_latest(logs, logs.select(bin_start().alias(EVENT_TIME)).distinct(), bins)
 
 
 def count_by(rows: DataFrame, keys: Sequence[str], name: str, *extras: Column) -> DataFrame:
@@ -38,3 +49,8 @@ def first_per_group(
     """
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(rank) <= limit)
+
+
+def _since_nth_latest(rows: DataFrame, times: DataFrame, n: int) -> DataFrame:
+    cutoff = times.orderBy(F.desc(EVENT_TIME)).limit(n).agg(F.min(EVENT_TIME)).scalar()
+    return rows.where(F.col(EVENT_TIME) >= cutoff)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.functions.clock import instant, stamp
+from loglantern.operators.evidence import logs_with_evidence
 from loglantern.operators.incidents import (
     STANDARD_POLICY,
     IncidentPolicy,
@@ -70,12 +71,8 @@ def run_incident_workflow(
     and a bin that stays strongest over several runs is filed by the first of them only.
     """
     selected = materialize(select_detected(recent_anomaly_signals(logs, as_of, settings), as_of, policy))
-    metrics = incident_run_metrics(selected)
-
-    # Only one service needs evidence. As a literal, that filter reaches the scan of two weeks of logs.
-    top = selected.where(F.col("signal_rank") == 1).first()
-    own_logs = logs.where(F.col("service") == top.service) if top else logs.limit(0)
-    incident = materialize(incident_reports(selected, own_logs, repos, as_of, policy).join(metrics, "run_time"))
+    reports = incident_reports(selected, _logs_to_report_on(selected, logs, as_of, policy), repos, as_of, policy)
+    incident = materialize(reports.join(incident_run_metrics(selected), "run_time"))
 
     to_file = incident.where(is_usable_repo("target_repo")).select(*OUTBOX_COLUMNS)
     if not dry_run and not to_file.isEmpty():
@@ -119,6 +116,15 @@ def file_inbox_payloads(inbox: DataFrame, warehouse: Warehouse, policy: Incident
     return warehouse.payload_outbox.read()
 
 
+def _logs_to_report_on(selected: DataFrame, logs: DataFrame, as_of: datetime, policy: IncidentPolicy) -> DataFrame:
+    strongest = selected.where(F.col("signal_rank") == 1).first()
+    if strongest is None:
+        return logs.limit(0)
+    if policy.diagnose:
+        return logs.where(F.col("service") == strongest.service)
+    return logs_with_evidence(strongest, logs, as_of)
+
+
 def _record_run(
     incident: DataFrame, warehouse: Warehouse, as_of: datetime, policy: IncidentPolicy, dry_run: bool
 ) -> None:

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from loglantern.operators import column_profiles, distribution_drift, drift, profiles
+from loglantern.operators.ranking import in_latest_bins
 from loglantern.operators.slicing import Slicing
 from loglantern.plans.monitor import refresh_monitor, update_profile
 from loglantern.sources.snapshot import SNAPSHOT_TIME, read_logs, read_table, stream_table
@@ -38,11 +39,10 @@ def custom_metric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.profile_windows(read_logs(spark, data_dir), metrics=[], custom_metrics=DELIVERY_METRICS)
 
 
-def service_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest 50 per-service error rates."""
-    by_service = Slicing(slices=("service",), overall=False)
-    profile = profiles.profile_windows(read_logs(spark, data_dir), by_service, ["error_rate"])
-    return profiles.service_error_profile(profile)
+def service_error_profile(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
+    """The latest per-service error rates."""
+    logs, by_service = in_latest_bins(read_logs(spark, data_dir), limit), Slicing(slices=("service",), overall=False)
+    return profiles.service_error_profile(profiles.profile_windows(logs, by_service, ["error_rate"]), limit)
 
 
 def profile_column_completeness(spark: SparkSession, data_dir: str, window: str = "1 day") -> DataFrame:
@@ -69,10 +69,11 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str, window: str =
     return profile.drop("granularity")
 
 
-def profile_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest 50 completeness figures of five-minute windows."""
-    completeness = column_profiles.profile_column_completeness(read_logs(spark, data_dir), Slicing(("5 minutes",)))
-    return column_profiles.profile_snapshot(completeness)
+def profile_snapshot(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
+    """The latest completeness figures of five-minute windows."""
+    logs = in_latest_bins(read_logs(spark, data_dir), limit)
+    completeness = column_profiles.profile_column_completeness(logs, Slicing(("5 minutes",)))
+    return column_profiles.profile_snapshot(completeness, limit)
 
 
 def profile_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,14 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglantern.operators.deduplication import deduplicate_logs, stored_ids, without_ids
-from loglantern.operators.landing import evolve_landing_schema, landing_columns, landing_rows, observe_fields
+from loglantern.operators.landing import evolve_landing_schema, landing_columns, observe_fields
 from loglantern.operators.parsing import normalize_logs, parse_lines, split_lines
 from loglantern.operators.quality import STANDARD_RULES, Rule, drop_invalid, expectation_report
-from loglantern.session import cached, run_together
+from loglantern.session import run_together
 from loglantern.sources.files import numbered_lines
 from loglantern.sources.locations import Location
 from loglantern.sources.scratch import materialize
@@ -19,6 +20,7 @@ from loglantern.sources.warehouse import Warehouse
 from loglantern.streaming.runner import Batch, run_stream
 
 ARRIVAL_ORDER = ("file_time", "file_name", "line_no")
+LINES_PER_RUN = 1000
 
 
 def ingest_logs(
@@ -31,23 +33,25 @@ def ingest_logs(
 ) -> StreamingQuery:
     """Land each export line, type it, check it and append it to the log table; quarantine bad lines.
 
-    A batch is parsed once and feeds five tables. If the job stops between two of them, the restart
-    writes only the missing ones. ``full_refresh`` reads all files again from a new checkpoint, and the
-    first batch from there replaces the tables.
+    A batch is parsed into the landing table, which feeds four others. If the job stops between two of
+    them, the restart writes only the missing ones. ``full_refresh`` reads all files again from a new
+    checkpoint, and the first batch from there replaces the tables.
     """
     checkpoints = Location(warehouse.spark, warehouse.checkpoint("ingestion"))
     refreshes = len(checkpoints.glob("refresh-*")) + full_refresh
     checkpoint = checkpoints / (f"refresh-{refreshes}" if refreshes else "initial")
 
     def store(batch: Batch) -> None:
-        with cached(parse_lines(numbered_lines(batch.rows))) as parsed:
-            logs, rejected = split_lines(parsed, require_time)
-            outputs = _landing_outputs(parsed, warehouse) | {
-                warehouse.logs: drop_invalid(logs, rules),
-                warehouse.expectations: expectation_report(logs, rules),
-                warehouse.quarantine: rejected,
-            }
-            _write_all(outputs, batch, replace=refreshes > 0 and batch.number == 0)
+        write = Table.replace if refreshes and batch.number == 0 else Table.append
+        landed = warehouse.landing.read_commits([write(warehouse.landing, _parsed(batch), batch.load_id)])
+        logs, rejected = split_lines(landed, require_time)
+        outputs = {
+            warehouse.logs: drop_invalid(logs, rules),
+            warehouse.landing_fields: observe_fields(landed),
+            warehouse.expectations: expectation_report(logs, rules),
+            warehouse.quarantine: rejected,
+        }
+        run_together(warehouse.spark, [partial(write, table, rows, batch.load_id) for table, rows in outputs.items()])
 
     return run_stream(lines, checkpoint.path, store, every)
 
@@ -56,8 +60,8 @@ def land_lines(lines: DataFrame, warehouse: Warehouse, every: str | None = None)
     """Only the landing step of ``ingest_logs``, to study a new producer's fields in a warehouse of its own."""
 
     def store(batch: Batch) -> None:
-        with cached(parse_lines(numbered_lines(batch.rows))) as parsed:
-            _write_all(_landing_outputs(parsed, warehouse), batch)
+        landed = warehouse.landing.read_commits([warehouse.landing.append(_parsed(batch), batch.load_id)])
+        warehouse.landing_fields.append(observe_fields(landed), batch.load_id)
 
     return run_stream(lines, warehouse.checkpoint("landing"), store, every)
 
@@ -66,7 +70,7 @@ def merge_new_logs(lines: DataFrame, warehouse: Warehouse, every: str | None = N
     """Add to the log table only the events it does not hold yet, each in the copy that arrived first."""
 
     def store(batch: Batch) -> None:
-        arrivals = materialize(normalize_logs(parse_lines(numbered_lines(batch.rows)), *ARRIVAL_ORDER))
+        arrivals = materialize(normalize_logs(_parsed(batch), *ARRIVAL_ORDER))
         first_copies = deduplicate_logs(arrivals, ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
         if warehouse.logs.exists():
             first_copies = without_ids(first_copies, stored_ids(arrivals, warehouse.logs.read()))
@@ -85,11 +89,7 @@ def read_landing(warehouse: Warehouse) -> DataFrame:
     return landing_columns(warehouse.landing.read(), landing_schema(warehouse))
 
 
-def _landing_outputs(parsed: DataFrame, warehouse: Warehouse) -> dict[Table, DataFrame]:
-    return {warehouse.landing: landing_rows(parsed), warehouse.landing_fields: observe_fields(parsed)}
-
-
-def _write_all(outputs: dict[Table, DataFrame], batch: Batch, replace: bool = False) -> None:
-    write = Table.replace if replace else Table.append
-    writes = [partial(write, table, rows, batch.load_id) for table, rows in outputs.items()]
-    run_together(batch.rows.sparkSession, writes)
+def _parsed(batch: Batch) -> DataFrame:
+    """Parsing costs far more than a shuffle, so a large file that cannot be split is dealt out in runs of lines."""
+    lines = numbered_lines(batch.rows).withColumn("run", F.floor(F.col("line_no") / LINES_PER_RUN))
+    return parse_lines(lines.hint("rebalance", "file_name", "run").drop("run"))

@@ -19,7 +19,7 @@ def test_exactly_a_tenth_of_exactly_twenty_requests_fires(spark):
 
 
 def test_the_forwarder_is_stale_from_660_seconds_on(spark):
-    for seconds, minutes in ((659, []), (660, [11])):
+    for seconds, minutes in ((659, []), (660, [11]), (600_000, [10_000])):
         stale = alerts.alert_forwarder_stale(frame(spark, [heartbeat(ago(seconds=seconds))]), NOW)
         assert values(stale, "minutes_since_last_seen") == minutes
 

@@ -44,11 +44,12 @@ def test_a_drill_is_loaded_detected_filed_and_purged(run, warehouse, tmp_path):
     assert all(line.startswith(warehouse.logs.root.path) for line in run("superseded").splitlines())
 
 
-def test_rules_from_the_command_line_drop_rows(run, warehouse, tmp_path):
+def test_rows_that_a_rule_drops_stay_in_the_landing_table(run, warehouse, tmp_path):
     (tmp_path / "exports").mkdir()
     (tmp_path / "exports" / "1.jsonl").write_text("\n".join(map(as_json, [request(), request(route=None)])))
     run(f"ingest {tmp_path}/exports --require 'routed=route IS NOT NULL'")
     assert values(warehouse.logs.read(), "route") == ["/cart"]
+    assert "|400 " in run("sql 'SELECT sum(statusCode) FROM landing_columns'")
 
 
 def test_the_other_jobs_fill_their_tables(run, warehouse, tmp_path):

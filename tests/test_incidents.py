@@ -7,7 +7,7 @@ import pytest
 
 from loglantern.functions.clock import BIN
 from loglantern.operators.diagnosis import diagnosis_text
-from loglantern.operators.evidence import SUMMARY_FIGURES, evidence_text, with_evidence_flag
+from loglantern.operators.evidence import SUMMARY_FIGURES, evidence_text, logs_with_evidence, with_evidence_flag
 from loglantern.operators.incidents import IncidentPolicy, classify_incidents, route_incidents
 from loglantern.plans.incidents import file_inbox_payloads, file_inbox_reports, run_incident_workflow
 from loglantern.queries import incidents, incidents_sql
@@ -87,6 +87,16 @@ def test_evidence_text_matches_a_rendering_in_python(spark, data_dir):
     assert not summaries
 
 
+@pytest.mark.parametrize(("recent_matches", "rows_read"), [(10, 11), (9, 12)])
+def test_one_signal_needs_only_a_part_of_the_logs(spark, recent_matches, rows_read):
+    older = [request(ago(days=3)), request(ago(hours=1, microseconds=1)), request(ago(days=2), route="/other")]
+    recent = [request(route="/other"), request(service="other"), *[request(ago(hours=1))] * recent_matches]
+    inbox, logs = frame(spark, [signal(1, route="/cart", error_type="")], INBOX_SCHEMA), frame(spark, older + recent)
+    part = logs_with_evidence(inbox.first(), logs, NOW)
+    assert part.count() == rows_read
+    assert rows_of(evidence_text(inbox, part, NOW)) == rows_of(evidence_text(inbox, logs, NOW))
+
+
 def test_cells_are_escaped_and_then_cut_by_code_points(spark):
     logs = frame(spark, [request(route="😀" * 99 + "|tail")])
     (table,) = values(evidence_text(frame(spark, [signal(1)], INBOX_SCHEMA), logs, NOW), "evidence_table")

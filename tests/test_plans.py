@@ -49,10 +49,11 @@ def test_a_time_filter_prunes_partitions_row_groups_and_columns(spark, warehouse
     assert columns == ["ingest_timestamp", "service", "severity", "event_type", "status_code"]
 
 
-def test_feeds_keep_only_their_top_rows_per_task(logs, plan_of):
+def test_feeds_keep_only_their_top_rows_per_task_and_push_a_cutoff_into_the_scan(logs, plan_of):
     plan = plan_of(lambda: errors.recent_errors(logs))
     assert "TakeOrderedAndProject" in plan
     assert "Exchange" not in plan
+    assert re.search(r"DataFilters: .*ingest_timestamp#\d+ >= Subquery", plan)
 
 
 def test_copies_of_an_event_are_dropped_before_the_shuffle(logs, plan_of):
