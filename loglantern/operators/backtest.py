@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loglantern.functions.clock import BIN, bin_start, micros
 from loglantern.functions.predicates import has_all, is_request
 from loglantern.operators.baselines import exceeds, z_score
-from loglantern.operators.detectors import failure_rate, failure_severity
+from loglantern.operators.detectors import ever_busy, failure_rate, failure_severity
 from loglantern.settings import DEFAULTS, Settings
 
 ROUTE = ("service", "route")
@@ -21,12 +21,9 @@ def error_rate_backtest(logs: DataFrame, settings: Settings = DEFAULTS) -> DataF
     One pass over the logs makes the series; a sliding window then gives each bin its own baseline.
     """
     requests = logs.where(is_request() & has_all(ROUTE)).withColumn("time_bin", bin_start())
-    series = failure_rate(requests, ["time_bin", *ROUTE])
-
-    # Most routes never have a bin busy enough to fire, and need no sliding baseline.
-    per_route = Window.partitionBy(*ROUTE)
-    busy = series.withColumn("peak", F.max("total").over(per_route)).where(F.col("peak") >= settings.min_requests)
-    history = per_route.orderBy(F.unix_micros("time_bin")).rangeBetween(
+    busy = ever_busy(failure_rate(requests, ["time_bin", *ROUTE]), ROUTE, settings)
+    in_time = Window.partitionBy(*ROUTE).orderBy(F.unix_micros("time_bin"))
+    history = in_time.rangeBetween(
         micros(BIN - settings.lookback), micros(BIN - settings.detection) - 1
     )
     judged = busy.withColumns(

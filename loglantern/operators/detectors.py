@@ -139,6 +139,12 @@ def failure_rate(requests: DataFrame, keys: list[str]) -> DataFrame:
     return counts.withColumn("actual", F.col("errors") / F.col("total"))
 
 
+def ever_busy(series: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
+    """Of a ``failure_rate`` series, the keys that have a bin busy enough to fire. Most routes never do."""
+    peak = F.max("total").over(Window.partitionBy(*keys))
+    return series.withColumn("peak", peak).where(f"peak >= {settings.min_requests}").drop("peak")
+
+
 def failure_severity(settings: Settings) -> Column:
     """How grave a firing bin of ``failure_rate`` is."""
     grave = (F.col("actual") >= settings.critical_rate) | (F.col("errors") >= settings.critical_errors)
@@ -176,7 +182,10 @@ def _heartbeat_series(logs: DataFrame, as_of: AsOf, settings: Settings) -> DataF
 def _failure_spikes(
     logs: DataFrame, as_of: AsOf, keys: list[str], lookback: timedelta, detection: timedelta, settings: Settings
 ) -> DataFrame:
-    series = binned(logs.where(is_request() & has_all(keys)), as_of, lookback, keys, failure_rate)
+    def measure(requests: DataFrame, bin_keys: list[str]) -> DataFrame:
+        return ever_busy(failure_rate(requests, bin_keys), keys, settings)
+
+    series = binned(logs.where(is_request() & has_all(keys)), as_of, lookback, keys, measure)
     spikes = _firing(with_baseline(series, keys, detection), z_score(), detection, settings)
     return spikes.where(F.col("total") >= settings.min_requests)
 

@@ -1,5 +1,7 @@
 """The jobs that store the profile of the log table and its drift."""
 
+import uuid
+import zlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, time
@@ -18,8 +20,6 @@ from loglantern.operators.slicing import DAILY, MONITORED, Slicing
 from loglantern.sources.tables import APPEND, COMPACT
 from loglantern.sources.warehouse import Warehouse
 
-BOOKMARK = "logs-version-"
-
 
 @dataclass(frozen=True)
 class Monitor:
@@ -28,6 +28,11 @@ class Monitor:
     slicing: Slicing = MONITORED
     custom_metrics: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def bookmark(self) -> str:
+        """The start of the load ids by which a profile of this definition records how far it got."""
+        return f"monitor-{zlib.crc32(repr(self).encode()):08x}-logs-"
+
     def profile(self, logs: DataFrame) -> DataFrame:
         """The built-in and custom metrics of these logs."""
         return profile_windows(logs, self.slicing, custom_metrics=self.custom_metrics)
@@ -75,12 +80,13 @@ def update_profile(warehouse: Warehouse, monitor: Monitor = STANDARD_MONITOR) ->
     added since, just the groups they touch are recomputed; otherwise the profile is built anew.
     ``change_kind`` tells whether a row is as it was first built, or how an update last wrote it.
     """
-    covered = _covered_version(warehouse)
+    covered = _covered_version(warehouse, monitor)
     news = [commit for commit in warehouse.logs.commits() if commit.version > covered]
     if news:
-        logs, load_id = warehouse.logs.read(news[-1].version), f"{BOOKMARK}{news[-1].version}"
+        version = news[-1].version
+        logs, load_id = warehouse.logs.read(version), f"{monitor.bookmark}{version}-{uuid.uuid4().hex}"
         harmless = [commit for commit in news if commit.kind in (APPEND, COMPACT)]
-        if not covered or len(harmless) != news[-1].version - covered:
+        if not covered or len(harmless) != version - covered:
             warehouse.profile.replace(monitor.profile(logs).withColumn("change_kind", F.lit("unchanged")), load_id)
         elif loads := [commit for commit in news if commit.kind == APPEND]:
             warehouse.profile.upsert(profile_changes(logs, warehouse.logs.read_commits(loads), monitor), load_id)
@@ -99,11 +105,11 @@ def profile_changes(logs: DataFrame, arrivals: DataFrame, monitor: Monitor = STA
     return touched.withColumn("change_kind", kind).drop("new_rows")
 
 
-def _covered_version(warehouse: Warehouse) -> int:
-    """The version of the log table that the stored profile covers; 0 if that is unknown."""
+def _covered_version(warehouse: Warehouse, monitor: Monitor) -> int:
+    """The version of the log table that the stored profile covers; 0 if it was made in another way."""
     commits = [commit for commit in warehouse.profile.changes.commits() if commit.kind != COMPACT]
-    if commits and commits[-1].load_id.startswith(BOOKMARK):
-        return int(commits[-1].load_id.removeprefix(BOOKMARK))
+    if commits and commits[-1].load_id.startswith(monitor.bookmark):
+        return int(commits[-1].load_id.removeprefix(monitor.bookmark).split("-")[0])
     return 0
 
 

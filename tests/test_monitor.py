@@ -117,8 +117,10 @@ def test_an_update_writes_only_the_touched_windows_even_after_compaction_and_a_s
     assert warehouse.profile.changes.read().count() == 4
 
 
-def test_an_update_after_a_purge_forgets_the_purged_rows(spark, warehouse):
+def test_an_update_starts_over_after_a_purge_or_with_another_definition(spark, warehouse):
     warehouse.logs.append(frame(spark, [request(), request(service="drill")]))
     update_profile(warehouse, BY_SERVICE)
     purge_logs(warehouse.logs, "service = 'drill'")
     assert values(update_profile(warehouse, BY_SERVICE), "slice_value") == ["backend"]
+    by_route = Monitor(Slicing(("1 day",), ("route",), overall=False))
+    assert values(update_profile(warehouse, by_route), "slice_value") == ["/cart"]
