@@ -23,9 +23,7 @@ def error_rate_backtest(logs: DataFrame, settings: Settings = DEFAULTS) -> DataF
     requests = logs.where(is_request() & has_all(ROUTE)).withColumn("time_bin", bin_start())
     busy = ever_busy(failure_rate(requests, ["time_bin", *ROUTE]), ROUTE, settings)
     in_time = Window.partitionBy(*ROUTE).orderBy(F.unix_micros("time_bin"))
-    history = in_time.rangeBetween(
-        micros(BIN - settings.lookback), micros(BIN - settings.detection) - 1
-    )
+    history = in_time.rangeBetween(micros(BIN - settings.lookback), micros(BIN - settings.detection) - 1)
     judged = busy.withColumns(
         {"mean": F.avg("actual").over(history), "deviation": F.stddev_samp("actual").over(history)}
     )

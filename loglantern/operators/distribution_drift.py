@@ -21,7 +21,9 @@ BASELINE_KEYS = (*SLICE_KEYS, "column_name")
 # The Kolmogorov-Smirnov coefficient for a significance level of 5%.
 KS_COEFFICIENT = 1.358
 
-ROWS_PER_BUCKET = 1_000_000
+# The resolution of the value buckets starts here, and grows by one for every so many counted values.
+MIN_RESOLUTION = 4
+ROWS_PER_RESOLUTION = 1_000_000
 
 
 def numeric_distribution_drift(
@@ -87,7 +89,8 @@ def _with_running_totals(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     A running total over a whole slice would be one task's work. So it runs within value buckets, which
     get narrower as the data grows, and starts from what a histogram says lies below each bucket.
     """
-    placed = bucketed = counts.withColumn("bucket", value_bucket("column_value", 4 + counts.count() // ROWS_PER_BUCKET))
+    resolution = MIN_RESOLUTION + counts.count() // ROWS_PER_RESOLUTION
+    placed = bucketed = counts.withColumn("bucket", value_bucket("column_value", resolution))
     for group, count in ((BASELINE_KEYS, "usual"), (keys, "seen")):
         placed = join_groups(placed, _bucket_offsets(bucketed, group, count), [*group, "bucket"], "left")
 

@@ -22,11 +22,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to shared storage and read them back.
-
-    The result has no lineage and survives the loss of executors. Spark also knows its true size, so a
-    join broadcasts it if it is below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise.
-    """
+    """Write rows to shared storage and read them back. The result has no lineage and survives lost executors."""
     spark = rows.sparkSession
     stage = Location(spark, scratch_folder(spark, "stage"))
     rows.write.mode("errorifexists").parquet(stage.path)

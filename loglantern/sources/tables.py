@@ -73,7 +73,7 @@ class Table:
     """A folder of Parquet files, optionally partitioned by a date column.
 
     A write with a ``load_id`` happens once: repeating it changes nothing. Rows are regrouped by date
-    into files of a good size, unless ``keep_layout`` says that the caller has arranged them.
+    into files of a good size, unless ``keep_layout`` says that they are evenly spread or clustered already.
     """
 
     def __init__(

@@ -49,7 +49,7 @@ class SignalTracker:
 
     def _store(self, batch: Batch) -> None:
         table = self.warehouse.condensed_logs
-        load = table.append(condense(batch.rows, self.settings, keep_durations=True), batch.load_id)
+        load = table.append(condense(batch.rows, self.settings, keep_durations=True), batch.load_id, keep_layout=True)
         earliest, _ = time_range(between(table.read_commits([load]), self.start - self.settings.history, self.end))
         next_tick = self._next_tick()
         self._evaluate(min(next_tick, earliest or next_tick))

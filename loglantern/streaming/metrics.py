@@ -11,6 +11,7 @@ from loglantern.operators.percentiles import exact_percentiles
 from loglantern.operators.periods import log_dates, on_dates
 from loglantern.operators.views import http_requests
 from loglantern.schema import EVENT_TIME
+from loglantern.sources.scratch import materialize
 from loglantern.sources.warehouse import Warehouse
 from loglantern.streaming.runner import Batch, run_stream
 
@@ -41,9 +42,8 @@ def store_metric_bins(logs: DataFrame, warehouse: Warehouse, every: str | None =
     """
 
     def store(batch: Batch) -> None:
-        table = warehouse.request_counts
-        load = table.append(request_counts(batch.rows), batch.load_id)
-        counts = table.read_commits([load])
+        table, counts = warehouse.request_counts, materialize(request_counts(batch.rows))
+        load = table.append(counts, batch.load_id, keep_layout=True)
         if load.version > 1:
             earlier = on_dates(table.read(load.version - 1), log_dates(counts))
             touched = broadcast_if_small(counts.select(*BIN_KEYS).distinct())
