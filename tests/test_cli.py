@@ -6,10 +6,24 @@ import pytest
 
 from loglantern.cli import main
 from loglantern.cli.reports import REPORTS, run_report
-from loglantern.schema import INBOX_SCHEMA
+from loglantern.schema import INBOX_SCHEMA, REVIEW_SCHEMA
 from loglantern.settings import DEFAULTS
+from loglantern.sources.warehouse import Warehouse
 from tests.odd_rows import as_json
-from tests.support import NOW, ago, deployment, frame, log, outage, request, requests, signal, values, write_parquet
+from tests.support import (
+    NOW,
+    ago,
+    deployment,
+    frame,
+    heartbeat,
+    log,
+    outage,
+    request,
+    requests,
+    signal,
+    values,
+    write_parquet,
+)
 
 AS_OF = f"--as-of {NOW.isoformat()}"
 
@@ -71,6 +85,33 @@ def test_the_other_jobs_fill_their_tables(run, warehouse, tmp_path):
     }
 
 
+def test_watchers_follow_merged_files_and_keep_their_rows_through_compaction(run, warehouse, tmp_path):
+    rows = [*outage(), heartbeat(ago(hours=1)), *[request(ago(days=1), insert_id="twice")] * 2]
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports" / "1.jsonl").write_text("\n".join(map(as_json, rows)))
+    run(f"merge {tmp_path}/exports")
+    run(f"watch-signals {NOW.isoformat()} {NOW.isoformat()}")
+    for _ in range(2):
+        for table in ("unique_logs", "http_alerts", "outages"):
+            run(f"watch {table}")
+        run("compact")
+    kept = [warehouse.unique_logs, warehouse.http_alerts, warehouse.outages, warehouse.signal_history]
+    assert [table.read().count() for table in kept] == [len(rows) - 1, 2, 1, 1]
+
+
+def test_alerts_dashboard_and_retraining(spark, run, warehouse, tmp_path):
+    warehouse.logs.append(frame(spark, outage(duration_ms=5.0)))
+    review = {"service": "backend", "started_at": ago(minutes=5), "ended_at": NOW, "verdict": "confirmed"}
+    write_parquet(tmp_path / "reviews.parquet", [review], REVIEW_SCHEMA)
+
+    assert "TRIGGERED" in run(f"alerts {AS_OF}")
+    run(f"dashboard {AS_OF} --output {tmp_path}/tiles")
+    assert len(Warehouse(spark, f"{tmp_path}/tiles").tables()) == 14
+    run(f"model --trees 5 --reviews {tmp_path}/reviews.parquet {AS_OF}")
+    assert values(warehouse.models.history(), "training_rows") == [3]
+    assert warehouse.model_scores.read().count() == 2
+
+
 def test_column_profiles_are_stored_on_request(run, warehouse, tmp_path):
     write_parquet(tmp_path / "logs.parquet", requests(NOW, 30, 30))
     write_parquet(tmp_path / "calm.parquet", requests(ago(days=40), 30))
