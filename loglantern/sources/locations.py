@@ -54,13 +54,22 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file that does not exist yet."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file that does not exist yet."""
         file_system, path = self.resolve()
         stream = file_system.create(path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
+    def uri(self) -> str:
+        """The full path with its scheme, which means the same to code that lacks the Hadoop configuration."""
+        file_system, path = self.resolve()
+        return file_system.makeQualified(path).toString()
+
     def resolve(self) -> tuple[JavaObject, JavaObject]:
         """Hadoop's ``FileSystem`` and ``Path`` for this location."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

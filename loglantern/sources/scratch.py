@@ -21,18 +21,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to shared storage and read them back. The result has no lineage and survives lost executors."""
-    spark = rows.sparkSession
+def stage_folder(spark: SparkSession) -> str:
+    """A new path for an intermediate result, which an enclosing ``temporary_stages`` removes."""
     stage = Location(spark, scratch_folder(spark, "stage"))
-    rows.write.mode("errorifexists").parquet(stage.path)
     _made_in_block.get([]).append(stage)
-    return spark.read.schema(rows.schema).parquet(stage.path)
+    return stage.path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write rows to shared storage and read them back. The result has no lineage and survives lost executors."""
+    stage = stage_folder(rows.sparkSession)
+    rows.write.mode("errorifexists").parquet(stage)
+    return rows.sparkSession.read.schema(rows.schema).parquet(stage)
 
 
 @contextmanager
 def temporary_stages() -> Iterator[None]:
-    """At the end of the block, remove the folders that ``materialize`` made within it, and no others."""
+    """At the end of the block, remove the stage folders that were made within it, and no others."""
     made: list[Location] = []
     token = _made_in_block.set(made)
     try:
