@@ -29,7 +29,7 @@ RUN_ROWS = 500
 
 DOCUMENT = ["doc_id", "version"]
 SUFFIX_SCHEMA = "lead long, runs long, doc_id long, version long, place long, before string, suffix string"
-MATCH_SCHEMA = "doc_id long, version long, start long, end long, is_copy boolean, fingerprint binary"
+MATCH_SCHEMA = "doc_id long, version long, start long, end long, is_copy boolean, is_repeated boolean, fingerprint binary"
 SPANS = "array<struct<start: long, end: long>>"
 RESULT_SCHEMA = f"""doc_id long, has_repeat boolean, n_repeated_words long, n_removed_words long,
     repeated {SPANS}, removed {SPANS}, text string"""
@@ -63,8 +63,9 @@ def _repeated_stretches(texts: DataFrame, min_words: int, lead_words: int, run_r
     matches = store(map_slices(ordered, partial(_match_neighbours, min_words), MATCH_SCHEMA, _by_whole_runs))
 
     unsettled = matches.where("fingerprint IS NOT NULL")
-    holders = unsettled.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    across_runs = unsettled.join(store(holders.where("first < last")), "fingerprint")
+    is_shared = F.bool_or("is_repeated") | (F.min("doc_id") < F.max("doc_id"))
+    holders = unsettled.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), is_shared.alias("is_shared"))
+    across_runs = unsettled.join(store(holders.where("is_shared")), "fingerprint")
     across_runs = across_runs.withColumn("is_copy", F.col("doc_id") > F.col("first")).select(*matches.columns)
     settled = matches.where("fingerprint IS NULL").unionByName(across_runs)
     return settled.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "end", "is_copy")).alias("stretches"))
@@ -154,6 +155,7 @@ def _match_neighbours(min_words: int, part: pa.RecordBatch) -> dict:
         "start": starts[first],
         "end": starts[last] + min_words,
         "is_copy": is_copy[first],
+        "is_repeated": is_repeated[first],
         "fingerprint": fingerprints,
     }
 
