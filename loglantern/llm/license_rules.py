@@ -23,6 +23,8 @@ CUES = ("licen", "rights", "redistribut", "permission", "endorse", "domain", "la
 
 _GRANT = r"(?:under|subject to|license|license identifier)(?: the| an?| terms| of| and| conditions)* "
 _NAMED = r"(?: public)?(?: license)?"
+# A three-letter name that is also an institution's needs the word "license" beside it, or ends its sentence.
+_AS_LICENSE = r"(?:(?= license| $)|(?<=license ...|identifier ...))"
 
 
 def _version(number: str) -> str:
@@ -61,8 +63,8 @@ _COMMONS_TERMS = {
 
 # Licences that one sentence grants by name: the category, and the pattern of the name.
 _GRANTED = {
-    "MIT": ("permissive", "mit"),
-    "ISC": ("permissive", "isc"),
+    "MIT": ("permissive", f"mit{_AS_LICENSE}"),
+    "ISC": ("permissive", f"isc{_AS_LICENSE}"),
     "Apache-2.0": ("permissive", f"apache(?: software)?{_NAMED}{_version('2.0')}"),
     "BSD-2-Clause": ("permissive", "(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
     "BSD-3-Clause": ("permissive", "(?:bsd 3 clause|3 clause bsd|new bsd)"),
@@ -88,7 +90,7 @@ SENTENCES = {
     "bsd-permission": "redistribution and use in source and binary forms",
     "bsd-source": "redistributions of source code must retain",
     "bsd-binary": "redistributions in binary form must reproduce",
-    "bsd-endorsement": "be used to endorse or promote products derived from this software",
+    "bsd-endorsement": "endorse or promote products derived from this software",
     "unencumbered": "free and unencumbered software",
     "dedication": "(?:released|placed|dedicated|work is) (?:in|into|to) the public domain",
     "reservation": "all rights reserved",

@@ -44,7 +44,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     matched = identified.withColumn("matches", _matching_rules(F.col("sentence_ids"), rules))
 
     categories = F.array_intersect(F.lit(list(CATEGORIES)), "matches.category")
-    unmatched = F.when(F.col("mentions_license"), "unknown").otherwise("none")
+    unmatched = F.when(F.col("mentions_license") | (F.size("sentence_ids") > 0), "unknown").otherwise("none")
     return matched.select(
         "doc_id",
         F.sort_array(F.array_distinct("matches.license")).alias("licenses"),
