@@ -17,30 +17,44 @@ ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(
 INTEGER = r"^[+-]?\d+\z"
 DECIMAL = r"^[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d+)?\z"
 
+# Spark's parser would respell these numbers: those with a fraction or an exponent, and the negative zero. The
+# pattern walks from one to the next over strings, punctuation and other tokens, so it never looks inside a string.
+_FRAGILE = r"(?:-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0)(?=[ \t\r\n]*+[,\]}])"
+NEXT_FRAGILE_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_FRAGILE})[\w.+-]++)*+)({_FRAGILE})'
+
 
 def strict_object(text: Column, names: Sequence[str] = ()) -> Column:
     """A struct with the named top-level fields if the text is exactly one strict JSON object, else null.
 
-    Strings are decoded, other values stay JSON text, and of repeated names the last counts.
+    Strings are decoded, other values stay JSON text with numbers as written, and of repeated names the last counts.
     """
     # Spark's parser ignores whatever follows the first value. So the text is parsed as the middle item of
     # an array, between two seals made of its own hash, which stray brackets in the text cannot forge.
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"items":[{"seal":'), seal, F.lit("},"), text, F.lit(',{"seal":'), seal, F.lit("}]}"))
     item = ", ".join(f"{name} string" for name in ("seal", *names))
 
-    def middle_item(parsed: Column) -> Column:
-        first, middle, last = (F.get(parsed["items"], place) for place in range(3))
-        intact = parsed["unreadable"].isNull() & (F.size(parsed["items"]) == 3) & middle.isNotNull()
-        seals_hold = (first["seal"] == seal) & (last["seal"] == seal)
-        return F.when(intact & seals_hold, middle.dropFields("seal") if names else F.struct())
+    def parse(seal: Column) -> Column:
+        def middle_item(parsed: Column) -> Column:
+            first, middle, last = (F.get(parsed["items"], place) for place in range(3))
+            intact = parsed["unreadable"].isNull() & (F.size(parsed["items"]) == 3) & middle.isNotNull()
+            seals_hold = (first["seal"] == seal) & (last["seal"] == seal)
+            fields = (_unwrapped(middle[name], seal).alias(name) for name in names)
+            return F.when(intact & seals_hold, F.struct(*fields))
+
+        seal_item = F.concat(F.lit('{"seal":'), seal, F.lit("}"))
+        items = F.concat_ws(",", seal_item, _wrap_numbers(text, seal), seal_item)
+        sealed = F.concat(F.lit('{"items":['), items, F.lit("]}"))
+        return let(F.from_json(sealed, f"items array<struct<{item}>>, unreadable string", STRICT_PARSING), middle_item)
 
-    return let(F.from_json(sealed, f"items array<struct<{item}>>, unreadable string", STRICT_PARSING), middle_item)
+    return let(_seal_of(text), parse)
 
 
 def all_fields(json_object: Column) -> Column:
     """A map of all top-level fields of a valid JSON object, with values as in ``strict_object``."""
-    return let(F.from_json(json_object, "map<string, string>"), _last_of_each_name)
+
+    def parse(seal: Column) -> Column:
+        return F.transform_values(_as_map(_wrap_numbers(json_object, seal)), lambda _, value: _unwrapped(value, seal))
+
+    return let(_seal_of(json_object), parse)
 
 
 def marked_fields(json_object: Column) -> Column:
@@ -49,7 +63,7 @@ def marked_fields(json_object: Column) -> Column:
     Parsing loses the difference between ``1`` and ``"1"``. A space after every quote keeps it: strings
     then start with that space, and between the tokens it is harmless.
     """
-    return all_fields(F.replace(json_object, F.lit('"'), F.lit('" ')))
+    return _as_map(F.replace(json_object, F.lit('"'), F.lit('" ')))
 
 
 def unmarked(marked_name: Column) -> Column:
@@ -97,6 +111,27 @@ def read_double(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
+def _seal_of(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _wrap_numbers(text: Column, seal: Column) -> Column:
+    """Turn each fragile number into a string between two seals, which the parser leaves alone."""
+    wrapped = F.concat(F.lit('$1"'), seal, F.lit("#$2#"), seal, F.lit('"'))
+    return F.regexp_replace(text, F.lit(NEXT_FRAGILE_NUMBER), wrapped)
+
+
+def _unwrapped(value: Column, seal: Column) -> Column:
+    """Undo ``_wrap_numbers``. A number on its own has lost its quotes; those in an object or array have not."""
+    nested = F.replace(F.replace(value, F.concat(F.lit('"'), seal, F.lit("#"))), F.concat(F.lit("#"), seal, F.lit('"')))
+    number = F.split_part(value, F.lit("#"), F.lit(2))
+    return F.when(~value.contains(seal), value).when(value.startswith(seal), number).otherwise(nested)
+
+
+def _as_map(json_object: Column) -> Column:
+    return let(F.from_json(json_object, "map<string, string>"), _last_of_each_name)
+
+
 def _last_of_each_name(fields: Column) -> Column:
     names = F.map_keys(fields)
 

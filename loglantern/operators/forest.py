@@ -24,7 +24,6 @@ cloudpickle.register_pickle_by_value(isolation_trees)
 
 TREE_COLUMNS = "split_feature array<int>, split_value array<double>, path_length array<double>"
 REPORTED_FEATURES = ("error_rate", "http_5xx_rate", "p95_duration_ms")
-MAX_SAMPLED_ROWS = 1_000_000
 SCORE_BANDS = 10_000
 
 
@@ -40,8 +39,6 @@ class ForestParameters:
     def __post_init__(self) -> None:
         if self.tree_count < 1 or self.max_sample_size < 2 or not 0 <= self.contamination <= 1:
             raise ValueError("a forest needs a tree, samples of two rows and a contamination from 0 to 1")
-        if self.tree_count * self.max_sample_size > MAX_SAMPLED_ROWS:
-            raise ValueError("a forest of this size is too large to send to every task")
 
 
 @dataclass(frozen=True)
@@ -159,11 +156,11 @@ def _grow_trees(samples: DataFrame, scaling: Scaling, parameters: ForestParamete
 
 
 def _with_score(features: DataFrame, scaling: Scaling, trees: list[Tree], parameters: ForestParameters) -> DataFrame:
-    size = _sample_size(scaling, parameters)
+    size, shipped = _sample_size(scaling, parameters), features.sparkSession.sparkContext.broadcast(trees)
 
     @F.arrow_udf("double")
     def score(points: pa.Array) -> pa.Array:
-        return pa.array(score_points(np.column_stack(points.flatten()), trees, size))
+        return pa.array(score_points(np.column_stack(points.flatten()), shipped.value, size))
 
     point = F.struct(*(scaled.alias(name) for name, scaled in scaling.columns().items()))
     return features.withColumn("anomaly_score", score(point))

@@ -4,6 +4,8 @@ Landed rows keep their whole line, and the schema learned so far is applied on r
 needs no migration, and a field that changes its type loses none of its earlier values.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,6 @@ from loglantern.functions.json_text import all_fields, kind_of, marked_fields, u
 
 ORIGIN = ("file_name", "line_no", "file_time")
 SCALAR_TYPES = ("long", "double", "boolean")
-MAX_LANDING_COLUMNS = 5000
 
 
 def observe_fields(parsed: DataFrame) -> DataFrame:
@@ -39,16 +40,16 @@ def evolve_landing_schema(observations: DataFrame) -> DataFrame:
     )
 
 
-def landing_columns(landed: DataFrame, schema: DataFrame) -> DataFrame:
-    """Landed objects with one typed column per known field, after ``_file_name``, ``_line_no`` and ``_file_time``.
+def landing_columns(landed: DataFrame, schema: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """Landed objects: ``_file_name``, ``_line_no``, ``_file_time``, and all their values in the map ``_fields``.
 
-    Rows from before a field appeared are null in it. Objects and arrays stay JSON text. Spark ignores
-    case in column names, so a later field that differs only in case gets a trailing underscore.
+    Each of the named ``fields`` that has landed also gets a typed column, which is null in rows from before it
+    appeared. Objects and arrays stay JSON text. Spark ignores case in column names, so a later field that differs
+    only in case gets a trailing underscore.
     """
-    known = schema.orderBy("first_seen", "field_name").take(MAX_LANDING_COLUMNS + 1)
-    if len(known) > MAX_LANDING_COLUMNS:
-        raise ValueError(f"more than {MAX_LANDING_COLUMNS} fields have landed; query 'line_text' instead")
-    columns = {f"_{name}": F.col(name).alias(f"_{name}") for name in ORIGIN}
+    named = schema.where(F.lower("field_name").isin([name.lower() for name in fields]))
+    known = named.orderBy("first_seen", "field_name").collect()
+    columns = {f"_{name}": F.col(name).alias(f"_{name}") for name in (*ORIGIN, "fields")}
     for field in known:
         name = field.field_name
         while name.lower() in columns:

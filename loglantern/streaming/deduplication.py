@@ -9,31 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loglantern.schema import EVENT_TIME
 from loglantern.sources.warehouse import Warehouse
 from loglantern.streaming.runner import run_stateful_stream
 
 
-def unique_events(logs: DataFrame, max_delay: str | None = None) -> DataFrame:
-    """A stream with one row per ``insert_id``, and all rows that have none.
-
-    By default ids are remembered for good. A ``max_delay`` such as ``"2 days"`` bounds the state, at the
-    price of passing copies that come later than that and of dropping rows that are older.
-    """
+def unique_events(logs: DataFrame) -> DataFrame:
+    """A stream with one row per ``insert_id``, however late it or its copies come, and all rows that have none."""
     has_id = F.col("insert_id").isNotNull()
-    identified = _thin_out_copies(logs.where(has_id))
-    if max_delay:
-        unique = identified.withWatermark(EVENT_TIME, max_delay).dropDuplicatesWithinWatermark(["insert_id"])
-    else:
-        unique = identified.dropDuplicates(["insert_id"])
-    return unique.unionByName(logs.where(~has_id))
+    return _thin_out_copies(logs.where(has_id)).dropDuplicates(["insert_id"]).unionByName(logs.where(~has_id))
 
 
-def store_unique_logs(
-    logs: DataFrame, warehouse: Warehouse, max_delay: str | None = None, every: str | None = None
-) -> StreamingQuery:
+def store_unique_logs(logs: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append the stream's ``unique_events`` to the table of unique logs."""
-    unique, table = unique_events(logs, max_delay), warehouse.unique_logs
+    unique, table = unique_events(logs), warehouse.unique_logs
     # A retried task may keep another copy, of another date. Regrouped by date, an id could be lost or doubled.
     write = partial(table.append, keep_layout=True)
     return run_stateful_stream(unique, warehouse.checkpoint("unique_logs"), table, write, every)

@@ -38,6 +38,10 @@ NOT_OBJECTS = [
     '{"a": 1}}',
     '{"a": NaN}',
     '{"a": 01}',
+    '{"a": 01.5}',
+    '{"a": +1.5}',
+    '{"a": 1.5.5}',
+    "{1.5: 2}",
     '{"a": "raw\ttab"}',
     r'{"a": "\q"}',
     '{"a": 1 /* note */}',
@@ -83,6 +87,12 @@ def test_values_are_read_by_the_type_of_their_column(spark, column, readable, un
     assert typed(spark, column, [*readable, *unreadable]) == readable | dict.fromkeys(unreadable)
 
 
+def test_numbers_in_text_columns_stay_as_written(spark):
+    written = ["1234e567", "1.10", "20250331.120", "12345678901234567890.5", "-0", "1E+2", '{"a":[1.10,"2.50,",-0.0]}']
+    strings = {r'"say \"1.10,\" \\"': 'say "1.10," \\', '"[1.10]"': "[1.10]"}
+    assert typed(spark, "deployment_sha", [*written, *strings]) == dict(zip(written, written)) | strings
+
+
 def test_case_matters_and_the_last_of_repeated_names_counts(spark):
     logs = normalize_logs(parsed(spark, ['{"route": "/a", "page": "/p", "route": "/b", "page": null, "Route": "/c"}']))
     assert values(logs, "route", "page") == [("/b", None)]
