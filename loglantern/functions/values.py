@@ -52,8 +52,3 @@ def plain_decimal(column: str) -> Column:
 def weight_of(rows: DataFrame) -> Column:
     """How many events a row stands for: its ``weight`` if the rows are pre-aggregated, else one."""
     return F.expr("weight" if "weight" in rows.columns else "1")
-
-
-def value_bucket(column: str, resolution: int) -> Column:
-    """A number that rises with a finite value. A bucket is about ``1 / resolution`` of its values wide."""
-    return F.expr(f"floor(signum({column}) * log1p(abs({column})) * {resolution})")

@@ -44,7 +44,7 @@ def latency_evidence(
         repeated = in_scope(cells, scopes).withColumn("period", periods)
         return repeated.withColumn("time_bin", F.when(period == "bin", F.col("time_bin")))
 
-    groups = Grouping(["scope", "period", "time_bin"], ["service", *filters, "time_bin", "fresh"], ["service"], spread)
+    groups = Grouping(["scope", "period", "time_bin"], ["service", *filters, "time_bin", "fresh"], spread)
     latency = exact_percentiles(context.where(is_request() & is_timed()), groups, "duration_ms", {"actual": 0.95})
 
     spiking = is_recent(RECENT) & exceeds(z_score(), z_threshold)

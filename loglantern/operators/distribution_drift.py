@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglantern.functions.statistics import chi_square_tail
-from loglantern.functions.values import value_bucket
 from loglantern.operators.column_profiles import NUMERIC_COLUMNS, value_counts
-from loglantern.operators.matching import join_groups, union_all
+from loglantern.operators.matching import join_groups, lookup_side, union_all
 from loglantern.operators.slicing import DAILY, SLICE_KEYS, Slicing
 from loglantern.sources.scratch import materialize
 
@@ -21,9 +20,8 @@ BASELINE_KEYS = (*SLICE_KEYS, "column_name")
 # The Kolmogorov-Smirnov coefficient for a significance level of 5%.
 KS_COEFFICIENT = 1.358
 
-# The resolution of the value buckets starts here, and grows by one for every so many counted values.
-MIN_RESOLUTION = 4
-ROWS_PER_RESOLUTION = 1_000_000
+# A slice's values are cut into at least 2 to this power of buckets, and into more on a larger cluster.
+MIN_BUCKET_BITS = 4
 
 
 def numeric_distribution_drift(
@@ -83,16 +81,28 @@ def category_distribution_drift(
     return tested.withColumn("p_value", F.round(p_value, 4))
 
 
+def with_even_buckets(counts: DataFrame) -> DataFrame:
+    """Add a ``bucket`` that rises with the value and holds an equal share of its slice's rows, wherever they lie.
+
+    The cuts are estimated quantiles. They only spread the work, so the statistic stays exact.
+    """
+    bits = max(MIN_BUCKET_BITS, counts.sparkSession.sparkContext.defaultParallelism.bit_length())
+    fractions = F.expr(f"array({', '.join(f'{step / 2**bits!r}D' for step in range(1, 2**bits))})")
+    cuts = counts.groupBy(*BASELINE_KEYS).agg(F.percentile_approx("column_value", fractions, 8 << bits).alias("cuts"))
+    halving = f"""aggregate(sequence({bits - 1}, 0), 0,
+        (below, bit) -> below + if(column_value > cuts[below + shiftleft(1, bit) - 1], shiftleft(1, bit), 0))"""
+    with_cuts = join_groups(counts, lookup_side(cuts), BASELINE_KEYS)
+    return with_cuts.withColumn("bucket", F.expr(halving)).drop("cuts")
+
+
 def _with_running_totals(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each value of a window: how many values of that window, and of the baseline, are not above it.
 
-    A running total over a whole slice would be one task's work. So it runs within value buckets, which
-    get narrower as the data grows, and starts from what a histogram says lies below each bucket.
+    A running total over a whole slice would be one task's work. So it runs within value buckets, and
+    starts from what a histogram says lies below each bucket.
     """
-    resolution = MIN_RESOLUTION + counts.count() // ROWS_PER_RESOLUTION
-    placed = bucketed = counts.withColumn("bucket", value_bucket("column_value", resolution))
-    for group, count in ((BASELINE_KEYS, "usual"), (keys, "seen")):
-        placed = join_groups(placed, _bucket_offsets(bucketed, group, count), [*group, "bucket"], "left")
+    bucketed = with_even_buckets(counts)
+    placed = join_groups(bucketed, _bucket_offsets(bucketed, keys), [*keys, "bucket"])
 
     in_slice, in_window = (Window.partitionBy(*by, "bucket").orderBy("column_value") for by in (BASELINE_KEYS, keys))
     baseline = {
@@ -103,11 +113,12 @@ def _with_running_totals(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return steps.withColumn("seen_through", F.col("seen_below") + F.sum("seen").over(in_window))
 
 
-def _bucket_offsets(counts: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
-    """Per group and bucket, the sum of ``count`` over the lower buckets and over all of them."""
-    per_group = Window.partitionBy(*keys)
-    below = F.sum(count).over(per_group.orderBy("bucket")) - F.col(count)
-    histogram = counts.groupBy(*keys, "bucket").agg(F.sum(count).alias(count))
-    return histogram.select(
-        *keys, "bucket", below.alias(f"{count}_below"), F.sum(count).over(per_group).alias(f"{count}_total")
-    )
+def _bucket_offsets(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per window and bucket, the window's and the baseline's values in the lower buckets and in all of them."""
+    histogram = counts.groupBy(*keys, "bucket").agg(F.sum("seen").alias("seen"), F.sum("usual").alias("usual"))
+    for group, count in ((BASELINE_KEYS, "usual"), (keys, "seen")):
+        rising = Window.partitionBy(*group).orderBy("bucket")
+        below = F.sum(count).over(rising.rangeBetween(Window.unboundedPreceding, -1))
+        total = F.sum(count).over(rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        histogram = histogram.withColumns({f"{count}_below": F.coalesce(below, F.lit(0)), f"{count}_total": total})
+    return lookup_side(histogram.drop("seen", "usual"))

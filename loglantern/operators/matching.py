@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglantern.sources.scratch import materialize
+
 # The session setting for the most uncompressed bytes that are broadcast, and its default.
 BROADCAST_LIMIT_SETTING = "spark.loglantern.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -23,6 +25,14 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     return F.broadcast(side) if size <= limit else side
 
 
+def lookup_side(side: DataFrame) -> DataFrame:
+    """Store an aggregate that rows with hot keys are to be joined to, and broadcast it if it is small.
+
+    Adaptive execution cannot split a hot key of a join that reuses an aggregate's own partitioning.
+    """
+    return broadcast_if_small(materialize(side))
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on ``keys``, which appear once in the result."""
     others = [column for column in right.columns if column not in keys]

@@ -1,9 +1,9 @@
 """Exact percentiles for groups of any size.
 
-Spark's ``percentile`` keeps all distinct values of a group in one task's memory, however many they are.
-Here the groups are counted first. Those within a size limit are sorted as arrays, which is fastest. A
-larger group is never gathered: a histogram of narrow value buckets tells which buckets hold the wanted
-positions, and only those are ranked, each on its own.
+Spark's ``percentile`` keeps all distinct values of a group in one task's memory, however many they are. Here a
+group's values are sorted only within the ranges that hold a wanted position. A group starts as one range. While
+a range has too many values, a histogram between its own least and greatest value splits it, and the parts
+without a wanted position are dropped. So a narrow band, such as a storm of timeouts, is split like any other.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,16 +12,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglantern.functions.values import value_bucket, weight_of
-from loglantern.operators.matching import broadcast_if_small, join_groups, matched, unmatched
+from loglantern.functions.values import weight_of
+from loglantern.operators.matching import broadcast_if_small, join_groups
 from loglantern.sources.scratch import materialize
 
-# The session setting for the most values that are sorted as one array, and its default (8 MB).
+# The session setting for the most values of one range that are sorted, and its default (8 MB).
 SORT_LIMIT_SETTING = "spark.loglantern.maxSortedValues"
 DEFAULT_SORT_LIMIT = 1_000_000
 
-# Buckets are under 1% wide, yet even the whole range of doubles makes fewer than 200,000 of them.
-BUCKET_RESOLUTION = 128
+PARTS_PER_SPLIT = 4096
+
+# The value at an index of a group. A range of one repeated value is answered without gathering it.
+VALUE_AT = """if(size(ranges) = 0, sorted[int({index})], coalesce(
+    get(filter(ranges, r -> r.low = r.high AND {index} - r.below >= 0 AND {index} - r.below < r.weight), 0).low,
+    sorted[int(aggregate(filter(ranges, r -> r.low < r.high), 0L,
+        (place, r) -> place + least(greatest({index} - r.below, 0), r.weight)))]))"""
 
 
 @dataclass(frozen=True)
@@ -29,13 +34,11 @@ class Grouping:
     """Groups that overlap, such as hours and days.
 
     Rows are first aggregated by ``cell_keys``. Only then does ``spread`` repeat each cell for every
-    group that it is part of, labelled with that group's ``keys``. All rows of a cell or group agree in
-    ``enclosed_by``, so counting by that is a cheap way to bound their sizes.
+    group that it is part of, labelled with that group's ``keys``.
     """
 
     keys: Sequence[str]
     cell_keys: Sequence[str]
-    enclosed_by: Sequence[Column | str]
     spread: Callable[[DataFrame], DataFrame]
 
 
@@ -46,22 +49,10 @@ def exact_percentiles(
 
     Nulls are left out and other values are finite. A row with a ``weight`` counts that many times.
     """
-    grouping = groups if isinstance(groups, Grouping) else Grouping(groups, groups, groups, lambda cells: cells)
-    limit = int(rows.sparkSession.conf.get(SORT_LIMIT_SETTING, str(DEFAULT_SORT_LIMIT)))
-    values = rows.where(F.isnotnull(column)).withColumn("value", F.col(column).cast("double"))
-    if _oversized(values, grouping.enclosed_by, limit).isEmpty():
-        return _by_sorting(grouping.spread(_as_arrays(values, grouping.cell_keys)), grouping.keys, fractions)
-
-    counts = materialize(_sizes(values, [*grouping.cell_keys, "value"]))
-    cells = materialize(_sizes(counts, grouping.cell_keys))
-    large_cells = broadcast_if_small(cells.where(f"weight > {limit}"))
-    large_groups = broadcast_if_small(materialize(_oversized(grouping.spread(cells), grouping.keys, limit)))
-
-    arrays = grouping.spread(_as_arrays(unmatched(counts, large_cells, grouping.cell_keys), grouping.cell_keys))
-    of_small_groups = _by_sorting(unmatched(arrays, large_groups, grouping.keys), grouping.keys, fractions)
-    if large_groups.isEmpty():
-        return of_small_groups
-    return of_small_groups.unionByName(_by_buckets(counts, large_groups, grouping, fractions))
+    grouping = groups if isinstance(groups, Grouping) else Grouping(groups, groups, lambda cells: cells)
+    gathered = wanted_values(rows, grouping, column, fractions)
+    percentiles = (_interpolated(fraction).alias(name) for name, fraction in fractions.items())
+    return gathered.select(*grouping.keys, "value_count", *percentiles)
 
 
 def overall_percentile(rows: DataFrame, column: str, fraction: float) -> float:
@@ -70,61 +61,74 @@ def overall_percentile(rows: DataFrame, column: str, fraction: float) -> float:
     return exact_percentiles(one_group, ["column_name"], column, {"percentile": fraction}).first().percentile
 
 
-def _sizes(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.sum(weight_of(rows)).alias("weight"))
-
-
-def _oversized(rows: DataFrame, keys: Sequence[Column | str], limit: int) -> DataFrame:
-    return _sizes(rows, keys).where(f"weight > {limit}")
-
-
-def _as_arrays(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Spark sorts an array much faster if its type rules out nulls, hence the coalesce.
-    weighted = "flatten(collect_list(array_repeat(coalesce(value, 0), int(weight))))"
-    gathered = F.expr(weighted if "weight" in values.columns else "collect_list(value)")
-    return values.groupBy(*keys).agg(gathered.alias("values"))
+def wanted_values(rows: DataFrame, grouping: Grouping, column: str, fractions: Mapping[str, float]) -> DataFrame:
+    """Per group: its ``value_count``, the ``ranges`` that it was narrowed to, if any, and their ``sorted`` values."""
+    keys, limit = grouping.keys, int(rows.sparkSession.conf.get(SORT_LIMIT_SETTING, str(DEFAULT_SORT_LIMIT)))
+    values = rows.where(F.isnotnull(column)).withColumn("value", F.col(column).cast("double"))
+    runs = grouping.spread(_in_runs(values, grouping.cell_keys))
+
+    whole = _extents(grouping.spread(_extents(values, grouping.cell_keys)), keys, "low", "high")
+    ranges = materialize(whole.where(f"weight > {limit}").selectExpr("*", "0L AS below", "weight AS value_count"))
+    is_heavy = F.expr(f"weight > {limit} AND low < high")
+    while not ranges.where(is_heavy).isEmpty():
+        ranges = materialize(ranges.where(~is_heavy).unionByName(_split(ranges.where(is_heavy), runs, keys, fractions)))
+
+    narrowed = ranges.select(*keys, F.struct("low", "high", "below", "weight", "value_count").alias("range"))
+    is_wanted = "range IS NULL OR (range.low < range.high AND v >= range.low AND v <= range.high)"
+    if "weights" in runs.columns:
+        # Spark sorts an array much faster if its type rules out nulls, hence the coalesce.
+        kept = f"flatten(zip_with(run, weights, (v, n) -> array_repeat(coalesce(v, 0), int(if({is_wanted}, n, 0)))))"
+    else:
+        kept = f"if(range IS NULL, run, filter(run, v -> {is_wanted}))"
+    joined = join_groups(runs, broadcast_if_small(narrowed), keys, "left").withColumn("kept", F.expr(kept))
+    return joined.groupBy(*keys).agg(
+        F.coalesce(F.max("range.value_count"), F.sum(F.size("kept"))).alias("value_count"),
+        F.collect_set("range").alias("ranges"),
+        F.sort_array(F.flatten(F.collect_list("kept"))).alias("sorted"),
+    )
 
 
-def _by_sorting(arrays: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    groups = arrays.groupBy(*keys).agg(
-        F.sum(F.size("values")).alias("value_count"), F.sort_array(F.flatten(F.collect_list("values"))).alias("sorted")
-    )
-    return groups.select(*keys, "value_count", *_interpolated(fractions, "sorted[int({index})]"))
+def _in_runs(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The values as arrays, one ``run`` for each cell and input partition, so that none outgrows a task."""
+    in_task = values.withColumn("task", F.spark_partition_id()).groupBy(*keys, "task")
+    if "weight" not in values.columns:
+        return in_task.agg(F.collect_list("value").alias("run")).drop("task")
+    pairs = in_task.agg(F.collect_list(F.struct("value", "weight")).alias("pairs"))
+    return pairs.select(*keys, F.col("pairs.value").alias("run"), F.col("pairs.weight").alias("weights"))
 
 
-def _by_buckets(counts: DataFrame, groups: DataFrame, grouping: Grouping, fractions: Mapping[str, float]) -> DataFrame:
-    keys, bucket = grouping.keys, [*grouping.keys, "bucket"]
-    bucketed = counts.withColumn("bucket", value_bucket("value", BUCKET_RESOLUTION))
-    cell_histograms = grouping.spread(_sizes(bucketed, [*grouping.cell_keys, "bucket"]))
-    wanted = materialize(_wanted_buckets(_sizes(matched(cell_histograms, groups, keys), bucket), keys, fractions))
+def _extents(rows: DataFrame, keys: Sequence[Column | str], low: str = "value", high: str = "value") -> DataFrame:
+    extent = F.sum(weight_of(rows)).alias("weight"), F.min(low).alias("low"), F.max(high).alias("high")
+    return rows.groupBy(*keys).agg(*extent)
 
-    candidates = join_groups(grouping.spread(bucketed), broadcast_if_small(wanted), bucket)
-    distinct = _sizes(candidates, [*bucket, "below", "value_count", "value"])
-    through = F.col("below") + F.sum("weight").over(Window.partitionBy(*bucket).orderBy("value"))
-    ranked = distinct.withColumn("through", through).groupBy(*keys, "value_count")
-    return ranked.agg(*_interpolated(fractions, "min(value) FILTER (WHERE through > {index})"))
 
+def _split(ranges: DataFrame, runs: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+    """The parts of each range that hold a wanted position, with the number of the group's values ``below`` each.
 
-def _wanted_buckets(histogram: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    """The buckets that hold a wanted position, with the number of values ``below`` each."""
-    per_group = Window.partitionBy(*keys)
-    below = F.sum("weight").over(per_group.orderBy("bucket")) - F.col("weight")
-    placed = histogram.withColumns({"below": below, "value_count": F.sum("weight").over(per_group)})
+    A range's greatest value is a part of its own, so every split makes progress. Halving avoids overflow.
+    """
+    joined = join_groups(runs, broadcast_if_small(ranges.drop("weight")), keys)
+    if "weights" in runs.columns:
+        values = joined.select("*", F.inline(F.arrays_zip("run", "weights")).alias("value", "weight"))
+    else:
+        values = joined.withColumn("value", F.explode("run"))
+    share = "coalesce(try_divide(value / 2 - low / 2, high / 2 - low / 2), 0)"
+    part = F.expr(f"floor(if(value = high, 2, {share}) * {PARTS_PER_SPLIT})").alias("part")
+    parts = _extents(values.where("value >= low AND value <= high"), [*keys, "value_count", "below", part])
+
+    in_range = Window.partitionBy(*keys, "below").orderBy("part")
+    placed = parts.withColumn("below", F.col("below") + F.sum("weight").over(in_range) - F.col("weight"))
     holds = [f"(below <= ceil({at}) AND below + weight > floor({at}))" for at in map(_position, fractions.values())]
-    return placed.where(" OR ".join(holds)).drop("weight")
+    return placed.where(" OR ".join(holds)).drop("part")
 
 
 def _position(fraction: float) -> str:
     return f"((value_count - 1) * double({fraction!r}))"
 
 
-def _interpolated(fractions: Mapping[str, float], value_at: str) -> list[Column]:
-    """The named percentiles, given SQL for the value at a whole ``index``, counted from zero."""
-    columns = []
-    for name, fraction in fractions.items():
-        at = _position(fraction)
-        lower, upper = (value_at.format(index=f"{whole}({at})") for whole in ("floor", "ceil"))
-        share = f"({at} - floor({at}))"
-        blend = f"{lower} * (1 - {share}) + {upper} * {share}"
-        columns.append(F.expr(f"if({lower} = {upper}, {lower}, {blend})").alias(name))
-    return columns
+def _interpolated(fraction: float) -> Column:
+    at = _position(fraction)
+    lower, upper = (VALUE_AT.format(index=f"{whole}({at})") for whole in ("floor", "ceil"))
+    share = f"({at} - floor({at}))"
+    blend = f"if(ends[0] = ends[1], ends[0], ends[0] * (1 - {share}) + ends[1] * {share})"
+    return F.expr(f"transform(array(array({lower}, {upper})), ends -> {blend})[0]")

@@ -8,7 +8,7 @@ then spread the cells over the groups.
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import timedelta
-from math import gcd, lcm
+from math import gcd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +53,11 @@ class Slicing:
         """The columns that identify a cell."""
         return ["cell_start", *(f"cell_{place}" for place in range(len(self.slices)))]
 
+    def window_end(self) -> Column:
+        """Where the window of a group ends, exclusively."""
+        widths = F.map_from_arrays(F.lit(list(self.widths)), F.lit([*map(micros, self.widths.values())]))
+        return F.timestamp_micros(F.unix_micros("window_start_time") + widths[F.col("granularity")])
+
     def over_all_time(self) -> "Slicing":
         """The same slices without windows, as used for a baseline."""
         return replace(self, granularities=())
@@ -76,8 +81,7 @@ class Slicing:
 
     def grouping(self, *subkeys: str) -> Grouping:
         """The groups, divided further by ``subkeys``, for percentiles of rows that have their ``cell_keys``."""
-        period = bin_start("cell_start", lcm(*map(micros, self.widths.values())) * MICROSECOND)
-        return Grouping([*self.keys, *subkeys], [*self.cell_keys, *subkeys], [period, *subkeys], self.spread)
+        return Grouping([*self.keys, *subkeys], [*self.cell_keys, *subkeys], self.spread)
 
     def add_up(
         self, rows: DataFrame, counters: Mapping[str, Column], distinct: Mapping[str, str] | None = None
