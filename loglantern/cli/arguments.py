@@ -10,6 +10,7 @@ from loglantern.functions.clock import floor_time, parse_duration
 from loglantern.operators.forest import STANDARD_FOREST
 from loglantern.operators.incidents import STANDARD_POLICY
 from loglantern.operators.slicing import MONITORED
+from loglantern.plans.detection import ALERT_INTERVALS
 from loglantern.settings import DEFAULTS
 
 
@@ -61,14 +62,16 @@ def build_parser() -> ArgumentParser:
     command(commands.purge).add_argument("condition", help="a SQL condition on log rows")
     command(commands.superseded)
 
-    command(commands.detect, _instant)
-    command(commands.alerts, _instant)
-    sub = command(commands.dashboard, _instant)
-    sub.add_argument("--output", metavar="FOLDER", help="where to store the datasets (default: the warehouse)")
+    sub = command(commands.detect, _instant)
+    sub.add_argument("--from-bins", action="store_true", help="read the bins that watch-signals keeps, not the logs")
+    command(commands.alerts, _instant, _rules)
+    sub = command(commands.alert_schedule, _schedule, _rules)
+    _repeated(sub, "--interval", "RULE=LENGTH", "how often a rule is due, such as '30 minutes'")
+    command(commands.dashboard, _instant, _output)
 
-    sub = command(commands.incident, _instant, _policy)
+    sub = command(commands.incident, _instant, _policy, _dry_run)
     sub.add_argument("--exports", metavar="FOLDER", help="first load the new export files of this folder")
-    sub.add_argument("--dry-run", action="store_true", help="record the run, but file nothing")
+    command(commands.incident_schedule, _schedule, _policy, _dry_run)
     command(commands.inbox, _inbox, _instant, _policy)
 
     sub = command(commands.monitor)
@@ -76,6 +79,7 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--slices", nargs="*", default=MONITORED.slices, help="columns or SQL expressions")
     _repeated(sub, "--metric", "NAME=SQL", "a custom metric, as a SQL aggregate")
     sub.add_argument("--baseline", metavar="PARQUET", help="logs of a calm period to compare with")
+    sub.add_argument("--baseline-metrics", nargs="+", default=(), help="the custom metrics to compare with those")
     sub.add_argument("--incremental", action="store_true", help="recompute only the windows that new rows touch")
     sub.add_argument("--columns", action="store_true", help="also profile each column, and test it for drift")
 
@@ -86,11 +90,9 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--reviews", metavar="PARQUET", help="verdicts on past incidents, to train without outages")
     command(commands.score, _instant)
 
-    sub = command(commands.watch, _streaming)
+    sub = command(commands.watch, _streaming, _output)
     sub.add_argument("table", choices=commands.WATCHES, help="the table to keep current")
-    sub = command(commands.watch_signals, _streaming)
-    sub.add_argument("start", type=datetime.fromisoformat, help="the first tick")
-    sub.add_argument("end", type=datetime.fromisoformat, help="the last tick")
+    command(commands.watch_signals, _schedule, _streaming, _output)
     command(commands.watch_inbox, _inbox, _streaming)
 
     command(commands.report, _instant).add_argument("name", choices=REPORTS, metavar="NAME", help="one of %(choices)s")
@@ -120,6 +122,24 @@ def _instant(parser: ArgumentParser) -> None:
     parser.add_argument("--as-of", type=datetime.fromisoformat, default=floor_time(datetime.now(UTC)), help=purpose)
 
 
+def _schedule(parser: ArgumentParser) -> None:
+    parser.add_argument("start", type=datetime.fromisoformat, help="the first tick")
+    parser.add_argument("end", type=datetime.fromisoformat, help="the last tick")
+
+
+def _rules(parser: ArgumentParser) -> None:
+    rules = list(ALERT_INTERVALS)
+    parser.add_argument("--rules", nargs="+", choices=rules, default=rules, metavar="RULE", help="some of %(choices)s")
+
+
+def _output(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", metavar="FOLDER", help="where to store the results (default: the warehouse)")
+
+
+def _dry_run(parser: ArgumentParser) -> None:
+    parser.add_argument("--dry-run", action="store_true", help="record each run, but file nothing")
+
+
 def _policy(parser: ArgumentParser) -> None:
     parser.add_argument("--score-threshold", type=float, default=STANDARD_POLICY.score_threshold)
     repos = parser.add_mutually_exclusive_group()

@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from loglantern.cli.reports import run_report
+from loglantern.functions.clock import parse_duration
 from loglantern.operators.baselines import Schedule
 from loglantern.operators.forest import ForestParameters
 from loglantern.operators.incidents import IncidentPolicy
-from loglantern.operators.periods import log_dates
 from loglantern.operators.quality import STANDARD_RULES, Rule
 from loglantern.operators.slicing import Slicing
 from loglantern.plans import detection, incidents, log_table
@@ -21,11 +21,11 @@ from loglantern.plans.monitor import Monitor, refresh_column_profiles, refresh_d
 from loglantern.schema import INBOX_SCHEMA, LOG_SCHEMA, REPO_SCHEMA, REVIEW_SCHEMA
 from loglantern.settings import Settings
 from loglantern.sources.files import stream_export_files, stream_parquet
-from loglantern.sources.tables import KeyedTable
+from loglantern.sources.log_stream import follow_logs
 from loglantern.sources.warehouse import Warehouse
 from loglantern.streaming import ingestion, watches
 from loglantern.streaming.deduplication import store_unique_logs
-from loglantern.streaming.detection import SignalTracker
+from loglantern.streaming.detection import SignalTracker, signals_from_bins
 from loglantern.streaming.metrics import store_metric_bins
 
 WATCHES = {
@@ -56,11 +56,11 @@ def merge(warehouse: Warehouse, args: Namespace) -> StreamingQuery:
 
 
 def compact(warehouse: Warehouse, args: Namespace) -> None:
-    """Merge and cluster the files of the log tables, and fold the upserts of other tables."""
+    """Merge the small files of all tables, and cluster those of the log tables."""
     for table in warehouse.tables().values():
         if table in (warehouse.logs, warehouse.unique_logs):
-            log_table.compact_days(table, args.days or log_dates(table.read()))
-        elif isinstance(table, KeyedTable):
+            log_table.compact_days(table, args.days)
+        else:
             table.compact(args.days)
 
 
@@ -79,18 +79,29 @@ def superseded(warehouse: Warehouse, args: Namespace) -> None:
 
 def detect(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Run the six anomaly detectors and publish their signals."""
+    if args.from_bins:
+        detected = signals_from_bins(warehouse, args.as_of, _settings(args))
+        return detection.publish_detected(detected, warehouse, args.as_of, _settings(args))
     return detection.publish_signals(warehouse.logs.read(), warehouse, args.as_of, _settings(args))
 
 
 def alerts(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Evaluate the alert rules and put those that fire in the outbox."""
-    return detection.evaluate_alerts(warehouse.logs.read(), warehouse, args.as_of, _settings(args))
+    signals = _signals(warehouse, args) if "alert_any_signal" in args.rules else None
+    return detection.evaluate_alerts(warehouse.logs.read(), warehouse, args.as_of, _settings(args), args.rules, signals)
+
+
+def alert_schedule(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Evaluate the alert rules at every time between two ticks at which they are due."""
+    every = detection.ALERT_INTERVALS | {name: parse_duration(length) for name, length in args.interval}
+    schedule, intervals = Schedule(args.start, args.end), {name: every[name] for name in args.rules}
+    return detection.run_alert_schedule(warehouse.logs.read(), warehouse, schedule, intervals, _settings(args))
 
 
 def dashboard(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Refresh the datasets behind the dashboard."""
-    output = Warehouse(warehouse.spark, args.output or warehouse.root)
-    return refresh_dashboard(warehouse.logs.read(), output, args.as_of, _settings(args))
+    logs, signals = warehouse.logs.read(), _signals(warehouse, args)
+    return refresh_dashboard(logs, _output(warehouse, args), args.as_of, _settings(args), signals)
 
 
 def incident(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -99,10 +110,17 @@ def incident(warehouse: Warehouse, args: Namespace) -> DataFrame:
     if args.exports:
         run = incidents.run_files_to_incident(stream_export_files(warehouse.spark, args.exports), *options)
     else:
-        run = incidents.run_incident_workflow(warehouse.logs.read(), *options)
+        run = incidents.run_incident_workflow(warehouse.logs.read(), *options, _signals(warehouse, args))
     return run.incident.select("title", "anomaly_count", "max_anomaly_score", "target_repo", "action", "failed_gates")
 
 
+def incident_schedule(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Work through the incident runs between two ticks, and record what each did."""
+    options = (Schedule(args.start, args.end), _policy(args), args.dry_run, _settings(args))
+    runs = incidents.run_incident_schedule(warehouse.logs.read(), _repos(warehouse, args), warehouse, *options)
+    return runs.select("run_time", "outcome", "top_signal", "top_service", "filed_at").orderBy("run_time")
+
+
 def inbox(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """File a report and a JSON notification for each run of reported signals."""
     signals, repos, policy = _read(warehouse, args.inbox, INBOX_SCHEMA), _repos(warehouse, args), _policy(args)
@@ -113,7 +131,8 @@ def inbox(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def monitor(warehouse: Warehouse, args: Namespace) -> None:
     """Store the profile of the log table and its drift."""
-    definition = Monitor(Slicing(tuple(args.granularities), tuple(args.slices)), dict(args.metric))
+    slicing = Slicing(tuple(args.granularities), tuple(args.slices))
+    definition = Monitor(slicing, dict(args.metric), tuple(args.baseline_metrics))
     baseline = _read(warehouse, args.baseline, LOG_SCHEMA) if args.baseline else None
     if args.incremental:
         update_profile(warehouse, definition)
@@ -141,13 +160,16 @@ def score(warehouse: Warehouse, args: Namespace) -> DataFrame:
 def watch(warehouse: Warehouse, args: Namespace) -> StreamingQuery:
     """Follow the log table as a stream and keep a derived table current."""
     options = {"forwarder": _settings(args).forwarder} if args.table == "outages" else {}
-    return WATCHES[args.table](warehouse.logs.read_stream(args.files_per_batch), warehouse, every=args.every, **options)
+    output = _output(warehouse, args)
+    logs = follow_logs(warehouse.logs, output.checkpoint(args.table), args.files_per_batch)
+    return WATCHES[args.table](logs, output, every=args.every, **options)
 
 
 def watch_signals(warehouse: Warehouse, args: Namespace) -> StreamingQuery:
     """Follow the log table, run the detectors every five minutes and store each signal once."""
-    tracker = SignalTracker(warehouse, Schedule(args.start, args.end), _settings(args))
-    return tracker.run(warehouse.logs.read_stream(args.files_per_batch), args.every)
+    output = _output(warehouse, args)
+    logs = follow_logs(warehouse.logs, output.checkpoint("signal_history"), args.files_per_batch)
+    return SignalTracker(output, Schedule(args.start, args.end), _settings(args)).run(logs, args.every)
 
 
 def watch_inbox(warehouse: Warehouse, args: Namespace) -> StreamingQuery:
@@ -169,12 +191,11 @@ def sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
         if name in mentioned:
             table.read().createOrReplaceTempView(name)
     if "landing_columns" in mentioned:
-        ingestion.read_landing(warehouse).createOrReplaceTempView("landing_columns")
+        ingestion.read_landing(warehouse, sorted(mentioned)).createOrReplaceTempView("landing_columns")
     if warehouse.logs.exists():
-        logs = warehouse.logs.read()
-        log_table.define_log_views(logs, _settings(args))
+        log_table.define_log_views(warehouse.logs, _settings(args))
         if mentioned.intersection(detection.SIGNAL_VIEWS):
-            detection.define_signal_views(logs, args.as_of, _settings(args))
+            detection.define_signal_views(warehouse.logs.read(), args.as_of, _settings(args))
     return warehouse.spark.sql(args.statement)
 
 
@@ -182,6 +203,14 @@ def _settings(args: Namespace) -> Settings:
     return Settings(**dict(args.set))
 
 
+def _signals(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    return detection.shared_signals(warehouse, args.as_of, _settings(args))
+
+
+def _output(warehouse: Warehouse, args: Namespace) -> Warehouse:
+    return Warehouse(warehouse.spark, args.output or warehouse.root)
+
+
 def _policy(args: Namespace) -> IncidentPolicy:
     return IncidentPolicy(
         args.score_threshold, fallback_repo=args.fallback_repo, handoff=not args.no_handoff, diagnose=args.diagnose

@@ -69,6 +69,11 @@ def bin_start(time: str = EVENT_TIME, width: timedelta = BIN) -> Column:
     return F.expr(f"timestamp_micros(unix_micros({time}) - pmod(unix_micros({time}), {micros(width)}))")
 
 
+def next_edge(time: str = EVENT_TIME, width: timedelta = BIN) -> Column:
+    """The first epoch-aligned bin edge at or after ``time``: the first tick that sees it."""
+    return F.expr(f"timestamp_micros(unix_micros({time}) + pmod(-unix_micros({time}), {micros(width)}))")
+
+
 def utc_date(time: str) -> Column:
     """The calendar date of ``time`` in UTC."""
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({time}) / {int(DAY.total_seconds())})))")

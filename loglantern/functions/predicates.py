@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from loglantern.settings import ERROR_SEVERITIES, FORWARDER_FAILURE_EVENTS, HEARTBEAT_EVENTS
 
-_LOGGED_AS_ERROR = f"severity IN {ERROR_SEVERITIES}"
+REQUEST = "event_type = 'http_request'"
+DEPLOYMENT = "event_type = 'deployment'"
+LOGGED_AS_ERROR = f"severity IN {ERROR_SEVERITIES}"
 
 
 def has_all(columns: Sequence[str]) -> Column:
@@ -17,17 +19,17 @@ def has_all(columns: Sequence[str]) -> Column:
 
 def is_request() -> Column:
     """The row records one HTTP request."""
-    return F.expr("event_type = 'http_request'")
+    return F.expr(REQUEST)
 
 
 def is_deployment() -> Column:
     """The row records the start of a container."""
-    return F.expr("event_type = 'deployment'")
+    return F.expr(DEPLOYMENT)
 
 
 def is_error() -> Column:
     """The producer logged the row as an error."""
-    return F.expr(_LOGGED_AS_ERROR)
+    return F.expr(LOGGED_AS_ERROR)
 
 
 def is_5xx() -> Column:
@@ -42,12 +44,12 @@ def is_4xx() -> Column:
 
 def is_failure() -> Column:
     """The request failed, by its status or by its log level."""
-    return F.expr(f"status_code >= 500 OR {_LOGGED_AS_ERROR}")
+    return F.expr(f"status_code >= 500 OR {LOGGED_AS_ERROR}")
 
 
 def is_bad_request() -> Column:
     """The request failed or was refused."""
-    return F.expr(f"status_code >= 400 OR {_LOGGED_AS_ERROR}")
+    return F.expr(f"status_code >= 400 OR {LOGGED_AS_ERROR}")
 
 
 def is_timed() -> Column:
@@ -57,7 +59,7 @@ def is_timed() -> Column:
 
 def is_browser_error() -> Column:
     """A browser reported a failed API call, or logged an error."""
-    return F.expr(f"event_type = 'api_error' OR {_LOGGED_AS_ERROR}")
+    return F.expr(f"event_type = 'api_error' OR {LOGGED_AS_ERROR}")
 
 
 def is_heartbeat() -> Column:
@@ -67,4 +69,4 @@ def is_heartbeat() -> Column:
 
 def is_forwarding_failure() -> Column:
     """A forwarder event about a skipped, retried or lost message, or any error it logged."""
-    return F.expr(f"event_type IN {FORWARDER_FAILURE_EVENTS} OR {_LOGGED_AS_ERROR}")
+    return F.expr(f"event_type IN {FORWARDER_FAILURE_EVENTS} OR {LOGGED_AS_ERROR}")

@@ -1,19 +1,35 @@
-"""Threshold alerts. A rule fires when it returns at least one row."""
+"""Threshold alerts. A rule fires when it returns at least one row.
+
+Each rule takes one instant or a whole ``Schedule``; its rows then name their tick in the column ``as_of``.
+"""
 
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglantern.functions.clock import DAY, MINUTE, instant, iso_text, whole_minutes
-from loglantern.functions.predicates import is_browser_error, is_failure, is_forwarding_failure, is_heartbeat
+from loglantern.functions.clock import (
+    BIN,
+    DAY,
+    EPOCH,
+    MINUTE,
+    ceil_time,
+    in_utc,
+    instant,
+    iso_text,
+    micros,
+    next_edge,
+    shift,
+    whole_minutes,
+)
+from loglantern.functions.predicates import is_browser_error, is_error, is_failure, is_forwarding_failure, is_heartbeat
+from loglantern.operators.baselines import AsOf, Schedule, each_bin, trailing_totals
 from loglantern.operators.forwarder import STALE_AFTER_MINUTES
 from loglantern.operators.matching import union_all
 from loglantern.operators.periods import trailing, until
-from loglantern.operators.ranking import count_by
-from loglantern.operators.releases import revision_error_counts
-from loglantern.operators.signals import LABEL_COLUMNS, strongest
+from loglantern.operators.ranking import first_per_group
+from loglantern.operators.signals import LABEL_COLUMNS, signal_order, strongest
 from loglantern.operators.views import application_errors, forwarder_health, frontend_telemetry, http_requests
 from loglantern.schema import EVENT_TIME
 from loglantern.settings import FORWARDER, FRONTEND
@@ -26,68 +42,77 @@ def request_failures(requests: DataFrame, *keys: str) -> DataFrame:
 
 
 def alert_http_errors(
-    logs: DataFrame, as_of: datetime, span: timedelta = 10 * MINUTE, min_requests: int = 20, min_rate: float = 0.1
+    logs: DataFrame, as_of: AsOf, span: timedelta = 10 * MINUTE, min_requests: int = 20, min_rate: float = 0.1
 ) -> DataFrame:
     """Services with enough traffic of which too much failed."""
-    services = request_failures(trailing(http_requests(logs), as_of, span), "service")
+    counts = {"requests": F.count("*"), "errors": F.count_if(is_failure())}
+    services = trailing_totals(http_requests(logs), as_of, span, ["service"], counts)
+    services = services.withColumn("error_rate", F.col("errors") / F.col("requests"))
     failing = services.where((F.col("requests") >= min_requests) & (F.col("error_rate") >= min_rate))
     return failing.orderBy(F.desc("error_rate"), "service")
 
 
 def alert_frontend_errors(
-    logs: DataFrame, as_of: datetime, span: timedelta = 10 * MINUTE, min_errors: int = 5, frontend: str = FRONTEND
+    logs: DataFrame, as_of: AsOf, span: timedelta = 10 * MINUTE, min_errors: int = 5, frontend: str = FRONTEND
 ) -> DataFrame:
     """Pages with many browser errors of one type."""
-    errors = trailing(frontend_telemetry(logs, frontend), as_of, span).where(is_browser_error())
-    return count_by(errors, ["page", "error_type"], "errors").where(F.col("errors") >= min_errors)
+    errors = frontend_telemetry(logs, frontend).where(is_browser_error())
+    return _frequent(errors, as_of, span, ["page", "error_type"], "errors", min_errors)
 
 
 def alert_repeated_signature(
-    logs: DataFrame, as_of: datetime, span: timedelta = 15 * MINUTE, min_occurrences: int = 3
+    logs: DataFrame, as_of: AsOf, span: timedelta = 15 * MINUTE, min_occurrences: int = 3
 ) -> DataFrame:
     """Error signatures that repeat. This needs no baseline, so it also catches brand-new errors."""
-    errors = trailing(application_errors(logs), as_of, span).where(F.col("error_signature").isNotNull())
-    counts = count_by(errors, ["service", "error_type", "error_signature"], "occurrences")
-    return counts.where(F.col("occurrences") >= min_occurrences)
+    errors = application_errors(logs).where(F.col("error_signature").isNotNull())
+    return _frequent(errors, as_of, span, ["service", "error_type", "error_signature"], "occurrences", min_occurrences)
 
 
 def alert_deployment_errors(
-    logs: DataFrame, as_of: datetime, span: timedelta = 30 * MINUTE, min_errors: int = 3
+    logs: DataFrame, as_of: AsOf, span: timedelta = 30 * MINUTE, min_errors: int = 3
 ) -> DataFrame:
     """Revisions that log repeated errors."""
-    failing = revision_error_counts(trailing(logs, as_of, span)).where(F.col("errors") >= min_errors)
-    return failing.orderBy(F.desc("errors"), "deployment_sha", "service")
+    keys, counts = ["deployment_sha", "service"], {"total": F.count("*"), "errors": F.count_if(is_error())}
+    revisions = trailing_totals(logs.where(F.col("deployment_sha").isNotNull()), as_of, span, keys, counts)
+    return revisions.where(F.col("errors") >= min_errors).orderBy(F.desc("errors"), *keys)
 
 
 def alert_forwarder_stale(
-    logs: DataFrame, as_of: datetime, stale_after_minutes: int = STALE_AFTER_MINUTES, forwarder: str = FORWARDER
+    logs: DataFrame, as_of: AsOf, stale_after_minutes: int = STALE_AFTER_MINUTES, forwarder: str = FORWARDER
 ) -> DataFrame:
     """The forwarder, if its last sign of life is too old. One that was never seen raises nothing.
 
-    The whole history is searched only if the last day has no heartbeat.
+    For one instant, the whole history is searched only if the last day has no heartbeat.
     """
-    ever = until(forwarder_health(logs, forwarder), as_of).where(is_heartbeat())
-    lately = trailing(ever, as_of, DAY)
-    heartbeats = ever if lately.isEmpty() else lately
-    return (
-        heartbeats.groupBy("service")
-        .agg(F.max(EVENT_TIME).alias("last_seen"))
-        .withColumn("minutes_since_last_seen", whole_minutes("last_seen", instant(as_of)))
-        .where(F.col("minutes_since_last_seen") > stale_after_minutes)
-    )
+    heartbeats = forwarder_health(logs, forwarder).where(is_heartbeat())
+    last_seen = F.max(EVENT_TIME).alias("last_seen")
+    if isinstance(as_of, Schedule):
+        first_tick = F.greatest(next_edge(), instant(as_of.start)).alias("first_tick")
+        latest = until(heartbeats, as_of.end).groupBy("service", first_tick).agg(last_seen)
+        following = F.lead("first_tick").over(Window.partitionBy("service").orderBy("first_tick"))
+        spells = latest.withColumn("last_tick", F.coalesce(shift(following, -BIN), instant(as_of.end)))
+        seen = each_bin(spells, "as_of", F.col("first_tick"), F.col("last_tick")).drop("first_tick", "last_tick")
+        silence = whole_minutes("last_seen", "as_of")
+    else:
+        lately = trailing(heartbeats, as_of, DAY)
+        seen = (until(heartbeats, as_of) if lately.isEmpty() else lately).groupBy("service").agg(last_seen)
+        silence = whole_minutes("last_seen", instant(as_of))
+    return seen.withColumn("minutes_since_last_seen", silence).where(silence > stale_after_minutes)
 
 
 def alert_forwarder_failures(
-    logs: DataFrame, as_of: datetime, span: timedelta = 15 * MINUTE, forwarder: str = FORWARDER
+    logs: DataFrame, as_of: AsOf, span: timedelta = 15 * MINUTE, forwarder: str = FORWARDER
 ) -> DataFrame:
     """Any skip, retry or failure of the forwarder."""
-    failures = trailing(forwarder_health(logs, forwarder), as_of, span).where(is_forwarding_failure())
-    return count_by(failures, ["event_type", "severity"], "cnt")
+    failures = forwarder_health(logs, forwarder).where(is_forwarding_failure())
+    return _frequent(failures, as_of, span, ["event_type", "severity"], "cnt", 1)
 
 
 def alert_any_signal(signals: DataFrame, limit: int = 10) -> DataFrame:
     """The strongest anomaly signals, as a catch-all alert."""
     columns = [*LABEL_COLUMNS, "service", "anomaly_score", "actual", "baseline", "sql_view"]
+    if "as_of" in signals.columns:
+        return first_per_group(signals, ["as_of"], signal_order(), limit).select("as_of", *columns)
     return strongest(signals, limit).select(*columns)
 
 
@@ -96,6 +121,28 @@ def alert_states(alerts: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
     counts = union_all(
         rows.agg(F.lit(name).alias("alert_name"), F.count("*").alias("row_count")) for name, rows in alerts.items()
     )
+    return _states(counts.withColumn("evaluated_at", instant(as_of)))
+
+
+def scheduled_states(
+    alerts: Mapping[str, DataFrame], schedule: Schedule, intervals: Mapping[str, timedelta]
+) -> DataFrame:
+    """``alert_states`` for each tick at which a rule is due: the epoch multiples of its interval."""
+    parts, last = [], micros(in_utc(schedule.end) - EPOCH)
+    for name, rows in alerts.items():
+        first, step = micros(ceil_time(schedule.start, intervals[name]) - EPOCH), micros(intervals[name])
+        due = rows.sparkSession.range(first, last + 1, step, 1).select(F.timestamp_micros("id").alias("as_of"))
+        counts = due.join(rows.groupBy("as_of").count(), "as_of", "left").fillna({"count": 0})
+        parts.append(counts.toDF("evaluated_at", "row_count").withColumn("alert_name", F.lit(name)))
+    return _states(union_all(parts))
+
+
+def _frequent(events: DataFrame, as_of: AsOf, span: timedelta, keys: list[str], name: str, least: int) -> DataFrame:
+    counts = trailing_totals(events, as_of, span, keys, {name: F.count("*")})
+    return counts.where(F.col(name) >= least).orderBy(F.desc(name), *keys)
+
+
+def _states(counts: DataFrame) -> DataFrame:
     fired = F.col("row_count") > 0
     # Field names that receivers of the notification expect.
     payload = F.struct(
@@ -104,12 +151,7 @@ def alert_states(alerts: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
         F.lit("ERROR").alias("severity"),
         F.col("alert_name").alias("query"),
         F.col("row_count").alias("value"),
-        iso_text(instant(as_of)).alias("timestamp"),
-    )
-    return counts.select(
-        "alert_name",
-        fired.alias("fired"),
-        "row_count",
-        instant(as_of).alias("evaluated_at"),
-        F.to_json(payload).alias("payload"),
+        iso_text("evaluated_at").alias("timestamp"),
     )
+    columns = ["alert_name", fired.alias("fired"), "row_count", "evaluated_at"]
+    return counts.select(*columns, F.to_json(payload).alias("payload"))

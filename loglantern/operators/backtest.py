@@ -1,42 +1,66 @@
-"""Replaying the error-rate detector over the whole history, to tune its threshold."""
+"""Replaying the error-rate detector over the whole history, to tune its threshold and time the recoveries."""
 
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglantern.functions.clock import BIN, bin_start, micros
+from loglantern.functions.clock import BIN, DAY, bin_start, micros, whole_minutes
 from loglantern.functions.predicates import has_all, is_request
 from loglantern.operators.baselines import exceeds, z_score
 from loglantern.operators.detectors import ever_busy, failure_rate, failure_severity
 from loglantern.settings import DEFAULTS, Settings
+from loglantern.sources.scratch import materialize
 
 ROUTE = ("service", "route")
 
+# Floating-point noise must not keep a rate above the baseline that it equals.
+RATE_NOISE = 1e-9
+
 
 def error_rate_backtest(logs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every bin that would have fired when judged at its end, with unrounded figures.
 
     One pass over the logs makes the series; a sliding window then gives each bin its own baseline.
     """
-    requests = logs.where(is_request() & has_all(ROUTE)).withColumn("time_bin", bin_start())
-    busy = ever_busy(failure_rate(requests, ["time_bin", *ROUTE]), ROUTE, settings)
-    in_time = Window.partitionBy(*ROUTE).orderBy(F.unix_micros("time_bin"))
-    history = in_time.rangeBetween(micros(BIN - settings.lookback), micros(BIN - settings.detection) - 1)
-    judged = busy.withColumns(
-        {"mean": F.avg("actual").over(history), "deviation": F.stddev_samp("actual").over(history)}
-    )
-    firing = judged.where((F.col("total") >= settings.min_requests) & exceeds(z_score(), settings.z_threshold))
-    return firing.select(
-        "time_bin",
-        *ROUTE,
-        failure_severity(settings).alias("severity"),
-        z_score().alias("anomaly_score"),
-        F.col("mean").alias("baseline"),
-        "actual",
-        "total",
-        "errors",
+    return _firing_bins(_busy_series(logs, settings), settings)
+
+
+def error_rate_recovery(logs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """For every bin of the backtest: when its route was back at that baseline, and the requests until then.
+
+    Only a bin that is busy enough to fire can show a recovery. Bins are not paired: the lowest rate of each day
+    tells the first later day with one, and only that day and the firing bin's own are searched.
+    """
+    up_to_bin = Window.partitionBy(*ROUTE).orderBy("time_bin")
+    from_bin_on = {
+        f"{count}_left": F.sum(count).over(Window.partitionBy(*ROUTE)) - F.sum(count).over(up_to_bin) + F.col(count)
+        for count in ("total", "errors")
+    }
+    series = materialize(_busy_series(logs, settings).withColumns(from_bin_on | {"day": bin_start("time_bin", DAY)}))
+    days = series.where(F.col("total") >= settings.min_requests).groupBy(*ROUTE, "day")
+    days = days.agg(F.sort_array(F.collect_list(F.struct("time_bin", "actual", *from_bin_on))).alias("bins"))
+    low_of_day = F.struct("day", F.array_min("bins.actual").alias("low"))
+    lows = days.groupBy(*ROUTE).agg(F.collect_list(low_of_day).alias("lows"))
+
+    firing = _firing_bins(series, settings, "day", *from_bin_on).join(lows, list(ROUTE))
+    calm = F.col("baseline") + RATE_NOISE
+    calm_days = F.filter("lows", lambda later: (later["day"] > F.col("day")) & (later["low"] <= calm))["day"]
+    searched = firing.withColumn("day", F.explode(F.array("day", F.array_min(calm_days)))).drop("lows")
+    calm_bins = F.filter("bins", lambda later: (later["time_bin"] > F.col("time_bin")) & (later["actual"] <= calm))
+    anomaly = ["time_bin", *ROUTE, "baseline", "actual"]
+    ended = searched.join(days, [*ROUTE, "day"]).groupBy(*anomaly, *from_bin_on)
+
+    def until_recovery(count: str) -> Column:
+        return F.col(f"{count}_left") - F.coalesce(f"recovery.{count}_left", F.lit(0))
+
+    return ended.agg(F.min(F.get(calm_bins, 0)).alias("recovery")).select(
+        *anomaly,
+        F.col("recovery.time_bin").alias("recovered_at"),
+        whole_minutes("time_bin", "recovery.time_bin").cast("long").alias("minutes_to_recover"),
+        until_recovery("total").alias("requests"),
+        until_recovery("errors").alias("failed_requests"),
     )
 
 
@@ -55,3 +79,28 @@ def threshold_sweep(
             F.count_distinct("route").alias("routes"),
         )
     )
+
+
+def _busy_series(logs: DataFrame, settings: Settings) -> DataFrame:
+    requests = logs.where(is_request() & has_all(ROUTE)).withColumn("time_bin", bin_start())
+    return ever_busy(failure_rate(requests, ["time_bin", *ROUTE]), ROUTE, settings)
+
+
+def _firing_bins(busy: DataFrame, settings: Settings, *keep: str) -> DataFrame:
+    in_time = Window.partitionBy(*ROUTE).orderBy(F.unix_micros("time_bin"))
+    history = in_time.rangeBetween(micros(BIN - settings.lookback), micros(BIN - settings.detection) - 1)
+    judged = busy.withColumns(
+        {"mean": F.avg("actual").over(history), "deviation": F.stddev_samp("actual").over(history)}
+    )
+    firing = judged.where((F.col("total") >= settings.min_requests) & exceeds(z_score(), settings.z_threshold))
+    return firing.select(
+        "time_bin",
+        *ROUTE,
+        failure_severity(settings).alias("severity"),
+        z_score().alias("anomaly_score"),
+        F.col("mean").alias("baseline"),
+        "actual",
+        "total",
+        "errors",
+        *keep,
+    )

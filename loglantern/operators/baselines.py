@@ -1,6 +1,6 @@
 """The recipe that all z-score detectors share: bin events, learn what is usual, score the latest bins."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -52,6 +52,26 @@ def binned(events: DataFrame, as_of: AsOf, lookback: timedelta, keys: Sequence[s
     return measure(visible, ["time_bin", *keys]).withColumn("as_of", instant(as_of))
 
 
+def trailing_totals(
+    events: DataFrame,
+    as_of: AsOf,
+    span: timedelta,
+    keys: Sequence[str],
+    sums: Mapping[str, Column],
+    maxima: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Per key, counts, sums and maxima over the ``span`` that ends at an instant, or at each tick ``as_of``."""
+    maxima = maxima or {}
+
+    def measure(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*groups).agg(*(figure.alias(name) for name, figure in {**sums, **maxima}.items()))
+
+    if not isinstance(as_of, Schedule):
+        return measure(within(events, as_of, span), keys)
+    merged = [*(F.sum(name).alias(name) for name in sums), *(F.max(name).alias(name) for name in maxima)]
+    return binned(events, as_of, span, keys, measure).groupBy("as_of", *keys).agg(*merged)
+
+
 def _binned_per_tick(
     events: DataFrame, schedule: Schedule, lookback: timedelta, keys: Sequence[str], measure: Measure
 ) -> DataFrame:
@@ -73,9 +93,9 @@ def _binned_per_tick(
     return each_bin(series, "as_of", first_tick, last_tick).drop("opening")
 
 
-def each_bin(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
-    """Repeat each row for every five minutes from ``first`` to ``last``, given in the column ``name``."""
-    steps = F.sequence(F.unix_micros(first), F.unix_micros(last), F.lit(micros(BIN)))
+def each_bin(rows: DataFrame, name: str, first: Column, last: Column, step: timedelta = BIN) -> DataFrame:
+    """Repeat each row for every ``step`` from ``first`` to ``last``, given in the column ``name``."""
+    steps = F.sequence(F.unix_micros(first), F.unix_micros(last), F.lit(micros(step)))
     repeated = rows.withColumn(name, F.explode(F.when(first <= last, steps)))
     return repeated.withColumn(name, F.timestamp_micros(name))
 

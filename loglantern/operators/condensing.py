@@ -33,23 +33,22 @@ def detector_input(logs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return relevant.select(*(column for column in logs.columns if column in DETECTOR_COLUMNS))
 
 
-def condense(
-    logs: DataFrame, settings: Settings = DEFAULTS, as_of: datetime | None = None, keep_durations: bool = False
-) -> DataFrame:
+def condense(logs: DataFrame, settings: Settings = DEFAULTS, as_of: datetime | None = None) -> DataFrame:
     """Merge log rows that no detector can tell apart into one row with a ``weight``.
 
-    The result is valid for detection at any bin edge, and at ``as_of``. Without durations it has a few
-    rows per route and bin, however many requests there were, but cannot serve the latency detector.
+    The result is valid for detection at any bin edge. It has a few rows per route and bin,
+    however many requests there were, but cannot serve the latency detector. Given ``as_of``, it serves that instant
+    alone, and forgets the routes and signatures of rows that are too old for the detectors that look at those.
     """
+    in_lookback = F.lit(True) if as_of is None else F.col(EVENT_TIME) >= instant(in_utc(as_of) - settings.lookback)
     traits = {
+        "route": in_lookback,
         "severity": is_error(),
-        "error_type": is_error(),
-        "error_signature": is_error(),
+        "error_type": is_error() & in_lookback,
+        "error_signature": is_error() & in_lookback,
         "status_code": is_5xx(),
         "deployment_sha": is_deployment(),
     }
-    if keep_durations:
-        traits["duration_ms"] = is_request()
     kept = [F.when(matters, F.col(column)).alias(column) for column, matters in traits.items()]
 
     # Merged rows must lie on the same side of every instant at which a detector cuts the time line.
@@ -61,7 +60,7 @@ def condense(
         sides["in_future"] = time > instant(as_of)
 
     relevant = detector_input(logs, settings)
-    groups = relevant.withColumns(sides).groupBy("log_date", "service", "event_type", "route", *kept, *sides)
+    groups = relevant.withColumns(sides).groupBy("log_date", "service", "event_type", *kept, *sides)
     # Of a revision the first start matters, and of heartbeats the last.
     representative = F.when(is_deployment(), F.min(time)).otherwise(F.max(time))
     return groups.agg(representative.alias(EVENT_TIME), F.sum(weight_of(logs)).alias("weight")).drop(*sides)

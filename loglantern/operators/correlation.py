@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loglantern.functions.clock import BIN, bin_start, shift
 from loglantern.functions.values import non_empty, stack_rows
+from loglantern.operators.matching import broadcast_if_small, lookup_side
 from loglantern.sources.scratch import materialize
 
 LINKING_COLUMNS = ("service", "error_type", "deployment_sha")
@@ -28,7 +29,7 @@ def correlated_signal_groups(
 
     first_leader = F.array_min("leaders")
     edges = tied.select(F.explode("leaders").alias("high"), first_leader.alias("low")).where("high != low").distinct()
-    members = tied.join(lowest_connected(edges), first_leader == F.col("high"), "left").select(
+    members = tied.join(broadcast_if_small(lowest_connected(edges)), first_leader == F.col("high"), "left").select(
         "signal_id",
         F.coalesce("low", first_leader, "signal_id").alias("group_id"),
         non_empty("service").alias("service"),
@@ -36,7 +37,8 @@ def correlated_signal_groups(
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.count_distinct("service").alias("service_count")
     )
-    return members.join(groups, "group_id").select("signal_id", "group_id", "group_size", "service_count")
+    sized = members.join(lookup_side(groups), "group_id")
+    return sized.select("signal_id", "group_id", "group_size", "service_count")
 
 
 def lowest_connected(edges: DataFrame) -> DataFrame:
@@ -58,7 +60,8 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", node)
+    """Dealt out anew, because a join that reuses the aggregate's partitioning cannot split a hub's edges."""
+    return edges.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", node).hint("rebalance")
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -32,11 +32,10 @@ from loglantern.operators.baselines import (
     with_baseline,
     z_score,
 )
-from loglantern.operators.matching import broadcast_if_small
+from loglantern.operators.matching import lookup_side
 from loglantern.operators.percentiles import exact_percentiles
 from loglantern.schema import EVENT_TIME
 from loglantern.settings import DEFAULTS, Settings
-from loglantern.sources.scratch import materialize
 
 
 def http_error_rate_anomalies(logs: DataFrame, as_of: AsOf, settings: Settings = DEFAULTS) -> DataFrame:
@@ -53,7 +52,7 @@ def route_latency_anomalies(logs: DataFrame, as_of: AsOf, settings: Settings = D
     """
     keys = ["service", "route"]
     timed = logs.where(is_request() & is_timed() & has_all(keys))
-    suspects = broadcast_if_small(materialize(_maybe_slow(timed, as_of, keys, settings)))
+    suspects = lookup_side(_maybe_slow(timed, as_of, keys, settings))
     series = binned(timed.join(suspects, keys, "left_semi"), as_of, settings.lookback, keys, _tail_latency)
     spikes = _firing(with_baseline(series, keys, settings.detection), z_score(), settings.detection, settings)
     slow = spikes.where((F.col("total") >= settings.min_requests) & (F.col("actual") >= settings.min_latency_ms))

@@ -1,13 +1,15 @@
 """Changes of profile metrics against the preceding window or against a baseline."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglantern.functions.clock import DAY, HOUR, MICROSECOND, ceil_time, floor_time, in_utc, shift
+from loglantern.functions.clock import DAY, HOUR, MICROSECOND, ceil_time, floor_time, in_utc, instant, next_edge, shift
+from loglantern.functions.predicates import is_error
 from loglantern.functions.values import stack_rows
+from loglantern.operators.baselines import Schedule, each_bin
 from loglantern.operators.matching import join_groups
 from loglantern.operators.periods import between, recent_windows
 from loglantern.operators.profiles import profile_windows
@@ -25,8 +27,12 @@ def metric_drift(
     metrics: Sequence[str] = DRIFT_METRICS,
     drift_percent: float = DRIFT_PERCENT,
 ) -> DataFrame:
-    """One row per metric and window whose slice also has rows in the directly preceding window."""
-    in_time = Window.partitionBy(*SERIES_KEYS).orderBy("window_start_time")
+    """One row per metric and window whose slice also has rows in the directly preceding window.
+
+    A profile with a column ``as_of`` holds one state of the windows for each instant; each is compared within itself.
+    """
+    series = [*SERIES_KEYS, *{"as_of"}.intersection(profile.columns)]
+    in_time = Window.partitionBy(*series).orderBy("window_start_time")
     earlier = {f"earlier_{name}": F.lag(name).over(in_time) for name in ["window_start_time", *metrics]}
     preceding_start = F.coalesce(
         *(
@@ -44,9 +50,11 @@ def baseline_metric_drift(
     slicing: Slicing = MONITORED,
     metrics: Sequence[str] = DRIFT_METRICS,
     drift_percent: float = DRIFT_PERCENT,
+    custom_metrics: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """One row per metric and window whose slice occurs in the logs of a calm period."""
-    baseline = profile_windows(baseline_logs, slicing.over_all_time(), metrics)
+    """One row per built-in or custom metric and window whose slice occurs in the logs of a calm period."""
+    baseline = profile_windows(baseline_logs, slicing.over_all_time(), metrics, custom_metrics)
+    metrics = [*metrics, *(custom_metrics or ())]
     earlier = baseline.select(*SLICE_KEYS, *(F.col(name).alias(f"earlier_{name}") for name in metrics))
     return _changes(join_groups(profile, earlier, SLICE_KEYS), metrics, "BASELINE", drift_percent)
 
@@ -101,6 +109,26 @@ def alert_error_rate_drift(logs: DataFrame, as_of: datetime, span: timedelta = 2
     return changes.where(F.col("drift_type").isNotNull())
 
 
+def scheduled_error_rate_drift(
+    logs: DataFrame, schedule: Schedule, interval: timedelta, span: timedelta = 2 * HOUR, slicing: Slicing = MONITORED
+) -> DataFrame:
+    """The drifted recent windows at each multiple ``as_of`` of the interval, made of the rows up to that time.
+
+    The logs are counted once, by cell and by the first time that sees them; only those counts are repeated.
+    """
+    first, end = ceil_time(schedule.start, interval), instant(schedule.end)
+    oldest = min(ceil_time(first - span, width) - width for width in slicing.widths.values())
+    seen_from = F.greatest(next_edge(slicing.time_column, interval), instant(first)).alias("seen_from")
+    cells = slicing.with_cells(between(logs, oldest, schedule.end)).groupBy(*slicing.cell_keys, seen_from)
+    counts = slicing.spread(cells.agg(F.count("*").alias("rows"), F.count_if(is_error()).alias("errors")))
+
+    # A window matters while it is recent, and while the one after it is.
+    last_use = F.least(end, shift(slicing.window_end(), span))
+    per_time = each_bin(counts, "as_of", F.col("seen_from"), last_use, interval).groupBy("as_of", *slicing.keys)
+    drift = metric_drift(per_time.agg((F.sum("errors") / F.sum("rows")).alias("error_rate")), slicing, ["error_rate"])
+    return drift.where(F.col("drift_type").isNotNull() & (F.col("window_start_time") >= shift("as_of", -span)))
+
+
 def alert_any_drift(logs: DataFrame, as_of: datetime, span: timedelta = 2 * HOUR) -> DataFrame:
     """Recent windows in which any monitored metric drifted."""
     drifted = recent_drift(logs, as_of, span).where(F.col("drift_type").isNotNull())
@@ -112,7 +140,8 @@ def _changes(pairs: DataFrame, metrics: Sequence[str], drift_type: str, drift_pe
     figures = stack_rows(
         [(F.lit(name), F.col(name).cast("double"), F.col(f"earlier_{name}").cast("double")) for name in metrics]
     )
-    compared = pairs.select(*PROFILE_KEYS, figures.alias("column_name", "metric_value", "baseline_metric_value"))
+    keys = [*{"as_of"}.intersection(pairs.columns), *PROFILE_KEYS]
+    compared = pairs.select(*keys, figures.alias("column_name", "metric_value", "baseline_metric_value"))
 
     value, earlier = F.col("metric_value"), F.col("baseline_metric_value")
     percent = F.try_divide(100 * (value - earlier), F.abs(earlier))

@@ -2,16 +2,18 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from loglantern.functions import markdown
-from loglantern.functions.clock import DAY, HOUR, MICROSECOND, in_utc, iso_text
+from loglantern.functions.clock import DAY, HOUR, MICROSECOND, in_utc, instant, iso_text, next_edge, shift
 from loglantern.functions.predicates import is_5xx
 from loglantern.functions.values import list_by_rank, plain_decimal, round_half_up
+from loglantern.operators.baselines import AsOf, Schedule, trailing_totals, within
+from loglantern.operators.matching import join_groups, lookup_side
 from loglantern.operators.periods import trailing, until
 from loglantern.operators.ranking import first_per_group, newest_first
-from loglantern.operators.scopes import attach, distinct_scopes, in_scope
+from loglantern.operators.scopes import attach, distinct_scopes, in_scope, scope_of, used_patterns
 from loglantern.operators.views import application_errors
 from loglantern.schema import EVENT_TIME
 
@@ -59,24 +61,14 @@ def with_evidence_flag(
     return attach(signals, found.withColumn("has_evidence", F.lit(True)), FILTERS).fillna({"has_evidence": False})
 
 
-def evidence_summary(signals: DataFrame, logs: DataFrame, as_of: datetime, span: timedelta = SUMMARY_SPAN) -> DataFrame:
+def evidence_summary(signals: DataFrame, logs: DataFrame, as_of: AsOf, span: timedelta = SUMMARY_SPAN) -> DataFrame:
     """Add the recent volume, server errors, mean latency and revision of each signal's service.
 
     ``latest_sha`` is the greatest revision name; ``latency_evidence`` finds the newest by time.
     """
-    total, server_errors = F.count("*"), F.count_if(is_5xx())
-    figures = (
-        trailing(logs, as_of, span)
-        .groupBy("service")
-        .agg(
-            total.alias("total"),
-            server_errors.alias("error_5xx"),
-            F.round(server_errors / total, 4).alias("error_rate"),
-            round_half_up(F.avg("duration_ms"), 1).alias("avg_ms"),
-            F.max("deployment_sha").alias("latest_sha"),
-        )
-    )
-    return signals.drop(*SUMMARY_FIGURES).join(figures, "service", "left").fillna({"total": 0})
+    figures = _service_figures(logs, as_of, span).withColumnRenamed("as_of", "run_time")
+    keys = [column for column in figures.columns if column not in SUMMARY_FIGURES]
+    return signals.drop(*SUMMARY_FIGURES).join(lookup_side(figures), keys, "left").fillna({"total": 0})
 
 
 def evidence_errors(
@@ -91,32 +83,30 @@ def evidence_errors(
 
 
 def evidence_text(
-    signals: DataFrame, logs: DataFrame, as_of: datetime, span: timedelta = EVIDENCE_SPAN, limit: int = EVIDENCE_ROWS
+    signals: DataFrame, logs: DataFrame, as_of: AsOf, span: timedelta = EVIDENCE_SPAN, limit: int = EVIDENCE_ROWS
 ) -> DataFrame:
     """Add the figures of ``evidence_summary``, and the evidence as Markdown.
 
-    The further columns are ``evidence_count``, ``has_evidence``, ``evidence_table`` (null without
-    matching rows) and ``evidence_text``.
+    The further columns are ``evidence_count``, ``has_evidence``, ``evidence_table`` (null without matching
+    rows) and ``evidence_text``. On a schedule, each signal's evidence is as of its own ``run_time``.
     """
-    header = [column for column in EVIDENCE_COLUMNS if column not in UNREPORTED_COLUMNS]
-    lines = list_by_rank("row_rank", markdown.table_row([_evidence_cell(column) for column in header]))
-    tables = (
-        _newest_per_scope(signals, trailing(logs, as_of, span), limit)
-        .groupBy("scope")
-        .agg(F.count("*").alias("evidence_count"), markdown.table(header, lines).alias("evidence_table"))
-    )
-    gathered = attach(evidence_summary(signals, logs, as_of), tables, FILTERS).fillna({"evidence_count": 0})
+    if isinstance(as_of, Schedule):
+        matches = _newest_per_run(signals, logs, as_of, span, limit).groupBy("scope", "run_time")
+    else:
+        matches = _newest_per_scope(signals, trailing(logs, as_of, span), limit).groupBy("scope")
+    return _rendered(attach(evidence_summary(signals, logs, as_of), matches.agg(*_table_of_rows()), FILTERS))
 
-    service = F.coalesce("service", F.lit(markdown.MISSING))
-    figures = {name: F.col(name) for name in SUMMARY_FIGURES}
-    figures |= {name: plain_decimal(name) for name in ("error_rate", "avg_ms")}
-    text = markdown.paragraphs(
-        F.format_string("### Newest matching log rows of `%s`", service),
-        F.coalesce("evidence_table", F.lit("No matching log rows were found.")),
-        F.format_string("### Last hour of `%s`", service),
-        F.concat_ws("\n", *(markdown.bullet(name, figure) for name, figure in figures.items())),
-    )
-    return gathered.withColumns({"has_evidence": F.col("evidence_count") > 0, "evidence_text": text})
+
+def evidence_text_of_one(signals: DataFrame, logs: DataFrame, as_of: datetime) -> DataFrame:
+    """``evidence_text`` for at most one signal, by literal filters and without any join."""
+    signal = signals.first() or Row(**dict.fromkeys(["service", *FILTERS]))
+    part, order = logs_with_evidence(signal, logs, as_of), newest_first(EVIDENCE_COLUMNS)
+    newest = trailing(_matching(signal, part), as_of, EVIDENCE_SPAN).orderBy(*order).limit(EVIDENCE_ROWS)
+    ranked = newest.withColumn("row_rank", F.row_number().over(Window.partitionBy("service").orderBy(*order)))
+    answers = [_service_figures(part, as_of, SUMMARY_SPAN), ranked.groupBy("service").agg(*_table_of_rows())]
+    figures, table = (answer.drop("service").select(F.struct("*")).scalar() for answer in answers)
+    gathered = signals.drop(*SUMMARY_FIGURES).withColumns({"figures": figures, "table": table})
+    return _rendered(gathered.select("*", "figures.*", "table.*").drop("figures", "table"))
 
 
 def logs_with_evidence(signal: Row, logs: DataFrame, as_of: datetime) -> DataFrame:
@@ -126,21 +116,83 @@ def logs_with_evidence(signal: Row, logs: DataFrame, as_of: datetime) -> DataFra
     before need not be read. Otherwise its scope reaches the scan as literal filters.
     """
     own_rows = logs.where(F.col("service") == signal.service)
-    last_hour, matching = trailing(own_rows, as_of, SUMMARY_SPAN), own_rows
-    for column in FILTERS:
-        if signal[column]:
-            matching = matching.where(F.col(column) == signal[column])
+    last_hour, matching = trailing(own_rows, as_of, SUMMARY_SPAN), _matching(signal, own_rows)
     if trailing(matching, as_of, SUMMARY_SPAN).count() >= EVIDENCE_ROWS:
         return last_hour
     return last_hour.unionByName(until(matching, in_utc(as_of) - SUMMARY_SPAN - MICROSECOND))
 
 
+def _matching(signal: Row, rows: DataFrame) -> DataFrame:
+    for column in FILTERS:
+        if signal[column]:
+            rows = rows.where(F.col(column) == signal[column])
+    return rows
+
+
+def _service_figures(logs: DataFrame, as_of: AsOf, span: timedelta) -> DataFrame:
+    sums = {
+        "total": F.count("*"),
+        "error_5xx": F.count_if(is_5xx()),
+        "timed": F.count("duration_ms"),
+        "spent_ms": F.sum("duration_ms"),
+    }
+    totals = trailing_totals(logs, as_of, span, ["service"], sums, {"greatest_sha": F.max("deployment_sha")})
+    figures = {
+        "error_rate": F.round(F.col("error_5xx") / F.col("total"), 4),
+        "avg_ms": round_half_up(F.try_divide("spent_ms", "timed"), 1),
+        "latest_sha": F.col("greatest_sha"),
+    }
+    return totals.withColumns(figures).drop("timed", "spent_ms", "greatest_sha")
+
+
 def _newest_per_scope(signals: DataFrame, logs: DataFrame, limit: int) -> DataFrame:
-    """A scope's newest rows are among the newest of each full combination of filters; only those go on."""
-    order = newest_first(EVIDENCE_COLUMNS)
-    candidates = first_per_group(logs.select(*EVIDENCE_COLUMNS), ["service", *FILTERS], order, limit)
-    matches = in_scope(candidates, distinct_scopes(signals, FILTERS))
-    return first_per_group(matches, ["scope"], order, limit, "row_rank")
+    """A first pass, on narrow columns, finds how far back any scope needs each full combination of filters.
+
+    A scope's newest rows are among the newest of its combinations. Only rows within the cutoffs are then
+    repeated and sorted with their wide columns.
+    """
+    kind, scopes, patterns = ["service", *FILTERS], distinct_scopes(signals, FILTERS), used_patterns(signals, FILTERS)
+    signalled = logs.join(scopes.select("scope.service"), "service", "left_semi")
+    times = first_per_group(signalled.select(*kind, EVENT_TIME), kind, [F.desc(EVENT_TIME)], limit)
+    with_ties = F.rank().over(Window.partitionBy("scope").orderBy(F.desc(EVENT_TIME)))
+    needed = in_scope(times, scopes, patterns).withColumn("rank", with_ties).where(F.col("rank") <= limit)
+    cutoffs = lookup_side(needed.groupBy(*kind).agg(F.min(EVENT_TIME).alias("cutoff")))
+
+    candidates = join_groups(logs.select(*EVIDENCE_COLUMNS), cutoffs, kind).where(F.col(EVENT_TIME) >= F.col("cutoff"))
+    matches = in_scope(candidates, scopes, patterns)
+    return first_per_group(matches, ["scope"], newest_first(EVIDENCE_COLUMNS), limit, "row_rank")
+
+
+def _newest_per_run(signals: DataFrame, logs: DataFrame, schedule: Schedule, span: timedelta, limit: int) -> DataFrame:
+    """A run's newest rows are among the newest that each tick is the first to see; only those meet the runs."""
+    order, scopes = newest_first(EVIDENCE_COLUMNS), distinct_scopes(signals, FILTERS)
+    first_tick = F.greatest(next_edge(), instant(schedule.start)).alias("first_tick")
+    rows = within(logs, schedule, span).select(*EVIDENCE_COLUMNS, first_tick)
+    matches = in_scope(rows, scopes, used_patterns(signals, FILTERS))
+    runs = signals.select(scope_of(FILTERS), "run_time").distinct()
+    offered = first_per_group(matches, ["scope", "first_tick"], order, limit).join(runs, "scope")
+    visible = offered.where(F.col(EVENT_TIME).between(shift("run_time", -span), F.col("run_time")))
+    return first_per_group(visible, ["scope", "run_time"], order, limit, "row_rank")
+
+
+def _table_of_rows() -> list[Column]:
+    header = [column for column in EVIDENCE_COLUMNS if column not in UNREPORTED_COLUMNS]
+    lines = list_by_rank("row_rank", markdown.table_row([_evidence_cell(column) for column in header]))
+    return [F.count("*").alias("evidence_count"), markdown.table(header, lines).alias("evidence_table")]
+
+
+def _rendered(gathered: DataFrame) -> DataFrame:
+    gathered = gathered.fillna(0, ["total", "evidence_count"])
+    service = F.coalesce("service", F.lit(markdown.MISSING))
+    figures = {name: F.col(name) for name in SUMMARY_FIGURES}
+    figures |= {name: plain_decimal(name) for name in ("error_rate", "avg_ms")}
+    text = markdown.paragraphs(
+        F.format_string("### Newest matching log rows of `%s`", service),
+        F.coalesce("evidence_table", F.lit("No matching log rows were found.")),
+        F.format_string("### Last hour of `%s`", service),
+        F.concat_ws("\n", *(markdown.bullet(name, figure) for name, figure in figures.items())),
+    )
+    return gathered.withColumns({"has_evidence": F.col("evidence_count") > 0, "evidence_text": text})
 
 
 def _evidence_cell(column: str) -> Column:

@@ -1,16 +1,16 @@
 """From signals to incidents: which to work on, where to file them, and whether a machine may fix them."""
 
 from dataclasses import dataclass
-from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.functions.clock import bin_start, instant
 from loglantern.functions.values import non_empty
+from loglantern.operators.baselines import AsOf, Schedule
 from loglantern.operators.matching import broadcast_if_small
 from loglantern.operators.ranking import first_per_group
-from loglantern.operators.signals import signal_order, strongest
+from loglantern.operators.signals import SCOPE_COLUMNS, signal_order, strongest
 
 # The remediation policy: anomaly types that a code change can cure, words that point at code, and the
 # signal severities that are grave enough.
@@ -46,17 +46,21 @@ def select_signals(inbox: DataFrame, policy: IncidentPolicy = STANDARD_POLICY) -
     return first_per_group(in_runs, ["run_time"], order, policy.signals_per_run, "signal_rank")
 
 
-def select_detected(signals: DataFrame, as_of: datetime, policy: IncidentPolicy = STANDARD_POLICY) -> DataFrame:
-    """Like ``select_signals``, for the detectors' own signals. A signal keeps its id from run to run."""
-    selected = strongest(signals.where(F.col("anomaly_score") >= policy.score_threshold), policy.signals_per_run)
-    return selected.withColumns(
-        {
-            "signal_id": F.xxhash64(*INCIDENT_KEYS),
-            "detected_at": instant(as_of),
-            "run_time": instant(as_of),
-            "signal_rank": F.row_number().over(Window.orderBy(*signal_order())),
-        }
-    )
+def select_detected(signals: DataFrame, as_of: AsOf, policy: IncidentPolicy = STANDARD_POLICY) -> DataFrame:
+    """Like ``select_signals``, for the detectors' own signals at an instant or on a schedule.
+
+    A signal keeps its id from run to run, although the times in its ``dimensions`` may move.
+    """
+    qualified, limit = signals.where(F.col("anomaly_score") >= policy.score_threshold), policy.signals_per_run
+    if not isinstance(as_of, Schedule):
+        qualified = strongest(qualified, limit).withColumn("as_of", instant(as_of))
+    scope = F.from_json("dimensions", ", ".join(f"{name} string" for name in (*SCOPE_COLUMNS, "event_type")))
+    labels = {
+        "signal_id": F.xxhash64("signal_name", "time_window_start", F.to_json(scope)),
+        "detected_at": F.col("as_of"),
+        "run_time": F.col("as_of"),
+    }
+    return first_per_group(qualified, ["as_of"], signal_order(), limit, "signal_rank").withColumns(labels).drop("as_of")
 
 
 def incident_run_metrics(selected: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglantern.functions.clock import bin_start
+from loglantern.functions.clock import DAY, bin_start, micros
 from loglantern.schema import EVENT_TIME
 
 
@@ -17,8 +17,8 @@ def newest_first(columns: Sequence[str]) -> list[Column | str]:
 def newest(rows: DataFrame, columns: Sequence[str], limit: int) -> DataFrame:
     """The event time and ``columns`` of the ``limit`` latest rows.
 
-    A first pass reads only the times. Its cutoff reaches the second scan, which then skips the wide
-    columns of all older row groups.
+    A first pass reads only the times. Its cutoff reaches the second scan, which then skips all older days
+    and the wide columns of all older row groups.
     """
     candidates = _since_nth_latest(rows, rows.select(EVENT_TIME), limit)
     return candidates.select(EVENT_TIME, *columns).orderBy(*newest_first(columns)).limit(limit)
@@ -53,4 +53,5 @@ def first_per_group(
 
 def _since_nth_latest(rows: DataFrame, times: DataFrame, n: int) -> DataFrame:
     cutoff = times.orderBy(F.desc(EVENT_TIME)).limit(n).agg(F.min(EVENT_TIME)).scalar()
-    return rows.where(F.col(EVENT_TIME) >= cutoff)
+    first_day = F.date_from_unix_date(F.floor(F.unix_micros(cutoff) / micros(DAY)).cast("int"))
+    return rows.where((F.col(EVENT_TIME) >= cutoff) & (F.col("log_date") >= first_day))

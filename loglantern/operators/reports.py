@@ -1,6 +1,6 @@
 """What a run sends out: a Markdown report for people and a JSON payload for machines."""
 
-from datetime import datetime
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from loglantern.functions import markdown
 from loglantern.functions.clock import iso_text
 from loglantern.functions.json_text import strict_object, with_raw_field
 from loglantern.functions.values import list_by_rank
+from loglantern.operators.baselines import AsOf
 from loglantern.operators.diagnosis import diagnosis_text
 from loglantern.operators.evidence import evidence_text
 from loglantern.operators.incidents import (
@@ -60,7 +61,12 @@ PAYLOAD_SOURCE = "loglantern"
 
 
 def incident_reports(
-    selected: DataFrame, logs: DataFrame, repos: DataFrame, as_of: datetime, policy: IncidentPolicy = STANDARD_POLICY
+    selected: DataFrame,
+    logs: DataFrame,
+    repos: DataFrame,
+    as_of: AsOf,
+    policy: IncidentPolicy = STANDARD_POLICY,
+    gather_evidence: Callable[..., DataFrame] = evidence_text,
 ) -> DataFrame:
     """One row per run: its strongest signal with evidence, repository, policy verdict, ``title`` and ``body``."""
     line = markdown.table_row([markdown.cell(_as_text(column)) for column in OVERVIEW_COLUMNS])
@@ -69,7 +75,7 @@ def incident_reports(
         F.count("*").alias("signal_count"), markdown.table(OVERVIEW_COLUMNS, leading_lines).alias("overview")
     )
     strongest = selected.where(F.col("signal_rank") == 1)
-    evidenced = evidence_text(strongest, logs, as_of)
+    evidenced = gather_evidence(strongest, logs, as_of)
     incidents = incident_titles(classify_incidents(route_incidents(evidenced, repos, policy.fallback_repo)))
     handoff = F.when(F.col("safe_to_automate"), "pending" if policy.handoff else "disabled").otherwise("skipped")
     reports = incidents.join(runs, "run_time").withColumn("handoff_status", handoff)

@@ -6,12 +6,16 @@ the few keys it satisfies. Signals with the same key share all the work.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.functions.values import non_empty
-from loglantern.operators.matching import broadcast_if_small
+from loglantern.operators.matching import broadcast_if_small, lookup_side
+
+# Which of the filters a scope fills.
+Pattern = Sequence[bool]
 
 
 def scope_of(filters: Sequence[str]) -> Column:
@@ -19,15 +23,25 @@ def scope_of(filters: Sequence[str]) -> Column:
     return F.struct("service", *(non_empty(column).alias(column) for column in filters)).alias("scope")
 
 
-def with_scopes(rows: DataFrame, filters: Sequence[str]) -> DataFrame:
-    """Repeat each row for every ``scope`` that would include it. A row without a service is in none."""
-    rows = rows.where(F.col("service").isNotNull())
-    anything = F.lit(None).cast("string")
-    for column in filters:
-        choices = F.when(F.col(column) != "", F.array(anything, column)).otherwise(F.array(anything))
-        rows = rows.withColumn(f"scope_{column}", F.explode(choices))
-    scope = F.struct("service", *(F.col(f"scope_{column}").alias(column) for column in filters))
-    return rows.withColumn("scope", scope).drop(*(f"scope_{column}" for column in filters))
+def with_scopes(rows: DataFrame, filters: Sequence[str], patterns: Sequence[Pattern] | None = None) -> DataFrame:
+    """Repeat each row for every ``scope``, of these patterns or of any, that would include it.
+
+    A row without a service is in none.
+    """
+
+    def scope_if_filled(pattern: Pattern) -> str:
+        fields = [f"{column if is_used else 'string(NULL)'} AS {column}" for column, is_used in zip(filters, pattern)]
+        filled = [f"{column} != ''" for column, is_used in zip(filters, pattern) if is_used]
+        return f"CASE WHEN {' AND '.join(['true', *filled])} THEN struct({', '.join(['service', *fields])}) END"
+
+    choices = [*map(scope_if_filled, patterns or product((False, True), repeat=len(filters)))]
+    scopes = F.expr(f"stack({len(choices)}, {', '.join(choices)})")
+    return rows.where(F.col("service").isNotNull()).withColumn("scope", scopes).where(F.col("scope").isNotNull())
+
+
+def used_patterns(signals: DataFrame, filters: Sequence[str]) -> list[Pattern]:
+    """The patterns that the signals use. With k filters there are at most 2^k."""
+    return signals.select(*(non_empty(column).isNotNull() for column in filters)).distinct().collect()
 
 
 def distinct_scopes(signals: DataFrame, filters: Sequence[str]) -> DataFrame:
@@ -35,12 +49,13 @@ def distinct_scopes(signals: DataFrame, filters: Sequence[str]) -> DataFrame:
     return broadcast_if_small(signals.select(scope_of(filters)).distinct())
 
 
-def in_scope(rows: DataFrame, scopes: DataFrame) -> DataFrame:
+def in_scope(rows: DataFrame, scopes: DataFrame, patterns: Sequence[Pattern] | None = None) -> DataFrame:
     """Repeat each row for every one of these scopes that includes it, given in the column ``scope``."""
     _, *filters = scopes.schema["scope"].dataType.names
-    return with_scopes(rows, filters).join(scopes, "scope", "left_semi")
+    return with_scopes(rows, filters, patterns).join(scopes, "scope", "left_semi")
 
 
 def attach(signals: DataFrame, per_scope: DataFrame, filters: Sequence[str], how: str = "left") -> DataFrame:
-    """Give each signal what was computed for its scope."""
-    return signals.withColumn("scope", scope_of(filters)).join(per_scope, "scope", how).drop("scope")
+    """Give each signal what was computed for its scope, and for its ``run_time`` if that was told apart."""
+    keys = ["scope", *{"run_time"}.intersection(per_scope.columns)]
+    return signals.withColumn("scope", scope_of(filters)).join(lookup_side(per_scope), keys, how).drop("scope")

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,8 +100,14 @@ def signal_order() -> list[Column | str]:
     return [F.desc("anomaly_score"), F.desc("ingest_timestamp"), "signal_name", "dimensions"]
 
 
-def detector_findings(logs: DataFrame, as_of: AsOf, settings: Settings = DEFAULTS) -> dict[Detector, DataFrame]:
-    """What each detector finds, in its own columns. The five that only count events share one scan."""
+def detector_findings(
+    logs: DataFrame, as_of: AsOf, settings: Settings = DEFAULTS, timed_requests: DataFrame | None = None
+) -> dict[Detector, DataFrame]:
+    """What each detector finds, in its own columns. The five that only count events share one scan.
+
+    If the logs are condensed already, ``timed_requests`` supplies the durations.
+    """
+    timed_requests = logs if timed_requests is None else timed_requests
 
     def from_counts() -> dict[Detector, DataFrame]:
         instant = None if isinstance(as_of, Schedule) else as_of
@@ -110,14 +115,14 @@ def detector_findings(logs: DataFrame, as_of: AsOf, settings: Settings = DEFAULT
         return {each: each.find(counts, as_of, settings) for each in DETECTORS if not each.needs_durations}
 
     def from_durations() -> dict[Detector, DataFrame]:
-        return {each: each.find(logs, as_of, settings) for each in DETECTORS if each.needs_durations}
+        return {each: each.find(timed_requests, as_of, settings) for each in DETECTORS if each.needs_durations}
 
     counted, timed = run_together(logs.sparkSession, [from_counts, from_durations])
     return counted | timed
 
 
 def combine_findings(findings: dict[Detector, DataFrame], keep_route: bool = False) -> DataFrame:
-    """Turn ``detector_findings`` into signals, in no particular order.
+    """Turn ``detector_findings`` into signals with their instant ``as_of``, in no particular order.
 
     Error-rate signals name their route only in ``dimensions``, which keeps them away from automatic
     remediation. ``keep_route`` fills their ``route`` column as well.
@@ -140,14 +145,16 @@ def combine_findings(findings: dict[Detector, DataFrame], keep_route: bool = Fal
         "dimensions",
         "sql_view",
         "sql_query_ref",
+        "as_of",
     )
 
 
 def recent_anomaly_signals(
-    logs: DataFrame, as_of: datetime, settings: Settings = DEFAULTS, keep_route: bool = False
+    logs: DataFrame, as_of: AsOf, settings: Settings = DEFAULTS, keep_route: bool = False
 ) -> DataFrame:
-    """The signals of all six detectors at one instant, in no particular order."""
-    return combine_findings(detector_findings(logs, as_of, settings), keep_route)
+    """The signals of all six detectors, in no particular order. On a schedule, each has its tick as ``as_of``."""
+    signals = combine_findings(detector_findings(logs, as_of, settings), keep_route)
+    return signals if isinstance(as_of, Schedule) else signals.drop("as_of")
 
 
 def strongest(signals: DataFrame, limit: int) -> DataFrame:
@@ -161,9 +168,8 @@ def active_signals(signals: DataFrame, limit: int = 50) -> DataFrame:
     return strongest(signals, limit).select(*columns)
 
 
-def first_detections(logs: DataFrame, schedule: Schedule, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each signal that fires at any tick of the schedule, with the figures of the first such tick."""
-    findings = detector_findings(logs, schedule, settings)
+def first_detections(findings: dict[Detector, DataFrame]) -> DataFrame:
+    """Each signal among the ``detector_findings`` of a schedule, with the figures of the first tick that has it."""
     firings = union_all(
         found.withColumn("signal_name", F.lit(detector.signal_name)) for detector, found in findings.items()
     )

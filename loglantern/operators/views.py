@@ -1,54 +1,78 @@
 """Five overlapping subsets of the log table, each with the columns that matter for its kind of event."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from loglantern.functions.predicates import is_deployment, is_error, is_request
+from loglantern.functions.predicates import DEPLOYMENT, LOGGED_AS_ERROR, REQUEST
 from loglantern.settings import DEFAULTS, FORWARDER, FRONTEND, Settings
 
+LOG_RELATION = "raw_logs"
+
+
+@dataclass(frozen=True)
+class View:
+    """A SQL condition on log rows, and the columns that are shown besides those of every view."""
+
+    condition: str
+    own_columns: tuple[str, ...]
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """All columns, in order."""
+        origin = ("ingest_timestamp", "source_timestamp", "service", "environment")
+        return (*origin, *self.own_columns, "insert_id", "pubsub_message_id", "log_date")
+
+    @property
+    def statement(self) -> str:
+        """The view as a query on the log table."""
+        return f"SELECT {', '.join(self.columns)} FROM {LOG_RELATION} WHERE {self.condition}"
 
-def _view(rows: DataFrame, *columns: str) -> DataFrame:
-    origin = ("ingest_timestamp", "source_timestamp", "service", "environment")
-    delivery = ("insert_id", "pubsub_message_id", "log_date")
-    return rows.select(*origin, *columns, *delivery)
+    def of(self, logs: DataFrame) -> DataFrame:
+        """The view of these logs."""
+        return logs.where(self.condition).select(*self.columns)
+
+
+def log_views(settings: Settings = DEFAULTS) -> dict[str, View]:
+    """The views, by the names under which SQL reads them."""
+
+    def from_service(name: str) -> str:
+        escaped = name.replace("\\", "\\\\").replace("'", "\\'")
+        return f"service = '{escaped}'"
+
+    request = ("method", "route", "status_code", "duration_ms", "trace_id", "request_id")
+    error = ("error_type", "error_message", "error_signature", "route", "trace_id", "request_id")
+    browser = ("page", "api_status", "error_type", "error_message", "source")
+    relay = ("error_message", "raw_envelope")
+    return {
+        "http_requests": View(REQUEST, ("deployment_sha", "severity", *request)),
+        "application_errors": View(LOGGED_AS_ERROR, ("deployment_sha", "severity", "event_type", *error)),
+        "frontend_telemetry": View(from_service(settings.frontend), ("severity", "event_type", *browser)),
+        "deployments": View(DEPLOYMENT, ("deployment_sha", "severity")),
+        "forwarder_health": View(from_service(settings.forwarder), ("severity", "event_type", *relay)),
+    }
 
 
 def http_requests(logs: DataFrame) -> DataFrame:
     """HTTP requests of all services."""
-    request = ("method", "route", "status_code", "duration_ms", "trace_id", "request_id")
-    return _view(logs.where(is_request()), "deployment_sha", "severity", *request)
+    return log_views()["http_requests"].of(logs)
 
 
 def application_errors(logs: DataFrame) -> DataFrame:
     """Error and critical events of all services."""
-    error = ("error_type", "error_message", "error_signature", "route", "trace_id", "request_id")
-    return _view(logs.where(is_error()), "deployment_sha", "severity", "event_type", *error)
+    return log_views()["application_errors"].of(logs)
 
 
 def frontend_telemetry(logs: DataFrame, frontend: str = FRONTEND) -> DataFrame:
     """Everything that browsers report."""
-    browser = ("page", "api_status", "error_type", "error_message", "source")
-    return _view(logs.where(F.col("service") == frontend), "severity", "event_type", *browser)
+    return log_views(Settings(frontend=frontend))["frontend_telemetry"].of(logs)
 
 
 def deployments(logs: DataFrame) -> DataFrame:
     """Deployment events, one per container start."""
-    return _view(logs.where(is_deployment()), "deployment_sha", "severity")
+    return log_views()["deployments"].of(logs)
 
 
 def forwarder_health(logs: DataFrame, forwarder: str = FORWARDER) -> DataFrame:
     """What the log forwarder reports about itself."""
-    own_rows = logs.where(F.col("service") == forwarder)
-    return _view(own_rows, "severity", "event_type", "error_message", "raw_envelope")
-
-
-def log_relations(logs: DataFrame, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
-    """The log table and its views, by the names under which SQL reads them."""
-    return {
-        "raw_logs": logs,
-        "http_requests": http_requests(logs),
-        "application_errors": application_errors(logs),
-        "frontend_telemetry": frontend_telemetry(logs, settings.frontend),
-        "deployments": deployments(logs),
-        "forwarder_health": forwarder_health(logs, settings.forwarder),
-    }
+    return log_views(Settings(forwarder=forwarder))["forwarder_health"].of(logs)

@@ -36,13 +36,20 @@ def dashboard_tiles(as_of: datetime, settings: Settings = DEFAULTS) -> dict[str,
 
 
 def refresh_dashboard(
-    logs: DataFrame, warehouse: Warehouse, as_of: datetime, settings: Settings = DEFAULTS
+    logs: DataFrame,
+    warehouse: Warehouse,
+    as_of: datetime,
+    settings: Settings = DEFAULTS,
+    detected: DataFrame | None = None,
 ) -> DataFrame:
     """Replace the stored dataset of every tile, and return how many rows each now has.
 
     ``logs`` stands for a fixed list of files, so all tiles show the same state of the log table.
+    ``detected`` are the signals of ``as_of``, if another job has found them already.
     """
     tiles = dashboard_tiles(as_of, settings)
+    if detected is not None:
+        tiles["active_signals"] = lambda _: signals.active_signals(detected)
 
     def refresh(name: str) -> None:
         warehouse.tile(name).replace(tiles[name](logs))

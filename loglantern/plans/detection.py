@@ -1,13 +1,16 @@
-"""The detection job and the alert job."""
+"""The detection job and the alert jobs."""
 
-from datetime import datetime
+import zlib
+from collections.abc import Collection, Mapping
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglantern.functions.clock import instant, stamp
+from loglantern.functions.clock import BIN, HOUR, in_utc, instant, stamp
 from loglantern.operators import alerts
-from loglantern.operators.drift import alert_error_rate_drift
+from loglantern.operators.baselines import AsOf, Schedule
+from loglantern.operators.drift import alert_error_rate_drift, scheduled_error_rate_drift
 from loglantern.operators.signals import (
     DETECTORS,
     combine_findings,
@@ -21,47 +24,139 @@ from loglantern.sources.warehouse import Warehouse
 COMBINED_VIEW = "recent_anomaly_signals"
 SIGNAL_VIEWS = (*(detector.view_name for detector in DETECTORS), COMBINED_VIEW)
 
+# The standard alert rules, and how often each is due on a schedule.
+ALERT_INTERVALS = {
+    "alert_http_errors": BIN,
+    "alert_frontend_errors": BIN,
+    "alert_repeated_signature": BIN,
+    "alert_deployment_errors": 2 * BIN,
+    "alert_forwarder_stale": BIN,
+    "alert_forwarder_failures": BIN,
+    "alert_any_signal": BIN,
+    "alert_error_rate_drift": HOUR,
+}
+EVALUATION_KEYS = ("alert_name", "evaluated_at")
+
 
 def define_signal_views(logs: DataFrame, as_of: datetime, settings: Settings = DEFAULTS) -> DataFrame:
     """Make each detector, and ``recent_anomaly_signals``, readable from SQL. Returns the latter."""
     findings = detector_findings(logs, as_of, settings)
     for detector, found in findings.items():
         found.drop("as_of").createOrReplaceTempView(detector.view_name)
-    signals = combine_findings(findings)
+    signals = combine_findings(findings).drop("as_of")
     signals.createOrReplaceTempView(COMBINED_VIEW)
     return signals
 
 
+def shared_signals(
+    warehouse: Warehouse, as_of: datetime, settings: Settings = DEFAULTS, detected: DataFrame | None = None
+) -> DataFrame:
+    """The signals of the warehouse's logs at an instant. The first job to ask detects them, and the others reuse them.
+
+    Signals that were ``detected`` anew take the place of those stored before, for instance after late rows.
+    """
+    table, run, day = warehouse.detections, f"{_run_id(as_of, settings)}-", in_utc(as_of).date()
+    attempts = len(table.load_ids(run))
+    if detected is not None or not attempts:
+        attempts += 1
+        signals = recent_anomaly_signals(warehouse.logs.read(), as_of, settings) if detected is None else detected
+        labels = {"run_id": F.lit(f"{run}{attempts}"), "run_date": F.lit(day)}
+        table.append(signals.withColumns(labels), f"{run}{attempts}")
+    stored = table.read().where((F.col("run_date") == day) & (F.col("run_id") == f"{run}{attempts}"))
+    return stored.drop("run_id", "run_date")
+
+
 def publish_signals(logs: DataFrame, warehouse: Warehouse, as_of: datetime, settings: Settings = DEFAULTS) -> DataFrame:
     """Run all detectors at one instant and make their findings the signal table. Returns it, strongest first."""
-    warehouse.signals.replace(define_signal_views(logs, as_of, settings))
+    return publish_detected(define_signal_views(logs, as_of, settings), warehouse, as_of, settings)
+
+
+def publish_detected(detected: DataFrame, warehouse: Warehouse, as_of: datetime, settings: Settings) -> DataFrame:
+    """Make these signals the signal table, and the ones that other jobs share for their instant."""
+    warehouse.signals.replace(shared_signals(warehouse, as_of, settings, detected))
     published = warehouse.signals.read()
     published.createOrReplaceTempView(COMBINED_VIEW)
     return published.orderBy(*signal_order())
 
 
-def alert_rules(logs: DataFrame, as_of: datetime, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
-    """The rows of each standard rule."""
-    return {
-        "alert_http_errors": alerts.alert_http_errors(logs, as_of),
-        "alert_frontend_errors": alerts.alert_frontend_errors(logs, as_of, frontend=settings.frontend),
-        "alert_repeated_signature": alerts.alert_repeated_signature(logs, as_of),
-        "alert_deployment_errors": alerts.alert_deployment_errors(logs, as_of),
-        "alert_forwarder_stale": alerts.alert_forwarder_stale(logs, as_of, forwarder=settings.forwarder),
-        "alert_forwarder_failures": alerts.alert_forwarder_failures(logs, as_of, forwarder=settings.forwarder),
-        "alert_any_signal": alerts.alert_any_signal(recent_anomaly_signals(logs, as_of, settings)),
-        "alert_error_rate_drift": alert_error_rate_drift(logs, as_of),
-    }
+def evaluate_alerts(
+    logs: DataFrame,
+    warehouse: Warehouse,
+    as_of: datetime,
+    settings: Settings = DEFAULTS,
+    rules: Collection[str] = tuple(ALERT_INTERVALS),
+    signals: DataFrame | None = None,
+) -> DataFrame:
+    """Record the chosen rules' states at ``as_of``, put fired rules in the outbox, and return the states.
+
+    A rule is evaluated once for an instant; a repeated run only completes what an earlier one left undone.
+    ``signals`` are those of ``as_of``, if they are detected already.
+    """
+    run_id = _run_id(as_of, sorted(rules))
+    if not warehouse.alert_states.has_load(run_id):
+        rows = {name: _rule_rows(name, logs, as_of, settings, signals) for name in rules}
+        warehouse.alert_states.append_new(alerts.alert_states(rows, as_of), EVALUATION_KEYS, run_id)
+    return _notify(warehouse, rules, as_of, as_of, run_id)
 
 
-def evaluate_alerts(logs: DataFrame, warehouse: Warehouse, as_of: datetime, settings: Settings = DEFAULTS) -> DataFrame:
-    """Record every rule's state at ``as_of``, put fired rules in the outbox, and return the states.
+def run_alert_schedule(
+    logs: DataFrame,
+    warehouse: Warehouse,
+    schedule: Schedule,
+    intervals: Mapping[str, timedelta] = ALERT_INTERVALS,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Like ``evaluate_alerts``, at every epoch multiple of each named rule's interval within a schedule.
 
-    An instant is evaluated once; a repeated run only completes what an earlier one left undone.
+    An evaluation sees only the rows up to its time. The logs are binned once per rule, not read once per tick.
     """
-    run_id = stamp(as_of)
+    if any(interval % BIN or interval < BIN for interval in intervals.values()):
+        raise ValueError("a rule's interval is a multiple of five minutes")
+    run_id = _run_id(schedule.start, (stamp(schedule.end), sorted(intervals.items())))
     if not warehouse.alert_states.has_load(run_id):
-        warehouse.alert_states.append(alerts.alert_states(alert_rules(logs, as_of, settings), as_of), run_id)
-    states = warehouse.alert_states.read().where(F.col("evaluated_at") == instant(as_of))
-    warehouse.alert_outbox.append(states.where("fired").select("alert_name", "evaluated_at", "payload"), run_id)
+        rows = {name: _rule_rows(name, logs, schedule, settings, interval=intervals[name]) for name in intervals}
+        warehouse.alert_states.append_new(alerts.scheduled_states(rows, schedule, intervals), EVALUATION_KEYS, run_id)
+    return _notify(warehouse, intervals, schedule.start, schedule.end, run_id)
+
+
+def _rule_rows(
+    name: str,
+    logs: DataFrame,
+    as_of: AsOf,
+    settings: Settings,
+    signals: DataFrame | None = None,
+    interval: timedelta = BIN,
+) -> DataFrame:
+    match name:
+        case "alert_http_errors":
+            return alerts.alert_http_errors(logs, as_of)
+        case "alert_frontend_errors":
+            return alerts.alert_frontend_errors(logs, as_of, frontend=settings.frontend)
+        case "alert_repeated_signature":
+            return alerts.alert_repeated_signature(logs, as_of)
+        case "alert_deployment_errors":
+            return alerts.alert_deployment_errors(logs, as_of)
+        case "alert_forwarder_stale":
+            return alerts.alert_forwarder_stale(logs, as_of, forwarder=settings.forwarder)
+        case "alert_forwarder_failures":
+            return alerts.alert_forwarder_failures(logs, as_of, forwarder=settings.forwarder)
+        case "alert_any_signal" if signals is None:
+            return alerts.alert_any_signal(recent_anomaly_signals(logs, as_of, settings))
+        case "alert_any_signal":
+            return alerts.alert_any_signal(signals)
+        case "alert_error_rate_drift" if isinstance(as_of, Schedule):
+            return scheduled_error_rate_drift(logs, as_of, interval)
+        case "alert_error_rate_drift":
+            return alert_error_rate_drift(logs, as_of)
+    raise ValueError(f"{name!r} is not one of {', '.join(ALERT_INTERVALS)}")
+
+
+def _notify(warehouse: Warehouse, rules: Collection[str], start: datetime, end: datetime, run_id: str) -> DataFrame:
+    in_run = F.col("alert_name").isin(*rules) & F.col("evaluated_at").between(instant(start), instant(end))
+    states = warehouse.alert_states.read().where(in_run)
+    warehouse.alert_outbox.append_new(states.where("fired").drop("fired", "row_count"), EVALUATION_KEYS, run_id)
     return states
+
+
+def _run_id(as_of: datetime, parameters: object) -> str:
+    return f"{stamp(as_of)}-{zlib.crc32(repr(parameters).encode()):08x}"

@@ -1,13 +1,15 @@
 """The jobs that file incidents. They write to outbox tables and call no outside service."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.functions.clock import instant, stamp
-from loglantern.operators.evidence import logs_with_evidence
+from loglantern.operators.baselines import Schedule, each_bin
+from loglantern.operators.evidence import evidence_text_of_one
 from loglantern.operators.incidents import (
     STANDARD_POLICY,
     IncidentPolicy,
@@ -16,10 +18,14 @@ from loglantern.operators.incidents import (
     select_detected,
     select_signals,
 )
+from loglantern.operators.matching import matched, unmatched
+from loglantern.operators.periods import time_range
+from loglantern.operators.ranking import first_per_group
 from loglantern.operators.reports import incident_payloads, incident_reports
 from loglantern.operators.signals import recent_anomaly_signals
-from loglantern.schema import LOG_SCHEMA
+from loglantern.schema import INBOX_SCHEMA, LOG_SCHEMA
 from loglantern.settings import DEFAULTS, Settings
+from loglantern.sources.keyed_tables import KeyedTable
 from loglantern.sources.scratch import materialize
 from loglantern.sources.warehouse import Warehouse
 from loglantern.streaming.ingestion import ingest_logs
@@ -42,6 +48,8 @@ RUN_FIGURES = (
     "top_signal",
     "top_service",
     "top_anomaly_type",
+    "time_window_start",
+    "dimensions",
     "target_repo",
     "action",
     "handoff_status",
@@ -64,23 +72,61 @@ def run_incident_workflow(
     policy: IncidentPolicy = STANDARD_POLICY,
     dry_run: bool = False,
     settings: Settings = DEFAULTS,
+    signals: DataFrame | None = None,
 ) -> IncidentRun:
-    """Detect signals, report on the strongest, file the report and record the run.
+    """Detect signals, unless those of ``as_of`` are given, file a report on the strongest, and record the run.
 
     Nothing is filed in a dry run or without a usable repository. One ``as_of`` files one report at most,
     and a bin that stays strongest over several runs is filed by the first of them only.
     """
-    selected = materialize(select_detected(recent_anomaly_signals(logs, as_of, settings), as_of, policy))
-    reports = incident_reports(selected, _logs_to_report_on(selected, logs, as_of, policy), repos, as_of, policy)
+    signals = recent_anomaly_signals(logs, as_of, settings) if signals is None else signals
+    # The selection is a few rows. In one partition, it is aggregated and joined without shuffles.
+    selected = materialize(select_detected(signals, as_of, policy)).coalesce(1)
+    reports = incident_reports(selected, logs, repos, as_of, policy, evidence_text_of_one)
     incident = materialize(reports.join(incident_run_metrics(selected), "run_time"))
 
     to_file = incident.where(is_usable_repo("target_repo")).select(*OUTBOX_COLUMNS)
     if not dry_run and not to_file.isEmpty():
-        warehouse.incident_outbox.append_new(to_file, ["signal_id"], stamp(as_of))
-    _record_run(incident, warehouse, as_of, policy, dry_run)
+        warehouse.incident_outbox.append(_not_filed(to_file, warehouse), stamp(as_of))
+    run = warehouse.spark.range(0, 1, 1, 1).select(instant(as_of).alias("run_time"))
+    _record_runs(run.withColumns(_parameters(policy, dry_run)), incident, warehouse)
     return IncidentRun(selected, incident)
 
 
+def run_incident_schedule(
+    logs: DataFrame,
+    repos: DataFrame,
+    warehouse: Warehouse,
+    schedule: Schedule,
+    policy: IncidentPolicy = STANDARD_POLICY,
+    dry_run: bool = False,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """``run_incident_workflow`` at every tick of a schedule, each on the logs up to it. Returns the runs' records.
+
+    All ticks share the passes over the logs. Runs that are recorded already keep their outcome and file nothing.
+    """
+    if policy.diagnose:
+        raise ValueError("a diagnosis is made for one instant; run the incident job at that instant")
+    one_row = warehouse.spark.range(0, 1, 1, 1).drop("id").withColumns(_parameters(policy, dry_run))
+    runs = each_bin(one_row, "run_time", instant(schedule.start), instant(schedule.end))
+    records = warehouse.incident_runs
+    pending = unmatched(runs, records.read(), runs.columns) if records.exists() else runs
+    first, last = time_range(pending, "run_time")
+    if first:
+        ticks = Schedule(first, last)
+        signals = select_detected(recent_anomaly_signals(logs, ticks, settings), ticks, policy)
+        selected = materialize(signals.join(pending, "run_time", "left_semi"))
+        reports = incident_reports(selected, logs, repos, ticks, policy)
+        incidents = materialize(reports.join(incident_run_metrics(selected), "run_time"))
+        if not dry_run:
+            usable = incidents.where(is_usable_repo("target_repo"))
+            to_file = first_per_group(usable, ["signal_id"], ["run_time"], 1).select(*OUTBOX_COLUMNS)
+            warehouse.incident_outbox.append(_not_filed(to_file, warehouse))
+        _record_runs(pending, incidents, warehouse)
+    return matched(records.read(), runs, runs.columns)
+
+
 def run_files_to_incident(
     lines: DataFrame,
     repos: DataFrame,
@@ -104,38 +150,61 @@ def file_inbox_reports(
     as_of: datetime,
     policy: IncidentPolicy = STANDARD_POLICY,
 ) -> DataFrame:
-    """File a report for each run of reported signals that has none yet, and return the outbox."""
-    reports = incident_reports(materialize(select_signals(inbox, policy)), logs, repos, as_of, policy)
-    warehouse.report_outbox.append_new(reports.select(*OUTBOX_COLUMNS), ["run_time"])
-    return warehouse.report_outbox.read()
+    """File a report for each run of reported signals, anew if later signals change it, and return the outbox."""
+
+    def report(selected: DataFrame) -> DataFrame:
+        return incident_reports(selected, logs, repos, as_of, policy).select(*OUTBOX_COLUMNS)
+
+    return _file_changed_runs(select_signals(inbox, policy), warehouse.report_outbox, report)
 
 
 def file_inbox_payloads(inbox: DataFrame, warehouse: Warehouse, policy: IncidentPolicy = STANDARD_POLICY) -> DataFrame:
-    """File a JSON notification for each run of reported signals that has none yet, and return the outbox."""
-    warehouse.payload_outbox.append_new(incident_payloads(select_signals(inbox, policy)), ["run_time"])
-    return warehouse.payload_outbox.read()
+    """Like ``file_inbox_reports``, for each run's JSON notification."""
+    return _file_changed_runs(select_signals(inbox, policy), warehouse.payload_outbox, incident_payloads)
 
 
-def _logs_to_report_on(selected: DataFrame, logs: DataFrame, as_of: datetime, policy: IncidentPolicy) -> DataFrame:
-    strongest = selected.where(F.col("signal_rank") == 1).first()
-    if strongest is None:
-        return logs.limit(0)
-    if policy.diagnose:
-        return logs.where(F.col("service") == strongest.service)
-    return logs_with_evidence(strongest, logs, as_of)
+def _file_changed_runs(selected: DataFrame, outbox: KeyedTable, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each message is stored with a hash of its run's ``selection``, by which an unchanged run is recognized."""
+    selected = materialize(selected)
+    runs = selected.groupBy("run_time").agg(F.bit_xor(F.xxhash64(*INBOX_SCHEMA.names)).alias("selection"))
+    if outbox.exists():
+        runs = materialize(unmatched(runs, outbox.read(), runs.columns))
+        selected = selected.join(runs, "run_time", "left_semi")
+    if not outbox.exists() or not runs.isEmpty():
+        outbox.upsert(write(selected).join(runs, "run_time"))
+    return outbox.read().drop("selection")
 
 
-def _record_run(
-    incident: DataFrame, warehouse: Warehouse, as_of: datetime, policy: IncidentPolicy, dry_run: bool
-) -> None:
-    parameters = {
-        "run_time": instant(as_of),
+def _not_filed(reports: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The reports whose signal is not in the outbox, from runs that have filed nothing."""
+    if not warehouse.incident_outbox.exists():
+        return reports
+    filed = warehouse.incident_outbox.read()
+    return unmatched(unmatched(reports, filed, ["signal_id"]), filed, ["run_time"])
+
+
+def _parameters(policy: IncidentPolicy, dry_run: bool) -> dict[str, Column]:
+    return {
         "score_threshold": F.lit(float(policy.score_threshold)),
         "fallback_repo": F.lit(policy.fallback_repo).cast("string"),
         "handoff": F.lit(policy.handoff),
         "dry_run": F.lit(dry_run),
     }
-    # An aggregate over the one incident gives a row even when the run found no signal.
-    figures = incident.agg(*(F.first(name).alias(name) for name in RUN_FIGURES))
-    record = figures.withColumns(parameters).fillna(0, ["anomaly_count", "critical_count"])
-    warehouse.incident_runs.append_new(record, list(parameters))
+
+
+def _record_runs(runs: DataFrame, incidents: DataFrame, warehouse: Warehouse) -> None:
+    """Record each run's figures and ``outcome``. That is read off the outbox, so a restart arrives at the same."""
+    outbox = warehouse.incident_outbox.read() if warehouse.incident_outbox.exists() else incidents.limit(0)
+    filings = outbox.select("signal_id", F.col("run_time").alias("filed_at"))
+    figures = incidents.select("run_time", "signal_id", *RUN_FIGURES).join(filings, "signal_id", "left")
+    outcome = (
+        F.when(F.isnull("signal_id"), "no_anomalies")
+        .when(~is_usable_repo("target_repo"), "no_repo")
+        .when(F.col("filed_at") != F.col("run_time"), "repeat")
+        .when(F.col("dry_run"), "dry_run")
+        .otherwise("filed")
+    )
+    filed = outcome == "filed"
+    verdict = {"outcome": outcome, "filed": filed, "handed_off": filed & (F.col("handoff_status") == "pending")}
+    records = runs.join(figures, "run_time", "left").withColumns(verdict).fillna(0, ["anomaly_count", "critical_count"])
+    warehouse.incident_runs.append_new(records, runs.columns)

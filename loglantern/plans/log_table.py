@@ -1,18 +1,22 @@
 """Setting up and maintaining the log table."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from datetime import date
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from loglantern.operators.matching import union_all
 from loglantern.operators.periods import log_dates
-from loglantern.operators.views import log_relations
-from loglantern.schema import EVENT_TIME, LOG_SCHEMA
+from loglantern.operators.views import LOG_RELATION, log_views
+from loglantern.schema import EVENT_TIME, LOG_COLUMNS, LOG_SCHEMA
 from loglantern.settings import DEFAULTS, Settings
-from loglantern.sources.tables import COMPACT, Table, check_fit
+from loglantern.sources.tables import APPEND, COMPACT, Table, check_fit
 
 CLUSTER_BY = ("service", "event_type", "severity")
 
@@ -37,20 +41,37 @@ def set_up_log_table(
     if dry_run:
         rows = spark.createDataFrame([], LOG_SCHEMA) if batch is None else batch
         check_fit(rows.schema, LOG_SCHEMA)
-        return _daily_flow(log_relations(rows, settings))
+        views = {name: view.of(rows) for name, view in log_views(settings).items()}
+        return _daily_flow({LOG_RELATION: rows} | views)
     table.create(LOG_SCHEMA)
+    define_log_views(table, settings)
     if batch is not None:
         table.append(batch, load_id)
-    names = define_log_views(table.read(), settings)
-    return _daily_flow({name: spark.table(name) for name in names})
+    return flow_through_views(spark)
 
 
-def define_log_views(logs: DataFrame, settings: Settings = DEFAULTS) -> list[str]:
-    """Make the logs and their five views readable from the session's SQL, and return their names."""
-    relations = log_relations(logs, settings)
-    for name, rows in relations.items():
-        rows.createOrReplaceTempView(name)
-    return list(relations)
+def define_log_views(table: Table, settings: Settings = DEFAULTS) -> None:
+    """Make the log table and its five views readable from the session's SQL.
+
+    They are stored as SQL text over the table's folder, so each query sees the rows of that moment, whoever wrote
+    them. A file without rows lets Spark, and any other reader, find the columns of an empty table.
+    """
+    columns_file = table.root / "log_date=1970-01-01" / f"columns.{APPEND}.parquet"
+    if not columns_file.exists():
+        content = pa.BufferOutputStream()
+        pq.write_table(to_arrow_schema(LOG_SCHEMA).empty_table().drop_columns("log_date"), content)
+        draft = table.root / "_pending" / uuid.uuid4().hex
+        draft.write_bytes(content.getvalue().to_pybytes())
+        draft.move(columns_file)
+    stored = f"SELECT {', '.join(LOG_COLUMNS)} FROM parquet.`{table.root.path.replace('`', '``')}`"
+    statements = {LOG_RELATION: stored} | {name: view.statement for name, view in log_views(settings).items()}
+    for name, statement in statements.items():
+        table.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {statement}")
+
+
+def flow_through_views(spark: SparkSession) -> DataFrame:
+    """The rows per day that SQL now finds in the log table and in each of its views."""
+    return _daily_flow({name: spark.table(name) for name in (LOG_RELATION, *log_views())})
 
 
 def compact_logs(logs: DataFrame, target: Table, rows_per_file: int | None = None) -> None:
@@ -58,20 +79,21 @@ def compact_logs(logs: DataFrame, target: Table, rows_per_file: int | None = Non
     target.replace(_clustered(logs, rows_per_file), keep_layout=True)
 
 
-def compact_days(table: Table, days: Sequence[date], rows_per_file: int | None = None) -> None:
-    """Like ``compact_logs``, for some days of a table in place. Loads into its other days may go on."""
-    table.rewrite_days(days, lambda logs: _clustered(logs, rows_per_file), COMPACT)
+def compact_days(table: Table, days: Sequence[date] | None = None, rows_per_file: int | None = None) -> None:
+    """Like ``compact_logs``, in place, for some days of a table or all. Loads may go on meanwhile."""
+    files = table.files(days)
+    table.rewrite(files, _clustered(table.read(files), rows_per_file), kind=COMPACT)
 
 
 def purge_logs(table: Table, condition: Column | str) -> list[date]:
     """Remove the rows for which the condition is true, and return the days that had any.
 
-    Only those days are rewritten, and they all change at once or not at all.
+    Only those days are rewritten, all or none of them. Rows that are loaded meanwhile are kept.
     """
     doomed = F.coalesce(F.expr(condition) if isinstance(condition, str) else condition, F.lit(False))
     days = log_dates(table.read().where(doomed))
-    if days:
-        table.rewrite_days(days, lambda logs: logs.where(~doomed))
+    if files := table.files(days):
+        table.rewrite(files, table.read(files).where(~doomed))
     return days
 
 

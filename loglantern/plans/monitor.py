@@ -1,37 +1,40 @@
 """The jobs that store the profile of the log table and its drift."""
 
-import uuid
-import zlib
+import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, time
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from loglantern.functions.clock import DAY, MICROSECOND, ceil_time, floor_time
+from loglantern.functions.clock import DAY, EPOCH, MICROSECOND, ceil_time, floor_time, micros
 from loglantern.operators import column_profiles
 from loglantern.operators.distribution_drift import category_distribution_drift, numeric_distribution_drift
-from loglantern.operators.drift import baseline_metric_drift, metric_drift
+from loglantern.operators.drift import DRIFT_METRICS, baseline_metric_drift, metric_drift
 from loglantern.operators.matching import join_groups
-from loglantern.operators.periods import log_dates, on_dates
+from loglantern.operators.periods import on_dates
 from loglantern.operators.profiles import profile_windows
 from loglantern.operators.slicing import DAILY, MONITORED, Slicing
-from loglantern.sources.tables import APPEND, COMPACT
+from loglantern.sources.scratch import materialize
 from loglantern.sources.warehouse import Warehouse
 
+PROGRESS_SCHEMA = "definition string, log_date date, fingerprint string"
+
 
 @dataclass(frozen=True)
 class Monitor:
-    """What to profile: windows and slices, and custom metrics as named SQL aggregates."""
+    """What to profile: windows and slices, and custom metrics as named SQL aggregates.
+
+    Every numeric custom metric is compared from window to window, and those in ``baseline_metrics`` with the
+    baseline too. That suits rates; a count or a maximum over a whole calm week is no yardstick for five minutes.
+    """
 
     slicing: Slicing = MONITORED
     custom_metrics: Mapping[str, str] = field(default_factory=dict)
-
-    @property
-    def bookmark(self) -> str:
-        """The start of the load ids by which a profile of this definition records how far it got."""
-        return f"monitor-{zlib.crc32(repr(self).encode()):08x}-logs-"
+    baseline_metrics: tuple[str, ...] = ()
 
     def profile(self, logs: DataFrame) -> DataFrame:
         """The built-in and custom metrics of these logs."""
@@ -55,9 +58,12 @@ def refresh_drift(
 ) -> None:
     """Derive the drift tables from the stored profile, without reading the logs again."""
     profile = warehouse.profile.read()
-    warehouse.drift.replace(metric_drift(profile, monitor.slicing))
+    numeric = [name for name in monitor.custom_metrics if isinstance(profile.schema[name].dataType, NumericType)]
+    warehouse.drift.replace(metric_drift(profile, monitor.slicing, [*DRIFT_METRICS, *numeric]))
     if baseline_logs is not None:
-        warehouse.baseline_drift.replace(baseline_metric_drift(profile, baseline_logs, monitor.slicing))
+        custom = {name: monitor.custom_metrics[name] for name in monitor.baseline_metrics}
+        drift = baseline_metric_drift(profile, baseline_logs, monitor.slicing, custom_metrics=custom)
+        warehouse.baseline_drift.replace(drift)
 
 
 def refresh_column_profiles(
@@ -74,43 +80,48 @@ def refresh_column_profiles(
 
 
 def update_profile(warehouse: Warehouse, monitor: Monitor = STANDARD_MONITOR) -> DataFrame:
-    """Bring the profile up to the current version of the log table, and return it.
-
-    Each write of the profile is labelled with the version of the logs that it covers. If rows were only
-    added since, just the groups they touch are recomputed; otherwise the profile is built anew.
-    ``change_kind`` tells whether a row is as it was first built, or how an update last wrote it.
-    """
-    covered = _covered_version(warehouse, monitor)
-    news = [commit for commit in warehouse.logs.commits() if commit.version > covered]
-    if news:
-        version = news[-1].version
-        logs, load_id = warehouse.logs.read(version), f"{monitor.bookmark}{version}-{uuid.uuid4().hex}"
-        harmless = [commit for commit in news if commit.kind in (APPEND, COMPACT)]
-        if not covered or len(harmless) != version - covered:
-            warehouse.profile.replace(monitor.profile(logs).withColumn("change_kind", F.lit("unchanged")), load_id)
-        elif loads := [commit for commit in news if commit.kind == APPEND]:
-            warehouse.profile.upsert(profile_changes(logs, warehouse.logs.read_commits(loads), monitor), load_id)
-    return warehouse.profile.read()
-
-
-def profile_changes(logs: DataFrame, arrivals: DataFrame, monitor: Monitor = STANDARD_MONITOR) -> DataFrame:
-    """The profile rows that ``arrivals``, which are part of ``logs``, insert or update.
+    """Bring the profile up to date with the log table, and return it.
 
-    Exact percentiles and distinct counts cannot be patched, so the touched days are read again.
+    A fingerprint of each day's file names records what the profile covers. Only the windows of days whose files
+    have changed are computed again; exact percentiles and distinct counts cannot be patched. ``change_kind``
+    tells whether a row is as it was first built, or how an update last wrote it.
     """
-    slicing = monitor.slicing
-    recomputed = monitor.profile(on_dates(logs, _dates_sharing_a_window(log_dates(arrivals), slicing)))
-    touched = join_groups(recomputed, slicing.add_up(arrivals, {"new_rows": F.count("*")}), slicing.keys)
-    kind = F.when(F.col("new_rows") == F.col("num_rows"), "inserted").otherwise("updated")
-    return touched.withColumn("change_kind", kind).drop("new_rows")
-
-
-def _covered_version(warehouse: Warehouse, monitor: Monitor) -> int:
-    """The version of the log table that the stored profile covers; 0 if it was made in another way."""
-    commits = [commit for commit in warehouse.profile.changes.commits() if commit.kind != COMPACT]
-    if commits and commits[-1].load_id.startswith(monitor.bookmark):
-        return int(commits[-1].load_id.removeprefix(monitor.bookmark).split("-")[0])
-    return 0
+    profile, progress, files = warehouse.profile, warehouse.profiled_days, warehouse.logs.files()
+    logs, current = warehouse.logs.read(files), _fingerprints(files, monitor)
+    covered = set(map(tuple, progress.read().collect())) if progress.exists() else set()
+    if {definition for definition, _, _ in covered} != {repr(monitor)} or "change_kind" not in profile.read().columns:
+        if covered:
+            progress.replace(progress.read().limit(0))
+        profile.replace(monitor.profile(logs).withColumn("change_kind", F.lit("unchanged")))
+    elif days := sorted({day for _, day, _ in current ^ covered}):
+        dates, touched = _dates_sharing_a_window(days, monitor.slicing), _overlaps(days, monitor.slicing)
+        stored = profile.read(since=datetime.combine(dates[0], time(), UTC)).where(touched)
+        recomputed = monitor.profile(on_dates(logs, dates)).where(touched)
+        profile.replace_part(stored, materialize(_with_change_kind(recomputed, stored, monitor.slicing)))
+    else:
+        return profile.read()
+    progress.replace(warehouse.spark.createDataFrame(sorted(current), PROGRESS_SCHEMA).coalesce(1))
+    return profile.read()
+
+
+def _fingerprints(files: list[str], monitor: Monitor) -> set[tuple[str, date, str]]:
+    by_day = groupby(files, lambda file: date.fromisoformat(file.split("/")[0].removeprefix("log_date=")))
+    return {(repr(monitor), day, hashlib.sha256(" ".join(names).encode()).hexdigest()) for day, names in by_day}
+
+
+def _with_change_kind(recomputed: DataFrame, stored: DataFrame, slicing: Slicing) -> DataFrame:
+    figures = F.struct(*recomputed.columns)
+    earlier = stored.select(*slicing.keys, figures.alias("was"), "change_kind")
+    both = join_groups(recomputed, earlier, slicing.keys, "left")
+    kind = F.when(F.isnull("was"), "inserted").when(F.col("was") != figures, "updated").otherwise(F.col("change_kind"))
+    return both.withColumn("change_kind", kind).drop("was")
+
+
+def _overlaps(days: list[date], slicing: Slicing) -> Column:
+    """A profile row's window reaches into one of these days."""
+    start, end = F.unix_micros("window_start_time"), F.unix_micros(slicing.window_end())
+    midnights = F.lit([micros(day - EPOCH.date()) for day in days])
+    return F.exists(midnights, lambda midnight: (start - micros(DAY) < midnight) & (midnight < end))
 
 
 def _dates_sharing_a_window(dates: list[date], slicing: Slicing) -> list[date]:

@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from loglantern.operators import alerts, drift
+from loglantern.operators.baselines import Schedule
 from loglantern.operators.signals import recent_anomaly_signals
-from loglantern.plans.detection import evaluate_alerts
-from loglantern.sources.snapshot import SNAPSHOT_TIME, read_logs
+from loglantern.plans.detection import evaluate_alerts, run_alert_schedule
+from loglantern.sources.snapshot import SNAPSHOT_DAY, SNAPSHOT_TIME, read_logs
 from loglantern.sources.warehouse import Warehouse
 
 
@@ -59,3 +60,9 @@ def alert_any_drift(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSH
 def alert_evaluation_job(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Record the state of all eight rules and prepare notifications for those that fire."""
     return evaluate_alerts(read_logs(spark, data_dir), Warehouse.scratch(spark), as_of)
+
+
+def alert_schedule_job(spark: SparkSession, data_dir: str, schedule: Schedule = SNAPSHOT_DAY) -> DataFrame:
+    """Check all eight rules through the day, each at its own interval, and return the history of their states."""
+    states = run_alert_schedule(read_logs(spark, data_dir), Warehouse.scratch(spark), schedule)
+    return states.select("alert_name", "evaluated_at", "fired", "row_count")

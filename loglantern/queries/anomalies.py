@@ -63,3 +63,8 @@ def error_rate_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the error-rate detector would have fired per service at several thresholds."""
     return backtest.threshold_sweep(read_logs(spark, data_dir))
+
+
+def error_rate_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every error-rate anomaly of the history: when the route recovered, and how many requests failed till then."""
+    return backtest.error_rate_recovery(read_logs(spark, data_dir))

@@ -145,3 +145,17 @@ THRESHOLD_SWEEP = f"""
     FROM ({ERROR_RATE_BACKTEST}) JOIN (SELECT unnest([1.5, 2, 3, 5])::DOUBLE AS z_threshold)
         ON anomaly_score > z_threshold + 1e-9
     GROUP BY ALL"""
+
+ERROR_RATE_RECOVERY = f"""
+    WITH bins AS (
+        SELECT {TIME_BIN}, service, route, {_FAILURE_RATE} FROM raw_logs WHERE {_ROUTED_REQUEST} GROUP BY 1, 2, 3),
+    ended AS (
+        SELECT time_bin, service, route, baseline, actual, (
+            SELECT min(time_bin) FROM bins WHERE service = fired.service AND route = fired.route
+                AND time_bin > fired.time_bin AND total >= 20 AND metric <= fired.baseline + 1e-9) AS recovered_at
+        FROM ({ERROR_RATE_BACKTEST}) fired)
+    SELECT ended.*, {minutes_between("ended.time_bin", "recovered_at")}::BIGINT AS minutes_to_recover,
+           sum(total)::BIGINT AS requests, sum(errors)::BIGINT AS failed_requests
+    FROM ended JOIN bins ON bins.service = ended.service AND bins.route = ended.route
+        AND bins.time_bin >= ended.time_bin AND (bins.time_bin < recovered_at) IS NOT FALSE
+    GROUP BY ALL"""

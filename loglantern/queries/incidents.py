@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglantern.functions.clock import HOUR
 from loglantern.operators import correlation, diagnosis, evidence, incidents
+from loglantern.operators.baselines import Schedule
 from loglantern.plans.incidents import (
     file_inbox_payloads,
     file_inbox_reports,
     run_files_to_incident,
+    run_incident_schedule,
     run_incident_workflow,
 )
-from loglantern.sources.snapshot import SNAPSHOT_TIME, read_logs, read_table, stream_table
+from loglantern.sources.snapshot import SNAPSHOT_DAY, SNAPSHOT_TIME, read_logs, read_table, stream_table
 from loglantern.sources.warehouse import Warehouse
 
 
@@ -119,6 +121,15 @@ def incident_workflow_job(spark: SparkSession, data_dir: str, as_of: datetime =
     return run.incident.select(*signal, *figures, "target_repo", "action", "failed_gates", "title", "body")
 
 
+def incident_schedule_job(spark: SparkSession, data_dir: str, schedule: Schedule = SNAPSHOT_DAY) -> DataFrame:
+    """Work through the day's five-minute runs, file each incident once, and return what each run did, or why not."""
+    logs, repos = read_logs(spark, data_dir), _repos(spark, data_dir)
+    runs = run_incident_schedule(logs, repos, Warehouse.scratch(spark), schedule)
+    figures = ["anomaly_count", "critical_count", "max_anomaly_score"]
+    signal = ["top_signal AS signal_name", "top_service AS service", "time_window_start", "dimensions"]
+    return runs.selectExpr("run_time", *figures, *signal, "target_repo", "action", "outcome", "filed_at", "handed_off")
+
+
 def files_to_incident_job(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME + 2 * HOUR) -> DataFrame:
     """Load the export lines on top of the logs, detect, and file the top incident; returns the run's signals."""
     warehouse = Warehouse.scratch(spark)

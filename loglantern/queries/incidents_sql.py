@@ -221,3 +221,26 @@ FILES_TO_INCIDENT_JOB = f"""
     SELECT signal_id::INTEGER AS signal_rank, signal_name, service, severity, time_window_start, dimensions,
            anomaly_score, baseline, actual, target_repo, action
     FROM selected LEFT JOIN verdict USING (signal_id)"""
+
+
+def incident_runs_statement(ticks: list[str]) -> str:
+    """The records of incident runs at these instants, one after the other, starting with an empty outbox."""
+    incidents = " UNION ALL ".join(
+        f"""(WITH {_selected("raw_logs", tick)}
+            SELECT {tick} AS run_time, (SELECT count(*) FROM selected) AS selected,
+                   (SELECT count(*) FROM selected WHERE severity <> 'warning') AS grave, *
+            FROM strongest JOIN verdict USING (signal_id))"""
+        for tick in ticks
+    )
+    return f"""
+        WITH incidents AS (
+            SELECT *, min(run_time) FILTER (target_repo IS NOT NULL) OVER (
+                PARTITION BY signal_name, time_window_start, service, dimensions ->> 'route', error_type,
+                    error_signature, dimensions ->> 'event_type', deployment_sha) AS filed_at
+            FROM ({incidents}))
+        SELECT run_time, coalesce(selected, 0) AS anomaly_count, coalesce(grave, 0) AS critical_count,
+               anomaly_score AS max_anomaly_score, signal_name, service, time_window_start, dimensions, target_repo,
+               action, CASE WHEN selected IS NULL THEN 'no_anomalies' WHEN target_repo IS NULL THEN 'no_repo'
+                            WHEN filed_at < run_time THEN 'repeat' ELSE 'filed' END AS outcome,
+               filed_at, outcome = 'filed' AND action = 'auto_candidate' AS handed_off
+        FROM (SELECT unnest([{", ".join(ticks)}]) AS run_time) LEFT JOIN incidents USING (run_time)"""

@@ -1,10 +1,14 @@
 """Loading, checking and maintaining the log table of a snapshot. Results go to a new scratch warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglantern.operators import deduplication, parsing, quality
+from loglantern.operators.matching import union_all
 from loglantern.operators.quality import STRICT_RULES
 from loglantern.plans import log_table
+from loglantern.schema import LOG_SCHEMA
+from loglantern.sources.scratch import materialize
 from loglantern.sources.snapshot import read_logs, read_table, stream_table
 from loglantern.sources.warehouse import Warehouse
 from loglantern.streaming import ingestion
@@ -44,10 +48,10 @@ def evolve_landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the export lines, and return them with one typed column for every field that producers sent."""
+    """Land the export lines, and return them with all their fields in a map, and the standard ones typed."""
     warehouse = Warehouse.scratch(spark)
     ingestion.land_lines(stream_table(spark, data_dir, "log_lines"), warehouse)
-    return ingestion.read_landing(warehouse)
+    return ingestion.read_landing(warehouse, list(parsing.JSON_NAMES.values()))
 
 
 def merge_new_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +90,22 @@ def purge_logs(spark: SparkSession, data_dir: str, condition: str = DRILL_TRAFFI
     table.append(read_logs(spark, data_dir))
     log_table.purge_logs(table, condition)
     return table.read()
+
+
+def log_table_maintenance_job(spark: SparkSession, data_dir: str, condition: str = DRILL_TRAFFIC) -> DataFrame:
+    """Load, extend, purge and compact one log table, and count after each stage what its views, defined once, show."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.logs.create(LOG_SCHEMA)
+    log_table.define_log_views(warehouse.logs)
+
+    def flow(stage: str) -> DataFrame:
+        return materialize(log_table.flow_through_views(spark).select(F.lit(stage).alias("stage"), "*"))
+
+    warehouse.logs.append(read_logs(spark, data_dir), load_id="snapshot")
+    loaded = flow("loaded")
+    ingestion.ingest_logs(stream_table(spark, data_dir, "log_lines"), warehouse)
+    appended = flow("appended")
+    log_table.purge_logs(warehouse.logs, condition)
+    purged = flow("purged")
+    log_table.compact_days(warehouse.logs)
+    return union_all([loaded, appended, purged, flow("compacted")])

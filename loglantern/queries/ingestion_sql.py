@@ -60,16 +60,18 @@ MERGE_NEW_LOGS = f"""
     QUALIFY insert_id IS NULL
         OR row_number() OVER (PARTITION BY insert_id ORDER BY file_time, file_name, line_no) = 1"""
 
-LOG_TABLE_SETUP_JOB = f"""
+_DAILY_FLOW = f"""
     SELECT relation_name, log_date, count(*) AS row_count,
            min(ingest_timestamp) AS first_seen, max(ingest_timestamp) AS last_seen
     FROM (SELECT *, unnest([
             'raw_logs', if({REQUEST}, 'http_requests', NULL), if({ERROR}, 'application_errors', NULL),
             if(service = 'frontend', 'frontend_telemetry', NULL), if(event_type = 'deployment', 'deployments', NULL),
             if(service = 'forwarder', 'forwarder_health', NULL)]) AS relation_name
-          FROM raw_logs)
+          FROM stored)
     WHERE relation_name IS NOT NULL GROUP BY ALL"""
 
+LOG_TABLE_SETUP_JOB = f"WITH stored AS (FROM raw_logs) {_DAILY_FLOW}"
+
 EXPECTATION_REPORT = """
     SELECT log_date, rule_name, on_failure, count(*) FILTER (holds) AS passed, count(*) - passed AS failed
     FROM raw_logs, LATERAL (VALUES
@@ -88,6 +90,12 @@ DROP_INVALID_LOGS = """
 
 COMPACT_LOGS = "FROM raw_logs"
 
-PURGE_LOGS = """
-    FROM raw_logs
-    WHERE (deployment_sha IN ('drill-a', 'drill-b') AND error_signature = 'DrillFault:/api/search') IS NOT TRUE"""
+_NO_DRILL = "(deployment_sha IN ('drill-a', 'drill-b') AND error_signature = 'DrillFault:/api/search') IS NOT TRUE"
+
+PURGE_LOGS = f"FROM raw_logs WHERE {_NO_DRILL}"
+
+_PURGED = f"FROM ({LOGS_AFTER_LOADING}) WHERE {_NO_DRILL}"
+_STAGES = {"loaded": "FROM raw_logs", "appended": LOGS_AFTER_LOADING, "purged": _PURGED, "compacted": _PURGED}
+LOG_TABLE_MAINTENANCE_JOB = " UNION ALL ".join(
+    f"SELECT '{stage}' AS stage, * FROM (WITH stored AS ({rows}) {_DAILY_FLOW})" for stage, rows in _STAGES.items()
+)

@@ -3,11 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglantern.operators import column_profiles, distribution_drift, drift, profiles
+from loglantern.operators.matching import union_all
 from loglantern.operators.ranking import in_latest_bins
-from loglantern.operators.slicing import Slicing
+from loglantern.operators.slicing import PROFILE_KEYS, Slicing
 from loglantern.plans.monitor import refresh_monitor, update_profile
+from loglantern.sources.scratch import materialize
 from loglantern.sources.snapshot import SNAPSHOT_TIME, read_logs, read_table, stream_table
 from loglantern.sources.warehouse import Warehouse
 from loglantern.streaming.ingestion import ingest_logs
@@ -39,6 +42,21 @@ def custom_metric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.profile_windows(read_logs(spark, data_dir), metrics=[], custom_metrics=DELIVERY_METRICS)
 
 
+def custom_metric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of the custom profile's four figures from window to window, and of its two rates against a calm week."""
+    rates = {"late_rate": DELIVERY_METRICS["late_row_rate"], "http_4xx_rate": DELIVERY_METRICS["http_4xx_rate"]}
+    metrics = rates | {"max_duration_ms": DELIVERY_METRICS["max_duration_ms"]}
+    profile = materialize(profiles.profile_windows(read_logs(spark, data_dir), metrics=[], custom_metrics=metrics))
+    baseline = read_table(spark, data_dir, "baseline_logs")
+    comparisons = {
+        "CONSECUTIVE": drift.metric_drift(profile, metrics=["num_rows", *metrics]),
+        "BASELINE": drift.baseline_metric_drift(profile, baseline, metrics=[], custom_metrics=rates),
+    }
+    both = union_all(rows.withColumn("comparison", F.lit(name)) for name, rows in comparisons.items())
+    figures = ["metric_value", "baseline_metric_value", "delta", "delta_pct", "drift_type"]
+    return both.select(*PROFILE_KEYS, "column_name", "comparison", *figures)
+
+
 def service_error_profile(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
     """The latest per-service error rates."""
     logs, by_service = in_latest_bins(read_logs(spark, data_dir), limit), Slicing(slices=("service",), overall=False)

@@ -51,11 +51,12 @@ INCREMENTAL_PROFILE_REFRESH = f"""
                AS change_kind
     FROM {grouped(_OLD_AND_NEW)} GROUP BY ALL"""
 
-CUSTOM_METRIC_PROFILE = f"""
-    SELECT {_GROUP}, count(*) AS num_rows,
-           count(*) FILTER (ingest_timestamp > source_timestamp + INTERVAL 5 MINUTE) / count(*) AS late_row_rate,
-           count(*) FILTER (status_code // 100 = 4) / count(*) AS http_4xx_rate, max(duration_ms) AS max_duration_ms
-    FROM {grouped()} GROUP BY ALL"""
+_DELIVERY_METRICS = """
+    count(*) AS num_rows,
+    count(*) FILTER (ingest_timestamp > source_timestamp + INTERVAL 5 MINUTE) / count(*) AS late_row_rate,
+    count(*) FILTER (status_code // 100 = 4) / count(*) AS http_4xx_rate, max(duration_ms) AS max_duration_ms"""
+
+CUSTOM_METRIC_PROFILE = f"SELECT {_GROUP}, {_DELIVERY_METRICS} FROM {grouped()} GROUP BY ALL"
 
 SERVICE_ERROR_PROFILE = f"""
     SELECT {_GROUP}, error_rate, num_rows FROM ({MONITOR_REFRESH_JOB}) WHERE slice_key = 'service'
@@ -94,30 +95,37 @@ EXACT_COLUMN_CARDINALITY = f"""
     FROM {by_column(_DAYS, _CATEGORIES)} GROUP BY ALL"""
 
 
-def _drift(baseline: str, pairing: str, drift_type: str) -> str:
+def _drift(drift_type: str, measures: str = PROFILE_METRICS, metrics: tuple[str, ...] = _DRIFT_METRICS) -> str:
+    baseline = f"(SELECT slice_key, slice_value, {measures} FROM {sliced('baseline_logs')} GROUP BY ALL)"
+    pairing = "true"
+    if drift_type == "CONSECUTIVE":
+        baseline = "profile"
+        pairing = """now.granularity = base.granularity
+            AND epoch(now.window_start_time) - seconds = epoch(base.window_start_time)"""
     return f"""
-        WITH profile AS ({MONITOR_REFRESH_JOB})
+        WITH profile AS (SELECT {_GROUP}, {measures} FROM {grouped()} GROUP BY ALL)
         SELECT now.granularity, now.window_start_time, now.slice_key, now.slice_value, now.column_name,
                now.column_value AS metric_value, base.column_value AS baseline_metric_value,
                metric_value - baseline_metric_value AS delta,
                100 * delta / nullif(abs(baseline_metric_value), 0) AS delta_pct,
                if(round(abs(delta_pct), 6) >= 50 OR baseline_metric_value = 0 AND delta <> 0, '{drift_type}', NULL)
                    AS drift_type
-        FROM {by_column(f"profile JOIN {_GRANULARITIES} USING (granularity)", _DRIFT_METRICS, "DOUBLE")} now
-        JOIN {by_column(baseline, _DRIFT_METRICS, "DOUBLE")} base
+        FROM {by_column(f"profile JOIN {_GRANULARITIES} USING (granularity)", metrics, "DOUBLE")} now
+        JOIN {by_column(baseline, metrics, "DOUBLE")} base
             ON {_SAME_SLICE} AND now.column_name = base.column_name AND {pairing}"""
 
 
-METRIC_DRIFT = _drift(
-    "profile",
-    "now.granularity = base.granularity AND epoch(now.window_start_time) - seconds = epoch(base.window_start_time)",
-    "CONSECUTIVE",
-)
+METRIC_DRIFT = _drift("CONSECUTIVE")
+
+BASELINE_METRIC_DRIFT = _drift("BASELINE")
 
-BASELINE_METRIC_DRIFT = _drift(
-    f"(SELECT slice_key, slice_value, {PROFILE_METRICS} FROM {sliced('baseline_logs')} GROUP BY ALL)",
-    "true",
-    "BASELINE",
+_DELIVERY_RATES = ("late_rate", "http_4xx_rate")
+_COMPARED = {"CONSECUTIVE": (*_DELIVERY_RATES, "num_rows", "max_duration_ms"), "BASELINE": _DELIVERY_RATES}
+CUSTOM_METRIC_DRIFT = " UNION ALL ".join(
+    f"""SELECT {_GROUP}, column_name, '{comparison}' AS comparison,
+               metric_value, baseline_metric_value, delta, delta_pct, drift_type
+        FROM ({_drift(comparison, _DELIVERY_METRICS + ", late_row_rate AS late_rate", metrics)})"""
+    for comparison, metrics in _COMPARED.items()
 )
 
 DETECTED_DRIFT = f"""

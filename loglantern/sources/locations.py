@@ -1,8 +1,11 @@
 """The few file operations that the library needs, on any file system that Spark can read."""
 
 import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +19,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        file_system, path = self.resolve()
+        return file_system.exists(path)
+
     def is_file(self) -> bool:
         """Whether this is a single file, as opposed to a folder or nothing."""
         file_system, path = self.resolve()
@@ -40,9 +48,34 @@ class Location:
         """Give this folder a name that is not taken yet."""
         file_system, path = self.resolve()
         _, target_path = target.resolve()
+        file_system.mkdirs(target_path.getParent())
         if file_system.exists(target_path) or not file_system.rename(path, target_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def move(self, target: "Location") -> None:
+        """Like ``rename``, but content if an earlier or a concurrent attempt has done it."""
+        try:
+            self.rename(target)
+        except (OSError, Py4JJavaError):
+            if not target.exists():
+                raise
+
+    def move_files(self, files: Sequence[str], target: "Location") -> None:
+        """Move files from below this folder to the same places below another."""
+        for file in files:
+            (self / file).move(target / file)
+
+    @contextmanager
+    def lock(self) -> Iterator[None]:
+        """Create this file for the length of a block, or fail if another job has."""
+        file_system, path = self.resolve()
+        if not file_system.createNewFile(path):
+            raise FileExistsError(f"another job holds {self.path}; if none is running, remove that file")
+        try:
+            yield
+        finally:
+            file_system.delete(path, False)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         file_system, path = self.resolve()

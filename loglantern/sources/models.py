@@ -8,30 +8,40 @@ from pyspark.sql import DataFrame, SparkSession
 from loglantern.functions.isolation_trees import as_trees
 from loglantern.operators.features import Scaling
 from loglantern.operators.forest import ForestParameters, Model
+from loglantern.operators.matching import union_all
+from loglantern.sources.locations import Location
 from loglantern.sources.tables import Table
 
 
 class ModelStore:
-    """Each saved model is one Parquet row and one version of a table; earlier versions are kept."""
+    """Each saved model is a table of one Parquet row, named by its version; earlier versions are kept."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path)
+        self.root = Location(spark, path)
+
+    def versions(self) -> list[int]:
+        """The versions that were saved completely, oldest first."""
+        return [version for version in sorted(map(int, self.root.glob("[0-9]*"))) if self._table(version).exists()]
 
     def save(self, model: Model, summary: dict[str, float]) -> int:
         """Store a model with the figures of its training, and return its version."""
-        version = len(self.table.commits()) + 1
+        version = max(self.versions(), default=0) + 1
         record = {"version": version, **asdict(model), "summary": summary}
-        self.table.replace(self.table.spark.createDataFrame(pa.Table.from_pylist([record])))
+        self._table(version).replace(self.root.spark.createDataFrame(pa.Table.from_pylist([record])))
         return version
 
     def load(self, version: int | None = None) -> Model | None:
         """The given version or else the latest; None if no model was ever saved."""
-        if not self.table.exists():
+        if not (version := version or max(self.versions(), default=None)):
             return None
-        record = self.table.read(version).first().asDict(recursive=True)
+        record = self._table(version).read().first().asDict(recursive=True)
         parameters, scaling = ForestParameters(**record["parameters"]), Scaling(**record["scaling"])
         return Model(parameters, scaling, as_trees(record["trees"]), record["threshold"])
 
     def history(self) -> DataFrame:
         """The parameters, threshold and training figures of every version."""
-        return self.table.read_commits(self.table.commits()).select("version", "parameters.*", "threshold", "summary.*")
+        columns = ["version", "parameters.*", "threshold", "summary.*"]
+        return union_all(self._table(version).read().select(*columns) for version in self.versions())
+
+    def _table(self, version: int) -> Table:
+        return Table(self.root.spark, (self.root / str(version)).path)

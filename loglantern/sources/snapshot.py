@@ -4,11 +4,14 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loglantern.functions.clock import DAY, floor_time
+from loglantern.operators.baselines import Schedule
 from loglantern.schema import EXPORT_LINE_SCHEMA, INBOX_SCHEMA, LOG_SCHEMA, REPO_SCHEMA, REVIEW_SCHEMA
 from loglantern.sources.files import stream_parquet
 
 # The instant at which ready-made queries look at a snapshot, unless they are given another.
 SNAPSHOT_TIME = datetime(2025, 3, 31, 22, 30, tzinfo=UTC)
+SNAPSHOT_DAY = Schedule(floor_time(SNAPSHOT_TIME, DAY), SNAPSHOT_TIME)
 
 SCHEMAS = {
     "raw_logs": LOG_SCHEMA,

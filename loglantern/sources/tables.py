@@ -1,37 +1,29 @@
-"""Parquet folders whose writes are all-or-nothing and safe to repeat.
+"""Partitioned Parquet folders whose writes are safe to repeat.
 
-Spark's own ``append`` doubles rows when a job is rerun, and its ``overwrite`` loses them when a job
-dies midway. So each write goes to a hidden folder, which is renamed into the table once complete::
+A table has the plain layout that Spark writes, so any Parquet reader sees its rows::
 
-    raw_logs/commit=00000001-replace-<id>/log_date=2025-03-30/part-....parquet
-    raw_logs/commit=00000002-append-<id>/log_date=2025-03-31/part-....parquet
+    raw_logs/log_date=2025-03-31/<load id>.append-00000-....parquet
 
-Spark does all reading and writing; this module only chooses the folders. Nothing is ever deleted, so
-running readers are not disturbed. The file system must rename folders atomically.
+Spark's own ``append`` doubles rows when a job is rerun, and its ``overwrite`` loses them when a job dies midway.
+So a load is written to a hidden folder, and one rename declares it ready. Its files are then moved in, and those
+that it replaces to ``_retired``; whoever opens the table next finishes a move that was interrupted.
 """
 
 import json
 import re
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import date, datetime
+from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loglantern.functions.clock import in_utc, instant, utc_date
 from loglantern.operators.matching import unmatched
-from loglantern.operators.periods import log_dates
-from loglantern.operators.ranking import first_per_group
-from loglantern.sources.files import file_stream
 from loglantern.sources.locations import Location
 
-# A write adds rows, replaces all rows, changes the rows of some days, or only rearranges those.
-APPEND, REPLACE, REWRITE, COMPACT = "append", "replace", "rewrite", "compact"
-SCHEMA_FILE = "_schema.json"
+# A load adds rows, changes rows, or only rearranges them.
+APPEND, CHANGE, COMPACT = "append", "change", "compact"
+SCHEMA_FILE, REPLACED_FILE = "_schema.json", "_replaced.json"
 
 
 class SchemaMismatch(ValueError):
@@ -39,21 +31,7 @@ class SchemaMismatch(ValueError):
 
 
 class ConcurrentWrite(RuntimeError):
-    """Another job wrote to a day while it was being rewritten. The rewrite had no effect and can be run again."""
-
-
-@dataclass(frozen=True)
-class Commit:
-    """One completed write."""
-
-    version: int
-    kind: str
-    load_id: str
-
-    @property
-    def folder(self) -> str:
-        """The name of the folder that holds its files."""
-        return f"commit={self.version:08d}-{self.kind}-{self.load_id}"
+    """Another job rewrote the same files first. This rewrite had no effect and can be run again."""
 
 
 def check_fit(rows: StructType, table: StructType, accept_new_columns: bool = False) -> None:
@@ -84,208 +62,116 @@ class Table:
         self.partition_by = partition_by
         self.accept_new_columns = accept_new_columns
 
-    def commits(self) -> list[Commit]:
-        """All completed writes, oldest first."""
-        parts = (name.removeprefix("commit=").split("-", 2) for name in self.root.glob("commit=*"))
-        return [Commit(int(version), kind, load_id) for version, kind, load_id in parts]
-
     def exists(self) -> bool:
         """Whether anything was ever written, if only a schema."""
-        return bool(self.commits())
+        return (self._settled() / SCHEMA_FILE).exists()
 
     def has_load(self, load_id: str) -> bool:
         """Whether the write with this id has happened."""
-        return any(commit.load_id == load_id for commit in self.commits())
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was at an earlier version."""
-        return self.read_with_commit(version).drop("commit")
+        return (self._settled() / "_loads" / load_id).exists()
 
-    def read_with_commit(self, version: int | None = None) -> DataFrame:
-        """The table with a column ``commit`` that sorts rows by when they were written."""
-        commits = [commit for commit in self.commits() if version is None or commit.version <= version]
-        return self._scan(commits, self._live_folders(commits))
+    def load_ids(self, prefix: str) -> list[str]:
+        """The ids with this beginning under which writes have happened."""
+        return (self._settled() / "_loads").glob(f"{prefix}*")
 
-    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
-        """Only the rows that these writes brought."""
-        return self._scan(commits, [commit.folder for commit in commits]).drop("commit")
+    def files(self, days: Sequence[date] | None = None) -> list[str]:
+        """The relative paths of the data files of these days, or of all."""
+        files = self._data_files(self._settled())
+        folders = tuple(f"{self.partition_by}={day}/" for day in days or ())
+        return [file for file in files if days is None or not self.partition_by or file.startswith(folders)]
 
-    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The rows as they arrived since the table was last replaced. Rewritten days are not delivered again."""
-        commits = self.commits()
-        reader = file_stream(self.spark, files_per_batch).schema(self._schema(commits).add("commit", "string"))
-        arrivals = f"{self.root.path}/commit=????????-{{{APPEND},{REPLACE}}}-*"
-        rows = reader.option("basePath", self.root.path).parquet(arrivals)
-        return rows.where(f"commit >= '{_since_replacement(commits)[0].version:08d}'").drop("commit")
+    def read(self, files: Sequence[str] | None = None) -> DataFrame:
+        """The rows stored now, or those of some ``files``."""
+        reader = self.spark.read.schema(self._schema()).option("basePath", self.root.path)
+        return reader.parquet(*([self.root.path] if files is None else [(self.root / file).path for file in files]))
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self.replace(self.spark.read.schema(schema).parquet())
+            self.append(self.spark.read.schema(schema).parquet())
 
-    def append(self, rows: DataFrame, load_id: str | None = None, keep_layout: bool = False) -> Commit:
-        """Add rows."""
-        return self._commit(APPEND, rows if keep_layout else self._in_even_files(rows), load_id)
+    def append(self, rows: DataFrame, load_id: str | None = None, keep_layout: bool = False) -> list[str] | None:
+        """Add rows. Returns their files, or None if the load had happened before."""
+        return self._load(rows if keep_layout else self._in_even_files(rows), load_id, APPEND, [])
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str], load_id: str | None = None) -> Commit:
+    def append_new(self, rows: DataFrame, keys: Sequence[str], load_id: str | None = None) -> None:
         """Add the rows whose ``keys`` are not stored yet. Null keys equal each other."""
-        return self.append(unmatched(rows, self.read(), keys) if self.exists() else rows, load_id)
-
-    def replace(self, rows: DataFrame, load_id: str | None = None, keep_layout: bool = False) -> Commit:
-        """Make ``rows`` the whole table, with their schema."""
-        return self._commit(REPLACE, rows if keep_layout else self._in_even_files(rows), load_id)
-
-    def rewrite_days(self, days: Sequence[date], change: Callable[[DataFrame], DataFrame], kind: str = REWRITE) -> None:
-        """Pass the rows of these days, with their ``commit``, through ``change`` and store them in its layout."""
-        commits, names = self.commits(), {f"{self.partition_by}={day}" for day in days}
-        version = commits[-1].version
-        rows = change(self.read_with_commit(version).where(F.col(self.partition_by).isin(list(days)))).drop("commit")
-        pending = self._write_hidden(rows, self._widened(commits, rows.schema))
-        for name in names:
-            (pending / name).make_folder()
-        already_read = {commit.folder for commit in commits}
-        if any(written & names for folder, written in self._partitions().items() if folder not in already_read):
-            raise ConcurrentWrite(f"{self.root.path} changed while some of its days were being rewritten")
-        self._publish(pending, kind, uuid.uuid4().hex)
+        self.append(unmatched(rows, self.read(), keys) if self.exists() else rows, load_id)
+
+    def replace(self, rows: DataFrame, load_id: str | None = None, keep_layout: bool = False) -> list[str] | None:
+        """Like ``append``, but make ``rows`` the whole table, with their schema."""
+        return self._load(rows if keep_layout else self._in_even_files(rows), load_id, CHANGE, None)
+
+    def rewrite(self, files: Sequence[str], rows: DataFrame, load_id: str | None = None, kind: str = CHANGE) -> None:
+        """Put ``rows``, in their layout, in the place of exactly these files. Rows that arrive meanwhile stay."""
+        self._load(rows, load_id, kind, files)
+
+    def compact(self, days: Sequence[date] | None = None) -> None:
+        """Merge the small files of these days, or of all."""
+        files = self.files(days)
+        rows = self._in_even_files(self.read(files)) if self.partition_by else self.read(files).hint("rebalance")
+        self.rewrite(files, rows, kind=COMPACT)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that only earlier versions read, for a retention policy to expire."""
-        commits, partitions = self.commits(), self._partitions()
-        live, unused = set(self._live_folders(commits)), []
-        for commit in commits[:-1]:
-            if commit.folder not in live:
-                days = {f"{commit.folder}/{name}" for name in partitions[commit.folder]}
-                unused += sorted(days - live) if days & live else [commit.folder]
-        return [(self.root / folder).path for folder in unused]
+        """The folders of replaced files, for a retention policy to expire."""
+        return [(self.root / folder).path for folder in self._settled().glob("_retired/*/files")]
 
     def _in_even_files(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gathers a small day into one file and splits a large day over many tasks."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
-    def _commit(self, kind: str, rows: DataFrame, load_id: str | None) -> Commit:
+    def _load(
+        self, rows: DataFrame, load_id: str | None, kind: str, replaced: Sequence[str] | None
+    ) -> list[str] | None:
+        """Write rows in the place of the ``replaced`` files, where None stands for all."""
         load_id = load_id or uuid.uuid4().hex
-        if not re.fullmatch(r"[\w-]+", load_id):
-            raise ValueError(f"a load id holds only letters, digits, '_' and '-', got {load_id!r}")
-        commits = self.commits()
-        if done := [commit for commit in commits if commit.load_id == load_id]:
-            return done[0]
-        schema = rows.schema if kind == REPLACE or not commits else self._widened(commits, rows.schema)
-        return self._publish(self._write_hidden(rows, schema), kind, load_id)
-
-    def _write_hidden(self, rows: DataFrame, schema: StructType) -> Location:
-        pending = self.root / "_pending" / uuid.uuid4().hex
-        rows.write.parquet(pending.path, partitionBy=self.partition_by)
-        (pending / SCHEMA_FILE).write_text(schema.json())
-        return pending
-
-    def _publish(self, pending: Location, kind: str, load_id: str) -> Commit:
-        commit = Commit(max((commit.version for commit in self.commits()), default=0) + 1, kind, load_id)
-        pending.rename(self.root / commit.folder)
-        return commit
-
-    def _widened(self, commits: Sequence[Commit], given: StructType) -> StructType:
-        stored = self._schema(commits)
+        if not re.fullmatch(r"[^\W_][\w-]*", load_id, re.ASCII):
+            raise ValueError(f"a load id is a letter or digit and then only those, '_' and '-', got {load_id!r}")
+        if self.has_load(load_id):
+            return None
+        stored = self._schema() if self.exists() else None
+        schema = rows.schema if stored is None or replaced is None else self._widened(stored, rows.schema)
+
+        pending, ready = self.root / "_pending" / uuid.uuid4().hex, self.root / "_ready" / f"{load_id}.{kind}"
+        writer = rows.write.option("mapreduce.output.basename", f"{load_id}.{kind}")
+        writer.parquet(pending.path, partitionBy=self.partition_by)
+        if schema != stored:
+            (pending / SCHEMA_FILE).write_text(schema.json())
+        written = self._data_files(pending)
+        if stored is None or replaced == []:
+            pending.rename(ready)
+        else:
+            with (self.root / "_rewriting").lock():
+                live = self.files()
+                if not set(replaced or ()) <= set(live):
+                    raise ConcurrentWrite(f"{self.root.path} was rewritten by another job meanwhile")
+                (pending / REPLACED_FILE).write_text(json.dumps(live if replaced is None else replaced))
+                pending.rename(ready)
+        self._settled()
+        return written
+
+    def _settled(self) -> Location:
+        """The table's folder, once all ready loads are moved in. Each step can be repeated, and by anyone."""
+        for label in (self.root / "_ready").glob("*"):
+            ready, retired = self.root / "_ready" / label, self.root / "_retired" / label / "files"
+            if (ready / REPLACED_FILE).exists():
+                self.root.move_files(json.loads((ready / REPLACED_FILE).read_text()), retired)
+            if (ready / SCHEMA_FILE).exists():
+                if (self.root / SCHEMA_FILE).exists():
+                    self.root.move_files([SCHEMA_FILE], retired)
+                ready.move_files([SCHEMA_FILE], self.root)
+            ready.move_files(self._data_files(ready), self.root)
+            ready.move(self.root / "_loads" / label.partition(".")[0])
+        return self.root
+
+    def _data_files(self, folder: Location) -> list[str]:
+        return folder.glob(f"{self.partition_by}=*/*-*.parquet" if self.partition_by else "*-*.parquet")
+
+    def _widened(self, stored: StructType, given: StructType) -> StructType:
         check_fit(given, stored, self.accept_new_columns)
         return StructType([*stored, *(field for field in given if field.name not in stored.names)])
 
-    def _schema(self, commits: Sequence[Commit]) -> StructType:
-        if not commits:
-            raise FileNotFoundError(f"there is no table at {self.root.path}")
-        return StructType.fromJson(json.loads((self.root / commits[-1].folder / SCHEMA_FILE).read_text()))
-
-    def _partitions(self) -> dict[str, set[str]]:
-        """The names of the day folders within each write's folder."""
-        partitions = defaultdict(set)
-        for path in self.root.glob("commit=*/*=*"):
-            folder, name = path.split("/")
-            partitions[folder].add(name)
-        return partitions
-
-    def _live_folders(self, commits: Sequence[Commit]) -> list[str]:
-        """Everything since the last replacement, except for days that a later write stored anew."""
-        commits = _since_replacement(commits)
-        if all(commit.kind in (APPEND, REPLACE) for commit in commits):
-            return [commit.folder for commit in commits]
-        live, partitions, rewritten = [], self._partitions(), set()
-        for commit in reversed(commits):
-            live += [f"{commit.folder}/{name}" for name in sorted(partitions[commit.folder] - rewritten)]
-            if commit.kind in (REWRITE, COMPACT):
-                rewritten |= partitions[commit.folder]
-        return live
-
-    def _scan(self, commits: Sequence[Commit], folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema(commits).add("commit", "string"))
-        paths = [(self.root / folder).path for folder in folders]
-        return reader.option("basePath", self.root.path).parquet(*paths)
-
-
-def _since_replacement(commits: Sequence[Commit]) -> Sequence[Commit]:
-    return commits[max((place for place, commit in enumerate(commits) if commit.kind == REPLACE), default=0) :]
-
-
-class KeyedTable:
-    """A table with one row per key, changed by upserts.
-
-    An upsert writes only the changed rows, and a read takes the latest row of each key. Rows are
-    partitioned by the date of ``time_key``, one of the keys.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], time_key: str):
-        self.changes = Table(spark, path, partition_by="key_date")
-        self.keys = tuple(keys)
-        self.time_key = time_key
-
-    def exists(self) -> bool:
-        """Whether anything was ever written."""
-        return self.changes.exists()
-
-    def has_load(self, load_id: str) -> bool:
-        """Whether the write with this id has happened."""
-        return self.changes.has_load(load_id)
-
-    def read(self, since: datetime | None = None) -> DataFrame:
-        """The current rows, optionally only those whose ``time_key`` is at or after ``since``."""
-        commits = self.changes.commits()
-        rows = self.changes.read_with_commit(commits[-1].version if commits else None)
-        if since is not None:
-            recent = F.col(self.time_key) >= instant(since)
-            rows = rows.where(recent & (F.col("key_date") >= in_utc(since).date()))
-        if len(_since_replacement(commits)) > 1:
-            rows = self._latest(rows)
-        return rows.where(~F.col("withdrawn")).drop("withdrawn", "key_date", "commit")
-
-    def upsert(self, rows: DataFrame, load_id: str | None = None, withdraw_if: Column | bool = False) -> None:
-        """Insert or update rows with distinct keys; those that meet ``withdraw_if`` remove their key instead."""
-        self.changes.append(self._as_changes(rows, withdraw_if), load_id)
-
-    def replace(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self.changes.replace(self._as_changes(rows, False), load_id)
-
-    def replace_since(self, rows: DataFrame, since: datetime, load_id: str | None = None) -> None:
-        """Make ``rows`` the part of the table from ``since`` on, writing only the differences."""
+    def _schema(self) -> StructType:
         if not self.exists():
-            self.upsert(rows, load_id)
-            return
-        stored = self.read(since)
-        changed = self._as_changes(unmatched(rows, stored, rows.columns), False)
-        gone = self._as_changes(unmatched(stored, rows, self.keys), True)
-        self.changes.append(changed.unionByName(gone), load_id)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that only earlier versions read, for a retention policy to expire."""
-        return self.changes.superseded_folders()
-
-    def compact(self, days: Sequence[date] | None = None) -> None:
-        """Keep only the latest row of each key on these days, or on all, so that reads have less to resolve."""
-
-        def current(rows: DataFrame) -> DataFrame:
-            return self._latest(rows).where(~F.col("withdrawn")).hint("rebalance", "key_date")
-
-        self.changes.rewrite_days(days or log_dates(self.changes.read(), "key_date"), current, COMPACT)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, self.keys, [F.desc("commit")], 1, "recency").drop("recency")
-
-    def _as_changes(self, rows: DataFrame, withdrawn: Column | bool) -> DataFrame:
-        return rows.withColumns({"withdrawn": F.lit(withdrawn), "key_date": utc_date(self.time_key)})
+            raise FileNotFoundError(f"there is no table at {self.root.path}")
+        return StructType.fromJson(json.loads((self.root / SCHEMA_FILE).read_text()))

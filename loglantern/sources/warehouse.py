@@ -5,10 +5,13 @@ from pyspark.sql import SparkSession
 from loglantern.operators.incidents import INCIDENT_KEYS
 from loglantern.operators.signals import SIGNAL_IDENTITY
 from loglantern.operators.slicing import PROFILE_KEYS
+from loglantern.sources.keyed_tables import KeyedTable
 from loglantern.sources.locations import Location
 from loglantern.sources.models import ModelStore
 from loglantern.sources.scratch import scratch_folder
-from loglantern.sources.tables import KeyedTable, Table
+from loglantern.sources.tables import Table
+
+BIN_KEYS = ("time_bin", "service", "route")
 
 
 class Warehouse:
@@ -28,12 +31,15 @@ class Warehouse:
 
         # Detection and alerts
         self.signals = Table(spark, f"{root}/signals")
+        self.detections = Table(spark, f"{root}/detections", partition_by="run_date")
         self.alert_states = Table(spark, f"{root}/alert_states")
         self.alert_outbox = Table(spark, f"{root}/alert_outbox")
         self.condensed_logs = Table(spark, f"{root}/condensed_logs", partition_by="log_date")
         self.signal_history = KeyedTable(spark, f"{root}/signal_history", SIGNAL_IDENTITY, "time_bin")
-        self.request_counts = Table(spark, f"{root}/request_counts", partition_by="log_date")
-        self.metric_bins = KeyedTable(spark, f"{root}/metric_bins", ["time_bin", "service", "route"], "time_bin")
+        self.signal_durations = Table(spark, f"{root}/signal_durations", partition_by="log_date")
+        self.signal_bins = KeyedTable(spark, f"{root}/signal_bins", BIN_KEYS, "time_bin")
+        self.request_durations = Table(spark, f"{root}/request_durations", partition_by="log_date")
+        self.metric_bins = KeyedTable(spark, f"{root}/metric_bins", BIN_KEYS, "time_bin")
         self.http_alerts = KeyedTable(spark, f"{root}/http_alerts", ["window_start", "service"], "window_start")
         self.outages = Table(spark, f"{root}/outages")
 
@@ -41,11 +47,12 @@ class Warehouse:
         self.incidents = KeyedTable(spark, f"{root}/incidents", INCIDENT_KEYS, "time_window_start")
         self.incident_outbox = Table(spark, f"{root}/incident_outbox")
         self.incident_runs = Table(spark, f"{root}/incident_runs")
-        self.report_outbox = Table(spark, f"{root}/report_outbox")
-        self.payload_outbox = Table(spark, f"{root}/payload_outbox")
+        self.report_outbox = KeyedTable(spark, f"{root}/report_outbox", ["run_time"], "run_time")
+        self.payload_outbox = KeyedTable(spark, f"{root}/payload_outbox", ["run_time"], "run_time")
 
         # Monitoring and the anomaly model
         self.profile = KeyedTable(spark, f"{root}/profile", PROFILE_KEYS, "window_start_time")
+        self.profiled_days = Table(spark, f"{root}/profiled_days")
         self.drift = Table(spark, f"{root}/drift")
         self.baseline_drift = Table(spark, f"{root}/baseline_drift")
         self.completeness = Table(spark, f"{root}/completeness")
@@ -62,11 +69,11 @@ class Warehouse:
         """A new, empty warehouse in the shared scratch folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def tables(self) -> dict[str, Table | KeyedTable]:
+    def tables(self) -> dict[str, Table]:
         """The tables that exist, by name. A dashboard tile is named ``dashboard_`` and its dataset."""
         tiles = Location(self.spark, f"{self.root}/dashboard").glob("*")
         named = vars(self) | {f"dashboard_{dataset}": self.tile(dataset) for dataset in tiles}
-        tables = {name: table for name, table in named.items() if isinstance(table, Table | KeyedTable)}
+        tables = {name: table for name, table in named.items() if isinstance(table, Table)}
         return {name: table for name, table in tables.items() if table.exists()}
 
     def tile(self, dataset: str) -> Table:

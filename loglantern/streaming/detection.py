@@ -9,21 +9,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglantern.functions.clock import BIN, floor_time, in_utc, instant, stamp
+from loglantern.functions.predicates import is_request
 from loglantern.operators.baselines import Schedule
 from loglantern.operators.condensing import condense, detector_input
-from loglantern.operators.periods import between, time_range
-from loglantern.operators.signals import first_detections
+from loglantern.operators.periods import time_range
+from loglantern.operators.signals import Detector, combine_findings, detector_findings, first_detections
+from loglantern.schema import EVENT_TIME
 from loglantern.settings import DEFAULTS, Settings
-from loglantern.sources.scratch import materialize, temporary_stages
+from loglantern.sources.scratch import materialize
 from loglantern.sources.warehouse import Warehouse
+from loglantern.streaming.metrics import RequestMetrics
 from loglantern.streaming.runner import Batch, run_stream
 
 
+def signals_from_bins(warehouse: Warehouse, tick: datetime, settings: Settings = DEFAULTS) -> DataFrame:
+    """``recent_anomaly_signals`` at a bin edge, from what a ``SignalTracker`` has stored and without the logs."""
+    return combine_findings(_stored_findings(warehouse, Schedule(tick, tick), settings)).drop("as_of")
+
+
 class SignalTracker:
     """Stores each signal once, with the figures of the tick at which it first fires.
 
-    Arriving logs are condensed and kept. A batch then evaluates the ticks that have become due, along
-    with those that its late rows can change, all in one pass. Only the differences are written.
+    Arriving logs are kept as counts and latencies per bin, from which the baselines come. A batch then evaluates
+    the ticks that have become due, along with those that its late rows can change. Only differences are written.
     """
 
     def __init__(
@@ -39,36 +47,55 @@ class SignalTracker:
         self.clock = clock
 
     def run(self, logs: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow the log stream. A single run also evaluates due ticks for which no rows arrived."""
-        relevant = detector_input(logs, self.settings)
-        query = run_stream(relevant, self.warehouse.checkpoint("signal_history"), self._store, every)
-        if not every and self.warehouse.condensed_logs.exists():
-            with temporary_stages():
-                self._evaluate(self._next_tick())
-        return query
+        """Follow the log stream. Ticks are evaluated as they pass, also when no logs arrive."""
+        # Spark runs a batch only if a source has news. This source always has, and contributes no rows.
+        pulse = logs.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        no_rows = pulse.where("value < 0").select(F.col("timestamp").alias(EVENT_TIME))
+        relevant = detector_input(logs, self.settings).unionByName(no_rows, allowMissingColumns=True)
+        return run_stream(relevant, self.warehouse.checkpoint("signal_history"), self._store, every)
 
     def _store(self, batch: Batch) -> None:
-        table = self.warehouse.condensed_logs
-        load = table.append(condense(batch.rows, self.settings, keep_durations=True), batch.load_id, keep_layout=True)
-        earliest, _ = time_range(between(table.read_commits([load]), self.start - self.settings.history, self.end))
-        next_tick = self._next_tick()
-        self._evaluate(min(next_tick, earliest or next_tick))
-
-    def _evaluate(self, changed_from: datetime) -> None:
-        """Bring up to date all signals that can fire at a tick from ``changed_from`` on."""
-        last_tick = min(self.end, floor_time(self.clock()))
-        changed_from = max(changed_from, self.start)
-        if changed_from > last_tick:
+        earliest, latest = time_range(batch.rows)
+        if earliest or not self.warehouse.signal_bins.exists():
+            self.warehouse.condensed_logs.append(condense(batch.rows, self.settings), batch.load_id)
+            _request_metrics(self.warehouse).add(batch.rows.where(is_request()), batch.load_id)
+
+        next_tick, last_tick = self._next_tick(), min(self.end, floor_time(self.clock()))
+        if earliest is None:
+            self._evaluate(next_tick, last_tick)
+        elif (reach := floor_time(latest + self.settings.history)) >= next_tick:
+            self._evaluate(min(earliest, next_tick), last_tick)
+        else:
+            self._evaluate(earliest, reach)
+            self._evaluate(next_tick, last_tick)
+
+    def _evaluate(self, first_change: datetime, last_change: datetime) -> None:
+        """Bring up to date all signals that can fire at a tick between the two instants."""
+        first_change = max(first_change, self.start)
+        if first_change > last_change:
             return
-        # Such signals are about bins from one detection period earlier, and may have fired since then.
-        first_bin = floor_time(changed_from - max(self.settings.detection, self.settings.deployment_detection))
-        ticks = Schedule(max(self.start, first_bin), last_tick)
-        found = first_detections(self.warehouse.condensed_logs.read(), ticks, self.settings)
-        signals = materialize(found.where(F.col("time_bin") >= instant(first_bin)))
+        # Such signals are about bins from one detection period earlier, and may fire up to one period later.
+        period = max(self.settings.detection, self.settings.deployment_detection)
+        first_bin = floor_time(first_change - period)
+        last_tick = max(last_change, min(floor_time(last_change + period), self._next_tick() - BIN))
+        findings = _stored_findings(self.warehouse, Schedule(max(self.start, first_bin), last_tick), self.settings)
+
+        in_bins = F.col("time_bin").between(instant(first_bin), instant(last_change))
+        signals, history = materialize(first_detections(findings).where(in_bins)), self.warehouse.signal_history
+        stored = history.read(since=first_bin).where(in_bins) if history.exists() else signals.limit(0)
         progress = f"{stamp(self.start)}-{(last_tick - self.start) // BIN + 1}-{uuid.uuid4().hex}"
-        self.warehouse.signal_history.replace_since(signals, first_bin, progress)
+        history.replace_part(stored, signals, progress)
 
     def _next_tick(self) -> datetime:
         """Each write is labelled with the schedule's start and the ticks done, so a restart goes on from there."""
-        labels = (commit.load_id.split("-") for commit in self.warehouse.signal_history.changes.commits())
-        return self.start + BIN * max((int(label[1]) for label in labels if label[0] == stamp(self.start)), default=0)
+        labels = self.warehouse.signal_history.load_ids(f"{stamp(self.start)}-")
+        return self.start + BIN * max((int(label.split("-")[1]) for label in labels), default=0)
+
+
+def _request_metrics(warehouse: Warehouse) -> RequestMetrics:
+    return RequestMetrics(warehouse.signal_bins, warehouse.signal_durations)
+
+
+def _stored_findings(warehouse: Warehouse, ticks: Schedule, settings: Settings) -> dict[Detector, DataFrame]:
+    timed = _request_metrics(warehouse).timed_requests(ticks.start - settings.lookback, ticks.start)
+    return detector_findings(warehouse.condensed_logs.read(), ticks, settings, timed)

@@ -1,6 +1,6 @@
 """Loading a stream of export lines into the log table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -43,7 +43,7 @@ def ingest_logs(
 
     def store(batch: Batch) -> None:
         write = Table.replace if refreshes and batch.number == 0 else Table.append
-        landed = warehouse.landing.read_commits([write(warehouse.landing, _parsed(batch), batch.load_id)])
+        landed = _landed(batch, warehouse.landing, write)
         logs, rejected = split_lines(landed, require_time)
         outputs = {
             warehouse.logs: drop_invalid(logs, rules),
@@ -60,8 +60,7 @@ def land_lines(lines: DataFrame, warehouse: Warehouse, every: str | None = None)
     """Only the landing step of ``ingest_logs``, to study a new producer's fields in a warehouse of its own."""
 
     def store(batch: Batch) -> None:
-        landed = warehouse.landing.read_commits([warehouse.landing.append(_parsed(batch), batch.load_id)])
-        warehouse.landing_fields.append(observe_fields(landed), batch.load_id)
+        warehouse.landing_fields.append(observe_fields(_landed(batch, warehouse.landing, Table.append)), batch.load_id)
 
     return run_stream(lines, warehouse.checkpoint("landing"), store, every)
 
@@ -84,9 +83,16 @@ def landing_schema(warehouse: Warehouse) -> DataFrame:
     return evolve_landing_schema(warehouse.landing_fields.read())
 
 
-def read_landing(warehouse: Warehouse) -> DataFrame:
-    """The landing table with one typed column per field."""
-    return landing_columns(warehouse.landing.read(), landing_schema(warehouse))
+def read_landing(warehouse: Warehouse, fields: Sequence[str] = ()) -> DataFrame:
+    """The landing table: all fields in one map, and a typed column for each of the named ``fields`` that has landed."""
+    return landing_columns(warehouse.landing.read(), landing_schema(warehouse), fields)
+
+
+def _landed(batch: Batch, landing: Table, write: Callable) -> DataFrame:
+    """The batch as it was stored. One that comes again is parsed again, as its files may have been compacted."""
+    parsed = _parsed(batch)
+    files = write(landing, parsed, batch.load_id)
+    return materialize(parsed) if files is None else landing.read(files)
 
 
 def _parsed(batch: Batch) -> DataFrame:

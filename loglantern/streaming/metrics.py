@@ -1,54 +1,86 @@
 """Five-minute request metrics, kept current from the log stream."""
 
+from dataclasses import dataclass
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loglantern.functions.clock import bin_start
-from loglantern.functions.predicates import is_failure, is_timed
+from loglantern.functions.clock import EPOCH, HOUR, bin_start, in_utc, instant, micros, utc_date
+from loglantern.functions.predicates import is_failure, is_request, is_timed
 from loglantern.operators.matching import broadcast_if_small, join_groups, matched
 from loglantern.operators.percentiles import exact_percentiles
-from loglantern.operators.periods import log_dates, on_dates
-from loglantern.operators.views import http_requests
+from loglantern.operators.periods import on_dates
 from loglantern.schema import EVENT_TIME
+from loglantern.sources.keyed_tables import KeyedTable
 from loglantern.sources.scratch import materialize
+from loglantern.sources.tables import Table
 from loglantern.sources.warehouse import Warehouse
 from loglantern.streaming.runner import Batch, run_stream
 
-BIN_KEYS = ("time_bin", "service", "route")
 
+@dataclass(frozen=True)
+class RequestMetrics:
+    """Volume, error rate and exact p95 latency per bin and route.
 
-def request_counts(requests: DataFrame) -> DataFrame:
-    """Requests (as ``weight``) and errors per bin, route and duration. Counts of batches add up."""
-    duration = F.when(is_timed(), F.col("duration_ms")).alias("duration_ms")
-    groups = requests.withColumn("time_bin", bin_start()).groupBy("log_date", *BIN_KEYS, duration)
-    return groups.agg(F.count("*").alias("weight"), F.count_if(is_failure()).alias("errors"))
+    Counts add up, so a batch adds its own to the stored ``bins``. A percentile needs all durations of its bin. As
+    stream state they would grow without bound in one task, so they are kept in a table, ordered by the hour, of
+    which a batch reads only the hours that it touches.
+    """
 
+    bins: KeyedTable
+    durations: Table
 
-def bin_metrics(counts: DataFrame) -> DataFrame:
-    """Volume, error rate and exact p95 latency per bin and route, from ``request_counts``."""
-    volume = counts.groupBy(*BIN_KEYS).agg(F.sum("weight").alias("requests"), F.sum("errors").alias("errors"))
-    rates = volume.withColumn("error_rate", F.col("errors") / F.col("requests"))
-    latency = exact_percentiles(counts, BIN_KEYS, "duration_ms", {"p95_ms": 0.95})
-    timed = latency.withColumnRenamed("value_count", "timed_requests")
-    return join_groups(rates, timed, BIN_KEYS, "left").fillna({"timed_requests": 0})
+    def add(self, requests: DataFrame, load_id: str) -> None:
+        """Update every bin that these requests fall into, however late they are."""
+        if self.bins.has_load(load_id):
+            return
+        keys, hour = self.bins.keys, F.floor(F.unix_micros(EVENT_TIME) / micros(HOUR)).alias("hour")
+        timed = requests.where(is_timed()).select(hour, EVENT_TIME, "service", "route", "duration_ms", "log_date")
+        self.durations.append(timed.sortWithinPartitions("log_date", "hour"), load_id, keep_layout=True)
 
+        binned = requests.withColumn("time_bin", bin_start()).groupBy(*keys, hour)
+        counts = binned.agg(F.count("*").alias("requests"), F.count_if(is_failure()).alias("errors"))
+        durations = self.durations.read().withColumn("time_bin", bin_start())
+        if self.bins.exists():
+            counts = materialize(counts)
+            hours = [hour for (hour,) in counts.select("hour").distinct().collect()]
+            durations = matched(in_hours(durations, hours), broadcast_if_small(counts.select(*keys)), keys)
+            both = counts.unionByName(self.bins.lookup(counts), allowMissingColumns=True)
+            counts = both.groupBy(*keys).agg(F.sum("requests").alias("requests"), F.sum("errors").alias("errors"))
 
-def store_metric_bins(logs: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Upsert the metrics of every bin that a batch touches, however late its rows are.
+        rates = counts.drop("hour").withColumn("error_rate", F.col("errors") / F.col("requests"))
+        latency = exact_percentiles(durations, keys, "duration_ms", {"p95_ms": 0.95})
+        metrics = join_groups(rates, latency.withColumnRenamed("value_count", "timed_requests"), keys, "left")
+        self.bins.upsert(metrics.fillna({"timed_requests": 0}), load_id)
 
-    An exact percentile needs all durations of its bin. As stream state they would grow without bound in
-    one task, so they are kept as counts in a table, of which a batch reads only its own dates.
-    """
+    def timed_requests(self, since: datetime, detailed_since: datetime) -> DataFrame:
+        """Input for the latency detector. Before the bin edge ``detailed_since``, a bin is one row with its p95."""
+        earlier = self.bins.read(since=since).where(F.col("time_bin") < instant(detailed_since))
+        summaries = earlier.select("time_bin", utc_date("time_bin"), "service", "route", "p95_ms", "timed_requests")
+        summaries = summaries.toDF(EVENT_TIME, "log_date", "service", "route", "duration_ms", "weight")
+        detailed = self.durations.read().where(
+            (F.col("log_date") >= in_utc(detailed_since).date())
+            & (F.col("hour") >= (in_utc(detailed_since) - EPOCH) // HOUR)
+            & (F.col(EVENT_TIME) >= instant(detailed_since))
+        )
+        requests = summaries.unionByName(detailed.drop("hour").withColumn("weight", F.lit(1)))
+        return requests.withColumn("event_type", F.lit("http_request"))
+
+
+def in_hours(durations: DataFrame, hours: list[int]) -> DataFrame:
+    """The stored durations of these hours since the epoch, by filters that skip folders and row groups."""
+    dates = sorted({(EPOCH + hour * HOUR).date() for hour in hours})
+    return on_dates(durations, dates).where(F.col("hour").isin(hours))
+
+
+def store_metric_bins(logs: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Keep the table of ``RequestMetrics`` current."""
+    metrics = RequestMetrics(warehouse.metric_bins, warehouse.request_durations)
 
     def store(batch: Batch) -> None:
-        table, counts = warehouse.request_counts, materialize(request_counts(batch.rows))
-        load = table.append(counts, batch.load_id, keep_layout=True)
-        if load.version > 1:
-            earlier = on_dates(table.read(load.version - 1), log_dates(counts))
-            touched = broadcast_if_small(counts.select(*BIN_KEYS).distinct())
-            counts = counts.unionByName(matched(earlier, touched, BIN_KEYS))
-        warehouse.metric_bins.upsert(bin_metrics(counts), batch.load_id)
+        metrics.add(batch.rows, batch.load_id)
 
     columns = [EVENT_TIME, "log_date", "service", "route", "status_code", "severity", "duration_ms"]
-    return run_stream(http_requests(logs).select(*columns), warehouse.checkpoint("metric_bins"), store, every)
+    return run_stream(logs.where(is_request()).select(*columns), warehouse.checkpoint("metric_bins"), store, every)

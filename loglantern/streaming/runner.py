@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loglantern.sources.scratch import temporary_stages
-from loglantern.sources.tables import KeyedTable, Table
+from loglantern.sources.tables import Table
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -57,7 +57,7 @@ def run_stream(
 def run_stateful_stream(
     rows: DataFrame,
     checkpoint: str,
-    table: Table | KeyedTable,
+    table: Table,
     write: Callable[[DataFrame, str], None],
     every: str | None = None,
     output_mode: str = "append",

@@ -96,11 +96,11 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 
 @contextmanager
 def stopping(table: Table, writes: int = 0, too_late: bool = False) -> Iterator[None]:
-    """The job in the block dies after ``writes`` writes to the table: just before the next shows, or just after."""
+    """The job in the block dies after ``writes`` writes to the table: just before the next is ready, or after."""
     rename, seen = Location.rename, count()
 
     def failing_rename(pending: Location, target: Location) -> None:
-        doomed = target.path.startswith(f"{table.root.path}/") and next(seen) >= writes
+        doomed = target.path.startswith(f"{table.root.path}/_ready/") and next(seen) >= writes
         if too_late or not doomed:
             rename(pending, target)
         if doomed:

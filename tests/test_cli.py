@@ -55,7 +55,9 @@ def test_a_drill_is_loaded_detected_filed_and_purged(run, warehouse, tmp_path):
     assert run("""purge 'deployment_sha = "drill"'""") == "rewrote 2025-03-31\n"
     run("compact")
     assert warehouse.logs.read().count() == 1
-    assert all(line.startswith(warehouse.logs.root.path) for line in run("superseded").splitlines())
+    superseded = run("superseded").splitlines()
+    assert all("/_retired/" in line for line in superseded)
+    assert sum(line.startswith(warehouse.logs.root.path) for line in superseded) == 2
 
 
 def test_rows_that_a_rule_drops_stay_in_the_landing_table(run, warehouse, tmp_path):
@@ -81,7 +83,7 @@ def test_the_other_jobs_fill_their_tables(run, warehouse, tmp_path):
     filled = {name for name, table in warehouse.tables().items() if not table.read().isEmpty()}
     assert filled == {
         *("logs", "profile", "drift", "model_scores", "report_outbox", "payload_outbox"),
-        *("incidents", "request_counts", "metric_bins"),
+        *("incidents", "request_durations", "metric_bins", "profiled_days"),
     }
 
 
@@ -104,9 +106,13 @@ def test_alerts_dashboard_and_retraining(spark, run, warehouse, tmp_path):
     review = {"service": "backend", "started_at": ago(minutes=5), "ended_at": NOW, "verdict": "confirmed"}
     write_parquet(tmp_path / "reviews.parquet", [review], REVIEW_SCHEMA)
 
+    assert "TRIGGERED" not in run(f"alerts {AS_OF} --rules alert_forwarder_stale")
     assert "TRIGGERED" in run(f"alerts {AS_OF}")
+    assert warehouse.alert_states.read().count() == 8
     run(f"dashboard {AS_OF} --output {tmp_path}/tiles")
     assert len(Warehouse(spark, f"{tmp_path}/tiles").tables()) == 14
+    assert "28.0" in run(f"incident {AS_OF} --dry-run")
+    assert len(warehouse.detections.load_ids("")) == 1, "the three jobs share one detection"
     run(f"model --trees 5 --reviews {tmp_path}/reviews.parquet {AS_OF}")
     assert values(warehouse.models.history(), "training_rows") == [3]
     assert warehouse.model_scores.read().count() == 2

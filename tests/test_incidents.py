@@ -7,7 +7,13 @@ import pytest
 
 from loglantern.functions.clock import BIN
 from loglantern.operators.diagnosis import diagnosis_text
-from loglantern.operators.evidence import SUMMARY_FIGURES, evidence_text, logs_with_evidence, with_evidence_flag
+from loglantern.operators.evidence import (
+    SUMMARY_FIGURES,
+    evidence_text,
+    evidence_text_of_one,
+    logs_with_evidence,
+    with_evidence_flag,
+)
 from loglantern.operators.incidents import IncidentPolicy, classify_incidents, route_incidents
 from loglantern.plans.incidents import file_inbox_payloads, file_inbox_reports, run_incident_workflow
 from loglantern.queries import incidents, incidents_sql
@@ -94,7 +100,7 @@ def test_one_signal_needs_only_a_part_of_the_logs(spark, recent_matches, rows_re
     inbox, logs = frame(spark, [signal(1, route="/cart", error_type="")], INBOX_SCHEMA), frame(spark, older + recent)
     part = logs_with_evidence(inbox.first(), logs, NOW)
     assert part.count() == rows_read
-    assert rows_of(evidence_text(inbox, part, NOW)) == rows_of(evidence_text(inbox, logs, NOW))
+    assert rows_of(evidence_text_of_one(inbox, logs, NOW)) == rows_of(evidence_text(inbox, logs, NOW))
 
 
 def test_cells_are_escaped_and_then_cut_by_code_points(spark):
@@ -170,8 +176,8 @@ def test_the_workflow_files_an_outage_once_across_a_restart_and_the_next_run(spa
 
     filed = values(warehouse.incident_outbox.read(), "run_time", "target_repo", "labels")
     assert filed == [(NOW, "shop/api", ["anomaly", "observability", "critical"])]
-    recorded = values(warehouse.incident_runs.read(), "run_time", "anomaly_count", "action")
-    assert sorted(recorded) == [(NOW, 1, "issue_only"), (NOW + BIN, 1, "issue_only")]
+    recorded = values(warehouse.incident_runs.read(), "run_time", "anomaly_count", "action", "filed", "outcome")
+    assert sorted(recorded) == [(NOW, 1, "issue_only", True, "filed"), (NOW + BIN, 1, "issue_only", False, "repeat")]
 
 
 @pytest.mark.parametrize(
@@ -183,4 +189,5 @@ def test_runs_that_file_nothing_are_still_recorded(spark, warehouse, repo, optio
     run = run_incident_workflow(frame(spark, outage()), repos(spark, backend=repo), warehouse, NOW, **options)
     assert run.incident.count() == signals
     assert not warehouse.incident_outbox.exists()
-    assert values(warehouse.incident_runs.read(), "anomaly_count", "dry_run") == [(signals, "dry_run" in options)]
+    recorded = values(warehouse.incident_runs.read(), "anomaly_count", "dry_run", "filed")
+    assert recorded == [(signals, "dry_run" in options, False)]

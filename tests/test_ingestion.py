@@ -61,7 +61,7 @@ def test_a_restart_loses_and_doubles_nothing_in_any_table(exports, warehouse, to
         ingest_logs(exports.stream(files_per_batch=1), warehouse)
     ingest_logs(exports.stream(), warehouse)
 
-    assert stored_ids(warehouse) == sorted(values(read_landing(warehouse), "insertId")) == ["a", "b"]
+    assert stored_ids(warehouse) == sorted(values(read_landing(warehouse, ["insertId"]), "insertId")) == ["a", "b"]
     rejected = values(warehouse.quarantine.read(), "file_name", "line_no", "reason")
     assert sorted(rejected) == [("1.jsonl", 2, "blank"), ("2.jsonl", 2, "malformed")]
     checks = warehouse.expectations.read().where("rule_name = 'valid_severity'")
@@ -74,7 +74,7 @@ def test_the_landing_table_grows_and_widens_without_losing_values(exports, wareh
     assert dict(values(landing_schema(warehouse), "field_name", "inferred_type")) == {"retries": "long", "wait": "long"}
     exports.add("2.jsonl", {"retries": "many", "wait": 2.5, "Wait": True})
     ingest_logs(exports.stream(), warehouse)
-    landed = values(read_landing(warehouse).orderBy("_file_name"), "retries", "wait", "Wait_")
+    landed = values(read_landing(warehouse, ["retries", "wait"]).orderBy("_file_name"), "retries", "wait", "Wait_")
     assert landed == [("1", 2.0, None), ("many", 2.5, True)]
 
 
@@ -84,9 +84,18 @@ def test_landed_rows_give_back_the_exported_objects(spark, odd_dir):
     assert len(landed) == len(lines)
     for line in lines:
         row = landed[line["file_name"], line["line_no"]]
+        row = dict(row["_fields"]) | row
         assert all(row[name] in (value, json.dumps(value)) for name, value in json.loads(line["line_text"]).items())
 
 
+def test_every_value_of_a_very_wide_line_lands_as_written(exports, warehouse):
+    fields = {f"field{number}": f"{number}.10" for number in range(6000)}
+    exports.add("1.jsonl", "{" + ",".join(f'"{name}": {value}' for name, value in fields.items()) + "}")
+    ingest_logs(exports.stream(), warehouse)
+    ((landed, typed),) = values(read_landing(warehouse, ["field5999"]), "_fields", "field5999")
+    assert (dict(landed), typed) == (fields, 5999.1)
+
+
 def test_lines_keep_their_numbers_when_many_tasks_share_a_file(spark, exports, warehouse):
     for name in ("1.jsonl", "2.jsonl"):
         exports.add(name, *(f"line {number}" for number in range(1, 401)))
@@ -104,7 +113,7 @@ def test_a_full_refresh_rebuilds_the_tables_and_later_runs_go_on_from_it(exports
     exports.add("2.jsonl", event("new"))
     ingest_logs(exports.stream(), warehouse)
     assert stored_ids(warehouse) == ["new", "repaired"]
-    assert "typo" not in read_landing(warehouse).columns
+    assert "typo" not in read_landing(warehouse, ["typo"]).columns
 
 
 def test_a_continuous_run_picks_up_files_as_they_come(exports, warehouse):

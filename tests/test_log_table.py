@@ -23,6 +23,18 @@ def test_setting_up_again_keeps_the_rows_and_sql_reads_the_views(spark, warehous
     assert values(spark.sql("SELECT route FROM http_requests"), "route") == ["/cart"]
 
 
+def test_views_that_were_defined_on_the_empty_table_follow_it(spark, warehouse):
+    def routes():
+        return sorted(values(spark.sql("SELECT route FROM http_requests WHERE log_date > '2025-01-01'"), "route"))
+
+    set_up_log_table(warehouse.logs)
+    assert routes() == []
+    warehouse.logs.append(frame(spark, [request(), request(ago(days=3), route="/drill")]))
+    assert routes() == ["/cart", "/drill"]
+    purge_logs(warehouse.logs, "route = '/drill'")
+    assert routes() == ["/cart"]
+
+
 @pytest.mark.parametrize("dry_run", [False, True])
 def test_a_batch_that_does_not_fit_is_refused(spark, warehouse, dry_run):
     rows = frame(spark, [request()])

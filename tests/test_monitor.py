@@ -11,9 +11,21 @@ from loglantern.operators.profiles import profile_windows
 from loglantern.operators.slicing import Slicing
 from loglantern.plans.log_table import compact_days, purge_logs
 from loglantern.plans.monitor import Monitor, refresh_monitor, update_profile
-from loglantern.queries import monitoring
+from loglantern.queries import monitoring, monitoring_sql
 from loglantern.sources.snapshot import read_table
-from tests.support import NOW, ago, assert_same_rows, frame, request, requests, rows_of, stopping, values
+from tests.support import (
+    NOW,
+    ago,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    request,
+    requests,
+    rows_of,
+    stopping,
+    values,
+    write_snapshot,
+)
 
 DAILY_KEYS = ("window_start_time", "slice_key", "slice_value", "column_name")
 BY_SERVICE = Monitor(Slicing(("1 day",), ("service",), overall=False))
@@ -90,7 +102,8 @@ def test_drift_needs_adjacent_windows_and_a_change_of_half_or_from_zero(spark):
 
 def test_a_custom_monitor_stores_each_window_once(spark, warehouse):
     logs = frame(spark, [request(ago(hours=1), duration_ms=10.0), request(NOW, duration_ms=30.0)])
-    monitor = Monitor(Slicing(("1 hour",), ("status_code >= 500",), overall=False), {"slowest": "max(duration_ms)"})
+    metrics = {"slowest": "max(duration_ms)", "last_route": "max(route)"}
+    monitor = Monitor(Slicing(("1 hour",), ("status_code >= 500",), overall=False), metrics, ("slowest",))
     baseline = frame(spark, [request(duration_ms=10.0)])
     with stopping(warehouse.drift):
         refresh_monitor(logs, warehouse, monitor, baseline)
@@ -99,22 +112,24 @@ def test_a_custom_monitor_stores_each_window_once(spark, warehouse):
     assert sorted(values(profile, "slice_value", "slowest")) == [("false", 10.0), ("false", 30.0)]
     for table, kind in ((warehouse.drift, "CONSECUTIVE"), (warehouse.baseline_drift, "BASELINE")):
         drifted = table.read().where("drift_type IS NOT NULL")
-        assert values(drifted, "column_name", "delta_pct", "drift_type") == [("p95_duration_ms", 200.0, kind)]
+        expected = [("p95_duration_ms", 200.0, kind), ("slowest", 200.0, kind)]
+        assert sorted(values(drifted, "column_name", "delta_pct", "drift_type")) == expected
 
 
 def test_an_update_writes_only_the_touched_windows_even_after_compaction_and_a_stop(spark, warehouse):
     old = [request(ago(days=days), duration_ms=10.0, service=None) for days in (1, 2)]
     warehouse.logs.append(frame(spark, old))
     update_profile(warehouse, BY_SERVICE)
+    untouched = warehouse.profile.files([ago(days=2).date()])
     warehouse.logs.append(frame(spark, [request(ago(days=1), duration_ms=30.0, service=None), request(NOW)]))
     compact_days(warehouse.logs, [ago(days=1).date()])
-    with stopping(warehouse.profile.changes, too_late=True):
+    with stopping(warehouse.profile, too_late=True):
         update_profile(warehouse, BY_SERVICE)
 
     profile = update_profile(warehouse, BY_SERVICE).orderBy("window_start_time")
     assert values(profile, "num_rows", "change_kind") == [(1, "unchanged"), (2, "updated"), (1, "inserted")]
     assert_same_rows(rows_of(profile.drop("change_kind")), rows_of(BY_SERVICE.profile(warehouse.logs.read())))
-    assert warehouse.profile.changes.read().count() == 4
+    assert untouched and set(untouched) <= set(warehouse.profile.files())
 
 
 def test_an_update_starts_over_after_a_purge_or_with_another_definition(spark, warehouse):
@@ -124,3 +139,11 @@ def test_an_update_starts_over_after_a_purge_or_with_another_definition(spark, w
     assert values(update_profile(warehouse, BY_SERVICE), "slice_value") == ["backend"]
     by_route = Monitor(Slicing(("1 day",), ("route",), overall=False))
     assert values(update_profile(warehouse, by_route), "slice_value") == ["/cart"]
+
+
+@pytest.mark.parametrize("last", [ago(minutes=25), ago(minutes=20)], ids=["cut on the hour", "cut within an hour"])
+def test_the_latest_windows_are_whole_although_older_bins_are_not_read(spark, tmp_path, last):
+    rows = [request(last - step * HOUR / 12, severity=["INFO", "ERROR"][step > 48]) for step in range(70)]
+    folder = write_snapshot(tmp_path, raw_logs=rows)
+    profile = monitoring.service_error_profile(spark, folder)
+    assert assert_matches_sql(profile, folder, monitoring_sql.SERVICE_ERROR_PROFILE) == 50

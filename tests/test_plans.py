@@ -53,7 +53,8 @@ def test_feeds_keep_only_their_top_rows_per_task_and_push_a_cutoff_into_the_scan
     plan = plan_of(lambda: errors.recent_errors(logs))
     assert "TakeOrderedAndProject" in plan
     assert "Exchange" not in plan
-    assert re.search(r"DataFilters: .*ingest_timestamp#\d+ >= Subquery", plan)
+    assert re.search(r"DataFilters: .*ingest_timestamp#\d+ >= (Reused)?Subquery", plan)
+    assert re.search(r"log_date#\d+ >= date_from_unix_date", plan)
 
 
 def test_copies_of_an_event_are_dropped_before_the_shuffle(logs, plan_of):

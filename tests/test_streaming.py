@@ -2,19 +2,20 @@
 
 import random
 from collections import Counter
-from itertools import count
+from itertools import chain, count, repeat
 
 import pytest
 
-from loglantern.functions.clock import BIN
+from loglantern.functions.clock import BIN, EPOCH, HOUR
 from loglantern.operators.baselines import Schedule
 from loglantern.queries import streams, streams_sql
+from loglantern.queries.anomalies_sql import RECENT_ANOMALY_SIGNALS
 from loglantern.schema import INBOX_SCHEMA, LOG_SCHEMA
 from loglantern.sources.files import stream_parquet
 from loglantern.sources.snapshot import read_logs
 from loglantern.streaming.deduplication import store_unique_logs
-from loglantern.streaming.detection import SignalTracker
-from loglantern.streaming.metrics import store_metric_bins
+from loglantern.streaming.detection import SignalTracker, signals_from_bins
+from loglantern.streaming.metrics import in_hours, store_metric_bins
 from loglantern.streaming.watches import track_incidents, watch_forwarder, watch_http_errors
 from tests.odd_rows import odd_logs, odd_signals
 from tests.support import (
@@ -77,7 +78,7 @@ def assert_one_copy_each(kept, given):
 def test_shuffled_batches_and_a_restart(deliver, warehouse, odd_dir, job, table_name, statement, too_late):
     rows, schema = (odd_signals(), INBOX_SCHEMA) if job is track_incidents else (odd_logs(), LOG_SCHEMA)
     stream, table = deliver(*in_shuffled_batches(rows), schema=schema), getattr(warehouse, table_name)
-    with stopping(getattr(table, "changes", table), writes=1, too_late=too_late):
+    with stopping(table, writes=1, too_late=too_late):
         job(stream, warehouse)
     job(stream, warehouse)
     assert assert_matches_sql(table.read(), odd_dir, statement)
@@ -96,11 +97,37 @@ def test_deduplication_of_the_sample_logs(spark, sample_dir):
     assert_one_copy_each(streams.stream_deduplicate_logs(spark, sample_dir), read_logs(spark, sample_dir))
 
 
-def test_a_maximum_delay_forgets_old_ids(deliver, warehouse):
-    first = [log(ago(days=5), insert_id="a"), log(ago(days=5), insert_id="a"), log(ago(hours=1), insert_id="b")]
-    for rows in (first, [log(NOW, insert_id="a"), log(NOW, insert_id="b")]):
-        store_unique_logs(deliver(rows), warehouse, max_delay="1 day")
-    assert sorted(values(warehouse.unique_logs.read(), "insert_id")) == ["a", "a", "b"]
+def test_an_event_counts_once_however_late_it_or_its_copy_comes(deliver, warehouse):
+    for rows in ([log(NOW, insert_id="a")], [log(ago(days=90), insert_id=name) for name in "ab"]):
+        store_unique_logs(deliver(rows), warehouse)
+    assert sorted(values(warehouse.unique_logs.read(), "insert_id")) == ["a", "b"]
+
+
+def test_only_the_touched_hours_of_the_stored_durations_are_read(deliver, warehouse):
+    store_metric_bins(deliver(*(requests(ago(hours=hours), 50, duration_ms=1.0) for hours in (3, 0))), warehouse)
+    touched = in_hours(warehouse.request_durations.read(), [(NOW - EPOCH) // HOUR])
+    assert len(touched.collect()) == 50
+    scan = touched._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 50
+
+
+def test_signals_from_stored_bins_equal_those_from_the_logs(deliver, warehouse, odd_dir):
+    SignalTracker(warehouse, Schedule(NOW, NOW), clock=lambda: NOW - BIN).run(deliver(odd_logs()))
+    for table in warehouse.tables().values():
+        table.compact()
+    assert assert_matches_sql(signals_from_bins(warehouse, NOW), odd_dir, RECENT_ANOMALY_SIGNALS)
+
+
+def test_a_continuous_run_stores_a_signal_when_its_tick_passes_without_new_logs(deliver, warehouse):
+    times = chain([NOW - 2 * BIN], repeat(NOW))
+    query = SignalTracker(warehouse, Schedule(NOW, NOW), clock=lambda: next(times)).run(deliver(outage()), "1 second")
+    try:
+        for _ in range(300):
+            if warehouse.signal_history.exists() or query.awaitTermination(1):
+                break
+    finally:
+        query.stop()
+    assert values(warehouse.signal_history.read(), "first_detected_at", "anomaly_score") == [(NOW, 28.0)]
 
 
 def test_late_healthy_requests_withdraw_an_alert(deliver, warehouse):

@@ -1,12 +1,17 @@
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from loglantern.plans.log_table import compact_days, purge_logs
+from loglantern.sources.keyed_tables import KeyedTable
+from loglantern.sources.locations import Location
+from loglantern.sources.log_stream import SourceChanged, follow_logs
 from loglantern.sources.scratch import materialize, scratch_folder, temporary_stages
-from loglantern.sources.tables import ConcurrentWrite, KeyedTable, SchemaMismatch, Table
+from loglantern.sources.tables import ConcurrentWrite, SchemaMismatch, Table
 from loglantern.streaming.runner import run_stream
 from tests.support import NOW, ago, frame, log, stopping, values
 
@@ -38,11 +43,13 @@ def test_a_stopped_write_changes_nothing(warehouse, events):
     assert ids(warehouse.logs.read()) == ["b"]
 
 
-def test_a_reader_keeps_the_state_it_opened(warehouse, events):
-    warehouse.logs.append(events(a=NOW))
-    opened = warehouse.logs.read()
-    warehouse.logs.replace(events(b=NOW))
-    assert ids(opened) == ids(warehouse.logs.read(version=1)) == ["a"]
+def test_a_write_that_stops_while_moving_in_is_finished_by_the_next_reader(spark, warehouse, events):
+    table = warehouse.logs
+    table.append(events(a=NOW, gone=YESTERDAY))
+    with stopping(table, too_late=True):
+        table.replace(events(b=NOW), "again")
+    assert ids(table.read()) == ids(spark.read.parquet(table.root.path)) == ["b"]
+    assert table.has_load("again")
 
 
 def test_new_columns_are_accepted_only_on_request(spark, tmp_path):
@@ -62,42 +69,85 @@ def test_a_missing_table_is_named(warehouse):
         warehouse.logs.read()
 
 
-def test_a_rewrite_never_hides_rows_that_arrive_meanwhile(warehouse, events):
-    table = warehouse.logs
+def test_rows_that_arrive_at_the_last_moment_of_a_rewrite_survive_it(warehouse, events):
+    table, rename = warehouse.logs, Location.rename
     table.append(events(a=YESTERDAY))
 
-    def while_loading(**times):
-        return lambda rows: table.append(events(**times)) and rows
+    def load_first(pending, target):
+        if "/_ready/" in target.path and target.path.endswith("compact"):
+            table.append(events(late=YESTERDAY))
+        rename(pending, target)
+
+    with mock.patch.object(Location, "rename", load_first):
+        compact_days(table)
+    assert ids(table.read()) == ["a", "late"]
+
 
-    table.rewrite_days([YESTERDAY.date()], while_loading(b=NOW))
+def test_of_two_overlapping_rewrites_the_second_is_refused(warehouse, events):
+    table = warehouse.logs
+    files = table.append(events(a=NOW))
+    with (table.root / "_rewriting").lock(), pytest.raises(FileExistsError):
+        table.compact()
+    table.compact()
     with pytest.raises(ConcurrentWrite):
-        table.rewrite_days([YESTERDAY.date()], while_loading(late=YESTERDAY))
-    assert ids(table.read()) == ["a", "b", "late"]
+        table.rewrite(files, events(a=NOW))
+    assert ids(table.read()) == ["a"]
 
 
-def test_superseded_folders_can_be_expired(warehouse, events):
+def test_superseded_folders_can_be_expired(spark, warehouse, events):
     table = warehouse.logs
     table.append(events(replaced=NOW))
     table.replace(events(a=NOW, gone=YESTERDAY))
-    table.append(events(also_gone=YESTERDAY))
-    table.rewrite_days([YESTERDAY.date()], lambda rows: rows.limit(0))
+    table.append(events(gone=YESTERDAY))
+    purge_logs(table, "insert_id = 'gone'")
     table.append(events(late=YESTERDAY))
 
-    assert len(table.superseded_folders()) == 3
+    assert len(table.superseded_folders()) == 2
     for folder in table.superseded_folders():
         shutil.rmtree(folder)
-        assert ids(table.read()) == ["a", "late"]
+        assert ids(table.read()) == ids(spark.read.parquet(table.root.path)) == ["a", "late"]
     assert table.superseded_folders() == []
 
 
-def test_a_stream_delivers_each_arrival_once(warehouse, events):
-    table, seen = warehouse.logs, []
+@pytest.fixture
+def news(warehouse):
+    """What the stream of this name delivers now."""
+
+    def deliver(name, rows=None):
+        seen, checkpoint = [], warehouse.checkpoint(name)
+        rows = follow_logs(warehouse.logs, checkpoint) if rows is None else rows
+        run_stream(rows, checkpoint, lambda batch: seen.extend(ids(batch.rows)))
+        return seen
+
+    return deliver
+
+
+def test_a_stream_delivers_each_row_once_across_compactions(warehouse, events, news):
+    table = warehouse.logs
     table.append(events(replaced=NOW))
     table.replace(events(a=NOW))
-    table.rewrite_days([NOW.date()], lambda rows: rows)
+    compact_days(table)
+    assert news("old") == ["a"]
     table.append(events(b=YESTERDAY))
-    run_stream(table.read_stream(), warehouse.checkpoint("test"), lambda batch: seen.extend(ids(batch.rows)))
-    assert seen == ["a", "b"]
+    compact_days(table)
+    table.append(events(c=NOW))
+    assert news("old") == ["b", "c"]
+
+    purge_logs(table, "insert_id = 'b'")
+    for folder in table.superseded_folders():
+        shutil.rmtree(folder)
+    assert news("new") == ids(table.read()) == ["a", "c"]
+
+
+def test_a_stream_fails_rather_than_double_replaced_rows(warehouse, events, news):
+    warehouse.logs.append(events(a=NOW))
+    running = follow_logs(warehouse.logs, warehouse.checkpoint("watch"))
+    assert news("watch", running) == ["a"]
+    warehouse.logs.replace(events(a=NOW))
+    with pytest.raises(Exception, match="purged or replaced"):
+        news("watch", running)
+    with pytest.raises(SourceChanged):
+        news("watch")
 
 
 def test_upserts_update_and_withdraw_keys_also_null_ones(spark, tmp_path):
@@ -110,8 +160,8 @@ def test_upserts_update_and_withdraw_keys_also_null_ones(spark, tmp_path):
     assert sorted(values(table.read(), "n")) == [1, 5, 6]
     table.compact()
     assert sorted(values(table.read(), "n")) == [1, 5, 6]
-    table.replace_since(rows((NOW, "a", 1), (NOW, "d", 7)), since=NOW)
-    assert sorted(values(table.read(), "n")) == [1, 6, 7]
+    table.replace_part(table.read(since=NOW), rows((NOW, "a", 1), (NOW, "d", 7)))
+    assert sorted(values(spark.read.parquet(str(tmp_path)), "n")) == [1, 6, 7]
 
 
 def test_stages_go_to_the_shared_folder_and_a_block_removes_only_its_own(spark):
