@@ -34,6 +34,7 @@ def correlated_signal_groups(
         F.coalesce("low", first_leader, "signal_id").alias("group_id"),
         non_empty("service").alias("service"),
     )
+    members = materialize(members.hint("rebalance"))
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.count_distinct("service").alias("service_count")
     )

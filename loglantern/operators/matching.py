@@ -15,14 +15,14 @@ ROW_OVERHEAD = 48
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
-    """Measure one side of a join, and mark it for broadcast if it is within the limit.
+    """Measure one side of a join, and mark it for broadcast if it is under the limit.
 
     The other side is then not shuffled, so its hot keys do no harm. A larger side is left to a shuffle
     join, whose skewed partitions adaptive execution splits. The side is computed twice; store a costly one.
     """
     limit = int(side.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     (size,) = side.selectExpr(f"coalesce(sum(octet_length(to_json(struct(*))) + {ROW_OVERHEAD}), 0)").first()
-    return F.broadcast(side) if size <= limit else side
+    return F.broadcast(side) if size < limit else side
 
 
 def lookup_side(side: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ T = TypeVar("T")
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Adaptive execution describes the plan anew after every stage. The short form takes a fraction of the time.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot key of a shuffle join even if the aggregate that follows must then shuffle again.
