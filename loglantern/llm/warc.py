@@ -26,21 +26,26 @@ def register_warc(spark: SparkSession) -> None:
 
 
 def read_warc(
-    spark: SparkSession, path: str, columns: Sequence[str] | None = None, ignore_damage: bool = False
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] | None = None,
+    where: Column | str = "true",
+    ignore_damage: bool = False,
 ) -> DataFrame:
     """A row for each record of an archive, or of all archives below a folder; none for an empty folder.
 
-    ``columns`` chooses among ``COLUMNS``; an absent or unreadable header is null. Conditions on header columns
-    reach the reader, and a block is decoded only if it passes them and a block column was chosen. Spark ties such
-    conditions to the result of this call, so call again for each different condition. A damaged archive fails the
-    read, unless ``ignore_damage`` settles for its records up to the damage.
+    ``columns`` chooses among ``COLUMNS``; an absent or unreadable header is null. What ``where`` says about header
+    columns reaches the reader, and a block is decoded only if it passes that and a block column was chosen. A
+    damaged archive fails the read, unless ``ignore_damage`` settles for its records up to the damage.
     """
     register_warc(spark)
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     reader = spark.read.format("warc").options(partitionBytes=partition_bytes, ignoreDamage=ignore_damage)
     if columns:
         reader = reader.schema(", ".join(f"{name} {COLUMNS[name]}" for name in columns))
-    return reader.load(Location(spark, path).uri())
+    # Spark keeps a Python source's pushed filters for all later uses of the same rows, so those that a caller adds
+    # must not reach it. None passes a non-deterministic condition.
+    return reader.load(Location(spark, path).uri()).where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, folder: str, file_bytes: int = 10**9) -> None:
@@ -96,11 +101,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     def records(kind: str, *columns: str) -> DataFrame:
-        rows = read_warc(spark, folder, ["record_type", "target_uri", "headers", *columns])
+        rows = read_warc(spark, folder, ["record_type", "target_uri", "headers", *columns], f"record_type = '{kind}'")
         page_id = F.col("headers")[PAGE_ID_FIELD.lower()].try_cast("long")
-        return rows.where(F.col("record_type") == kind).select(
-            page_id.alias("page_id"), "record_type", F.col("target_uri").alias("url"), *columns
-        )
+        return rows.select(page_id.alias("page_id"), "record_type", F.col("target_uri").alias("url"), *columns)
 
     measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
     stored = records("response", "record_id", "archive", "offset", "payload")

@@ -65,9 +65,11 @@ def test_unwanted_payloads_are_never_decoded(spark, tmp_path):
     def read(*columns, **options):
         return read_warc(spark, str(tmp_path), columns, **options)
 
-    assert values(read("record_type"), "record_type") == ["metadata", "resource", "conversion"]
-    assert values(read().where("record_type != 'resource' AND length(payload) > 4"), "payload") == [b"first"]
-    assert values(read().where(~(F.col("record_date") < datetime(2020, 1, 1, tzinfo=UTC))), "payload") == [b"last"]
+    types = read("record_type")
+    assert types.where("record_type = 'resource'").count() == 1
+    assert values(types, "record_type") == ["metadata", "resource", "conversion"], "an earlier filter left no trace"
+    assert values(read(where="record_type != 'resource' AND length(payload) > 4"), "payload") == [b"first"]
+    assert values(read(where=~(F.col("record_date") < datetime(2020, 1, 1, tzinfo=UTC))), "payload") == [b"last"]
     assert values(read(ignore_damage=True), "payload") == [b"first"]
     with pytest.raises(Exception, match="a.warc.gz"):
         read().collect()
