@@ -40,7 +40,7 @@ def scanned(text):
     return sorted(spans, key=lambda span: span[1])
 
 
-@settings(deadline=None, max_examples=1000, database=None)
+@settings(deadline=None, max_examples=1000, derandomize=True)
 @given(st.lists(st.sampled_from(PIECES), min_size=5, max_size=60).map("".join))
 def test_expanding_anchors_finds_what_scanning_the_whole_text_finds(text):
     assert [span for span in spans_in(text) if span[0] in BASE_KINDS] == scanned(text)

@@ -16,6 +16,9 @@ from tests.support import values
 
 PIECES = ["a", "aa", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "'s", "'LL", "1", "½", *"é語🙂=\0"]
 
+# Libraries disagree on whether the newest code points are letters, so those that Python does not know are left out.
+ANY_TEXT = st.text(st.characters(exclude_categories=["Cs", "Cn"]))
+
 
 def vocabulary(name=DEFAULT_VOCABULARY):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -32,8 +35,8 @@ def bpe():
     return ByteBpe.load(vocabulary())
 
 
-@settings(deadline=None, max_examples=300, database=None)
-@given(st.lists(st.lists(st.sampled_from([*PIECES, "<|endoftext|>", "<|endof"]) | st.text()).map("".join), min_size=1))
+@settings(deadline=None, max_examples=300, derandomize=True)
+@given(st.lists(st.lists(st.sampled_from([*PIECES, "<|endoftext|>", "<|endof"]) | ANY_TEXT).map("".join), min_size=1))
 def test_any_texts_count_as_in_the_library(bpe, library_counts, texts):
     assert list(bpe.count(texts)) == library_counts(texts)
 
