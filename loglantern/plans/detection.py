@@ -1,5 +1,6 @@
 """The detection job and the alert jobs."""
 
+import uuid
 import zlib
 from collections.abc import Collection, Mapping
 from datetime import datetime, timedelta
@@ -56,13 +57,13 @@ def shared_signals(
     Signals that were ``detected`` anew take the place of those stored before, for instance after late rows.
     """
     table, run, day = warehouse.detections, f"{_run_id(as_of, settings)}-", in_utc(as_of).date()
-    attempts = len(table.load_ids(run))
+    attempts = table.load_ids(run)
     if detected is not None or not attempts:
-        attempts += 1
+        # Jobs that start together may each detect. Ids of their own keep their rows apart.
+        attempts.append(f"{run}{len(attempts):06d}-{uuid.uuid4().hex}")
         signals = recent_anomaly_signals(warehouse.logs.read(), as_of, settings) if detected is None else detected
-        labels = {"run_id": F.lit(f"{run}{attempts}"), "run_date": F.lit(day)}
-        table.append(signals.withColumns(labels), f"{run}{attempts}")
-    stored = table.read().where((F.col("run_date") == day) & (F.col("run_id") == f"{run}{attempts}"))
+        table.append(signals.withColumns({"run_id": F.lit(attempts[-1]), "run_date": F.lit(day)}), attempts[-1])
+    stored = table.read().where((F.col("run_date") == day) & (F.col("run_id") == attempts[-1]))
     return stored.drop("run_id", "run_date")
 
 

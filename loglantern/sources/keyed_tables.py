@@ -28,9 +28,16 @@ class KeyedTable(Table):
         return rows.drop("key_date")
 
     def lookup(self, rows: DataFrame) -> DataFrame:
-        """The stored rows with the keys of ``rows``, each with its ``file``. Only their dates are read."""
-        days = [day for (day,) in rows.select(utc_date(self.time_key)).distinct().collect()]
-        candidates = super().read().where(F.col("key_date").isin(days) | F.isnull("key_date"))
+        """The stored rows with the keys of ``rows``, each with its ``file``.
+
+        Only their dates are read, each from its earliest key on.
+        """
+        starts = rows.dropna(subset=self.time_key).groupBy(utc_date(self.time_key))
+        periods = [
+            f"(key_date = DATE '{day}' AND {self.time_key} >= timestamp_micros({start}))"
+            for day, start in starts.agg(F.min(F.unix_micros(self.time_key))).collect()
+        ]
+        candidates = super().read().where(" OR ".join([*periods, f"(key_date IS NULL AND {self.time_key} IS NULL)"]))
         located = candidates.withColumn("file", F.substring_index("_metadata.file_path", "/", -2))
         return matched(located.drop("key_date"), rows, self.keys)
 

@@ -3,8 +3,9 @@
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -32,10 +33,9 @@ class Location:
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative paths below this folder that match; none if the folder is absent."""
         file_system, path = (self / pattern).resolve()
-        apache = self.spark._jvm.org.apache
-        matches = apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(path))
+        matches = _java_class(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(path))
         # As one text of the form "{uri,uri}", thousands of names take a single call to fetch.
-        listing = apache.commons.lang3.ArrayUtils.toString(matches)
+        listing = _java_class(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(matches)
         depth = len(pattern.split("/"))
         return sorted("/".join(match.split("/")[-depth:]) for match in re.split(r",(?=\w+:/)", listing[1:-1]) if match)
 
@@ -105,5 +105,10 @@ class Location:
 
     def resolve(self) -> tuple[JavaObject, JavaObject]:
         """Hadoop's ``FileSystem`` and ``Path`` for this location."""
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = _java_class(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+@cache
+def _java_class(jvm: JVMView, name: str) -> JavaClass:
+    return getattr(jvm, name)
