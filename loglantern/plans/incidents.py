@@ -80,9 +80,9 @@ def run_incident_workflow(
     and a bin that stays strongest over several runs is filed by the first of them only.
     """
     signals = recent_anomaly_signals(logs, as_of, settings) if signals is None else signals
-    # The selection is a few rows. In one partition, it is aggregated and joined without shuffles.
+    # The selection and the repository settings are a few rows. In one partition, they need no shuffles.
     selected = materialize(select_detected(signals, as_of, policy)).coalesce(1)
-    reports = incident_reports(selected, logs, repos, as_of, policy, evidence_text_of_one)
+    reports = incident_reports(selected, logs, repos.coalesce(1), as_of, policy, evidence_text_of_one)
     incident = materialize(reports.join(incident_run_metrics(selected), "run_time"))
 
     to_file = incident.where(is_usable_repo("target_repo")).select(*OUTBOX_COLUMNS)

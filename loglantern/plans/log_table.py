@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 from math import ceil
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from loglantern.operators.matching import union_all
 from loglantern.operators.periods import log_dates
 from loglantern.operators.views import LOG_RELATION, log_views
 from loglantern.schema import EVENT_TIME, LOG_COLUMNS, LOG_SCHEMA
+from loglantern.session import run_together
 from loglantern.settings import DEFAULTS, Settings
 from loglantern.sources.tables import APPEND, COMPACT, Table, check_fit
 
@@ -71,7 +73,8 @@ def define_log_views(table: Table, settings: Settings = DEFAULTS) -> None:
 
 def flow_through_views(spark: SparkSession) -> DataFrame:
     """The rows per day that SQL now finds in the log table and in each of its views."""
-    return _daily_flow({name: spark.table(name) for name in (LOG_RELATION, *log_views())})
+    names = [LOG_RELATION, *log_views()]
+    return _daily_flow(dict(zip(names, run_together(spark, [partial(spark.table, name) for name in names]))))
 
 
 def compact_logs(logs: DataFrame, target: Table, rows_per_file: int | None = None) -> None:
