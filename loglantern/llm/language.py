@@ -9,14 +9,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglantern.llm.arrays import owners_of, run_bounds
-from loglantern.llm.batches import map_slices
+from loglantern.llm.batches import by_size, map_slices, ship_library
 from loglantern.llm.logistic import Example, Ftrl, fit_temperature, softmax
-from loglantern.llm.stages import store
-from loglantern.llm.text import document_id, document_text, text_version, texts_of, without_documents
+from loglantern.llm.text import document_id, document_text
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -95,28 +94,21 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred``, its probability as ``score``, and ``version``, a hash of the text, for every row.
+    """``doc_id``, ``lang_pred`` and its probability as ``score`` for every row.
 
     Only the text is read, and all of it, however long. One that is null, empty or without a letter is ``und``
     with score 0. Of tied languages the first in code point order wins. Repeated rows and null ids are carried
     along, other columns are ignored, and an empty table gives no rows.
     """
-
-    def predict(part: pa.RecordBatch) -> dict:
-        probabilities = model.probabilities(part["text"])
-        has_letter = pc.match_substring_regex(part["text"], LETTER).to_numpy(zero_copy_only=False)
-        predicted = np.where(has_letter, np.array(model.languages)[probabilities.argmax(axis=1)], UNDETERMINED)
-        score = np.where(predicted == UNDETERMINED, 0.0, probabilities.max(axis=1))
-        return {"doc_id": part["doc_id"], "lang_pred": predicted, "score": score, "version": part["version"]}
-
-    texts = texts_of(docs).select("*", text_version())
-    return map_slices(texts, predict, "doc_id long, lang_pred string, score double, version long")
+    predicted = docs.select(document_id(), _prediction(docs, model).alias("prediction"))
+    return predicted.select("doc_id", "prediction.*")
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows, unchanged, that are in one of the model's languages with a probability of ``min_score`` or more."""
-    rejected = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)
-    return without_documents(docs, store(identify_languages(docs, model).where(rejected)))
+    predicted = docs.select(F.struct("*").alias("row"), _prediction(docs, model).alias("prediction"))
+    identified = (F.col("prediction.lang_pred") != UNDETERMINED) & (F.col("prediction.score") >= min_score)
+    return predicted.where(identified).select("row.*")
 
 
 def ngram_counts(texts: pa.Array) -> Vectors:
@@ -155,6 +147,22 @@ def _folding() -> np.ndarray:
     return np.fromiter(folded, np.uint32)
 
 
+def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
+    """Declared non-deterministic only so that Spark does not compute it again for each filter on its fields."""
+
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        parts = by_size([pa.record_batch({"text": texts})])
+        probabilities = np.concatenate([model.probabilities(part["text"]) for part in parts])
+        has_letter = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
+        predicted = np.where(has_letter, np.array(model.languages)[probabilities.argmax(axis=1)], UNDETERMINED)
+        score = np.where(predicted == UNDETERMINED, 0.0, probabilities.max(axis=1))
+        return pa.StructArray.from_arrays([predicted, score], ["lang_pred", "score"])
+
+    ship_library(docs.sparkSession)
+    return predict.asNondeterministic()(document_text())
+
+
 def _document_frequencies(labelled: DataFrame) -> np.ndarray:
     def count(part: pa.RecordBatch) -> dict:
         texts = np.bincount(ngram_counts(part["text"]).features)
