@@ -20,7 +20,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
     Like a partial aggregate, each task first contracts the links that it holds, which saves distributed passes.
     """
-    contracted = map_slices(links.select("high", "low").hint("rebalance"), _contract, LINK_SCHEMA, _gathered)
+    contracted = map_slices(links.select("high", "low").distinct(), _contract, LINK_SCHEMA, _gathered)
     with default_settings(links.sparkSession, STAGE_SETTINGS):
         return lowest_connected(contracted)
 
