@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loglantern.llm.stages import STAGE_SETTINGS, default_settings, store, stores_result
+from loglantern.llm.stages import STAGE_SETTINGS, default_settings, per_document, store, stores_result
 from loglantern.llm.text import document_id, document_text, single_spaced
 from loglantern.sources.files import stream_parquet
 from loglantern.sources.locations import Location
@@ -108,7 +108,8 @@ class ExactDeduplicator:
         files = [file for (file,) in locators.select("locator.file").distinct().collect()]
         rows = self.spark.read.schema(SOURCE_SCHEMA).parquet(self.source)
         located = rows.where(F.col("_metadata.file_path").isin(files)).select(_locator(), "text")
-        return store(located.join(locators, "locator", "left_semi").select("locator", _content().alias("content")))
+        wanted = located.join(per_document(locators), "locator", "left_semi")
+        return store(wanted.select("locator", _content().alias("content")))
 
     def _current_keepers(self) -> DataFrame:
         """The latest change of each digest, which is the one with the highest count."""
@@ -144,7 +145,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     plain.write.parquet(folder)
     copies = exact_duplicate_groups(spark, folder).where("NOT kept").select("locator")
     located = spark.read.schema(plain.schema).parquet(folder).select("*", _locator())
-    return located.join(copies, "locator", "left_anti").drop("locator").toDF(*names)
+    return located.join(per_document(copies), "locator", "left_anti").drop("locator").toDF(*names)
 
 
 def _content() -> Column:

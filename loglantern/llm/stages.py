@@ -36,6 +36,14 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def per_document(side: DataFrame) -> DataFrame:
+    """Mark narrow rows about documents for a join with texts, which then need no sorting.
+
+    Such a side grows with the corpus. It is never broadcast, however well its file happens to compress.
+    """
+    return side.hint("shuffle_hash")
+
+
 def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an operator store its result, and then remove the stages that it stored on the way."""
 
