@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglantern.llm.batches import ship_library
-from loglantern.llm.stages import store, stores_result
+from loglantern.llm.stages import per_document, store, stores_result
 from loglantern.llm.text import document_id, document_text, word_count
 from loglantern.operators.matching import broadcast_if_small, join_groups
 
@@ -72,7 +72,7 @@ class Mix:
         """
         added = ["epoch", "shard", "shuffle_key"]
         packed = docs.drop(*added).select(document_id(), _version(), F.struct("*").alias("row"))
-        drawn = join_groups(packed, self.draws, DOCUMENT).select("row.*", *added)
+        drawn = join_groups(packed, per_document(self.draws), DOCUMENT).select("row.*", *added)
         return drawn.orderBy("shard", "shuffle_key")
 
 
@@ -168,7 +168,8 @@ def _draws(documents: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFram
     draw = F.explode(F.sequence("first_draw", F.col("first_draw") + F.col("draws") - 1))
     block = F.pmod(F.col("draw") * BLOCK_STRIDE + F.pmod(seeded_hash("source"), "quota"), "quota")
     shares = split_quotas(quotas, shards, recipe.seed)
-    blocks = shares.withColumn("draw", draw).select("source", block.alias("block"), "shard")
+    # The planner sizes this by the few sources that it comes from, and would broadcast all blocks of the corpus.
+    blocks = shares.withColumn("draw", draw).select("source", block.alias("block"), "shard").hint("merge")
 
     taken = _up_to_target(_laid_out(documents, sources, recipe))
     dealt = join_groups(taken.withColumn("block", F.floor(F.col("start") / block_words)), blocks, ["source", "block"])

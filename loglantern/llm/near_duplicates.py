@@ -24,7 +24,7 @@ from loglantern.llm.arrays import bounds_of, sums_between
 from loglantern.llm.batches import map_slices
 from loglantern.llm.components import LINK_SCHEMA, labelled, smallest_reachable
 from loglantern.llm.set_sketch import REGISTERS, JointLikelihood, Shingles, pack, sketch, unpack
-from loglantern.llm.stages import store, stores_result
+from loglantern.llm.stages import per_document, store, stores_result
 from loglantern.llm.text import document_id, texts_of
 
 # Bands are as wide as they can be while a pair at the threshold shares none of them with at most this chance.
@@ -93,7 +93,7 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows, unchanged, that ``near_duplicate_groups`` keeps: those with the smallest id of each group."""
-    copies = near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id")
+    copies = per_document(near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id"))
     return docs.select(document_id(), F.struct("*").alias("row")).join(copies, "doc_id", "left_anti").select("row.*")
 
 

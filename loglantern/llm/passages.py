@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loglantern.llm.arrays import Words, owners_of, run_bounds
 from loglantern.llm.batches import Batches, by_size, map_slices
-from loglantern.llm.stages import store, stores_result
+from loglantern.llm.stages import per_document, store, stores_result
 from loglantern.llm.suffixes import compare_windows, minimisers
 from loglantern.llm.text import text_version, texts_of
 from loglantern.operators.matching import join_groups
@@ -29,7 +29,8 @@ RUN_ROWS = 500
 
 DOCUMENT = ["doc_id", "version"]
 SUFFIX_SCHEMA = "lead long, runs long, doc_id long, version long, place long, before string, suffix string"
-MATCH_SCHEMA = "doc_id long, version long, start long, end long, is_copy boolean, is_repeated boolean, fingerprint binary"
+MATCH_SCHEMA = """doc_id long, version long, start long, end long,
+    is_copy boolean, is_repeated boolean, fingerprint binary"""
 SPANS = "array<struct<start: long, end: long>>"
 RESULT_SCHEMA = f"""doc_id long, has_repeat boolean, n_repeated_words long, n_removed_words long,
     repeated {SPANS}, removed {SPANS}, text string"""
@@ -50,13 +51,13 @@ def deduplicate_passages(
     """
     texts = texts_of(docs).select("*", text_version())
     stretches = _repeated_stretches(texts.where("doc_id IS NOT NULL"), min_words, min(lead_words, min_words), run_rows)
-    return map_slices(join_groups(texts, stretches, DOCUMENT, "left"), _cut_passages, RESULT_SCHEMA)
+    return map_slices(join_groups(texts, per_document(stretches), DOCUMENT, "left"), _cut_passages, RESULT_SCHEMA)
 
 
 @stores_result
 def _repeated_stretches(texts: DataFrame, min_words: int, lead_words: int, run_rows: int) -> DataFrame:
     """Per document, the ``stretches`` of words that occur in another, and whether an earlier one has them."""
-    shared = _shared_leads(texts, min_words, lead_words, run_rows)
+    shared = per_document(_shared_leads(texts, min_words, lead_words, run_rows))
     suffixes = map_slices(texts.join(shared, "doc_id"), partial(_cut_suffixes, min_words, lead_words), SUFFIX_SCHEMA)
     dealt = suffixes.withColumn("run", F.pmod(F.xxhash64(*DOCUMENT, "place"), "runs")).repartition("lead", "run")
     ordered = dealt.sortWithinPartitions("lead", "run", "suffix")

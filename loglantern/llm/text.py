@@ -5,6 +5,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglantern.llm.stages import per_document
+
 
 def document_id() -> Column:
     """``doc_id`` as a 64-bit integer."""
@@ -46,4 +48,4 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``doc_id`` and text ``version`` are not among the unwanted ones."""
     packed = docs.select(F.struct(document_id(), text_version()).alias("key"), F.struct("*").alias("row"))
     keys = unwanted.select(F.struct("doc_id", "version").alias("key"))
-    return packed.join(keys, "key", "left_anti").select("row.*")
+    return packed.join(per_document(keys), "key", "left_anti").select("row.*")
