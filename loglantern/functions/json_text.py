@@ -37,8 +37,9 @@ def strict_object(text: Column, names: Sequence[str] = ()) -> Column:
             first, middle, last = (F.get(parsed["items"], place) for place in range(3))
             intact = parsed["unreadable"].isNull() & (F.size(parsed["items"]) == 3) & middle.isNotNull()
             seals_hold = (first["seal"] == seal) & (last["seal"] == seal)
-            fields = (_unwrapped(middle[name], seal).alias(name) for name in names)
-            return F.when(intact & seals_hold, F.struct(*fields))
+            texts = F.transform(F.array(*(middle[name] for name in names)), lambda value: _unwrapped(value, seal))
+            fields = let(texts, lambda text: F.struct(*(text[place].alias(name) for place, name in enumerate(names))))
+            return F.when(intact & seals_hold, fields if names else F.struct())
 
         seal_item = F.concat(F.lit('{"seal":'), seal, F.lit("}"))
         items = F.concat_ws(",", seal_item, _wrap_numbers(text, seal), seal_item)

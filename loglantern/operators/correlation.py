@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loglantern.functions.clock import BIN, bin_start, shift
 from loglantern.functions.values import non_empty, stack_rows
-from loglantern.operators.matching import broadcast_if_small, lookup_side
+from loglantern.operators.matching import broadcast_stored_if_small, lookup_side
 from loglantern.sources.scratch import materialize
 
 LINKING_COLUMNS = ("service", "error_type", "deployment_sha")
@@ -29,7 +29,8 @@ def correlated_signal_groups(
 
     first_leader = F.array_min("leaders")
     edges = tied.select(F.explode("leaders").alias("high"), first_leader.alias("low")).where("high != low").distinct()
-    members = tied.join(broadcast_if_small(lowest_connected(edges)), first_leader == F.col("high"), "left").select(
+    components = broadcast_stored_if_small(lowest_connected(edges))
+    members = tied.join(components, first_leader == F.col("high"), "left").select(
         "signal_id",
         F.coalesce("low", first_leader, "signal_id").alias("group_id"),
         non_empty("service").alias("service"),

@@ -20,9 +20,13 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     The other side is then not shuffled, so its hot keys do no harm. A larger side is left to a shuffle
     join, whose skewed partitions adaptive execution splits. The side is computed twice; store a costly one.
     """
-    limit = int(side.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    (size,) = side.selectExpr(f"coalesce(sum(octet_length(to_json(struct(*))) + {ROW_OVERHEAD}), 0)").first()
-    return F.broadcast(side) if size < limit else side
+    return F.broadcast(side) if _plain_size(side) < _broadcast_limit(side) else side
+
+
+def broadcast_stored_if_small(stored: DataFrame) -> DataFrame:
+    """``broadcast_if_small`` for stored rows. Large files need no measuring, and small ones only one task."""
+    file_bytes, limit = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes(), _broadcast_limit(stored)
+    return F.broadcast(stored) if int(str(file_bytes)) < limit and _plain_size(stored.coalesce(1)) < limit else stored
 
 
 def lookup_side(side: DataFrame) -> DataFrame:
@@ -30,7 +34,7 @@ def lookup_side(side: DataFrame) -> DataFrame:
 
     Adaptive execution cannot split a hot key of a join that reuses an aggregate's own partitioning.
     """
-    return broadcast_if_small(materialize(side))
+    return broadcast_stored_if_small(materialize(side))
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -53,3 +57,11 @@ def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name, with nulls where a part lacks a column."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def _broadcast_limit(side: DataFrame) -> int:
+    return int(side.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _plain_size(side: DataFrame) -> int:
+    return side.selectExpr(f"coalesce(sum(octet_length(to_json(struct(*))) + {ROW_OVERHEAD}), 0)").first()[0]

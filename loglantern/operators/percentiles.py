@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglantern.functions.values import weight_of
-from loglantern.operators.matching import broadcast_if_small, join_groups
+from loglantern.operators.matching import broadcast_stored_if_small, join_groups
 from loglantern.sources.scratch import materialize
 
 # The session setting for the most values of one range that are sorted, and its default (8 MB).
@@ -69,6 +69,9 @@ def wanted_values(rows: DataFrame, grouping: Grouping, column: str, fractions: M
 
     whole = _extents(grouping.spread(_extents(values, grouping.cell_keys)), keys, "low", "high")
     ranges = materialize(whole.where(f"weight > {limit}").selectExpr("*", "0L AS below", "weight AS value_count"))
+    if ranges.isEmpty():
+        # Told that there are none, the optimizer removes the steps that would look at them.
+        ranges = ranges.limit(0)
     is_heavy = F.expr(f"weight > {limit} AND low < high")
     while not ranges.where(is_heavy).isEmpty():
         ranges = materialize(ranges.where(~is_heavy).unionByName(_split(ranges.where(is_heavy), runs, keys, fractions)))
@@ -80,7 +83,7 @@ def wanted_values(rows: DataFrame, grouping: Grouping, column: str, fractions: M
         kept = f"flatten(zip_with(run, weights, (v, n) -> array_repeat(coalesce(v, 0), int(if({is_wanted}, n, 0)))))"
     else:
         kept = f"if(range IS NULL, run, filter(run, v -> {is_wanted}))"
-    joined = join_groups(runs, broadcast_if_small(narrowed), keys, "left").withColumn("kept", F.expr(kept))
+    joined = join_groups(runs, broadcast_stored_if_small(narrowed), keys, "left").withColumn("kept", F.expr(kept))
     return joined.groupBy(*keys).agg(
         F.coalesce(F.max("range.value_count"), F.sum(F.size("kept"))).alias("value_count"),
         F.collect_set("range").alias("ranges"),
@@ -107,7 +110,7 @@ def _split(ranges: DataFrame, runs: DataFrame, keys: Sequence[str], fractions: M
 
     A range's greatest value is a part of its own, so every split makes progress. Halving avoids overflow.
     """
-    joined = join_groups(runs, broadcast_if_small(ranges.drop("weight")), keys)
+    joined = join_groups(runs, broadcast_stored_if_small(ranges.drop("weight")), keys)
     if "weights" in runs.columns:
         values = joined.select("*", F.inline(F.arrays_zip("run", "weights")).alias("value", "weight"))
     else:
