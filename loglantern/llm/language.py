@@ -2,6 +2,7 @@
 
 import sys
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
@@ -9,11 +10,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.llm.arrays import owners_of, run_bounds
-from loglantern.llm.batches import by_size, map_slices, ship_library
+from loglantern.llm.batches import Batches, by_size, map_slices, ship_library
 from loglantern.llm.logistic import Example, Ftrl, fit_temperature, softmax
 from loglantern.llm.text import document_id, document_text
 
@@ -26,6 +27,8 @@ FEATURES = 2**FEATURE_BITS
 NGRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 SPACE = ord(" ")
 
+FIT_SCHEMA = "used array<long>, weights binary, temperature double"
+
 
 @dataclass(frozen=True)
 class Training:
@@ -72,25 +75,27 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     """Learn from the rows that have a ``lang`` and a letter in their text.
 
     Document frequencies are counted over all those rows, repeated ones included; only the weights come from the
-    bounded sample, which does not depend on the order of rows. Without any such row, the model answers ``und``.
+    bounded sample, which one task fits and which does not depend on the order of rows. Without any such row, the
+    model answers ``und``.
     """
     labelled = docs.select(document_id(), document_text(), F.col("lang").cast("string"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     sizes = dict(labelled.groupBy("lang").count().collect())
-    languages = tuple(sorted(sizes)) or (UNDETERMINED,)
+    languages, slots = tuple(sorted(sizes)), np.zeros(FEATURES, np.int32)
+    if not languages:
+        return LanguageModel((UNDETERMINED,), np.ones(FEATURES, np.float32), slots, np.zeros((1, 1)), 1.0)
     idf = (1 + np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(labelled)))).astype(np.float32)
 
-    examples = _sample(labelled, sizes, idf, training) if sizes else []
-    unseen = slice(training.calibration_stride - 1, None, training.calibration_stride)
-    calibration = examples[unseen]
-    del examples[unseen]
-    weights = training.optimizer.fit(examples, FEATURES, len(languages))
-    logits = np.array([values @ weights[features] for features, values, _ in calibration]).reshape(-1, len(languages))
-    temperature = fit_temperature(logits, np.array([example.label for example in calibration], int))
+    def fit(batches: Batches) -> Batches:
+        weights, temperature = _fit(list(_examples(batches, languages, training)), len(languages), training)
+        used = np.flatnonzero(weights.any(axis=1))
+        yield pa.record_batch({"used": [used], "weights": [weights[used].tobytes()], "temperature": [temperature]})
 
-    used = weights.any(axis=1)
-    slots = (np.cumsum(used) * used).astype(np.int32)
-    return LanguageModel(languages, idf, slots, np.pad(weights[used], [(1, 0), (0, 0)]), temperature)
+    sample = _sample(labelled, sizes, idf, training).repartition(1).sortWithinPartitions("place")
+    ((used, weights, temperature),) = sample.mapInArrow(fit, FIT_SCHEMA).collect()
+    slots[used] = np.arange(len(used)) + 1
+    weights = np.frombuffer(weights, np.float32).reshape(-1, len(languages))
+    return LanguageModel(languages, idf, slots, np.pad(weights, [(1, 0), (0, 0)]), temperature)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -173,7 +178,7 @@ def _document_frequencies(labelled: DataFrame) -> np.ndarray:
     return np.bincount(totals["feature"].to_numpy(), totals["texts"].to_numpy(), FEATURES)
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], idf: np.ndarray, training: Training) -> list[Example]:
+def _sample(labelled: DataFrame, sizes: dict[str, int], idf: np.ndarray, training: Training) -> DataFrame:
     """Rows draw lots, scaled by the size of their language. The winners are chosen before any text is moved."""
     drawn = labelled.withColumn("lot", F.shiftrightunsigned(F.xxhash64(F.lit(training.seed), *labelled.columns), 1))
     size = F.map_from_arrays(F.lit(list(sizes)), F.lit([float(rows) for rows in sizes.values()]))[F.col("lang")]
@@ -190,11 +195,22 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], idf: np.ndarray, trainin
             "values": pa.ListArray.from_arrays(bounds, values),
         }
 
-    vectors = map_slices(chosen, vectorize, "place double, lang string, features array<int>, values array<float>")
-    entries = F.sum(F.size("features")).over(Window.orderBy("place"))
-    sample = vectors.withColumn("entries", entries).where(F.col("entries") <= training.max_entries).toArrow()
-    labels = {language: label for label, language in enumerate(sorted(sizes))}
-    return [
-        Example(features.values.to_numpy(), values.values.to_numpy(), labels[language.as_py()])
-        for features, values, language in zip(sample["features"], sample["values"], sample["lang"])
-    ]
+    return map_slices(chosen, vectorize, "place double, lang string, features array<int>, values array<float>")
+
+
+def _examples(batches: Batches, languages: tuple[str, ...], training: Training) -> Iterator[Example]:
+    entries = 0
+    for batch in batches:
+        for features, values, language in zip(batch["features"], batch["values"], batch["lang"].to_pylist()):
+            entries += len(features)
+            if entries <= training.max_entries:
+                yield Example(features.values.to_numpy(), values.values.to_numpy(), languages.index(language))
+
+
+def _fit(examples: list[Example], classes: int, training: Training) -> tuple[np.ndarray, float]:
+    unseen = slice(training.calibration_stride - 1, None, training.calibration_stride)
+    calibration = examples[unseen]
+    del examples[unseen]
+    weights = training.optimizer.fit(examples, FEATURES, classes)
+    logits = np.array([values @ weights[features] for features, values, _ in calibration]).reshape(-1, classes)
+    return weights, fit_temperature(logits, np.array([example.label for example in calibration], int))

@@ -14,6 +14,8 @@ STAGE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Split the hot keys of a join even if the aggregate that follows must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The session keeps a description of every plan, and renews it after every stage. The short form saves memory.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
