@@ -2,16 +2,17 @@
 
 import json
 import os
+import re
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from loglantern.llm.arrays import bounds_of, ranges, run_bounds, sums_between
 from loglantern.llm.batches import by_size, map_slices
@@ -20,7 +21,12 @@ from loglantern.llm.text import texts_of
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # The pattern by which byte-level tokenizers cut a text into pre-tokens; no merge crosses a cut.
-PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"
+
+# Unicode has letters, numbers and spaces in its first four planes only, and most texts keep to the first.
+PLANE_SIZE, WRITTEN_PLANES = 2**16, 4
+SURROGATES = range(0xD800, 0xE000)
+BEYOND_FIRST_PLANE = re.compile(r"[^\x00-\uFFFF]")
 
 # The bytes that a vocabulary file spells as themselves. The others take the code points from 256 up, in order.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -52,13 +58,18 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None, limit: int = 51
 
 @dataclass(frozen=True)
 class ByteBpe:
-    """The merge table of a vocabulary. ``pairs`` is sorted, and ``ranks`` runs parallel to it."""
+    """The merge table of a vocabulary. ``pairs`` is sorted, and ``ranks`` runs parallel to it.
+
+    ``first_plane_pre_token`` is a faster ``pre_token`` for texts that have no code point beyond U+FFFF.
+    """
 
     symbol_of_byte: np.ndarray
     pairs: np.ndarray
     ranks: np.ndarray
     symbol_of_rank: np.ndarray
-    special: regex.Pattern
+    special: re.Pattern
+    pre_token: re.Pattern
+    first_plane_pre_token: re.Pattern
 
     @classmethod
     def load(cls, path: str) -> "ByteBpe":
@@ -86,7 +97,9 @@ class ByteBpe:
             pairs[order],
             ranks[order],
             merged.copy(),
-            regex.compile("|".join(map(regex.escape, specials)) or "(?!)"),
+            re.compile("|".join(map(re.escape, specials)) or "(?!)"),
+            _pre_token_pattern(WRITTEN_PLANES),
+            _pre_token_pattern(1),
         )
 
     def count(self, texts: list[str]) -> np.ndarray:
@@ -94,8 +107,9 @@ class ByteBpe:
         pre_tokens, bounds, specials = [], [0], []
         for text in texts:
             stretches = self.special.split(text)
+            pattern = self.pre_token if BEYOND_FIRST_PLANE.search(text) else self.first_plane_pre_token
             for stretch in stretches:
-                pre_tokens += PRE_TOKEN.findall(stretch)
+                pre_tokens += pattern.findall(stretch)
             bounds.append(len(pre_tokens))
             specials.append(len(stretches) - 1)
         distinct = pa.array(pre_tokens, pa.large_string()).dictionary_encode()
@@ -139,6 +153,20 @@ class ByteBpe:
         return np.where(self.pairs[places] == wanted, self.ranks[places], NO_RANK)
 
 
+@cache
+def _pre_token_pattern(planes: int) -> re.Pattern:
+    """``PRE_TOKEN`` with its classes spelled out as the tokenizers library sees them.
+
+    Every regular expression engine has its own edition of Unicode, and they disagree on thousands of newer letters.
+    """
+    characters = "".join(chr(point) for point in range(planes * PLANE_SIZE) if point not in SURROGATES)
+    pattern = PRE_TOKEN
+    for kind in (r"\p{L}", r"\p{N}", r"\s"):
+        runs = normalizers.Replace(Regex(f"[^{kind}]+"), ",").normalize_str(characters).strip(",").split(",")
+        pattern = pattern.replace(kind, "".join(f"{run[0]}-{run[-1]}" for run in runs))
+    return re.compile(pattern)
+
+
 def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
 

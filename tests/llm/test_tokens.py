@@ -2,6 +2,7 @@
 
 import os
 import random
+import sys
 
 import pytest
 from hypothesis import given, settings
@@ -10,14 +11,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loglantern.llm.queries import token_counts
-from loglantern.llm.tokens import DEFAULT_VOCABULARY, ByteBpe, count_tokens
+from loglantern.llm.tokens import DEFAULT_VOCABULARY, PLANE_SIZE, SURROGATES, ByteBpe, count_tokens
 from tests.llm.support import documents, numbered
 from tests.support import values
 
 PIECES = ["a", "aa", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "'s", "'LL", "1", "½", *"é語🙂=\0"]
-
-# Libraries disagree on whether the newest code points are letters, so those that Python does not know are left out.
-ANY_TEXT = st.text(st.characters(exclude_categories=["Cs", "Cn"]))
+ANY_TEXT = st.text(st.characters(exclude_categories=["Cs"]))
 
 
 def vocabulary(name=DEFAULT_VOCABULARY):
@@ -41,6 +40,20 @@ def test_any_texts_count_as_in_the_library(bpe, library_counts, texts):
     assert list(bpe.count(texts)) == library_counts(texts)
 
 
+def test_every_code_point_is_cut_as_in_the_library(bpe):
+    splitter = Tokenizer.from_file(vocabulary()).pre_tokenizer
+    for first in range(0, sys.maxunicode, PLANE_SIZE):
+        text = "".join(chr(point) for point in range(first, first + PLANE_SIZE) if point not in SURROGATES)
+        expected = [text[start:end] for _, (start, end) in splitter.pre_tokenize_str(text)]
+        assert bpe.pre_token.findall(text) == expected
+        assert first or bpe.first_plane_pre_token.findall(text) == expected
+
+
+def test_letters_and_digits_that_only_some_engines_know(bpe, library_counts):
+    texts = [f"x{character}'s 1{character}'ll" for character in "\u0558\u1c89\U00011de0\U0002ebf0\U000323b0"]
+    assert list(bpe.count(texts)) == library_counts(texts)
+
+
 def test_odd_and_very_long_texts(spark, library_counts):
     unbroken = "".join(random.Random(1).choices("abcdefgh", k=30_000))
     texts = [None, "", " ", "a<|endoftext|> b", "a" * 100_001, unbroken, "many words " * 500_000]
