@@ -60,13 +60,15 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None, limit: int = 51
 class ByteBpe:
     """The merge table of a vocabulary. ``pairs`` is sorted, and ``ranks`` runs parallel to it.
 
-    ``first_plane_pre_token`` is a faster ``pre_token`` for texts that have no code point beyond U+FFFF.
+    ``joinable`` says of two bytes whether any merge joins a symbol that ends in one to a symbol that starts with the
+    other. ``first_plane_pre_token`` is a faster ``pre_token`` for texts that have no code point beyond U+FFFF.
     """
 
     symbol_of_byte: np.ndarray
     pairs: np.ndarray
     ranks: np.ndarray
     symbol_of_rank: np.ndarray
+    joinable: np.ndarray
     special: re.Pattern
     pre_token: re.Pattern
     first_plane_pre_token: re.Pattern
@@ -89,6 +91,7 @@ class ByteBpe:
 
         others = [byte for byte in range(256) if byte not in PRINTABLE_BYTES]
         spellings = [chr(256 + others.index(byte) if byte in others else byte) for byte in range(256)]
+        seams = {a[-1] + b[0] for a, b in merges}
         specials = sorted((token["content"] for token in tokenizer["added_tokens"]), key=len, reverse=True)
         pairs = _pair(left, right)
         order = np.argsort(pairs)
@@ -97,6 +100,7 @@ class ByteBpe:
             pairs[order],
             ranks[order],
             merged.copy(),
+            np.array([[a + b in seams for b in spellings] for a in spellings]),
             re.compile("|".join(map(re.escape, specials)) or "(?!)"),
             _pre_token_pattern(WRITTEN_PLANES),
             _pre_token_pattern(1),
@@ -115,8 +119,13 @@ class ByteBpe:
         distinct = pa.array(pre_tokens, pa.large_string()).dictionary_encode()
         lengths = pc.binary_length(distinct.dictionary).to_numpy()
         content = np.frombuffer(distinct.dictionary.buffers()[2] or b"", np.uint8, lengths.sum())
-        survivors = self._surviving_symbols(content, lengths)
-        return sums_between(survivors[distinct.indices.to_numpy()], np.array(bounds)) + specials
+        tokens = self._tokens_per_sequence(content, bounds_of(lengths))
+        return sums_between(tokens[distinct.indices.to_numpy()], np.array(bounds)) + specials
+
+    def _tokens_per_sequence(self, content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Sequences are cut wherever no merge can cross. Whole, a very long one would take a step for every rank."""
+        cuts = np.union1d(bounds, np.flatnonzero(~self.joinable[content[:-1], content[1:]]) + 1)
+        return sums_between(self._surviving_symbols(content, np.diff(cuts)), np.searchsorted(cuts, bounds))
 
     def _surviving_symbols(self, content: np.ndarray, byte_lengths: np.ndarray) -> np.ndarray:
         """How many symbols each of several byte sequences is left with.

@@ -3,6 +3,7 @@
 import os
 import random
 import sys
+from string import ascii_letters
 
 import pytest
 from hypothesis import given, settings
@@ -54,6 +55,12 @@ def test_letters_and_digits_that_only_some_engines_know(bpe, library_counts):
     assert list(bpe.count(texts)) == library_counts(texts)
 
 
+def test_long_runs_of_letters_without_a_space(bpe, library_counts):
+    ideographs = [chr(point) for point in range(0x4E00, 0x5E00)]
+    texts = ["".join(random.Random(2).choices(letters, k=200_000)) for letters in (ascii_letters, ideographs)]
+    assert list(bpe.count(texts)) == library_counts(texts)
+
+
 def test_odd_and_very_long_texts(spark, library_counts):
     unbroken = "".join(random.Random(1).choices("abcdefgh", k=30_000))
     texts = [None, "", " ", "a<|endoftext|> b", "a" * 100_001, unbroken, "many words " * 500_000]
