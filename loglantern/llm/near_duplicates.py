@@ -4,8 +4,8 @@ Documents that share a band fall into a bucket. The pairs of a bucket are never
 
 1. Equal sets are folded into one representative.
 2. Each bucket's members are compared with its most central one, which links a group of copies in linear work.
-3. Buckets that still span several components stay open. Of their members, those with too many shingles of
-   their own to be linked with any other are provably done; that is the fate of pages that share boilerplate.
+3. Buckets that still span several components stay open. Members that share too few shingles with other components
+   are provably done; that is the fate of pages that share boilerplate, however many revisions each of them has.
 4. What remains is compared in tiles of bounded size. A tile skips pairs that are already connected and
    returns only links that join components, and a family's main component is not tiled against itself.
 """
@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglantern.llm.arrays import bounds_of, sums_between
+from loglantern.llm.arrays import bounds_of, owners_of, sums_between
 from loglantern.llm.batches import map_slices
 from loglantern.llm.components import LINK_SCHEMA, labelled, smallest_reachable
 from loglantern.llm.set_sketch import REGISTERS, JointLikelihood, Shingles, pack, sketch, unpack
@@ -184,28 +184,36 @@ def _open_buckets(members: DataFrame) -> DataFrame:
 def _undecided(members: DataFrame, stars: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The bucket members that may still have a link beyond their component.
 
-    A pivot has met its whole bucket. Of the others, a shingle that only one has is in no intersection, and a
-    partner is at least as large as the least of the bucket. Together these bound a member's best similarity.
+    A pivot has met its whole bucket. Among the others, a new link can rest only on shingles that several components
+    have, and a partner is at least as large as the least of the bucket. Together these bound a member's similarity.
     """
     others = members.where("doc_id != pivot").join(candidates.select("doc_id", "n_shingles"), "doc_id")
     others = store(labelled(others.drop("pivot"), stars, "doc_id", "component"))
     in_doubt = store(_open_buckets(others))
 
-    def list_shingles(part: pa.RecordBatch) -> dict:
-        sets = Shingles.of(part["text"], similarity.shingle_words).hashed_sets()
-        holders = np.repeat(part["doc_id"].to_numpy(), [len(own) for own in sets])
-        shingles, places, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
-        return {"shingle": shingles.view(np.int64), "doc_id": holders[places], "holders": counts}
-
     texts = candidates.select("doc_id", "text").join(in_doubt, "doc_id", "left_semi")
-    shingles = map_slices(texts, list_shingles, "shingle long, doc_id long, holders long").groupBy("shingle")
-    private = shingles.agg(F.min("doc_id").alias("doc_id"), F.sum("holders").alias("holders")).where("holders = 1")
-    counted = in_doubt.join(private.groupBy("doc_id").agg(F.count("*").alias("private")), "doc_id", "left")
-    common = F.col("n_shingles") - F.coalesce("private", F.lit(0))
+    counted = in_doubt.join(_shared_shingles(labelled(texts, stars, "doc_id", "component"), similarity), "doc_id")
+    common = F.col("n_shared")
     union = F.col("n_shingles") + F.greatest("least", common) - common
     return _open_buckets(store(counted.where(similarity.is_met(common, union)).select(*others.columns)))
 
 
+def _shared_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each text with shingles that another ``component`` has too, their number as ``n_shared``."""
+
+    def list_shingles(part: pa.RecordBatch) -> dict:
+        sets = Shingles.of(part["text"], similarity.shingle_words).hashed_sets()
+        holders = owners_of(np.array([len(own) for own in sets]))
+        return {"shingle": np.concatenate(sets).view(np.int64), "holder": part["holder"].take(holders)}
+
+    def held_by(column: str) -> DataFrame:
+        return map_slices(texts.selectExpr(f"{column} AS holder", "text"), list_shingles, "shingle long, holder long")
+
+    spread = held_by("component").groupBy("shingle").agg((F.min("holder") < F.max("holder")).alias("is_shared"))
+    shared = held_by("doc_id").join(store(spread.where("is_shared").select("shingle")), "shingle", "left_semi")
+    return shared.groupBy(F.col("holder").alias("doc_id")).agg(F.count("*").alias("n_shared"))
+
+
 def _links_in_tiles(
     undecided: DataFrame, candidates: DataFrame, similarity: Similarity, block_documents: int
 ) -> DataFrame:

@@ -1,11 +1,13 @@
 import random
 import re
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from loglantern.llm import near_duplicates
 from loglantern.llm.components import smallest_reachable
 from loglantern.llm.near_duplicates import Similarity, near_duplicate_groups
 from loglantern.llm.set_sketch import JointLikelihood, sketch
@@ -59,6 +61,22 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
     assert sorted(values(groups, *groups.columns), key=str) == sorted(expected, key=str)
 
 
+def test_revised_pages_that_share_boilerplate_are_not_compared_with_each_other(spark):
+    chance, boilerplate = random.Random(5), fresh_words(120, "site")
+    pages = [boilerplate + edited(fresh_words(60, page), 1, chance) for page in range(100) for _ in range(3)]
+    rows = list(enumerate(map(" ".join, pages)))
+    compare, tiled = near_duplicates._links_in_tiles, []
+
+    def noting_members(undecided, *arguments):
+        tiled.extend(values(undecided, "doc_id"))
+        return compare(undecided, *arguments)
+
+    with mock.patch.object(near_duplicates, "_links_in_tiles", noting_members):
+        groups = near_duplicate_groups(documents(spark, rows), Similarity(0.85))
+    assert sorted(values(groups, *groups.columns)) == brute_force(rows)
+    assert not tiled
+
+
 def test_sketches_merge_by_their_maximum():
     elements = np.random.default_rng(0).integers(0, 2**63, 3000).astype(np.uint64)
     *parts, nothing, union = sketch([elements[:2000], elements[1500:-1], elements[-1:], elements[:0], elements])
