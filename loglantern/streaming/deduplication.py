@@ -1,8 +1,8 @@
 """Dropping redelivered events from the log stream."""
 
-from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -31,12 +31,11 @@ def _thin_out_copies(logs: DataFrame) -> DataFrame:
     """Keep one copy per Arrow batch before the shuffle.
 
     Streaming deduplication has no map-side step, so an id that a faulty producer repeats endlessly
-    would otherwise send all of its rows to one task.
+    would otherwise send all of its rows to one task. Only the ids pass through Python.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["insert_id"]
-            yield batch.take(pc.index_in(ids.unique(), value_set=ids))
+    @F.arrow_udf("boolean")
+    def is_first_copy(ids: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(ids, value_set=ids), np.arange(len(ids)))
 
-    return logs.mapInArrow(thin_out, logs.schema)
+    return logs.where(is_first_copy.asNondeterministic()("insert_id"))

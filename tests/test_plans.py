@@ -12,6 +12,7 @@ from loglantern.operators.parsing import normalize_logs, parse_lines
 from loglantern.queries.incidents import deployment_evidence
 from loglantern.queries.incidents_sql import DEPLOYMENT_EVIDENCE
 from loglantern.sources.snapshot import read_logs, read_table
+from loglantern.streaming.deduplication import unique_events
 from tests.support import NOW, assert_matches_sql, configured, frame, outage
 
 
@@ -62,6 +63,11 @@ def test_copies_of_an_event_are_dropped_before_the_shuffle(logs, plan_of):
     assert re.search("WindowGroupLimit.*Partial", before_shuffle)
 
 
+def test_thinning_out_copies_sends_only_the_ids_through_python(logs, plan_of):
+    before_shuffle = plan_of(lambda: unique_events(logs)).split("Exchange")[1]
+    assert re.search(r"ArrowEvalPython \[is_first_copy\(insert_id#\d+\)", before_shuffle)
+
+
 def test_the_counting_detectors_share_one_scan(logs, plan_of):
     scans = re.findall("FileScan.*raw_logs.*", plan_of(lambda: signals.recent_anomaly_signals(logs, NOW)))
     assert len([scan for scan in scans if "duration_ms" not in scan]) == 1
