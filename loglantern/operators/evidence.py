@@ -117,7 +117,7 @@ def logs_with_evidence(signal: Row, logs: DataFrame, as_of: datetime) -> DataFra
     """
     own_rows = logs.where(F.col("service") == signal.service)
     last_hour, matching = trailing(own_rows, as_of, SUMMARY_SPAN), _matching(signal, own_rows)
-    if trailing(matching, as_of, SUMMARY_SPAN).count() >= EVIDENCE_ROWS:
+    if len(trailing(matching, as_of, SUMMARY_SPAN).select(EVENT_TIME).take(EVIDENCE_ROWS)) == EVIDENCE_ROWS:
         return last_hour
     return last_hour.unionByName(until(matching, in_utc(as_of) - SUMMARY_SPAN - MICROSECOND))
 

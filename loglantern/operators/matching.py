@@ -24,9 +24,10 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
 
 
 def broadcast_stored_if_small(stored: DataFrame) -> DataFrame:
-    """``broadcast_if_small`` for stored rows. Large files need no measuring, and small ones only one task."""
-    file_bytes, limit = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes(), _broadcast_limit(stored)
-    return F.broadcast(stored) if int(str(file_bytes)) < limit and _plain_size(stored.coalesce(1)) < limit else stored
+    """``broadcast_if_small`` for stored rows. Large files, or none, need no measuring, and small ones one task."""
+    file_bytes = int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    limit = _broadcast_limit(stored)
+    return F.broadcast(stored) if 0 < file_bytes < limit and _plain_size(stored.coalesce(1)) < limit else stored
 
 
 def lookup_side(side: DataFrame) -> DataFrame:
