@@ -8,7 +8,7 @@ permuted blocks and shuffles their documents.
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -56,6 +56,7 @@ class Mix:
     documents: DataFrame
     sources: DataFrame
     draws: DataFrame
+    shards: int
 
     def usage(self) -> DataFrame:
         """For every input row: its ``size``, its source's size and target, and the words ``taken`` of it."""
@@ -69,11 +70,17 @@ class Mix:
         """The rows of the planned ``docs``, each as often as it is taken, shard by shard in training order.
 
         ``epoch``, ``shard`` and ``shuffle_key`` are added, and replace any columns of those names.
+
+        Shards are equally large and shuffle keys uniform, so a row's place in the whole order follows from the row
+        alone. ``orderBy`` would read all texts once more, only to sample the bounds of its partitions.
         """
         added = ["epoch", "shard", "shuffle_key"]
         packed = docs.drop(*added).select(document_id(), _version(), F.struct("*").alias("row"))
         drawn = join_groups(packed, per_document(self.draws), DOCUMENT).select("row.*", *added)
-        return drawn.orderBy("shard", "shuffle_key")
+        partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        place = (F.col("shard") + (F.col("shuffle_key") / 2.0**64 + 0.5)) / self.shards
+        partition = F.least(F.floor(place * partitions), F.lit(partitions - 1)).cast("int")
+        return drawn.repartitionById(partitions, partition).sortWithinPartitions("shard", "shuffle_key")
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame | Mapping[str | None, float], recipe: Recipe = Recipe()) -> Mix:
@@ -91,7 +98,10 @@ def plan_mix(docs: DataFrame, weights: DataFrame | Mapping[str | None, float], r
     source = F.col("source").cast("string")
     documents = store(docs.select(document_id(), _version(), source, word_count(document_text()).alias("size")))
     sources = _targets(documents, weights, recipe)
-    return Mix(documents, sources, _draws(documents, sources, recipe))
+    (words,) = sources.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()
+    recipe = replace(recipe, block_words=max(recipe.block_words, math.ceil(words / MOST_BLOCKS)))
+    shards = max(recipe.min_shards, math.ceil(words / recipe.shard_words))
+    return Mix(documents, sources, _draws(documents, sources, recipe, shards), shards)
 
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -158,11 +168,8 @@ def _targets(documents: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFr
 
 
 @stores_result
-def _draws(documents: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
-    (words,) = sources.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()
-    block_words = max(recipe.block_words, math.ceil(words / MOST_BLOCKS))
-    shards = max(recipe.min_shards, math.ceil(words / recipe.shard_words))
-    seeded_hash = partial(F.xxhash64, F.lit(recipe.seed))
+def _draws(documents: DataFrame, sources: DataFrame, recipe: Recipe, shards: int) -> DataFrame:
+    block_words, seeded_hash = recipe.block_words, partial(F.xxhash64, F.lit(recipe.seed))
 
     quotas = sources.select("source", F.ceil(F.col("target") / block_words).alias("quota"))
     draw = F.explode(F.sequence("first_draw", F.col("first_draw") + F.col("draws") - 1))

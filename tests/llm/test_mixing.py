@@ -96,3 +96,15 @@ def test_a_long_text_stays_whole_and_a_source_without_weight_is_left_out(spark):
 
 def test_the_sample_documents(spark, sample_dir):
     assert_follows_the_weights(rows_of(source_mix(spark, sample_dir)))
+
+
+def test_the_training_order_is_cut_into_even_partitions_without_a_sampling_pass(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "concat('word ', id) AS text", "string(id % 10 > 0) AS source")
+    mix = plan_mix(docs, {"true": 9, "false": 1}, Recipe(budget=1.5, block_words=16, min_shards=3))
+    shuffled = mix.shuffled(docs)
+    assert "rangepartitioning" not in shuffled._jdf.queryExecution().executedPlan().toString()
+
+    rows = shuffled.selectExpr("shard", "shuffle_key", "spark_partition_id() AS part").collect()
+    sizes = Counter(row.part for row in rows).values()
+    assert len(rows) == 6000 and rows == sorted(rows)
+    assert len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions")) and max(sizes) < 1.2 * min(sizes)
