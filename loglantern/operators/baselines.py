@@ -33,6 +33,10 @@ class Schedule:
 AsOf = datetime | Schedule
 Measure = Callable[[DataFrame, list[str]], DataFrame]
 
+# What describes a baseline: for each figure, an aggregate function and the column of the bins that it reads.
+Figures = Mapping[str, tuple[Callable[[Column], Column], str]]
+MOMENTS: Figures = {"mean": (F.avg, "actual"), "deviation": (F.stddev_samp, "actual")}
+
 
 def within(events: DataFrame, as_of: AsOf, lookback: timedelta) -> DataFrame:
     """The events that lie in the lookback of any instant of ``as_of``."""
@@ -46,10 +50,30 @@ def binned(events: DataFrame, as_of: AsOf, lookback: timedelta, keys: Sequence[s
     ``measure`` aggregates events by the given columns. The result has its figures, ``keys``,
     ``time_bin`` and the instant ``as_of``. Empty bins have no row.
     """
-    visible = within(events, as_of, lookback).withColumn("time_bin", bin_start())
+    series = _measured(events, as_of, lookback, keys, measure)
+    if isinstance(as_of, Schedule):
+        return _binned_per_tick(series, as_of, lookback)
+    return series.withColumn("as_of", instant(as_of))
+
+
+def recent_bins(
+    events: DataFrame,
+    as_of: AsOf,
+    lookback: timedelta,
+    detection: timedelta,
+    keys: Sequence[str],
+    measure: Measure,
+    figures: Figures = MOMENTS,
+) -> DataFrame:
+    """The rows of ``binned`` that are to be judged, each with the ``figures`` of its key's baseline.
+
+    On a schedule, a bin is repeated only for the few ticks that judge it, not for all whose baseline it is part of.
+    """
     if isinstance(as_of, Schedule):
-        return _binned_per_tick(visible, as_of, lookback, keys, measure)
-    return measure(visible, ["time_bin", *keys]).withColumn("as_of", instant(as_of))
+        series = _measured(events, as_of, lookback, keys, measure)
+        return _recent_per_tick(series, as_of, lookback, min(detection, lookback), keys, figures)
+    series = binned(events, as_of, lookback, keys, measure)
+    return with_baseline(series, keys, detection, figures).where(is_recent(detection))
 
 
 def trailing_totals(
@@ -72,25 +96,57 @@ def trailing_totals(
     return binned(events, as_of, span, keys, measure).groupBy("as_of", *keys).agg(*merged)
 
 
-def _binned_per_tick(
-    events: DataFrame, schedule: Schedule, lookback: timedelta, keys: Sequence[str], measure: Measure
-) -> DataFrame:
-    """Measure each bin once and hand the result to every tick that sees it.
+def _measured(events: DataFrame, as_of: AsOf, lookback: timedelta, keys: Sequence[str], measure: Measure) -> DataFrame:
+    """Measure each bin once.
 
-    A tick sees earlier bins whole. Of the bin that opens at the tick, it sees the first instant only.
+    A tick sees earlier bins whole. Of the bin that opens at the tick, it sees the first instant only,
+    so on a schedule that ``opening`` has a row of its own.
     """
+    visible = within(events, as_of, lookback).withColumn("time_bin", bin_start())
+    if not isinstance(as_of, Schedule):
+        return measure(visible, ["time_bin", *keys])
     if lookback % BIN:
         raise ValueError("on a schedule, the lookback is a multiple of five minutes")
-    start, end = instant(schedule.start), instant(schedule.end)
-    time_bin, opening = F.col("time_bin"), F.col("opening")
-
-    on_tick = (F.col(EVENT_TIME) == time_bin) & (time_bin >= start)
+    on_tick = (F.col(EVENT_TIME) == F.col("time_bin")) & (F.col("time_bin") >= instant(as_of.start))
     versions = F.explode(F.when(on_tick, F.lit([False, True])).otherwise(F.lit([False])))
-    series = measure(events.withColumn("opening", versions), ["time_bin", "opening", *keys])
+    return measure(visible.withColumn("opening", versions), ["time_bin", "opening", *keys])
+
+
+def _binned_per_tick(series: DataFrame, schedule: Schedule, lookback: timedelta) -> DataFrame:
+    """Hand each measured bin to every tick that sees it."""
+    once_whole = F.greatest(shift("time_bin", BIN), instant(schedule.start))
+    first_tick = F.when(F.col("opening"), F.col("time_bin")).otherwise(once_whole)
+    return each_bin(series, "as_of", first_tick, _last_tick(schedule, lookback)).drop("opening")
+
+
+def _recent_per_tick(
+    series: DataFrame,
+    schedule: Schedule,
+    lookback: timedelta,
+    detection: timedelta,
+    keys: Sequence[str],
+    figures: Figures,
+) -> DataFrame:
+    """Hand each measured bin to the ticks that judge it, and slide their baseline over one more copy of the series.
 
-    first_tick = F.when(opening, time_bin).otherwise(F.greatest(shift(time_bin, BIN), start))
-    last_tick = F.when(opening, time_bin).otherwise(F.least(shift(time_bin, lookback), end))
-    return each_bin(series, "as_of", first_tick, last_tick).drop("opening")
+    The judged rows are placed a ``gap`` behind that copy. So they are in no frame, and the copy's frames are empty.
+    """
+    is_judged = F.col("opening") | (F.col("as_of") > F.col("time_bin"))
+    copies = each_bin(series, "as_of", F.col("time_bin"), _last_tick(schedule, detection))
+    needed = copies.where(~is_judged | (F.col("as_of") >= instant(schedule.start)))
+
+    gap = micros(in_utc(schedule.end) - in_utc(schedule.start) + lookback + BIN)
+    placed = needed.withColumn("place", F.unix_micros("as_of") + F.when(is_judged, gap).otherwise(0))
+    frame = (-gap - micros(age) - 1 for age in (lookback, detection))
+    usual = Window.partitionBy(*keys).orderBy("place").rangeBetween(*frame)
+    baseline = {name: aggregate(F.col(column)).over(usual) for name, (aggregate, column) in figures.items()}
+    return placed.withColumns(baseline).where(is_judged).drop("opening", "place")
+
+
+def _last_tick(schedule: Schedule, span: timedelta) -> Column:
+    """The last tick that has a measured bin within the ``span`` before it."""
+    while_whole = F.least(shift("time_bin", span), instant(schedule.end))
+    return F.when(F.col("opening"), F.col("time_bin")).otherwise(while_whole)
 
 
 def each_bin(rows: DataFrame, name: str, first: Column, last: Column, step: timedelta = BIN) -> DataFrame:
@@ -115,17 +171,16 @@ def is_recent(detection: timedelta) -> Column:
     return F.expr(f"unix_micros(time_bin) >= unix_micros(as_of) - {micros(detection)}")
 
 
-def baseline_moments(detection: timedelta) -> dict[str, Column]:
-    """Aggregates for the ``mean`` and sample ``deviation`` of ``actual`` over the baseline bins."""
-    usual = F.when(~is_recent(detection), F.col("actual"))
-    return {"mean": F.avg(usual), "deviation": F.stddev_samp(usual)}
-
-
-def with_baseline(series: DataFrame, keys: Sequence[str], detection: timedelta) -> DataFrame:
+def with_baseline(
+    series: DataFrame, keys: Sequence[str], detection: timedelta, figures: Figures = MOMENTS
+) -> DataFrame:
     """Add to each bin the baseline of its key. A key has one row per bin, so it cannot be hot."""
     per_key = Window.partitionBy("as_of", *keys)
-    moments = baseline_moments(detection)
-    return series.withColumns({name: moment.over(per_key) for name, moment in moments.items()})
+    baseline = {
+        name: aggregate(F.when(~is_recent(detection), F.col(column))).over(per_key)
+        for name, (aggregate, column) in figures.items()
+    }
+    return series.withColumns(baseline)
 
 
 def z_score() -> Column:

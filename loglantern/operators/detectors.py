@@ -24,11 +24,11 @@ from loglantern.functions.predicates import (
 from loglantern.functions.values import round_half_up, weight_of
 from loglantern.operators.baselines import (
     AsOf,
-    baseline_moments,
     binned,
     exceeds,
     fill_gaps,
     is_recent,
+    recent_bins,
     with_baseline,
     z_score,
 )
@@ -53,8 +53,9 @@ def route_latency_anomalies(logs: DataFrame, as_of: AsOf, settings: Settings = D
     keys = ["service", "route"]
     timed = logs.where(is_request() & is_timed() & has_all(keys))
     suspects = lookup_side(_maybe_slow(timed, as_of, keys, settings))
-    series = binned(timed.join(suspects, keys, "left_semi"), as_of, settings.lookback, keys, _tail_latency)
-    spikes = _firing(with_baseline(series, keys, settings.detection), z_score(), settings.detection, settings)
+    suspected = timed.join(suspects, keys, "left_semi")
+    series = recent_bins(suspected, as_of, settings.lookback, settings.detection, keys, _tail_latency)
+    spikes = _firing(series, z_score(), settings)
     slow = spikes.where((F.col("total") >= settings.min_requests) & (F.col("actual") >= settings.min_latency_ms))
     severity = F.when(F.col("actual") >= settings.critical_latency_ms, "critical").otherwise("warning")
     return _report(slow, keys, severity, digits=2, extras=["total"])
@@ -63,28 +64,27 @@ def route_latency_anomalies(logs: DataFrame, as_of: AsOf, settings: Settings = D
 def signature_spike_anomalies(logs: DataFrame, as_of: AsOf, settings: Settings = DEFAULTS) -> DataFrame:
     """Error signatures that occur on some route far more often than they usually do on any route.
 
-    A signature can span any number of routes, so its baseline is aggregated and joined, not windowed.
+    A signature can span any number of routes, so they are pooled for its baseline, which is then joined to them.
     """
     signature = ["service", "error_type", "error_signature"]
     keys = ["service", "route", "error_type", "error_signature"]
     errors = logs.where(is_error() & has_all(signature))
 
-    moments = [moment.alias(name) for name, moment in baseline_moments(settings.detection).items()]
-    history = binned(errors, as_of, settings.lookback, keys, _event_count)
-    baselines = history.groupBy("as_of", *signature).agg(*moments)
+    baselines = _baselines_over_routes(errors, as_of, signature, settings)
     latest = binned(errors, as_of, min(settings.detection, settings.lookback), keys, _event_count)
     repeated = latest.where(F.col("actual") >= settings.min_occurrences)
 
-    spikes = _firing(repeated.join(baselines, ["as_of", *signature]), z_score(), settings.detection, settings)
+    spikes = _firing(repeated.join(baselines, ["as_of", "time_bin", *signature]), z_score(), settings)
     severity = F.when(F.col("actual") >= settings.critical_errors, "critical").otherwise("error")
     return _report(spikes, keys, severity, digits=2)
 
 
 def forwarder_freshness_anomalies(logs: DataFrame, as_of: AsOf, settings: Settings = DEFAULTS) -> DataFrame:
     """Bins with far fewer heartbeats than usual. For bins with none, see ``forwarder_gap_filled_series``."""
-    series = with_baseline(_heartbeat_series(logs, as_of, settings), ["service"], settings.detection)
+    heartbeats = _heartbeats(logs, settings)
+    series = recent_bins(heartbeats, as_of, settings.lookback, settings.detection, ["service"], _event_count)
     seen = series.withColumn("last_seen", F.max("latest").over(Window.partitionBy("as_of", "service")))
-    drops = _firing(seen, -z_score(), settings.detection, settings)
+    drops = _firing(seen, -z_score(), settings)
     silence = whole_minutes("last_seen", "as_of").alias("minutes_since_last_seen")
     return _report(drops, ["service"], F.lit("warning"), digits=2, extras=["last_seen", silence])
 
@@ -93,8 +93,8 @@ def forwarder_failure_anomalies(logs: DataFrame, as_of: AsOf, settings: Settings
     """Spikes in the forwarder's skips, retries and failures, per event type."""
     keys = ["service", "event_type"]
     failures = logs.where((F.col("service") == settings.forwarder) & is_forwarding_failure() & has_all(keys))
-    series = binned(failures, as_of, settings.lookback, keys, _event_count)
-    spikes = _firing(with_baseline(series, keys, settings.detection), z_score(), settings.detection, settings)
+    series = recent_bins(failures, as_of, settings.lookback, settings.detection, keys, _event_count)
+    spikes = _firing(series, z_score(), settings)
     severity = F.when(F.col("actual") >= settings.grave_forwarder_failures, "error").otherwise("warning")
     return _report(spikes, keys, severity, digits=2)
 
@@ -117,7 +117,8 @@ def post_deployment_anomalies(logs: DataFrame, as_of: AsOf, settings: Settings =
 
 def forwarder_gap_filled_series(logs: DataFrame, as_of: datetime, settings: Settings = DEFAULTS) -> DataFrame:
     """Heartbeats per bin with zeros for silent bins, so that a total outage also counts as a drop."""
-    filled = fill_gaps(_heartbeat_series(logs, as_of, settings), ["service"], "actual", as_of)
+    heartbeats = binned(_heartbeats(logs, settings), as_of, settings.lookback, ["service"], _event_count)
+    filled = fill_gaps(heartbeats, ["service"], "actual", as_of)
     series = with_baseline(filled.withColumn("as_of", instant(as_of)), ["service"], settings.detection)
     shortfall = -z_score()
     fell_silent = (F.col("actual") == 0) & (F.col("mean") >= 1)
@@ -173,9 +174,26 @@ def _maybe_slow(requests: DataFrame, as_of: AsOf, keys: list[str], settings: Set
     return recent.where(f"total >= {settings.min_requests} AND 20 * slow >= total - 1").select(*keys).distinct()
 
 
-def _heartbeat_series(logs: DataFrame, as_of: AsOf, settings: Settings) -> DataFrame:
-    heartbeats = logs.where((F.col("service") == settings.forwarder) & is_heartbeat())
-    return binned(heartbeats, as_of, settings.lookback, ["service"], _event_count)
+def _baselines_over_routes(events: DataFrame, as_of: AsOf, keys: list[str], settings: Settings) -> DataFrame:
+    """For each recent bin of a key, the ``mean`` and ``deviation`` of its earlier counts per route and bin.
+
+    The sums are whole decimals, so the variance loses nothing to cancellation.
+    """
+
+    def pool(rows: DataFrame, bin_keys: list[str]) -> DataFrame:
+        count = F.col("actual").cast("decimal(19, 0)")
+        sums = F.count("*").alias("routes"), F.sum(count).alias("events"), F.sum(count * count).alias("squares")
+        return _event_count(rows, [*bin_keys, "route"]).groupBy(*bin_keys).agg(*sums)
+
+    figures = {"n": (F.sum, "routes"), "all_events": (F.sum, "events"), "all_squares": (F.sum, "squares")}
+    pooled = recent_bins(events, as_of, settings.lookback, settings.detection, keys, pool, figures)
+    mean = F.expr("double(all_events) / n")
+    variance = F.expr("try_divide(double(n * all_squares - all_events * all_events) / n, n - 1)")
+    return pooled.select("as_of", "time_bin", *keys, mean.alias("mean"), F.sqrt(variance).alias("deviation"))
+
+
+def _heartbeats(logs: DataFrame, settings: Settings) -> DataFrame:
+    return logs.where((F.col("service") == settings.forwarder) & is_heartbeat())
 
 
 def _failure_spikes(
@@ -184,15 +202,13 @@ def _failure_spikes(
     def measure(requests: DataFrame, bin_keys: list[str]) -> DataFrame:
         return ever_busy(failure_rate(requests, bin_keys), keys, settings)
 
-    series = binned(logs.where(is_request() & has_all(keys)), as_of, lookback, keys, measure)
-    spikes = _firing(with_baseline(series, keys, detection), z_score(), detection, settings)
+    series = recent_bins(logs.where(is_request() & has_all(keys)), as_of, lookback, detection, keys, measure)
+    spikes = _firing(series, z_score(), settings)
     return spikes.where(F.col("total") >= settings.min_requests)
 
 
-def _firing(series: DataFrame, score: Column, detection: timedelta, settings: Settings) -> DataFrame:
-    return series.withColumn("score", score).where(
-        is_recent(detection) & exceeds(F.col("score"), settings.z_threshold)
-    )
+def _firing(recent: DataFrame, score: Column, settings: Settings) -> DataFrame:
+    return recent.withColumn("score", score).where(exceeds(F.col("score"), settings.z_threshold))
 
 
 def _report(

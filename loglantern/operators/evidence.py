@@ -168,13 +168,28 @@ def _newest_per_run(signals: DataFrame, logs: DataFrame, schedule: Schedule, spa
     order, scopes = newest_first(EVIDENCE_COLUMNS), distinct_scopes(signals, FILTERS)
     first_tick = F.greatest(next_edge(), instant(schedule.start)).alias("first_tick")
     rows = within(logs, schedule, span).select(*EVIDENCE_COLUMNS, first_tick)
-    matches = in_scope(rows, scopes, used_patterns(signals, FILTERS))
+    matches = _last_before_ticks(in_scope(rows, scopes, used_patterns(signals, FILTERS)), limit)
     runs = signals.select(scope_of(FILTERS), "run_time").distinct()
     offered = first_per_group(matches, ["scope", "first_tick"], order, limit).join(runs, "scope")
     visible = offered.where(F.col(EVENT_TIME).between(shift("run_time", -span), F.col("run_time")))
     return first_per_group(visible, ["scope", "run_time"], order, limit, "row_rank")
 
 
+def _last_before_ticks(matches: DataFrame, limit: int) -> DataFrame:
+    """A small part of the rows that includes the ``limit`` newest of each scope and ``first_tick``, with their ties.
+
+    A first pass, on narrow columns and without sorting them, counts the rows in bands of doubling age.
+    A band is needed unless the younger ones hold enough rows.
+    """
+    keys = ["scope", "first_tick"]
+    band = F.floor(F.log2(F.unix_micros("first_tick") - F.unix_micros(EVENT_TIME) + 1)).alias("band")
+    bands = matches.groupBy(*keys, band).agg(F.count("*").alias("size"), F.min(EVENT_TIME).alias("oldest"))
+    younger = F.sum("size").over(Window.partitionBy(*keys).orderBy("band")) - F.col("size")
+    needed = bands.withColumn("younger", younger).where(F.col("younger") < limit)
+    cutoffs = lookup_side(needed.groupBy(*keys).agg(F.min("oldest").alias("cutoff")))
+    return matches.join(cutoffs, keys).where(F.col(EVENT_TIME) >= F.col("cutoff")).drop("cutoff")
+
+
 def _table_of_rows() -> list[Column]:
     header = [column for column in EVIDENCE_COLUMNS if column not in UNREPORTED_COLUMNS]
     lines = list_by_rank("row_rank", markdown.table_row([_evidence_cell(column) for column in header]))

@@ -110,6 +110,22 @@ def stopping(table: Table, writes: int = 0, too_late: bool = False) -> Iterator[
         yield
 
 
+def rows_sorted(result: DataFrame) -> list[int]:
+    """Compute a result, and return for each sort on the way how many rows it was given."""
+
+    def output_rows(node) -> int:
+        if node.metrics().contains("numOutputRows"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(map(output_rows, _inputs(node)))
+
+    def sorts(node) -> list[int]:
+        own = [output_rows(node)] if node.nodeName() == "Sort" else []
+        return own + [rows for child in _inputs(node) for rows in sorts(child)]
+
+    result.collect()
+    return sorts(result._jdf.queryExecution().executedPlan())
+
+
 def rows_of(result: DataFrame | pa.Table) -> Rows:
     """Rows as dicts, with times in UTC whatever the zone of the session or the machine."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -158,6 +174,16 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
         assert got == wanted or all(_close(got[name], wanted[name]) for name in got | wanted), f"{got} != {wanted}"
 
 
+def _inputs(node) -> list:
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return [node.executedPlan()]
+    if node.nodeName().endswith("QueryStage"):
+        return [node.plan()]
+    if node.nodeName() == "ReusedExchange":
+        return [node.child()]
+    return [node.children().apply(place) for place in range(node.children().size())]
+
+
 def _in_order(rows: Rows, columns: Sequence[str]) -> Rows:
     def sortable(value):
         return (value is not None, round(value, 6) if isinstance(value, float) else value)

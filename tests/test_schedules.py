@@ -1,11 +1,14 @@
 """A whole schedule in one pass gives what its runs would give one by one."""
 
 import json
+from unittest import mock
 
 import pytest
 
-from loglantern.functions.clock import BIN, HOUR, MICROSECOND
-from loglantern.operators.baselines import Schedule
+from loglantern.functions.clock import BIN, HOUR, MICROSECOND, MINUTE
+from loglantern.operators import detectors, evidence
+from loglantern.operators.baselines import Schedule, binned, is_recent, recent_bins, with_baseline
+from loglantern.operators.signals import DETECTORS
 from loglantern.plans.detection import ALERT_INTERVALS, run_alert_schedule
 from loglantern.plans.incidents import run_incident_schedule, run_incident_workflow
 from loglantern.queries.alerting import alert_schedule_job
@@ -13,9 +16,27 @@ from loglantern.queries.alerting_sql import ALERT_EVALUATION_JOB
 from loglantern.queries.fragments_sql import AS_OF
 from loglantern.queries.incidents import incident_schedule_job
 from loglantern.queries.incidents_sql import incident_runs_statement
-from loglantern.schema import REPO_SCHEMA
+from loglantern.schema import INBOX_SCHEMA, REPO_SCHEMA
 from loglantern.sources.warehouse import Warehouse
-from tests.support import NOW, ago, assert_matches_sql, frame, outage, request, requests, run_sql, stopping, values
+from tests.support import (
+    NOW,
+    ago,
+    assert_matches_sql,
+    assert_same_rows,
+    deployment,
+    frame,
+    heartbeat,
+    log,
+    outage,
+    request,
+    requests,
+    rows_of,
+    rows_sorted,
+    run_sql,
+    signal,
+    stopping,
+    values,
+)
 
 
 def test_each_due_evaluation_is_that_of_the_rows_up_to_it(spark, sample_dir):
@@ -61,3 +82,41 @@ def test_a_resumed_incident_schedule_files_once_with_the_evidence_of_that_run(sp
 
     alone = run_incident_workflow(logs, repos, Warehouse(spark, tmp_path / "alone"), NOW - BIN).incident
     assert values(warehouse.incident_outbox.read(), "signal_id", "body") == values(alone, "signal_id", "body")
+
+
+@pytest.mark.parametrize("detector", DETECTORS, ids=lambda detector: detector.view_name)
+def test_a_baseline_is_not_sorted_anew_for_every_tick(spark, detector):
+    bins, rows = 100, [deployment(ago(hours=1), "r1")]
+    for step in range(bins):
+        time = NOW - step * BIN - MINUTE
+        rows += requests(time, 20, step % 3, duration_ms=2000.0 + step)
+        rows += [heartbeat(time), log(time, service="forwarder", event_type="batch_retry")]
+        rows += [log(time, severity="ERROR", error_type="Timeout", error_signature="Timeout:/cart")] * 3
+    found = detector.find(frame(spark, rows), Schedule(NOW - 50 * BIN, NOW))
+    assert bins <= max(rows_sorted(found)) <= 5 * bins
+
+
+@pytest.mark.parametrize("detection", [0 * BIN, 7 * MINUTE, 3 * BIN, HOUR, 2 * HOUR])
+def test_a_sliding_baseline_has_just_the_bins_that_its_tick_sees(spark, detection):
+    times = [NOW - step * BIN + late * MICROSECOND for step in range(-2, 40) if step % 7 for late in (-1, 0, 1)]
+    rows = [row for n, time in enumerate(times) for row in requests(time, 5, n * n % 5, route=f"/{n % 2}")]
+    logs, schedule, keys = frame(spark, rows), Schedule(NOW - 20 * BIN, NOW - BIN), ["route"]
+    per_tick = with_baseline(binned(logs, schedule, HOUR, keys, detectors.failure_rate), keys, detection)
+    expected = rows_of(per_tick.where(is_recent(detection)))
+    assert expected
+    assert_same_rows(rows_of(recent_bins(logs, schedule, HOUR, detection, keys, detectors.failure_rate)), expected)
+
+
+def test_only_the_last_rows_before_a_tick_are_sorted_for_its_evidence(spark):
+    ties = [request(NOW - BIN, duration_ms=float(-n)) for n in range(30)]
+    logs = frame(spark, [*(request(ago(seconds=n / 2)) for n in range(3000)), *ties])
+    ticks = [NOW - BIN, NOW, NOW + BIN]
+    inbox = frame(spark, [signal(n, detected_at=tick) for n, tick in enumerate(ticks)], INBOX_SCHEMA)
+    with mock.patch.object(evidence, "attach", wraps=evidence.attach) as attach:
+        runs = inbox.selectExpr("*", "detected_at AS run_time")
+        gathered = evidence.evidence_text(runs, logs, Schedule(ticks[0], ticks[-1]))
+    assert max(rows_sorted(attach.call_args.args[1])) < 100
+
+    tables = dict(values(gathered, "run_time", "evidence_table"))
+    for tick in ticks:
+        assert [tables[tick]] == values(evidence.evidence_text_of_one(inbox.limit(1), logs, tick), "evidence_table")
