@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from loglantern.operators.matching import union_all
 from loglantern.operators.periods import log_dates
+from loglantern.operators.sizing import sort_size
 from loglantern.operators.views import LOG_RELATION, log_views
 from loglantern.schema import EVENT_TIME, LOG_COLUMNS, LOG_SCHEMA
 from loglantern.session import run_together
@@ -101,11 +102,14 @@ def purge_logs(table: Table, condition: Column | str) -> list[date]:
 
 
 def _clustered(logs: DataFrame, rows_per_file: int | None) -> DataFrame:
-    """Equal ranges of the sort order. It ends in the input partition, which spreads even identical rows."""
-    order, rows = ["log_date", *CLUSTER_BY, EVENT_TIME], logs.count()
-    per_core = rows // logs.sparkSession.sparkContext.defaultParallelism
+    """Equal ranges of the sort order. It ends in the input partition, which spreads even identical rows.
+
+    One task sorts a range, so the wider the rows are, the fewer of them it holds.
+    """
+    order, size = ["log_date", *CLUSTER_BY, EVENT_TIME], sort_size(logs)
+    per_core = size.rows // logs.sparkSession.sparkContext.defaultParallelism
     rows_per_file = rows_per_file or min(max(per_core, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
-    files = max(ceil(rows / rows_per_file), 1)
+    files = max(ceil(size.rows / rows_per_file), size.tasks)
     ranges = logs.withColumn("origin", F.spark_partition_id()).repartitionByRange(files, *order, "origin")
     return ranges.drop("origin").sortWithinPartitions(*order)
 

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglantern.operators.quality import Rule, drop_invalid, expectation_report
+from loglantern.operators.sizing import SORT_BYTES_SETTING
 from loglantern.plans.log_table import CLUSTER_BY, compact_days, compact_logs, purge_logs, set_up_log_table
 from loglantern.sources.tables import SchemaMismatch
 from tests.odd_rows import odd_logs
-from tests.support import NOW, ago, assert_same_rows, frame, log, request, rows_of, stopping, values
+from tests.support import NOW, ago, assert_same_rows, configured, frame, log, request, rows_of, stopping, values
 
 
 def files_of(table, day):
@@ -61,6 +62,18 @@ def test_compaction_splits_a_large_day_into_clustered_files(spark, warehouse):
     assert all(first <= second for first, second in pairwise(order))
 
 
+def test_compaction_gives_a_task_fewer_rows_if_they_are_wide(spark, warehouse):
+    def rows_per_file(width):
+        logs = frame(spark, [log(ago(seconds=n), error_message="x" * width) for n in range(500)])
+        with configured(spark, {SORT_BYTES_SETTING: "1000000"}):
+            compact_logs(logs, warehouse.logs)
+        assert_same_rows(rows_of(warehouse.logs.read()), rows_of(logs))
+        return [pq.read_metadata(path).num_rows for path in files_of(warehouse.logs, NOW.date())]
+
+    assert rows_per_file(10) == [500]
+    assert max(rows_per_file(10_000)) <= 100
+
+
 def test_compacting_a_day_in_place_leaves_the_other_days_alone(spark, warehouse):
     table, yesterday = warehouse.logs, ago(days=1)
     for _ in range(3):
