@@ -5,17 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglantern.operators.matching import broadcast_if_small
+from loglantern.operators.matching import broadcast_if_small, union_all
 from loglantern.operators.ranking import first_per_group
+from loglantern.operators.sizing import sort_size
 from loglantern.schema import EVENT_TIME, LOG_COLUMNS
 
 FIRST_DELIVERY = tuple(dict.fromkeys([EVENT_TIME, "pubsub_message_id", *LOG_COLUMNS]))
 
+# An id is hot if its copies would be this share of a task's rows. Spark finds none that is rarer than the second.
+HOT_SHARE_OF_TASK = 0.25
+LEAST_HOT_SHARE = 1e-4
+
 
 def deduplicate_logs(logs: DataFrame, order: Sequence[str] = FIRST_DELIVERY) -> DataFrame:
-    """Keep the first copy of each event. Rows without an id bypass the shuffle."""
+    """Keep the first copy of each event. Rows without an id bypass the shuffle. Measuring the logs runs Spark jobs."""
     has_id = F.col("insert_id").isNotNull()
-    first_copies = first_per_group(logs.where(has_id), ["insert_id"], order, 1, "copy").drop("copy")
+    parts = _in_small_sorts(logs.where(has_id))
+    first_copies = union_all(first_per_group(part, ["insert_id"], order, 1, "copy").drop("copy") for part in parts)
     return first_copies.unionByName(logs.where(~has_id))
 
 
@@ -33,3 +39,18 @@ def without_ids(logs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows that have none of these ids. Rows without an id bypass the join."""
     has_id = F.col("insert_id").isNotNull()
     return logs.where(~has_id).unionByName(logs.where(has_id).join(ids, "insert_id", "left_anti"))
+
+
+def _in_small_sorts(events: DataFrame) -> list[DataFrame]:
+    """Parts of the events that share no id, laid out so that picking first copies gives no task much to sort.
+
+    Dropping copies before the shuffle sorts whole input partitions. Unless all events fit one task, that is kept for
+    the hot ids, which would flood their task otherwise. The rest is dealt out unsorted, to as many tasks as it needs.
+    """
+    spark, needed = events.sparkSession, sort_size(events).tasks
+    if needed == 1:
+        return [events]
+    tasks = max(needed, spark.sparkContext.defaultParallelism)
+    (hot_ids,) = events.freqItems(["insert_id"], max(HOT_SHARE_OF_TASK / tasks, LEAST_HOT_SHARE)).first()
+    is_hot = F.col("insert_id").isin(hot_ids)
+    return [events.where(is_hot), events.where(~is_hot).repartition(tasks, "insert_id")]
