log_table_maintenance_job: count the table and its views in one scan

Symptom: After each of its four stages the job scanned the whole log table six times, once for the table and once for each view.
Evidence: On 2.5 million log rows these counts made up 59.0 of the 74.3 million rows read, and every view listed the table's folders anew.
Fix: The views' conditions are defined once, as flags of the SQL view flagged_logs. The five views select by those flags, and one aggregate over them gives the figures of all six relations.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1480 -> 1334 s, shuffle 6.75 -> 6.76 GB, spill 0.00 -> 0.00 GB, read 11.05 -> 7.52 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 6444 -> 6036 s, shuffle 39.62 -> 39.63 GB, spill 14.98 -> 14.69 GB, read 64.40 -> 44.96 GB, longest task 33 -> 29 s, peak JVM execution memory of a task 906 -> 1174 MB; with hot keys, at 1 GB of input CPU 1514 -> 1377 s, shuffle 6.88 -> 6.88 GB, spill 0.00 -> 0.00 GB, read 11.06 -> 7.53 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -9,6 +9,9 @@ from loglantern.settings import DEFAULTS, FORWARDER, FRONTEND, Settings
 
 LOG_RELATION = "raw_logs"
 
+# The log rows with a flag for each view, named like it. The SQL views select their rows by these flags.
+FLAGGED_RELATION = "flagged_logs"
+
 
 @dataclass(frozen=True)
 class View:
@@ -23,10 +26,13 @@ class View:
         origin = ("ingest_timestamp", "source_timestamp", "service", "environment")
         return (*origin, *self.own_columns, "insert_id", "pubsub_message_id", "log_date")
 
-    @property
-    def statement(self) -> str:
-        """The view as a query on the log table."""
-        return f"SELECT {', '.join(self.columns)} FROM {LOG_RELATION} WHERE {self.condition}"
+    def flag(self, name: str) -> str:
+        """The condition as a SQL column of this name."""
+        return f"({self.condition}) AS {name}"
+
+    def statement(self, name: str) -> str:
+        """The view as a query on the log rows that carry its ``flag``."""
+        return f"SELECT {', '.join(self.columns)} FROM {FLAGGED_RELATION} WHERE {name}"
 
     def of(self, logs: DataFrame) -> DataFrame:
         """The view of these logs."""

@@ -1,9 +1,8 @@
 """Setting up and maintaining the log table."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
-from functools import partial
 from math import ceil
 
 import pyarrow as pa
@@ -12,12 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from loglantern.operators.matching import union_all
+from loglantern.functions.values import stack_rows
 from loglantern.operators.periods import log_dates
 from loglantern.operators.sizing import sort_size
-from loglantern.operators.views import LOG_RELATION, log_views
+from loglantern.operators.views import FLAGGED_RELATION, LOG_RELATION, log_views
 from loglantern.schema import EVENT_TIME, LOG_COLUMNS, LOG_SCHEMA
-from loglantern.session import run_together
 from loglantern.settings import DEFAULTS, Settings
 from loglantern.sources.tables import APPEND, COMPACT, Table, check_fit
 
@@ -44,8 +42,7 @@ def set_up_log_table(
     if dry_run:
         rows = spark.createDataFrame([], LOG_SCHEMA) if batch is None else batch
         check_fit(rows.schema, LOG_SCHEMA)
-        views = {name: view.of(rows) for name, view in log_views(settings).items()}
-        return _daily_flow({LOG_RELATION: rows} | views)
+        return _daily_flow(rows.selectExpr("*", *(view.flag(name) for name, view in log_views(settings).items())))
     table.create(LOG_SCHEMA)
     define_log_views(table, settings)
     if batch is not None:
@@ -67,15 +64,20 @@ def define_log_views(table: Table, settings: Settings = DEFAULTS) -> None:
         draft.write_bytes(content.getvalue().to_pybytes())
         draft.move(columns_file)
     stored = f"SELECT {', '.join(LOG_COLUMNS)} FROM parquet.`{table.root.path.replace('`', '``')}`"
-    statements = {LOG_RELATION: stored} | {name: view.statement for name, view in log_views(settings).items()}
+    views = log_views(settings)
+    flags = ", ".join(view.flag(name) for name, view in views.items())
+    statements = {LOG_RELATION: stored, FLAGGED_RELATION: f"SELECT *, {flags} FROM {LOG_RELATION}"}
+    statements |= {name: view.statement(name) for name, view in views.items()}
     for name, statement in statements.items():
         table.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {statement}")
 
 
 def flow_through_views(spark: SparkSession) -> DataFrame:
-    """The rows per day that SQL now finds in the log table and in each of its views."""
-    names = [LOG_RELATION, *log_views()]
-    return _daily_flow(dict(zip(names, run_together(spark, [partial(spark.table, name) for name in names]))))
+    """The rows per day that SQL now finds in the log table and in each of its views.
+
+    The views are read together, by the flags that define them, so the table is scanned once.
+    """
+    return _daily_flow(spark.table(FLAGGED_RELATION))
 
 
 def compact_logs(logs: DataFrame, target: Table, rows_per_file: int | None = None) -> None:
@@ -114,10 +116,15 @@ def _clustered(logs: DataFrame, rows_per_file: int | None) -> DataFrame:
     return ranges.drop("origin").sortWithinPartitions(*order)
 
 
-def _daily_flow(relations: Mapping[str, DataFrame]) -> DataFrame:
-    named = union_all(
-        rows.select(F.lit(name).alias("relation_name"), "log_date", EVENT_TIME) for name, rows in relations.items()
-    )
-    return named.groupBy("relation_name", "log_date").agg(
-        F.count("*").alias("row_count"), F.min(EVENT_TIME).alias("first_seen"), F.max(EVENT_TIME).alias("last_seen")
-    )
+def _daily_flow(flagged: DataFrame) -> DataFrame:
+    """One aggregate per day holds the figures of all relations, and is then turned into a row for each."""
+    shown = {LOG_RELATION: F.lit(True)} | {name: F.col(name) for name in log_views()}
+    aggregates, per_relation = [], []
+    for name, is_shown in shown.items():
+        time = F.when(is_shown, F.col(EVENT_TIME))
+        figures = {f"{name}_rows": F.count_if(is_shown), f"{name}_first": F.min(time), f"{name}_last": F.max(time)}
+        aggregates += [figure.alias(column) for column, figure in figures.items()]
+        per_relation.append([F.lit(name), F.col("log_date"), *map(F.col, figures)])
+    days = flagged.groupBy("log_date").agg(*aggregates)
+    flow = stack_rows(per_relation).alias("relation_name", "log_date", "row_count", "first_seen", "last_seen")
+    return days.select(flow).where("row_count > 0")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from loglantern.operators.quality import Rule, drop_invalid, expectation_report
 from loglantern.operators.sizing import SORT_BYTES_SETTING
+from loglantern.operators.views import LOG_RELATION, log_views
 from loglantern.plans.log_table import CLUSTER_BY, compact_days, compact_logs, purge_logs, set_up_log_table
+from loglantern.settings import Settings
 from loglantern.sources.tables import SchemaMismatch
 from tests.odd_rows import odd_logs
 from tests.support import NOW, ago, assert_same_rows, configured, frame, log, request, rows_of, stopping, values
@@ -36,6 +38,25 @@ def test_views_that_were_defined_on_the_empty_table_follow_it(spark, warehouse):
     assert routes() == ["/cart"]
 
 
+def test_the_flow_is_what_each_view_shows_also_of_null_and_repeated_rows(spark, warehouse):
+    settings = Settings(frontend="shop's page")
+    assert rows_of(set_up_log_table(warehouse.logs, settings=settings)) == []
+
+    in_three_views = request(service=settings.frontend, severity="ERROR")
+    in_none = log(ago(days=1), service=None, severity=None, event_type=None)
+    incomplete = [request(log_date=None), request(ago(days=2), ingest_timestamp=None)]
+    logs = frame(spark, [in_three_views, in_three_views, in_none, log(ago(hours=1), service="forwarder"), *incomplete])
+    flow = rows_of(set_up_log_table(warehouse.logs, logs, settings=settings))
+
+    figures = "count(*) AS row_count, min(ingest_timestamp) AS first_seen, max(ingest_timestamp) AS last_seen"
+    names = [LOG_RELATION, *log_views()]
+    each = [f"SELECT '{name}' AS relation_name, log_date, {figures} FROM {name} GROUP BY log_date" for name in names]
+    assert_same_rows(flow, rows_of(spark.sql(" UNION ALL ".join(each))))
+    assert_same_rows(flow, rows_of(set_up_log_table(warehouse.logs, logs, dry_run=True, settings=settings)))
+    for name, view in log_views(settings).items():
+        assert_same_rows(rows_of(spark.table(name)), rows_of(view.of(logs)))
+
+
 @pytest.mark.parametrize("dry_run", [False, True])
 def test_a_batch_that_does_not_fit_is_refused(spark, warehouse, dry_run):
     rows = frame(spark, [request()])

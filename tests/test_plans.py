@@ -9,6 +9,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 from loglantern.operators import alerts, deduplication, errors, evidence, profiles, releases, signals, traffic
 from loglantern.operators.matching import BROADCAST_LIMIT_SETTING, broadcast_if_small
 from loglantern.operators.parsing import normalize_logs, parse_lines
+from loglantern.plans.log_table import flow_through_views, set_up_log_table
 from loglantern.queries.incidents import deployment_evidence
 from loglantern.queries.incidents_sql import DEPLOYMENT_EVIDENCE
 from loglantern.sources.snapshot import read_logs, read_table
@@ -68,6 +69,13 @@ def test_thinning_out_copies_sends_only_the_ids_through_python(logs, plan_of):
     assert re.search(r"ArrowEvalPython \[is_first_copy\(insert_id#\d+\)", before_shuffle)
 
 
+def test_the_log_table_and_its_views_are_counted_in_one_scan(spark, warehouse, plan_of):
+    set_up_log_table(warehouse.logs, frame(spark, outage()))
+    assert plan_of(lambda: flow_through_views(spark)).count("FileScan") == 1
+    one_view = plan_of(lambda: spark.table("http_requests"))
+    assert re.search(r"PushedFilters: \[[^]]*EqualTo\(event_type,http_request\)", one_view)
+
+
 def test_the_counting_detectors_share_one_scan(logs, plan_of):
     scans = re.findall("FileScan.*raw_logs.*", plan_of(lambda: signals.recent_anomaly_signals(logs, NOW)))
     assert len([scan for scan in scans if "duration_ms" not in scan]) == 1
