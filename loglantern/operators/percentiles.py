@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from loglantern.functions.values import weight_of
 from loglantern.operators.matching import broadcast_stored_if_small, join_groups
-from loglantern.sources.scratch import materialize
+from loglantern.sources.scratch import checkpointed, materialize
 
 # The session setting for the most values of one range that are sorted, and its default (8 MB).
 SORT_LIMIT_SETTING = "spark.loglantern.maxSortedValues"
 DEFAULT_SORT_LIMIT = 1_000_000
 
 PARTS_PER_SPLIT = 4096
+EXTENT = ("weight", "low", "high")
 
 # The value at an index of a group. A range of one repeated value is answered without gathering it.
 VALUE_AT = """if(size(ranges) = 0, sorted[int({index})], coalesce(
@@ -43,14 +44,21 @@ class Grouping:
 
 
 def exact_percentiles(
-    rows: DataFrame, groups: Sequence[str] | Grouping, column: str, fractions: Mapping[str, float]
+    rows: DataFrame,
+    groups: Sequence[str] | Grouping,
+    column: str,
+    fractions: Mapping[str, float],
+    read_once: bool = False,
 ) -> DataFrame:
     """Per group: the ``value_count`` of ``column``, and one linearly interpolated percentile per named fraction.
 
     Nulls are left out and other values are finite. A row with a ``weight`` counts that many times.
+
+    Measuring the groups, each split and the final sort take a pass each. With ``read_once``, these go over a stored
+    copy of the values instead of over ``rows``, which pays if those are many.
     """
     grouping = groups if isinstance(groups, Grouping) else Grouping(groups, groups, lambda cells: cells)
-    gathered = wanted_values(rows, grouping, column, fractions)
+    gathered = wanted_values(rows, grouping, column, fractions, read_once)
     percentiles = (_interpolated(fraction).alias(name) for name, fraction in fractions.items())
     return gathered.select(*grouping.keys, "value_count", *percentiles)
 
@@ -61,13 +69,21 @@ def overall_percentile(rows: DataFrame, column: str, fraction: float) -> float:
     return exact_percentiles(one_group, ["column_name"], column, {"percentile": fraction}).first().percentile
 
 
-def wanted_values(rows: DataFrame, grouping: Grouping, column: str, fractions: Mapping[str, float]) -> DataFrame:
+def wanted_values(
+    rows: DataFrame, grouping: Grouping, column: str, fractions: Mapping[str, float], read_once: bool = False
+) -> DataFrame:
     """Per group: its ``value_count``, the ``ranges`` that it was narrowed to, if any, and their ``sorted`` values."""
     keys, limit = grouping.keys, int(rows.sparkSession.conf.get(SORT_LIMIT_SETTING, str(DEFAULT_SORT_LIMIT)))
     values = rows.where(F.isnotnull(column)).withColumn("value", F.col(column).cast("double"))
-    runs = grouping.spread(_in_runs(values, grouping.cell_keys))
+    cell_runs = _in_runs(values, grouping.cell_keys)
+    if read_once:
+        cell_runs = checkpointed(cell_runs)
+        cell_extents = cell_runs.select(*grouping.cell_keys, *EXTENT)
+    else:
+        cell_extents = _extents(values, grouping.cell_keys)
+    runs = grouping.spread(cell_runs.drop(*EXTENT))
 
-    whole = _extents(grouping.spread(_extents(values, grouping.cell_keys)), keys, "low", "high")
+    whole = _extents(grouping.spread(cell_extents), keys, "low", "high")
     ranges = materialize(whole.where(f"weight > {limit}").selectExpr("*", "0L AS below", "weight AS value_count"))
     if ranges.isEmpty():
         # Told that there are none, the optimizer removes the steps that would look at them.
@@ -92,17 +108,20 @@ def wanted_values(rows: DataFrame, grouping: Grouping, column: str, fractions: M
 
 
 def _in_runs(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The values as arrays, one ``run`` for each cell and input partition, so that none outgrows a task."""
+    """The values as arrays with their extent, one ``run`` per cell and input partition, so none outgrows a task."""
     in_task = values.withColumn("task", F.spark_partition_id()).groupBy(*keys, "task")
     if "weight" not in values.columns:
-        return in_task.agg(F.collect_list("value").alias("run")).drop("task")
-    pairs = in_task.agg(F.collect_list(F.struct("value", "weight")).alias("pairs"))
-    return pairs.select(*keys, F.col("pairs.value").alias("run"), F.col("pairs.weight").alias("weights"))
+        return in_task.agg(F.collect_list("value").alias("run"), *_extent(values)).drop("task")
+    pairs = in_task.agg(F.collect_list(F.struct("value", "weight")).alias("pairs"), *_extent(values))
+    return pairs.select(*keys, F.col("pairs.value").alias("run"), F.col("pairs.weight").alias("weights"), *EXTENT)
 
 
 def _extents(rows: DataFrame, keys: Sequence[Column | str], low: str = "value", high: str = "value") -> DataFrame:
-    extent = F.sum(weight_of(rows)).alias("weight"), F.min(low).alias("low"), F.max(high).alias("high")
-    return rows.groupBy(*keys).agg(*extent)
+    return rows.groupBy(*keys).agg(*_extent(rows, low, high))
+
+
+def _extent(rows: DataFrame, low: str = "value", high: str = "value") -> list[Column]:
+    return [F.sum(weight_of(rows)).alias("weight"), F.min(low).alias("low"), F.max(high).alias("high")]
 
 
 def _split(ranges: DataFrame, runs: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:

@@ -58,7 +58,8 @@ def _counted_metrics(rows: DataFrame, slicing: Slicing, metrics: Sequence[str])
 
 
 def _duration_percentiles(rows: DataFrame, slicing: Slicing, fractions: Mapping[str, float]) -> DataFrame:
-    return exact_percentiles(slicing.with_cells(rows), slicing.grouping(), "duration_ms", fractions).drop("value_count")
+    in_cells = slicing.with_cells(rows)
+    return exact_percentiles(in_cells, slicing.grouping(), "duration_ms", fractions, read_once=True).drop("value_count")
 
 
 def _custom_aggregates(rows: DataFrame, slicing: Slicing, definitions: Mapping[str, str]) -> DataFrame:

@@ -35,6 +35,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(stage)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but keep the partitions, for rows that the next step multiplies.
+
+    A scan would pack several compact files into one task, which would then need several times the memory.
+    """
+    spark = rows.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(_shared_root(spark))
+    stored = rows.checkpoint()
+    folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    _made_in_block.get([]).append(Location(spark, folder))
+    return stored
+
+
 @contextmanager
 def temporary_stages() -> Iterator[None]:
     """At the end of the block, remove the stage folders that were made within it, and no others."""

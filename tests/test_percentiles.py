@@ -32,11 +32,17 @@ def rows(spark):
 
 @pytest.mark.parametrize("sort_limit", ["0", "150", "1000000"])
 @pytest.mark.parametrize("weighted", [False, True])
-def test_any_mix_of_sorted_and_bucketed_groups(spark, rows, sort_limit, weighted):
+@pytest.mark.parametrize("read_once", [False, True])
+def test_any_mix_of_sorted_and_bucketed_groups(spark, rows, sort_limit, weighted, read_once):
     if weighted:
         rows = rows.groupBy("key", "x").agg(F.count("*").alias("weight"))
     with configured(spark, {SORT_LIMIT_SETTING: sort_limit}):
-        assert_same_rows(rows_of(exact_percentiles(rows, ["key"], "x", FRACTIONS)), EXPECTED)
+        assert_same_rows(rows_of(exact_percentiles(rows, ["key"], "x", FRACTIONS, read_once)), EXPECTED)
+
+
+@pytest.mark.parametrize("condition", ["false", "x IS NULL"])
+def test_no_values_to_store_give_no_groups(rows, condition):
+    assert rows_of(exact_percentiles(rows.where(condition), ["key"], "x", FRACTIONS, read_once=True)) == []
 
 
 def test_a_group_of_trillions_is_never_expanded(spark):

@@ -4,11 +4,13 @@ import re
 from unittest import mock
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.readwriter import DataFrameWriter
 
 from loglantern.operators import alerts, deduplication, errors, evidence, profiles, releases, signals, traffic
 from loglantern.operators.matching import BROADCAST_LIMIT_SETTING, broadcast_if_small
 from loglantern.operators.parsing import normalize_logs, parse_lines
+from loglantern.operators.percentiles import SORT_LIMIT_SETTING
 from loglantern.plans.log_table import flow_through_views, set_up_log_table
 from loglantern.queries.incidents import deployment_evidence
 from loglantern.queries.incidents_sql import DEPLOYMENT_EVIDENCE
@@ -22,15 +24,20 @@ def plan_of(spark, capsys):
     """The plans of a result and of the stages that are stored on the way to it, without automatic broadcasts."""
 
     def explain(build):
-        write = DataFrameWriter.parquet
+        write, checkpoint = DataFrameWriter.parquet, DataFrame.checkpoint
 
         def explain_and_write(writer, *args, **kwargs):
             writer._df.explain()
             write(writer, *args, **kwargs)
 
+        def explain_and_checkpoint(rows):
+            rows.explain()
+            return checkpoint(rows)
+
         settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "5000"}
         with configured(spark, settings), mock.patch.object(DataFrameWriter, "parquet", explain_and_write):
-            build().explain()
+            with mock.patch.object(DataFrame, "checkpoint", explain_and_checkpoint):
+                build().explain()
         return capsys.readouterr().out
 
     return explain
@@ -76,6 +83,13 @@ def test_the_log_table_and_its_views_are_counted_in_one_scan(spark, warehouse, p
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(event_type,http_request\)", one_view)
 
 
+@pytest.mark.parametrize("sort_limit", ["12", "1000000"])
+def test_a_profile_reads_the_durations_once_however_often_groups_are_split(spark, logs, plan_of, sort_limit):
+    with configured(spark, {SORT_LIMIT_SETTING: sort_limit}):
+        scans = re.findall("FileScan.*raw_logs.*", plan_of(lambda: profiles.profile_windows(logs)))
+    assert sorted("duration_ms" in scan for scan in scans) == [False, True]
+
+
 def test_the_counting_detectors_share_one_scan(logs, plan_of):
     scans = re.findall("FileScan.*raw_logs.*", plan_of(lambda: signals.recent_anomaly_signals(logs, NOW)))
     assert len([scan for scan in scans if "duration_ms" not in scan]) == 1

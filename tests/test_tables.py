@@ -10,7 +10,7 @@ from loglantern.plans.log_table import compact_days, purge_logs
 from loglantern.sources.keyed_tables import KeyedTable
 from loglantern.sources.locations import Location
 from loglantern.sources.log_stream import SourceChanged, follow_logs
-from loglantern.sources.scratch import materialize, scratch_folder, temporary_stages
+from loglantern.sources.scratch import checkpointed, materialize, scratch_folder, temporary_stages
 from loglantern.sources.tables import ConcurrentWrite, SchemaMismatch, Table
 from loglantern.streaming.runner import run_stream
 from tests.support import NOW, ago, frame, log, stopping, values
@@ -175,6 +175,17 @@ def test_stages_go_to_the_shared_folder_and_a_block_removes_only_its_own(spark):
     assert kept.count() == 3
 
 
+def test_a_checkpoint_keeps_its_partitions_and_a_block_removes_only_its_own(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    kept = checkpointed(spark.range(100, numPartitions=20))
+    before = set(shared.glob("*/rdd-*"))
+    with temporary_stages():
+        checkpointed(kept)
+        assert len(set(shared.glob("*/rdd-*")) - before) == 1
+    assert set(shared.glob("*/rdd-*")) == before
+    assert values(kept.groupBy(F.spark_partition_id()).count(), "count") == [5] * 20
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
